@@ -1,0 +1,62 @@
+"""Delivery-by-delivery loading that refuses to go past bad data."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
+from tillhouse.functions.versions import moment
+from tillhouse.model import Model, Reference
+from tillhouse.plans.loads import Status, run_load
+from tillhouse.plans.settings import LoadSettings
+from tillhouse.plans.staging import is_malformed, trim_lines
+from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.values import from_values
+from tillhouse.sources.warehouse import Warehouse
+
+_OUTCOME_SCHEMA = (
+    "loaded_at timestamp_ntz, status string, line_count bigint, bad_lines bigint, "
+    "first_bad_line bigint, customers bigint, products bigint"
+)
+
+
+def load_deliveries_strictly(
+    warehouse: Warehouse, model: Model, landing: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Run one strict load per delivery, oldest first, until one fails.
+
+    A delivery with a malformed date or number fails at the fact: its dimensions stay loaded, the
+    fact stays as it was, and later deliveries remain pending. Returns one row per delivery, with
+    the number of customers and products that the warehouse knew after it.
+    """
+    references = {reference.column: reference for reference in model.fact.references}
+    outcomes, stopped = [], False
+    for loaded_at, *line_counts in _check_deliveries(landing).collect():
+        if stopped:
+            outcomes.append((loaded_at, Status.PENDING, None, None, None, None, None))
+            continue
+        with Scratch(warehouse.spark) as scratch:
+            delivery = scratch.keep(landing.where(F.col("loaded_at") == moment(loaded_at)))
+            settings = LoadSettings(loaded_at, calendar, strict=True)
+            stopped = run_load(warehouse, model, delivery, settings).failure is not None
+        known = [_count_members(warehouse, references[key]) for key in ("customer_key", "product_key")]
+        status = Status.FAILED if stopped else Status.SUCCESS
+        outcomes.append((loaded_at, status, *line_counts, *known))
+    return from_values(warehouse.spark, outcomes, _OUTCOME_SCHEMA)
+
+
+def _check_deliveries(landing: DataFrame) -> DataFrame:
+    """One small row per delivery, oldest first: its lines, its bad lines and the first of those."""
+    return (
+        trim_lines(landing)
+        .withColumn("bad", is_malformed())
+        .groupBy("loaded_at")
+        .agg(F.count("*"), F.count_if("bad"), F.min(F.when(F.col("bad"), F.col("line_id"))))
+        .orderBy("loaded_at")
+    )
+
+
+def _count_members(warehouse: Warehouse, reference: Reference) -> int:
+    stored = warehouse.read(reference.table, missing_ok=True)
+    return stored.select(*reference.stored_as).dropna().distinct().count()
