@@ -2,10 +2,10 @@
 
 from tillhouse.functions.calendar import Calendar
 from tillhouse.model import NORMALIZED, STANDALONE_STAR, STAR, Dimension
-from tillhouse.plans.catalog import run_sql
+from tillhouse.plans.catalog import create_tables, run_sql
+from tillhouse.plans.deliveries import load_in_turn
 from tillhouse.plans.ingest import ingest_uploads
 from tillhouse.plans.loads import Scope, run_load
-from tillhouse.plans.replay import replay_deliveries
 from tillhouse.plans.settings import LoadSettings
 from tillhouse.plans.staging import landed_lines
 from tillhouse.session import build_session
@@ -22,10 +22,11 @@ __all__ = [
     "Scope",
     "Warehouse",
     "build_session",
+    "create_tables",
     "ingest_uploads",
     "landed_lines",
+    "load_in_turn",
     "read_upload_folder",
-    "replay_deliveries",
     "run_load",
     "run_sql",
 ]

@@ -48,7 +48,9 @@ class Calendar:
 
     def with_key(self, rows: DataFrame, role: str) -> DataFrame:
         """The rows whose ``<role>_date`` is in the calendar, with its ``<role>_date_key``."""
-        return rows.join(self._playing(rows.sparkSession, role), f"{role}_date")
+        days = self._playing(rows.sparkSession, role).withColumnRenamed(f"{role}_date", "_day")
+        # A plain equality would make Spark add a null check that parses each date a second time.
+        return rows.join(days, F.expr(f"{role}_date <=> _day")).drop("_day")
 
     def with_date(self, rows: DataFrame, role: str, how: str = "inner") -> DataFrame:
         """The rows with the ``<role>_date`` that their ``<role>_date_key`` stands for.

@@ -13,6 +13,11 @@ def summed_measures() -> list[Column]:
     return [F.sum(measure).cast(AMOUNT).alias(measure) for measure in MEASURES]
 
 
+def latest_measures() -> list[Column]:
+    """The five measures of the latest delivery, among rows that are summed per delivery."""
+    return [F.max_by(measure, "loaded_at").alias(measure) for measure in MEASURES]
+
+
 def total(amount: Column | str) -> Column:
     """The sum of the non-null amounts, null if there are none."""
     return F.sum(amount).cast(TOTAL)

@@ -19,12 +19,20 @@ _NUMBER_FORM = r"\A-?[0-9]{1,9}(?:\.[0-9]{1,4})?\z"
 
 def parse_date(text: Column) -> Column:
     """The day that trimmed ``text`` spells as month/day/year, or null if there is none."""
-    return F.when(text.rlike(_DATE_FORM), F.try_to_date(text, "M/d/yyyy"))
+    # Casting year-month-day is faster than a date pattern, and no session setting affects it.
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    reordered = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
+    return F.when(text.rlike(_DATE_FORM), reordered.try_cast("date"))
+
+
+def is_amount(text: Column) -> Column:
+    """Whether trimmed ``text`` is a plain decimal number; null for null."""
+    return text.rlike(_NUMBER_FORM)
 
 
 def parse_amount(text: Column) -> Column:
     """The exact number that trimmed ``text`` spells, or null if it is not a plain decimal."""
-    return F.when(text.rlike(_NUMBER_FORM), text.try_cast(AMOUNT))
+    return F.when(is_amount(text), text.try_cast(AMOUNT))
 
 
 def digest(*columns: Column | str) -> Column:

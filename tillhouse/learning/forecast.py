@@ -7,23 +7,19 @@ import statistics
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import Scratch
-
 
 def forecast_revenue(monthly: DataFrame, years: range, months: int = 12) -> DataFrame:
     """(category, order_month, forecast_revenue) for the first ``months`` after the given years.
 
-    ``monthly`` has (category, order_month, revenue); other years and a null category play no part. One
-    category's months are too noisy to tell a season from luck, so trend and season are learned
-    from the whole business. A category gets its share of that, recent years weighing more.
+    ``monthly`` has (category, order_month, revenue) and is read twice; other years and a null
+    category play no part. One category's months are too noisy to tell a season from luck, so
+    trend and season are learned from the whole business. A category gets its share of that,
+    recent years weighing more.
     """
-    history = Scratch(monthly.sparkSession).keep(
-        monthly.dropna(subset="category").select(
-            "category",
-            F.year("order_month").alias("year"),
-            F.month("order_month").alias("month"),
-            "revenue",
-        ).where(F.col("year").between(years[0], years[-1]))
+    history = (
+        monthly.dropna(subset="category")
+        .withColumns({"year": F.year("order_month"), "month": F.month("order_month")})
+        .where(F.col("year").between(years[0], years[-1]))
     )
     weighted = F.sum(F.col("revenue") * (F.col("year") - years[0] + 1))
     overall = history.agg(

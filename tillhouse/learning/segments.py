@@ -13,6 +13,7 @@ from tillhouse.sources.scratch import Scratch
 
 _FEATURES = ("recency_days", "orders", "revenue")
 _CUSTOMERS_PER_TASK = 250_000
+_LEAST_TASKS = 8
 
 
 def cluster_by_behaviour(activity: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
@@ -30,7 +31,7 @@ def cluster_by_behaviour(activity: DataFrame, clusters: int = 5, seed: int = 1)
 
     points = _with_features(figures)
     # The seeded start depends on how rows are laid out, so the layout must follow from the data.
-    tasks = math.ceil(customers / _CUSTOMERS_PER_TASK)
+    tasks = max(math.ceil(customers / _CUSTOMERS_PER_TASK), _LEAST_TASKS)
     training = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(training)
     return model.transform(points).select(*figures.columns, "cluster")

@@ -1,4 +1,4 @@
-"""Suggesting a sub-category for new products, so that those sent without one need not be dropped."""
+"""Suggesting a sub-category for new products, so that those sent without one can be loaded."""
 
 from __future__ import annotations
 
@@ -45,12 +45,13 @@ def suggest_subcategories(unfiled: DataFrame, filed: DataFrame) -> DataFrame:
         )
     texts = unfiled.withColumn("text", F.coalesce("product_name", F.lit("")))
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return _train(examples).transform(texts).select(*unfiled.columns, "predicted_sub_category", confidence)
+    predicted = _train(examples).transform(texts)
+    return predicted.select(*unfiled.columns, "predicted_sub_category", confidence)
 
 
 def _train(examples: DataFrame) -> PipelineModel:
-    labels = StringIndexer(inputCol="sub_category", outputCol="label", stringOrderType="alphabetAsc")
-    labels = labels.fit(examples)
+    indexer = StringIndexer(inputCol="sub_category", outputCol="label")
+    labels = indexer.setStringOrderType("alphabetAsc").fit(examples)
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD, gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),

@@ -37,6 +37,11 @@ class Reference:
     within: str | None = None
     current_only: bool = True
 
+    @property
+    def name(self) -> str:
+        """What is pointed to, such as "customer"."""
+        return self.column.removesuffix("_key")
+
     def to_all_versions(self) -> Reference:
         """The same reference, finding closed rows as well."""
         return replace(self, current_only=False)
@@ -49,6 +54,7 @@ class NameDimension:
     name: str
     allows_null: bool = True
     table = tables.DIM_NAMES
+    references = ()
 
     def reference(self) -> Reference:
         """How other tables point to this dimension."""
@@ -79,9 +85,14 @@ class Dimension:
         """The columns that describe a member."""
         return self.business_key + self.tracked
 
+    @property
+    def references(self) -> tuple[Reference, ...]:
+        """What the dimension points to."""
+        return (self.parent,) if self.parent else ()
+
     @property
     def fields(self) -> tuple[str, ...]:
-        """The landed fields that those columns are made from."""
+        """The landed fields that a member is made from."""
         if self.parent is None:
             return tuple(map(landed_name, self.columns))
         own = (landed_name(column) for column in self.columns if column != self.parent.column)
@@ -102,6 +113,7 @@ class DateDimension:
 
     table: Table
     name: str = "date"
+    references = ()
 
 
 @dataclass(frozen=True)
@@ -127,6 +139,11 @@ class Fact:
         """The staged columns that identify one sale."""
         return ("order_id", *self.member_fields, "order_date", "ship_date")
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The grain, with the two dates as calendar keys."""
+        return ("order_id", *self.member_fields, "order_date_key", "ship_date_key")
+
     @property
     def keys(self) -> tuple[str, ...]:
         """The stored columns other than the measures."""
@@ -149,6 +166,11 @@ class Model:
         """Everything that a full load writes, in load order."""
         return (*self.dimensions, self.fact)
 
+    def with_dimension(self, dimension: Dimension) -> Model:
+        """The model with another configuration for its dimension of that name."""
+        swapped = (dimension if each.name == dimension.name else each for each in self.dimensions)
+        return replace(self, dimensions=tuple(swapped))
+
 
 COUNTRY = NameDimension("country")
 REGION = NameDimension("region", allows_null=False)
@@ -264,12 +286,10 @@ MODELS = {model.name: model for model in (NORMALIZED, STAR, STANDALONE_STAR)}
 
 def columns_pointing_to(table: Table) -> list[tuple[Table, str]]:
     """Every (table, column) of any model that holds surrogate keys of ``table``."""
-    pointers = []
-    for model in MODELS.values():
-        pointers += [(model.fact.table, reference) for reference in model.fact.references]
-        pointers += [
-            (step.table, step.parent)
-            for step in model.dimensions
-            if isinstance(step, Dimension) and step.parent
-        ]
-    return [(holder, pointer.column) for holder, pointer in pointers if pointer.table == table]
+    return [
+        (step.table, reference.column)
+        for model in MODELS.values()
+        for step in model.steps
+        for reference in step.references
+        if reference.table == table
+    ]

@@ -1,4 +1,4 @@
-"""From staged lines to fact rows: aggregate, look up keys, and find the rows already stored."""
+"""From staged lines to fact rows: aggregate, find the sales already stored, and look up keys."""
 
 from __future__ import annotations
 
@@ -17,64 +17,72 @@ from tillhouse.tables import MEASURES
 
 PerReference = Mapping[Reference, DataFrame]
 
+_STORED_KEYS = "_stored_keys"
+
 
 def preaggregate(lines: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Sum the measures of staged lines to one row per sale. Null groups with null."""
+    """Sum the measures of staged lines per value of ``grain``. Null groups with null."""
     return lines.groupBy(*grain).agg(*summed_measures())
 
 
-def resolve_keys(
-    sales: DataFrame,
-    members: PerReference,
-    calendar: Calendar,
-    *,
-    skewed_like: DataFrame | None = None,
+def complete_lines(lines: DataFrame, fact: Fact, calendar: Calendar) -> DataFrame:
+    """The staged lines that name an order, all members and two calendar days, with date keys."""
+    named = lines.dropna(subset=["order_id", *fact.member_fields])
+    return calendar.with_key(calendar.with_key(named, "order"), "ship")
+
+
+def sum_sales(
+    lines: DataFrame, fact: Fact, calendar: Calendar, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the surrogate keys of each sale's members and dates. Sales that miss one are dropped.
+    """The complete lines summed to one row per sale, apart for each value of ``per``."""
+    return preaggregate(complete_lines(lines, fact, calendar), [*fact.identity, *per])
+
+
+def with_member_keys(sales: DataFrame, members: PerReference, lines: DataFrame) -> DataFrame:
+    """Add the surrogate keys of each sale's members. Sales that miss one are dropped.
 
     ``members`` holds, for each reference, its key column and the columns to find it by.
+    ``lines`` are the staged lines behind the sales.
     """
-    keyed = sales.where(F.col("order_id").isNotNull())
-    keyed = calendar.with_key(calendar.with_key(keyed, "order"), "ship")
-    sample = sales if skewed_like is None else skewed_like
     for reference, rows in members.items():
         found_by = [column for column in rows.columns if column != reference.column]
-        keyed = lookup(keyed, rows, found_by, skewed_like=sample)
-    return keyed
+        sales = lookup(sales, rows, found_by, skewed_like=lines)
+    return sales
 
 
 def with_business_keys(
     facts: DataFrame, dimensions: PerReference, *, skewed_like: DataFrame | None = None
 ) -> DataFrame:
     """Add the business keys of the versions that facts point to, null where a key dangles."""
-    sample = facts if skewed_like is None else skewed_like
+    probed = facts if skewed_like is None else skewed_like
     for reference, stored in dimensions.items():
         members = members_by_key(stored, reference)
-        facts = lookup(facts, members, [reference.column], "left", skewed_like=sample)
+        facts = lookup(facts, members, [reference.column], "left", skewed_like=probed)
     return facts
 
 
 def match_stored(
     sales: DataFrame, stored: DataFrame, orders: DataFrame, fact: Fact, dimensions: PerReference
 ) -> DataFrame:
-    """Turn keyed sales into the rows to insert and the updates to make, told apart by action.
+    """Pair each sale with the keys under which it is stored, if it is, for ``as_changes``.
 
     A stored fact stays on the dimension versions of its first load. Matching on surrogate keys
     would miss it once its customer has a new version, and count the sale twice. So the match is
-    on business keys, and an update carries the keys under which the sale is stored.
+    on business keys, which is also how summed sales are partitioned already.
 
     ``orders`` holds the distinct order ids of the sales. Only the stored facts of those orders
     go through the dimensions, which for a routine load is a sliver of the table.
     """
-    sale = ["order_id", *fact.member_fields, "order_date_key", "ship_date_key"]
     resent = lookup(stored.select(*fact.keys), orders, ["order_id"], "left_semi").distinct()
-    held = with_business_keys(resent, dimensions, skewed_like=stored).dropna(subset=sale)
-    held = held.select(*sale, F.struct(*fact.member_keys).alias("_held"))
-
-    keys = {key: F.coalesce(F.col("_held")[key], key) for key in fact.member_keys}
-    action = F.when(F.col("_held").isNull(), INSERTED).otherwise(UPDATED)
-    return (
-        sales.join(held, sale, "left")
-        .withColumns({**keys, ACTION: action})
-        .select(*fact.keys, *MEASURES, ACTION)
+    held = with_business_keys(resent, dimensions, skewed_like=stored).select(
+        *fact.identity, F.struct(*fact.member_keys).alias(_STORED_KEYS)
     )
+    return sales.join(held, list(fact.identity), "left")
+
+
+def as_changes(sales: DataFrame, fact: Fact) -> DataFrame:
+    """Matched and keyed sales as fact rows: updates under their stored keys, or else inserts."""
+    held = F.col(_STORED_KEYS)
+    keys = {key: F.coalesce(held[key], key) for key in fact.member_keys}
+    action = F.when(held.isNull(), INSERTED).otherwise(UPDATED)
+    return sales.withColumns({**keys, ACTION: action}).select(*fact.keys, *MEASURES, ACTION)

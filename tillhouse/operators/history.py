@@ -82,10 +82,11 @@ def missing_members(
     stored: DataFrame, source: DataFrame, dimension: Dimension, *, null_safe: bool = True
 ) -> DataFrame:
     """The distinct ``source`` rows that have no identical current row."""
-    current = stored.where("is_current").select(*dimension.columns).distinct()
-    equals = "<=>" if null_safe else "="
-    identical = [F.expr(f"new.{column} {equals} old.{column}") for column in dimension.columns]
-    return source.alias("new").join(current.alias("old"), identical, "left_anti")
+    current, description = stored.where("is_current"), F.struct(*dimension.columns)
+    if not null_safe:
+        current = current.dropna(subset=list(dimension.columns))
+    held = current.select(description.alias("_held")).distinct()
+    return source.join(held, description == F.col("_held"), "left_anti")
 
 
 def open_versions(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import Dimension
 from tillhouse.operators.members import lacks_business_key
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.ordering import running_total
 from tillhouse.sources.scratch import Scratch
 
 # The most tasks that can hand out keys at the same time.
@@ -46,4 +46,5 @@ def key_new_members(
         .agg(F.min("line_id").alias("first_line_id"))
         .join(stored.select(*member).distinct(), member, "left_anti")
     )
-    return number_rows(new, [], ["first_line_id"], key, scratch).withColumn(key, F.col(key) + above)
+    numbered = running_total(new, ["first_line_id"], F.lit(1), key, scratch)
+    return numbered.withColumn(key, F.col(key) + above)

@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys with at least this share of the rows are salted, so there are at most 200 of them.
-# Milder skew is left to adaptive execution.
-HOT_SHARE = 0.005
+from tillhouse.operators.frequent import frequent_values
+
+# A key is hot if it alone would fill half an average shuffle partition. This floor on its share
+# of the rows keeps the list of hot keys, which passes through the Spark driver, below 2,000.
+_LEAST_HOT_SHARE = 0.001
 
 _ROW_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -36,16 +38,20 @@ def lookup(
     """
     if how not in _ROW_DRIVEN_JOINS:
         raise ValueError(f"how must be one of {_ROW_DRIVEN_JOINS}, not {how!r}")
-    sample = rows if skewed_like is None else skewed_like
+    probed = rows if skewed_like is None else skewed_like
     if null_safe:
         # Structs compare equal when their fields are null on both sides.
-        rows, members, sample = (
-            frame.withColumn("_key", F.struct(*on)) for frame in (rows, members, sample)
+        rows, members, probed = (
+            frame.withColumn("_key", F.struct(*on)) for frame in (rows, members, probed)
         )
-        return lookup(rows, members.drop(*on), ["_key"], how, skewed_like=sample).drop("_key")
+        return lookup(rows, members.drop(*on), ["_key"], how, skewed_like=probed).drop("_key")
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), list(on), how)
-    return _salted_join(rows, members, on, how, _hot_key_hashes(sample, on))
+    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_hashes = _hot_key_hashes(probed, on, max(0.5 / lanes, _LEAST_HOT_SHARE))
+    if not hot_hashes:
+        return rows.join(members, list(on), how)
+    return _salted_join(rows, members, on, how, hot_hashes, lanes)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -55,20 +61,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes that include those of all hot keys. Which others come along changes no result."""
-    return rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+def _hot_key_hashes(rows: DataFrame, on: Sequence[str], share: float) -> list[int]:
+    """The hashes of the hot keys. They steer where rows go, and never change a result."""
+    hashes = rows.select(F.xxhash64(*on).alias("key"))
+    return [row.value for row in frequent_values(hashes, share).collect()]
 
 
 def _salted_join(
-    rows: DataFrame, members: DataFrame, on: Sequence[str], how: str, hot_hashes: list[int]
+    rows: DataFrame,
+    members: DataFrame,
+    on: Sequence[str],
+    how: str,
+    hot_hashes: list[int],
+    lanes: int,
 ) -> DataFrame:
     """Deal the rows of hot keys over many lanes, and copy their members into every lane.
 
     A row's lane follows from the partition it comes from. That spreads even identical rows, and
     a retried task deals its rows the same way again.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.xxhash64(*on).isin(hot_hashes)
     own_lane = F.when(is_hot, F.spark_partition_id() % lanes).otherwise(0)
     every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))

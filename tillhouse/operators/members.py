@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model import Dimension, Reference
+from tillhouse.model import Dimension, NameDimension, Reference, Step
 
 
 def members_by_key(stored: DataFrame, reference: Reference, *also: str) -> DataFrame:
@@ -39,3 +39,8 @@ def newest_members(stored: DataFrame, reference: Reference) -> DataFrame:
 def lacks_business_key(dimension: Dimension) -> Column:
     """Whether a row has a null in its business key, and so belongs to no member."""
     return F.array_contains(F.array(*map(F.isnull, dimension.business_key)), True)
+
+
+def belongs_to(step: Step) -> Column:
+    """Whether a row of the step's table is the step's own. Only name dimensions share a table."""
+    return F.col("dimension") == step.name if isinstance(step, NameDimension) else F.lit(True)

@@ -1,8 +1,9 @@
-"""Row numbers and look-backs over groups that are too large for one task.
+"""Running totals and look-backs over more rows than one task can sort.
 
 A window function sorts each group in a single task. Here the rows are first cut into even
 slices along the sort order, so a large group spans many slices. Each slice is handled alone,
-and only one summary row per slice and group passes between them.
+and only one summary row per slice passes between them. There are as many slices as shuffle
+partitions, whatever the size of the data, so the summaries are safe to broadcast.
 """
 
 from __future__ import annotations
@@ -18,33 +19,34 @@ _SLICE = "_slice"
 _PLACE = "_place"
 
 
-def slice_in_order(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], scratch: Scratch
-) -> DataFrame:
+def slice_in_order(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
     """Sort the rows across the cluster, noting each one's slice and its place in the order.
 
-    The result is stored, because the slice borders come from a sample and must not move
-    between the readers that follow.
+    The result is stored, because Spark draws the slice borders anew for every computation, and
+    they must not move between the readers that follow.
     """
-    ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
     return scratch.keep(ordered.withColumns(places))
 
 
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, scratch: Scratch
+def running_total(
+    rows: DataFrame, order: Sequence[str], amount: Column, name: str, scratch: Scratch
 ) -> DataFrame:
-    """Number each group's rows 1, 2, 3 ... by ``order``, in the new column ``name``."""
-    sliced = slice_in_order(rows, group, order, scratch)
-    up_to_here = Window.partitionBy(*group).orderBy(_SLICE)
-    # Places are consecutive inside a slice, so one shift per slice turns them into numbers.
-    shifts = (
-        sliced.groupBy(*group, _SLICE)
-        .agg(F.count("*").alias("_rows"), F.max(_PLACE).alias("_last"))
-        .select(*group, _SLICE, (F.sum("_rows").over(up_to_here) - F.col("_last")).alias(name))
+    """Add the sum of ``amount`` up to and including each row, as ``name``. Ones number the rows."""
+    sliced = slice_in_order(rows, order, scratch)
+    before_slice = F.sum("_total").over(Window.orderBy(_SLICE)) - F.col("_total")
+    within_slice = F.sum(amount).over(Window.partitionBy(_SLICE).orderBy(_PLACE))
+    carried_in = (
+        sliced.groupBy(_SLICE)
+        .agg(F.sum(amount).alias("_total"))
+        .select(_SLICE, before_slice.alias(name))
+    )
+    return (
+        sliced.join(F.broadcast(carried_in), _SLICE)
+        .withColumn(name, F.col(name) + within_slice)
+        .drop(_SLICE, _PLACE)
     )
-    numbered = _attach(sliced, shifts, group).withColumn(name, F.col(name) + F.col(_PLACE))
-    return numbered.drop(_SLICE, _PLACE)
 
 
 def with_last_before(
@@ -52,29 +54,25 @@ def with_last_before(
 ) -> DataFrame:
     """Add the last non-null ``value`` among the earlier rows of each row's group, as ``name``.
 
-    ``sliced`` comes from ``slice_in_order``. For a value that is never null this is ``lag``.
+    ``sliced`` comes from ``slice_in_order``, sorted by ``group`` first. For a value that is
+    never null this is ``lag``.
     """
-    valued = sliced.withColumn("_value", value)
+    owner = F.struct(*group)
+    entry = F.when(value.isNotNull(), F.struct(owner.alias("owner"), value.alias("value")))
+    entries = sliced.withColumn("_entry", entry)
     earlier = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*group, _SLICE).orderBy(_PLACE).rowsBetween(*earlier)
-    last_value = F.last("_value", ignorenulls=True)
-    place_if_filled = F.when(F.col("_value").isNotNull(), F.col(_PLACE))
+    earlier_slices = Window.orderBy(_SLICE).rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(_SLICE, *group).orderBy(_PLACE).rowsBetween(*earlier)
+    last_entry = F.last("_entry", ignorenulls=True)
 
     carried_in = (
-        valued.groupBy(*group, _SLICE)
-        .agg(F.max_by("_value", place_if_filled).alias("_value"))
-        .select(*group, _SLICE, last_value.over(earlier_slices).alias(name))
-        .where(F.col(name).isNotNull())
+        entries.groupBy(_SLICE)
+        .agg(F.max_by("_entry", F.when(F.isnotnull("_entry"), F.col(_PLACE))).alias("_entry"))
+        .select(_SLICE, last_entry.over(earlier_slices).alias("_carried"))
     )
+    carried_value = F.when(F.col("_carried.owner") == owner, F.col("_carried.value"))
     return (
-        _attach(valued, carried_in, group)
-        .withColumn(name, F.coalesce(last_value.over(earlier_rows), name))
-        .drop("_value")
+        entries.join(F.broadcast(carried_in), _SLICE)
+        .withColumn(name, F.coalesce(last_entry.over(earlier_rows)["value"], carried_value))
+        .drop("_entry", "_carried")
     )
-
-
-def _attach(sliced: DataFrame, summary: DataFrame, group: Sequence[str]) -> DataFrame:
-    part = F.struct(_SLICE, *group)
-    summary = summary.withColumn("_part", part).drop(_SLICE, *group)
-    return sliced.withColumn("_part", part).join(summary, "_part", "left").drop("_part")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.actions import INSERTED, KEPT, action_is, marked
 from tillhouse.functions.versions import version_span
 from tillhouse.model import Dimension, Reference
-from tillhouse.operators.history import close_versions
+from tillhouse.operators.history import close_versions, missing_members
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import candidate_members
@@ -29,16 +29,17 @@ def replay_changes(
     Each load's time is its ``loaded_at``. Rows are marked as kept, expired or inserted; an
     inserted row that a later load closes stays marked as inserted.
     """
-    packed = {"_member": F.struct(*dimension.business_key), "_value": _value_of(dimension)}
+    packed = {"_member": F.struct(*dimension.business_key), "_value": F.struct(*dimension.tracked)}
     stored, source = stored.withColumns(packed), source.withColumns(packed)
     loads = scratch.keep(_loads_per_member(source))
 
     first_loads = loads.where(F.col("_previous_at").isNull()).select("_member", "_load")
     old = lookup(stored, first_loads, ["_member"], "left").withColumn("_end", _end_by("_load"))
 
+    held_at_first = stored.where("is_current").select("_member", "_value")
     already_held = (
         source.select("_member", "_value", F.col("loaded_at").alias("_previous_at"))
-        .unionByName(stored.where("is_current").select("_member", "_value"), True)
+        .unionByName(held_at_first, allowMissingColumns=True)
         .select(F.struct("_member", "_value", "_previous_at").alias("_held"))
         .distinct()
     )
@@ -57,6 +58,16 @@ def replay_changes(
     return judged.unionByName(marked(new, INSERTED), allowMissingColumns=True)
 
 
+def replay_additions(
+    stored: DataFrame, source: DataFrame, dimension: Dimension, highest_key: int
+) -> DataFrame:
+    """The rows that a dimension without tracked columns gains, each from its first delivery."""
+    first_seen = source.groupBy(*dimension.columns).agg(F.min("loaded_at").alias("loaded_at"))
+    new = missing_members(stored, first_seen, dimension)
+    opened = new.withColumns(version_span(F.col("loaded_at"))).drop("loaded_at")
+    return marked(assign_keys(opened, dimension.key, highest_key, dimension.columns), INSERTED)
+
+
 def members_by_delivery(
     lines: DataFrame, replayed: DataFrame, reference: Reference, *, newest_only: bool
 ) -> DataFrame:
@@ -88,10 +99,6 @@ def members_by_delivery(
     return found.select(*fields, "loaded_at", key)
 
 
-def _value_of(dimension: Dimension) -> Column:
-    return F.struct(*dimension.tracked) if dimension.tracked else F.lit(0)
-
-
 def _loads_per_member(source: DataFrame) -> DataFrame:
     """One row per member and delivery, describing that load and the member's next one.
 

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
+from tillhouse.functions.measures import latest_measures
 from tillhouse.model import NORMALIZED
-from tillhouse.operators.facts import preaggregate
+from tillhouse.operators.facts import complete_lines, preaggregate
 from tillhouse.operators.history import versions_from_states
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.staging import stage_lines, trim_lines
-from tillhouse.sources.warehouse import RowCounts, Warehouse
-from tillhouse.tables import MEASURES, Table
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tables import Table
 
 REBUILT_CUSTOMERS = Table("rebuilt_customer_history")
 REBUILT_SALES = Table("rebuilt_sales", partition_by="year(order_date)")
@@ -22,7 +23,7 @@ REBUILT_SALES = Table("rebuilt_sales", partition_by="year(order_date)")
 _CUSTOMER_STATE = ("customer_name", "segment")
 
 
-def rebuild_customer_history(warehouse: Warehouse, landing: DataFrame) -> RowCounts:
+def rebuild_customer_history(warehouse: Warehouse, landing: DataFrame) -> None:
     """Write a customer history that has exactly one version in force at any time.
 
     Unlike a regular load, which keeps conflicting descriptions side by side, each delivery's
@@ -31,27 +32,25 @@ def rebuild_customer_history(warehouse: Warehouse, landing: DataFrame) -> RowCou
     lines = trim_lines(landing).dropna(subset=["customer_id", "segment"])
     versions = versions_from_states(_customer_states(lines), ["customer_id"], _CUSTOMER_STATE)
     keyed = assign_keys(versions, "customer_key", 0, ["customer_id", "version_no"])
-    return warehouse.replace(REBUILT_CUSTOMERS, keyed.select("customer_key", *versions.columns))
+    warehouse.overwrite(REBUILT_CUSTOMERS, keyed.select("customer_key", *versions.columns))
 
 
 def rebuild_sales(
     warehouse: Warehouse, landing: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
-) -> RowCounts:
+) -> None:
     """Write the sales as one merge per delivery would leave them.
 
     A sale has the amounts of its latest delivery, and its customer as described in its first.
     """
-    lines, grain = stage_lines(landing), NORMALIZED.fact.grain
-    complete = lines.dropna(subset=["order_id", *NORMALIZED.fact.member_fields])
-    complete = calendar.with_key(calendar.with_key(complete, "order"), "ship")
+    lines, fact = stage_lines(landing), NORMALIZED.fact
     sales = (
-        preaggregate(complete, [*grain, "loaded_at"])
-        .groupBy(*grain)
+        preaggregate(complete_lines(lines, fact, calendar), [*fact.grain, "loaded_at"])
+        .groupBy(*fact.grain)
         .agg(
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
             F.count("*").alias("deliveries"),
-            *[F.max_by(measure, "loaded_at").alias(measure) for measure in MEASURES],
+            *latest_measures(),
         )
     )
     first = {"loaded_at": "first_loaded_at"}
@@ -61,7 +60,7 @@ def rebuild_sales(
         ["customer_id", "first_loaded_at"],
         skewed_like=lines.withColumnsRenamed(first),
     )
-    return warehouse.replace(REBUILT_SALES, described)
+    warehouse.overwrite(REBUILT_SALES, described)
 
 
 def _customer_states(lines: DataFrame) -> DataFrame:

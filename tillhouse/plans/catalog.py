@@ -2,61 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import groupby
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
-from tillhouse.model import DateDimension, Model, NameDimension, Step
+from tillhouse.model import DateDimension, Model, Step
+from tillhouse.operators.members import belongs_to
 from tillhouse.operators.stacking import stack
-from tillhouse.plans.staging import staging_views
+from tillhouse.plans.staging import define_staging_views
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import LANDING_SALES, SOURCE_FIELDS, Table
+from tillhouse.tables import LANDING_SALES, Table
 
+Parameters = Mapping[str, Any] | Sequence[Any]
 
-def create_warehouse(
-    warehouse: Warehouse, model: Model, extract: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
-) -> None:
-    """Land the extract's source fields, declare the model's tables empty and fill the calendar.
 
-    Tables that exist already are replaced.
-    """
-    warehouse.replace(LANDING_SALES, extract.select(*SOURCE_FIELDS))
-    for step in model.steps:
+def create_tables(
+    warehouse: Warehouse, model: Model, calendar: Calendar = DEFAULT_CALENDAR
+) -> None:
+    """Declare the model's tables empty and fill its calendar. Existing tables are replaced."""
+    for table, step in {step.table: step for step in model.steps}.items():
         if isinstance(step, DateDimension):
-            warehouse.replace(step.table, calendar.days(warehouse.spark))
+            warehouse.overwrite(table, calendar.days(warehouse.spark))
         else:
-            warehouse.create(step.table)
-
-
-def list_objects(warehouse: Warehouse, model: Model) -> DataFrame:
-    """The warehouse's tables and the model's staging views, with their columns and rows counted."""
-    objects = [
-        ("landing" if table == LANDING_SALES else "target", table.name, "table", warehouse.read(table))
-        for table in warehouse.tables()
-    ]
-    loaded = {step.name for step in model.steps}
-    objects += [
-        ("stage", name, "view", rows)
-        for name, rows in staging_views(warehouse.read(LANDING_SALES)).items()
-        if name.split("_", 2)[2] in loaded
-    ]
-    counted = [
-        rows.select(
+            warehouse.create(table)
+
+
+def list_objects(warehouse: Warehouse, staging_views: Sequence[str]) -> DataFrame:
+    """The warehouse's tables and the named staging views, with their columns and rows counted."""
+
+    def described(layer: str, name: str, kind: str, rows: DataFrame) -> DataFrame:
+        return rows.select(
             F.lit(layer).alias("layer"),
             F.lit(name).alias("object_name"),
             F.lit(kind).alias("kind"),
             F.lit(len(rows.columns)).alias("column_count"),
             F.count("*").alias("row_count"),
         )
-        for layer, name, kind, rows in objects
-    ]
-    return reduce(DataFrame.union, counted)
+
+    objects = [described("stage", v, "view", warehouse.spark.table(v)) for v in staging_views]
+    for table in warehouse.tables():
+        layer = "landing" if table == LANDING_SALES else "target"
+        objects.append(described(layer, table.name, "table", warehouse.read(table)))
+    return reduce(DataFrame.union, objects)
 
 
 def count_rows(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
@@ -74,47 +66,24 @@ def count_model_rows(warehouse: Warehouse, steps: Sequence[Step]) -> DataFrame:
     """(table_name, row_count) for a model's dimensions or fact, under the names they load by."""
     counted = []
     for table, sharing in groupby(steps, key=lambda step: step.table):
-        counts = [
-            F.count_if(
-                F.col("dimension") == step.name if isinstance(step, NameDimension) else F.lit(True)
-            ).alias(step.name)
-            for step in sharing
-        ]
-        counted.append(warehouse.read(table).agg(*counts).unpivot([], None, "table_name", "row_count"))
+        counts = [F.count_if(belongs_to(step)).alias(step.name) for step in sharing]
+        totals = warehouse.read(table).agg(*counts)
+        counted.append(totals.unpivot([], None, "table_name", "row_count"))
     return reduce(DataFrame.union, counted)
 
 
 def run_sql(
-    warehouse: Warehouse, statement: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None
+    warehouse: Warehouse, statement: str, parameters: Parameters | None = None
 ) -> DataFrame:
-    """Query the warehouse's tables and staging views by name.
+    """Query the warehouse's tables and staging views, which become the session's temporary views.
 
     ``parameters`` are bound to the ``:name`` or ``?`` markers as values; they never become SQL.
     """
     # Opening a table lists its files, so those that the statement cannot mean are left closed.
     text = statement.lower()
-    views = {t.name: warehouse.read(t) for t in warehouse.tables() if t.name.lower() in text}
+    for table in warehouse.tables():
+        if table.name.lower() in text:
+            warehouse.read(table).createOrReplaceTempView(table.name)
     if "stg_" in text:
-        views |= staging_views(warehouse.read(LANDING_SALES))
-    with _temporary_views(warehouse.spark, views):
-        return warehouse.spark.sql(statement, parameters)
-
-
-@contextmanager
-def _temporary_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> Iterator[None]:
-    """Name the DataFrames for a while, then give the session its own views of those names back."""
-    catalog = spark.catalog
-    hidden = {
-        name: spark.table(name)
-        for name in views
-        if catalog.tableExists(name) and catalog.getTable(name).isTemporary
-    }
-    try:
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
-        yield
-    finally:
-        for name in views:
-            catalog.dropTempView(name)
-        for name, rows in hidden.items():
-            rows.createTempView(name)
+        define_staging_views(warehouse.read(LANDING_SALES, missing_ok=True))
+    return warehouse.spark.sql(statement, parameters)

@@ -1,4 +1,4 @@
-"""Loads of single dimensions. Each one is a single, all-or-nothing write."""
+"""Loads of single dimensions. Each is planned as one change, which applies whole or not at all."""
 
 from __future__ import annotations
 
@@ -6,73 +6,63 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.model import NAMES, Dimension, NameDimension, Reference, columns_pointing_to, landed_name
+from tillhouse.model import (
+    NAMES,
+    Dimension,
+    NameDimension,
+    Reference,
+    columns_pointing_to,
+    landed_name,
+)
 from tillhouse.operators.history import missing_members, open_versions, track_changes
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import candidate_members
 from tillhouse.operators.upsert import latest_members, overwrite_members
-from tillhouse.plans.settings import LoadSettings
+from tillhouse.plans.settings import Load
 from tillhouse.plans.staging import trim_lines
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.snapshots import Notes
 from tillhouse.sources.values import from_values
-from tillhouse.sources.warehouse import Notes, RowCounts, Warehouse
+from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import BY_CURRENCY, Table
 
 _HIGHEST_KEY = "highest_key"
 
 
-def load_dimension(
-    warehouse: Warehouse,
-    dimension: Dimension,
-    landing: DataFrame,
-    settings: LoadSettings,
-    notes: Notes | None = None,
-) -> RowCounts:
-    """Load one dimension from the landed lines, using its parent as it stands."""
-    table, lines = dimension.table, trim_lines(landing)
-    highest = highest_key(warehouse, dimension)
-    notes = {**key_notes(dimension, highest), **(notes or {})}
-    with Scratch(warehouse.spark) as scratch:
-        if not dimension.keeps_history:
-            members = scratch.keep(latest_members(as_stored(lines, dimension), dimension))
-            stored = warehouse.read(table, missing_ok=True)
-            merged = overwrite_members(stored, members, dimension, settings.load_time, highest)
-            return warehouse.replace(table, merged, notes=notes)
-
-        parent = dimension.parent
-        parents = parent and candidate_members(read_referenced(warehouse, parent), parent)
-        source = scratch.keep(source_rows(lines, dimension, parents))
-        current = current_partitions(table)
-        stored = warehouse.read(table, current, missing_ok=True)
-        loaded = track_changes(
-            stored, source, dimension, settings.load_time, highest, null_safe=settings.null_safe
-        )
-        return warehouse.replace(table, loaded, current, notes=notes)
-
-
-def load_names(
-    warehouse: Warehouse,
-    dimensions: Sequence[NameDimension],
-    landing: DataFrame,
-    settings: LoadSettings,
-    notes: Notes | None = None,
-) -> dict[str, RowCounts]:
+def plan_names(load: Load, dimensions: Sequence[NameDimension]) -> Change:
     """Add the landed names that have no current row. One scan serves all the given dimensions."""
-    highest = highest_key(warehouse, NAMES)
-    stored = warehouse.read(NAMES.table, missing_ok=True)
-    names = landed_names(trim_lines(landing), dimensions)
-    new = missing_members(stored, names, NAMES, null_safe=settings.null_safe)
-    rows = open_versions(new, NAMES, settings.load_time, highest).select(*stored.columns)
+    highest = highest_key(load.warehouse, NAMES)
+    stored = load.warehouse.read(NAMES.table, missing_ok=True)
+    names = landed_names(trim_lines(load.landing), dimensions)
+    new = missing_members(stored, names, NAMES, null_safe=load.settings.null_safe)
+    rows = open_versions(new, NAMES, load.settings.load_time, highest)
+    return Change(NAMES.table, rows, appends=True, notes=key_notes(NAMES, highest))
+
+
+def plan_history(load: Load, dimension: Dimension) -> Change:
+    """Type 2 load, using the parent as it stands. Closed history is neither read nor rewritten."""
+    warehouse, settings, parent = load.warehouse, load.settings, dimension.parent
+    parents = parent and candidate_members(read_referenced(warehouse, parent), parent)
+    source = load.scratch.keep(source_rows(trim_lines(load.landing), dimension, parents))
+    highest, current = highest_key(warehouse, dimension), current_partitions(dimension.table)
+    stored = warehouse.read(dimension.table, current, missing_ok=True)
+    rows = track_changes(
+        stored, source, dimension, settings.load_time, highest, null_safe=settings.null_safe
+    )
+    return Change(dimension.table, rows, current, notes=key_notes(dimension, highest))
 
-    gained = Observation()
-    counts = [F.count_if(F.col("dimension") == each.name).alias(each.name) for each in dimensions]
-    notes = {**key_notes(NAMES, highest), **(notes or {})}
-    warehouse.append(NAMES.table, rows.observe(gained, *counts), notes=notes)
-    return {name: RowCounts(inserted=count) for name, count in gained.get.items()}
+
+def plan_overwrite(load: Load, dimension: Dimension) -> Change:
+    """Type 1 load: each member's latest line overwrites its rows, or adds one."""
+    lines = as_stored(trim_lines(load.landing), dimension)
+    members = load.scratch.keep(latest_members(lines, dimension))
+    highest = highest_key(load.warehouse, dimension)
+    stored = load.warehouse.read(dimension.table, missing_ok=True)
+    rows = overwrite_members(stored, members, dimension, load.settings.load_time, highest)
+    return Change(dimension.table, rows, notes=key_notes(dimension, highest))
 
 
 def append_members(
@@ -81,15 +71,15 @@ def append_members(
     columns: Sequence[str],
     rows: Iterable[Sequence[object]],
     load_time: datetime,
-) -> RowCounts:
+) -> None:
     """Append hand-entered rows exactly as given, without matching them to stored ones.
 
     They get new keys and open version columns; other omitted columns are null.
     """
-    schema, highest = dimension.table.schema, highest_key(warehouse, dimension)
-    given = from_values(warehouse.spark, rows, StructType([schema[column] for column in columns]))
-    opened = open_versions(given.to(schema), dimension, load_time, highest)
-    return warehouse.append(dimension.table, opened, notes=key_notes(dimension, highest))
+    table, highest = dimension.table, highest_key(warehouse, dimension)
+    given = from_values(warehouse.spark, rows, StructType([table.schema[c] for c in columns]))
+    opened = open_versions(given.to(table.schema), dimension, load_time, highest)
+    warehouse.apply(Change(table, opened, appends=True, notes=key_notes(dimension, highest)))
 
 
 def source_rows(
@@ -118,6 +108,11 @@ def landed_names(
     )
 
 
+def as_stored(lines: DataFrame, dimension: Dimension) -> DataFrame:
+    """The lines, with landed fields renamed to the dimension columns that they feed."""
+    return lines.withColumnsRenamed({landed_name(column): column for column in dimension.columns})
+
+
 def read_referenced(warehouse: Warehouse, reference: Reference) -> DataFrame:
     """A dimension for looking members up in. Closed history is not read unless it counts."""
     partitions = current_partitions(reference.table) if reference.current_only else None
@@ -135,21 +130,15 @@ def highest_key(warehouse: Warehouse, dimension: Dimension) -> int:
     Loads note it on the table. For an adopted table it is searched for once, also in the tables
     that point to it: handing out a key that dangles there would tie old rows to a new member.
     """
-    noted = warehouse.notes(dimension.table).get(_HIGHEST_KEY)
+    noted = warehouse.snapshot(dimension.table).notes.get(_HIGHEST_KEY)
     if noted is not None:
         return noted
     holders = [(dimension.table, dimension.key), *columns_pointing_to(dimension.table)]
-    keys = [warehouse.read(table).select(column) for table, column in holders if warehouse.has(table)]
-    if not keys:
-        return 0
-    return reduce(DataFrame.union, keys).toDF("key").agg(F.max("key")).first()[0] or 0
+    keys = [warehouse.read(table).select(key) for table, key in holders if warehouse.has(table)]
+    top = keys and reduce(DataFrame.union, keys).toDF("key").orderBy(F.desc("key")).first()
+    return top.key if top else 0
 
 
 def key_notes(dimension: Dimension, highest: int) -> Notes:
     """The notes with which a write of the dimension keeps ``highest_key`` up to date."""
     return {_HIGHEST_KEY: F.greatest(F.max(dimension.key), F.lit(highest))}
-
-
-def as_stored(lines: DataFrame, dimension: Dimension) -> DataFrame:
-    """The lines, with landed fields renamed to the dimension columns that they feed."""
-    return lines.withColumnsRenamed({landed_name(column): column for column in dimension.columns})

@@ -8,18 +8,24 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.actions import ACTION, INSERTED, UPDATED, action_is, marked
-from tillhouse.functions.calendar import Calendar
+from tillhouse.functions.actions import ACTION, INSERTED, UPDATED, action_is
+from tillhouse.functions.parsing import parse_date
 from tillhouse.model import Fact
-from tillhouse.operators.facts import PerReference, match_stored, preaggregate, resolve_keys
+from tillhouse.operators.facts import (
+    PerReference,
+    as_changes,
+    match_stored,
+    sum_sales,
+    with_member_keys,
+)
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import newest_members
 from tillhouse.operators.upsert import update_matching
 from tillhouse.plans.dimensions import read_referenced
-from tillhouse.plans.settings import LoadSettings
+from tillhouse.plans.settings import Load
 from tillhouse.plans.staging import malformed_lines, stage_lines
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Notes, RowCounts, Warehouse
+from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import MEASURES, Table
 
 AMBIGUOUS = "ambiguous"
@@ -41,115 +47,115 @@ def ambiguous_table(fact: Fact) -> Table:
     return Table(f"{fact.table.name}_ambiguous")
 
 
-def load_fact(
-    warehouse: Warehouse,
-    fact: Fact,
-    landing: DataFrame,
-    settings: LoadSettings,
-    notes: Notes | None = None,
-) -> RowCounts:
-    """Merge the landed lines into the fact, using the dimensions as they stand."""
-    report_malformed(warehouse, fact, landing, strict=settings.strict)
-    lines = stage_lines(landing)
-    sales = keyed_sales(warehouse, fact, lines, settings.calendar)
-    return merge_sales(warehouse, fact, sales, lines, settings.calendar, notes)
-
-
-def report_malformed(warehouse: Warehouse, fact: Fact, landing: DataFrame, *, strict: bool) -> None:
-    """List the malformed lines beside the fact. If ``strict``, fail when there are any."""
+def plan_fact(load: Load, fact: Fact) -> Change:
+    """Merge the landed lines into the fact, using the dimensions as they stand.
+
+    Stored sales take the new measures and keep their keys.
+    """
+    report_malformed(load, fact)
+    lines = stage_lines(load.landing)
+    sales = find_stored(load, fact, sum_sales(lines, fact, load.settings.calendar))
+    keyed = with_member_keys(sales, current_members(load.warehouse, fact), lines)
+    return plan_merge(load.warehouse, fact.table, as_changes(keyed, fact), fact.keys, load.scratch)
+
+
+def report_malformed(load: Load, fact: Fact) -> None:
+    """List the malformed lines beside the fact. A strict load fails if there are any."""
     table = malformed_table(fact)
-    found = warehouse.replace(table, malformed_lines(landing)).inserted
+    listing = Change(table, malformed_lines(load.landing), notes={"lines": F.count("*")})
+    found = load.warehouse.apply(listing).notes["lines"]
     message = f"{found} lines have malformed dates or numbers; see {table.name}"
-    if found and strict:
+    if found and load.settings.strict:
         raise MalformedLinesError(message)
     if found:
         _log.warning(message)
 
 
-def keyed_sales(
-    warehouse: Warehouse, fact: Fact, lines: DataFrame, calendar: Calendar, per: Sequence[str] = ()
-) -> DataFrame:
-    """Staged lines summed to sales, apart for each value of ``per``, with today's keys."""
-    members = {ref: newest_members(read_referenced(warehouse, ref), ref) for ref in fact.references}
-    sales = preaggregate(lines, [*fact.grain, *per])
-    return resolve_keys(sales, members, calendar, skewed_like=lines)
+def find_stored(load: Load, fact: Fact, sales: DataFrame) -> DataFrame:
+    """``match_stored`` for the landed sales. Periods that no line mentions are not even read."""
+    warehouse, landing = load.warehouse, load.landing
+    spellings = landing.select("order_date").distinct()
+    days = spellings.withColumn("order_date", parse_date(F.trim("order_date")))
+    periods = warehouse.partitions_of(fact.table, load.settings.calendar.with_key(days, "order"))
+    stored = warehouse.read(fact.table, periods, missing_ok=True)
+    orders = landing.select(F.trim("order_id").alias("order_id")).distinct()
+    return match_stored(sales, stored, orders, fact, all_versions(warehouse, fact))
 
 
-def merge_sales(
-    warehouse: Warehouse,
-    fact: Fact,
-    sales: DataFrame,
-    lines: DataFrame,
-    calendar: Calendar,
-    notes: Notes | None = None,
-) -> RowCounts:
-    """Merge keyed sales into the fact. Stored sales take the new measures and keep their keys.
-
-    ``lines`` are the staged lines behind the sales. They tell cheaply which orders and periods
-    are concerned, so that the rest of the fact is not even read.
-    """
-    table = fact.table
-    if not warehouse.has(table):
-        first_rows = marked(sales.select(*fact.keys, *MEASURES), INSERTED)
-        return warehouse.append(table, first_rows, notes=notes)
+def plan_merge(
+    warehouse: Warehouse, table: Table, changes: DataFrame, on: Sequence[str], scratch: Scratch
+) -> Change:
+    """Apply rows that are marked as inserted or updated. Updates find their rows by ``on``.
 
-    periods = warehouse.partitions_of(table, calendar.with_key(lines.select("order_date"), "order"))
-    orders = lines.select("order_id").distinct()
-    dimensions = all_versions(warehouse, fact)
-    changes = match_stored(sales, warehouse.read(table, periods), orders, fact, dimensions)
-    with Scratch(warehouse.spark) as scratch:
-        changes = scratch.keep(changes)
-        touched = warehouse.partitions_of(table, changes.where(action_is(UPDATED)))
-        return apply_changes(warehouse, table, changes, fact.keys, MEASURES, touched, notes)
+    ``on`` has to determine a row's partition.
+    """
+    if not warehouse.snapshot(table).folders:
+        return Change(table, changes, appends=True)
+    changes = scratch.keep(changes)
+    # Stored apart, the updates have a known size, which as a rule is small enough to broadcast.
+    updates = scratch.keep(changes.where(action_is(UPDATED)))
+    touched = warehouse.partitions_of(table, updates)
+    return _merged(warehouse, table, touched, changes.where(action_is(INSERTED)), updates, on)
 
 
-def merge_by_order(warehouse: Warehouse, fact: Fact, sales: DataFrame) -> DataFrame:
-    """Merge keyed sales on order_id alone, for sources whose orders have a single line.
+def merge_by_order(load: Load, fact: Fact) -> DataFrame:
+    """Merge the landed lines on order_id alone, for sources whose orders have a single line.
 
     A stored order with several new sales is ambiguous: its facts stay and its sales go to the
-    ``ambiguous_table``. Returns (order_id, outcome, source_rows) for every order of the sales.
+    ``ambiguous_table``. Returns (order_id, outcome, source_rows) for every order with a sale.
     """
-    scratch = Scratch(warehouse.spark)
-    sales = scratch.keep(sales.select(*fact.keys, *MEASURES))
-    stored = warehouse.read(fact.table, missing_ok=True)
-    known = stored.select("order_id", F.lit(True).alias("known")).distinct()
+    warehouse, table, lines = load.warehouse, fact.table, stage_lines(load.landing)
+    sales = sum_sales(lines, fact, load.settings.calendar)
+    sales = with_member_keys(sales, current_members(warehouse, fact), lines)
+    sales = load.scratch.keep(sales.select(*fact.keys, *MEASURES))
+    stored = warehouse.read(table, missing_ok=True)
+    outcomes = load.scratch.keep(_order_outcomes(sales, stored))
+
+    actions = outcomes.select("order_id", F.col("outcome").alias(ACTION))
+    changes = lookup(sales, actions, ["order_id"])
+    warehouse.overwrite(ambiguous_table(fact), changes.where(action_is(AMBIGUOUS)).drop(ACTION))
+
+    restated = lookup(stored, actions.where(action_is(UPDATED)), ["order_id"], "left_semi")
+    touched = warehouse.partitions_of(table, restated)
+    inserts = changes.where(action_is(INSERTED))
+    updates = changes.where(action_is(UPDATED)).select("order_id", *MEASURES)
+    warehouse.apply(_merged(warehouse, table, touched, inserts, updates, ["order_id"]))
+    return outcomes
+
+
+def current_members(warehouse: Warehouse, fact: Fact) -> PerReference:
+    """For each of the fact's references, the key that a business key stands for today."""
+    return {ref: newest_members(read_referenced(warehouse, ref), ref) for ref in fact.references}
+
+
+def all_versions(warehouse: Warehouse, fact: Fact) -> PerReference:
+    """The whole dimension table behind each of the fact's references."""
+    return {ref: warehouse.read(ref.table, missing_ok=True) for ref in fact.references}
+
+
+def _order_outcomes(sales: DataFrame, stored: DataFrame) -> DataFrame:
+    known = stored.select("order_id").distinct().withColumn("known", F.lit(True))
     outcome = (
         F.when(F.col("known").isNull(), INSERTED)
         .when(F.col("source_rows") == 1, UPDATED)
         .otherwise(AMBIGUOUS)
     )
-    outcomes = scratch.keep(
+    return (
         sales.groupBy("order_id")
         .agg(F.count("*").alias("source_rows"))
         .join(known, "order_id", "left")
         .select("order_id", outcome.alias("outcome"), "source_rows")
     )
-    actions = outcomes.select("order_id", F.col("outcome").alias(ACTION))
-    changes = lookup(sales, actions, ["order_id"])
-    warehouse.replace(ambiguous_table(fact), changes.where(action_is(AMBIGUOUS)).drop(ACTION))
 
-    restated = lookup(stored, actions.where(action_is(UPDATED)), ["order_id"], "left_semi")
-    touched = warehouse.partitions_of(fact.table, restated)
-    apply_changes(warehouse, fact.table, changes, ["order_id"], MEASURES, touched)
-    return outcomes
 
-
-def apply_changes(
+def _merged(
     warehouse: Warehouse,
     table: Table,
-    changes: DataFrame,
-    on: Sequence[str],
-    update: Sequence[str],
     touched: Collection[str],
-    notes: Notes | None = None,
-) -> RowCounts:
-    """Append the inserted changes and apply the updated ones to the ``touched`` partitions."""
+    inserts: DataFrame,
+    updates: DataFrame,
+    on: Sequence[str],
+) -> Change:
     stored = warehouse.read(table, touched, missing_ok=True)
-    rewritten = update_matching(stored, changes.where(action_is(UPDATED)), on, update)
-    rows = rewritten.unionByName(changes.where(action_is(INSERTED)))
-    return warehouse.replace(table, rows, touched, notes=notes)
-
-
-def all_versions(warehouse: Warehouse, fact: Fact) -> PerReference:
-    """The whole dimension table behind each of the fact's references."""
-    return {ref: warehouse.read(ref.table, missing_ok=True) for ref in fact.references}
+    rewritten = update_matching(stored, updates, on, updates.drop(*on, ACTION).columns)
+    return Change(table, rewritten.unionByName(inserts), touched)

@@ -10,10 +10,11 @@ from pyspark.sql import types as T
 
 from tillhouse.functions.versions import moment
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.ordering import running_total
+from tillhouse.plans.staging import landed_lines
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.uploads import BAD_QUOTING, WRONG_LENGTH, parse_records, split_records
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.uploads import BAD_QUOTING, WRONG_LENGTH, read_records
+from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import LANDING_SALES, SOURCE_FIELDS, Table, columns
 
 UPLOAD_HISTORY = Table(
@@ -30,66 +31,70 @@ _HIGHEST_LINE = "highest_line_id"
 
 
 def ingest_uploads(warehouse: Warehouse, uploads: DataFrame, loaded_at: datetime) -> int:
-    """Land the uploads whose file_name is new, as one delivery. Returns the number of lines landed.
+    """Land the uploads whose file_name is new, as one delivery. Returns the lines landed.
 
     ``uploads`` has (file_name, arrived_at, body). Lines are numbered in order of arrival, so that
     a higher line_id always means later news.
 
-    The upload history is written last and decides what counts as landed. A run that breaks off
-    before that is repeated under the same batch name, which replaces whatever it had written.
+    The upload history is published last and decides what counts as landed. A run that breaks off
+    before that is repeated under the same batch name, which replaces whatever it had published.
     """
-    if warehouse.has(UPLOAD_HISTORY):
-        seen = warehouse.read(UPLOAD_HISTORY).select("file_name")
-        uploads = lookup(uploads, seen, ["file_name"], "left_anti")
+    history = warehouse.snapshot(UPLOAD_HISTORY)
+    if history.folders:
+        uploads = uploads.join(warehouse.read(UPLOAD_HISTORY), "file_name", "left_anti")
         if uploads.isEmpty():
             return 0
-    batch = f"ingest-{warehouse.version(UPLOAD_HISTORY) + 1}"
-    highest = _highest_line_id(warehouse)
+    batch, highest = f"ingest-{history.version + 1}", _highest_line_id(warehouse)
+    notes = {_HIGHEST_LINE: F.greatest(F.max("line_id"), F.lit(highest)), "lines": F.count("*")}
+    delivery = moment(loaded_at).alias("loaded_at")
 
     with Scratch(warehouse.spark) as scratch:
-        # Numbering also spreads the records of a very large file before they are parsed.
-        arrival = ["arrived_at", "file_name", "record_no"]
-        records = number_rows(split_records(uploads), [], arrival, "line_id", scratch).withColumns(
-            {"line_id": F.col("line_id") + highest, "loaded_at": moment(loaded_at)}
+        records = scratch.keep(read_records(uploads))
+        files = scratch.keep(_with_records_before(_describe_files(records), scratch))
+        line_id = (F.col("records_before") + F.col("record_no") + highest).alias("line_id")
+        sound = records.where("record_no IS NOT NULL AND problem IS NULL")
+        lines = lookup(sound, files.select("file_name", "records_before"), ["file_name"]).select(
+            line_id, delivery, *SOURCE_FIELDS, "file_name"
         )
-        lines = parse_records(records).select("line_id", "loaded_at", *SOURCE_FIELDS, "file_name")
-        notes = {_HIGHEST_LINE: F.greatest(F.max("line_id"), F.lit(highest))}
-        landed = warehouse.append(LANDING_SALES, lines, batch=batch, notes=notes)
-
-        rejected = records.where(F.col("problem").isNotNull())
-        quarantined = rejected.select("file_name", "loaded_at", "record_no", "record", "problem")
-        warehouse.append(UPLOAD_QUARANTINE, quarantined, batch=batch)
-
-        new_lines = warehouse.read(LANDING_SALES).where(F.col("line_id") > highest)
-        history = _file_history(records, new_lines).withColumn("loaded_at", moment(loaded_at))
-        warehouse.append(UPLOAD_HISTORY, history)
-    return landed.inserted
+        rejected = records.where("problem IS NOT NULL").select(
+            "file_name", delivery, "record_no", "record", "problem"
+        )
+        outcomes = files.select("*", delivery).select(*UPLOAD_HISTORY.schema.names)
+        landed, *_ = warehouse.apply_all(
+            [
+                Change(LANDING_SALES, lines, appends=True, batch=batch, notes=notes),
+                Change(UPLOAD_QUARANTINE, rejected, appends=True, batch=batch),
+                Change(UPLOAD_HISTORY, outcomes, appends=True),
+            ]
+        )
+    return landed.notes["lines"]
 
 
 def _highest_line_id(warehouse: Warehouse) -> int:
-    noted = warehouse.notes(LANDING_SALES).get(_HIGHEST_LINE)
-    if noted is not None or not warehouse.has(LANDING_SALES):
-        return noted or 0
-    lines = warehouse.read(LANDING_SALES).to(LANDING_SALES.schema)
-    return lines.agg(F.max("line_id")).first()[0] or 0
+    landing = warehouse.snapshot(LANDING_SALES)
+    if _HIGHEST_LINE in landing.notes or not landing.folders:
+        return landing.notes.get(_HIGHEST_LINE, 0)
+    return landed_lines(warehouse).agg(F.max("line_id")).first()[0] or 0
 
 
-def _file_history(records: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per file: what became of it, and how many records and orders it brought."""
-    orders = lines.groupBy("file_name").agg(F.count_distinct(F.trim("order_id")).alias("orders"))
+def _describe_files(records: DataFrame) -> DataFrame:
+    """One row per file: what becomes of it, and how many records and orders it brings."""
     wrong_length = F.count_if(F.col("problem") == WRONG_LENGTH)
     status = (
         F.when(F.bool_or(F.col("problem") == BAD_QUOTING), "rejected")
         .when(F.count("record_no") == 0, "empty")
         .otherwise("landed")
     )
-    return (
-        records.groupBy("file_name")
-        .agg(
-            status.alias("status"),
-            (F.count("record_no") - wrong_length).alias("landed_records"),
-            wrong_length.alias("rejected_records"),
-        )
-        .join(orders, "file_name", "left")
-        .fillna({"orders": 0})
+    return records.groupBy("file_name", "arrived_at").agg(
+        status.alias("status"),
+        (F.count("record_no") - wrong_length).alias("landed_records"),
+        wrong_length.alias("rejected_records"),
+        F.count_distinct(F.trim("order_id")).alias("orders"),
     )
+
+
+def _with_records_before(files: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add how many records arrived before each file. Only files are sorted, not their records."""
+    size = F.col("landed_records") + F.col("rejected_records")
+    totalled = running_total(files, ["arrived_at", "file_name"], size, "records_before", scratch)
+    return totalled.withColumn("records_before", F.col("records_before") - size)

@@ -1,29 +1,32 @@
-"""The load job: a model's tables in dependency order, with a log and a way to restart."""
+"""The load job: a model's tables from the landed lines, parents first and the fact last."""
 
 from __future__ import annotations
 
 import logging
 import time
-import uuid
-from collections import Counter
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, astuple, dataclass, replace
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from enum import StrEnum
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillhouse.functions.versions import moment
-from tillhouse.model import DateDimension, Dimension, Fact, Model, NameDimension, Step
-from tillhouse.plans.dimensions import load_dimension, load_names
-from tillhouse.plans.facts import load_fact
-from tillhouse.plans.settings import LoadSettings
-from tillhouse.sources.values import from_values
-from tillhouse.sources.warehouse import Notes, RowCounts, Warehouse
+
+from tillhouse.functions.actions import INSERTED, marked
+from tillhouse.model import DateDimension, Dimension, Model, NameDimension, Step
+from tillhouse.plans.dimensions import plan_history, plan_names, plan_overwrite
+from tillhouse.plans.facts import plan_fact
+from tillhouse.plans.replay import plan_replay
+from tillhouse.plans.runs import LoadReport, Run, Status
+from tillhouse.plans.settings import Load, LoadSettings
+from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.snapshots import Snapshot
+from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import Table
+from tillhouse.threads import side_by_side
 
-LOAD_LOG = Table("load_log")
+# The steps that write one table: several name dimensions, or a single step of another kind.
+_TableSteps = Sequence[Step]
 
 _log = logging.getLogger(__name__)
 
@@ -36,68 +39,6 @@ class Scope(StrEnum):
     FACTS = "facts"
 
 
-class Status(StrEnum):
-    """How a table came out of a load. A pending one was not reached because of a failure."""
-
-    SUCCESS = "success"
-    FAILED = "failed"
-    SKIPPED = "skipped"
-    PENDING = "pending"
-    FINISHED_EARLIER = "finished_earlier"
-
-
-class LoadFailedError(RuntimeError):
-    """A table of a load has failed."""
-
-
-@dataclass(frozen=True)
-class TableResult:
-    """One table's outcome. ``attempt`` is the attempt of the run that produced it."""
-
-    position: int | None
-    table_name: str
-    status: Status
-    attempt: int
-    inserted: int | None = None
-    updated: int | None = None
-    expired: int | None = None
-    seconds: float | None = None
-    error: str | None = None
-
-
-_RESULT_SCHEMA = (
-    "position int, table_name string, status string, attempt int, "
-    "inserted bigint, updated bigint, expired bigint, seconds double, error string"
-)
-
-
-@dataclass(frozen=True)
-class LoadReport:
-    """The outcome of a load, table by table."""
-
-    run_id: str
-    results: tuple[TableResult, ...]
-    seconds: float
-
-    @property
-    def failure(self) -> TableResult | None:
-        """The table at which the load stopped, if it did."""
-        return next((result for result in self.results if result.status == Status.FAILED), None)
-
-    def summary(self) -> str:
-        """One line on the whole load."""
-        statuses = Counter(result.status for result in self.results)
-        counts = ", ".join(f"{count} {status}" for status, count in statuses.items())
-        cause = f"; {self.failure.table_name}: {self.failure.error}" if self.failure else ""
-        return f"Load {self.run_id} took {self.seconds:.1f} s: {counts}{cause}"
-
-    def raise_on_failure(self) -> LoadReport:
-        """Return the report of a load that worked, and raise for one that did not."""
-        if self.failure:
-            raise LoadFailedError(self.summary())
-        return self
-
-
 def run_load(
     warehouse: Warehouse,
     model: Model,
@@ -109,32 +50,39 @@ def run_load(
     skip: Collection[str] = (),
     run_id: str | None = None,
 ) -> LoadReport:
-    """Load the landed lines into a model, parents before children and the fact last.
+    """Load the landed lines into a model, and append every table's outcome to the load log.
 
-    The load stops at the first failure. The failed table keeps its old contents, and every
-    table's outcome is appended to the load log.
+    Tables that do not depend on each other are computed side by side, but all are published in
+    the model's order. The load stops at the first failure: that table, and every one after it,
+    keeps its old contents.
 
     Args:
         scope: load everything, the dimensions only or the fact only.
         only: load just the tables of these names, without what they depend on.
         skip: leave the tables of these names alone. An unknown name, here or in ``only``,
             fails the load before anything is loaded.
-        run_id: names the run. Giving it again restarts that run: tables that it has finished
-            are recognized by a note that was published with their rows, and are left as they are.
+        run_id: names the run. Giving it again restarts that run, leaving the tables that it
+            has finished as they are.
     """
-    started = time.monotonic()
-    run = _Run(warehouse, model, landing, settings or LoadSettings(), run_id or uuid.uuid4().hex)
+    settings = settings or LoadSettings()
+    run = Run(warehouse, model, run_id, settings.load_time)
     unknown = sorted({*(only or ()), *skip} - {step.name for step in model.steps})
     if unknown:
-        error = f"The {model.name} model has no such table"
-        results = [TableResult(None, name, Status.FAILED, run.attempt, error=error) for name in unknown]
-    else:
-        steps = [step for step in _in_scope(model, scope) if only is None or step.name in only]
-        results = run.load(steps, skip)
-    run.record(results)
-    report = LoadReport(run.run_id, tuple(results), time.monotonic() - started)
-    _log.log(logging.ERROR if report.failure else logging.INFO, report.summary())
-    return report
+        for name in unknown:
+            run.set_status(name, Status.FAILED, f"The {model.name} model has no such table")
+        return _logged(run.close(unknown))
+
+    steps = [step for step in _in_scope(model, scope) if only is None or step.name in only]
+    unfinished = [step for step in steps if not run.finished_earlier(step)]
+    for step in unfinished:
+        run.set_status(step.name, Status.SKIPPED if step.name in skip else Status.PENDING)
+    with Scratch(warehouse.spark) as scratch:
+        load = Load(warehouse, landing, replace(settings, load_time=run.load_time), scratch)
+        plan = partial(_plan, load, {step.table for step in steps if step.name not in skip})
+        for wave in _waves([step for step in unfinished if step.name not in skip]):
+            if not _load_wave(warehouse, run, plan, wave):
+                break
+    return _logged(run.close([step.name for step in steps]))
 
 
 def _in_scope(model: Model, scope: Scope) -> Sequence[Step]:
@@ -142,74 +90,62 @@ def _in_scope(model: Model, scope: Scope) -> Sequence[Step]:
     return steps[scope]
 
 
-class _Run:
-    """One attempt at a run."""
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        model: Model,
-        landing: DataFrame,
-        settings: LoadSettings,
-        run_id: str,
-    ) -> None:
-        self.warehouse, self.model, self.landing = warehouse, model, landing
-        self.settings, self.run_id = settings, run_id
-        self.finished = {step.name: self._noted_attempt(step.table, step.name) for step in model.steps}
-        self.attempt = 1 + max(*self.finished.values(), self._noted_attempt(LOAD_LOG, model.name))
-
-    def load(self, steps: Sequence[Step], skip: Collection[str]) -> list[TableResult]:
-        results = {step.name: self._before_loading(step, skip) for step in steps}
-        due = [step for step in steps if results[step.name].status == Status.PENDING]
-        for _, sharing_a_table in groupby(due, key=lambda step: step.table.name):
-            batch, started = list(sharing_a_table), time.monotonic()
-            names = [step.name for step in batch]
-            _log.info("Loading %s", ", ".join(names))
-            try:
-                counts = self._write(batch)
-            except Exception as error:
-                _log.debug("The load of %s has failed", ", ".join(names), exc_info=True)
-                failed = {"status": Status.FAILED, "error": f"{type(error).__name__}: {error}"}
-                results |= {name: replace(results[name], **failed) for name in names}
-                break
-            done = {"status": Status.SUCCESS, "seconds": time.monotonic() - started}
-            results |= {name: replace(results[name], **done, **asdict(counts[name])) for name in names}
-        return list(results.values())
-
-    def record(self, results: Sequence[TableResult]) -> None:
-        rows = from_values(self.warehouse.spark, map(astuple, results), _RESULT_SCHEMA).select(
-            F.lit(self.run_id).alias("run_id"),
-            F.lit(self.model.name).alias("model"),
-            moment(self.settings.load_time).alias("load_time"),
-            "*",
-        )
-        self.warehouse.append(LOAD_LOG, rows.coalesce(1), notes=self._notes([self.model.name]))
-
-    def _before_loading(self, step: Step, skip: Collection[str]) -> TableResult:
-        position = self.model.steps.index(step) + 1
-        if self.finished[step.name]:
-            return TableResult(position, step.name, Status.FINISHED_EARLIER, self.finished[step.name])
-        status = Status.SKIPPED if step.name in skip else Status.PENDING
-        return TableResult(position, step.name, status, self.attempt)
-
-    def _write(self, batch: Sequence[Step]) -> dict[str, RowCounts]:
-        warehouse, step = self.warehouse, batch[0]
-        notes = self._notes([each.name for each in batch])
-        match step:
-            case NameDimension():
-                return load_names(warehouse, batch, self.landing, self.settings, notes)
-            case DateDimension():
-                days = self.settings.calendar.days(warehouse.spark)
-                counts = warehouse.replace(step.table, days, notes=notes)
-            case Dimension():
-                counts = load_dimension(warehouse, step, self.landing, self.settings, notes)
-            case Fact():
-                counts = load_fact(warehouse, step, self.landing, self.settings, notes)
-        return {step.name: counts}
-
-    def _notes(self, names: Sequence[str]) -> Notes:
-        return {f"run:{name}": [self.run_id, self.attempt] for name in names}
-
-    def _noted_attempt(self, table: Table, name: str) -> int:
-        run_id, attempt = self.warehouse.notes(table).get(f"run:{name}", (None, 0))
-        return attempt if run_id == self.run_id else 0
+def _waves(steps: Sequence[Step]) -> list[list[_TableSteps]]:
+    """Cut the load order wherever a table points to one that would be loading beside it."""
+    waves: list[list[_TableSteps]] = [[]]
+    for _, sharing in groupby(steps, key=lambda step: step.table):
+        table_steps = list(sharing)
+        needed = {reference.table for reference in table_steps[0].references}
+        if any(others[0].table in needed for others in waves[-1]):
+            waves.append([])
+        waves[-1].append(table_steps)
+    return waves
+
+
+def _load_wave(
+    warehouse: Warehouse, run: Run, plan: Callable[[_TableSteps], Change], wave: list[_TableSteps]
+) -> bool:
+    """Write independent tables side by side and publish them in order. False if one fails."""
+
+    def prepare(steps: _TableSteps) -> tuple[Snapshot, float]:
+        _log.info("Loading %s", ", ".join(step.name for step in steps))
+        started = time.monotonic()
+        snapshot = warehouse.prepare(plan(steps).noting(run.notes(steps)))
+        return snapshot, time.monotonic() - started
+
+    prepared = side_by_side(warehouse.spark, prepare, wave)
+    for steps in wave:
+        try:
+            snapshot, seconds = next(prepared)
+            warehouse.publish(snapshot)
+        except Exception as error:
+            _log.exception("The load of %s has failed", steps[0].table.name)
+            for step in steps:
+                run.set_status(step.name, Status.FAILED, f"{type(error).__name__}: {error}")
+            return False
+        for step in steps:
+            run.set_finished(step.name, snapshot.notes, seconds)
+    return True
+
+
+def _plan(load: Load, loaded: Collection[Table], steps: _TableSteps) -> Change:
+    step = steps[0]
+    match step:
+        case DateDimension():
+            days = load.settings.calendar.days(load.warehouse.spark)
+            return Change(step.table, marked(days, INSERTED))
+        case _ if load.settings.per_delivery:
+            return plan_replay(load, steps, loaded)
+        case NameDimension():
+            return plan_names(load, steps)
+        case Dimension(keeps_history=True):
+            return plan_history(load, step)
+        case Dimension():
+            return plan_overwrite(load, step)
+        case _:
+            return plan_fact(load, step)
+
+
+def _logged(report: LoadReport) -> LoadReport:
+    _log.log(logging.ERROR if report.failure else logging.INFO, report.summary())
+    return report

@@ -1,7 +1,7 @@
 """Repairs to a dimension's history, together with the facts that point to it.
 
-Two tables cannot change in one step. Both jobs therefore write the fact first, in such a way that
-it is valid under the old dimension too; after a break in between, they can simply run again.
+Two tables cannot change in one step. Both jobs therefore publish the fact first, in a state that
+is valid under the old dimension too; after a break in between, they can simply run again.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tillhouse.operators.members import lacks_business_key
 from tillhouse.operators.ordering import slice_in_order, with_last_before
 from tillhouse.plans.dimensions import highest_key, key_notes
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import Table
 
 REMOVED = "removed"
@@ -28,7 +28,7 @@ REOPENED = "reopened"
 
 def stranded_table(fact: Fact) -> Table:
     """Where ``roll_back`` keeps the facts whose dimension version it has removed."""
-    return Table(f"{fact.table.name}_stranded")
+    return Table(f"{fact.table.name}_stranded", fact.table.schema)
 
 
 def compact_history(warehouse: Warehouse, dimension: Dimension, fact: Fact) -> DataFrame:
@@ -37,7 +37,6 @@ def compact_history(warehouse: Warehouse, dimension: Dimension, fact: Fact) -> D
     Returns the surviving versions with merged_versions, fact_rows and moved_facts.
     """
     key, scratch = dimension.key, Scratch(warehouse.spark)
-    notes = key_notes(dimension, highest_key(warehouse, dimension))
     stored, facts = warehouse.read(dimension.table), warehouse.read(fact.table)
     versions = scratch.keep(
         _with_survivor(stored, dimension, scratch)
@@ -54,16 +53,21 @@ def compact_history(warehouse: Warehouse, dimension: Dimension, fact: Fact) -> D
         F.sum(F.when(merged_away, F.col("facts")).otherwise(0)).alias("moved_facts"),
     )
 
-    moves = versions.where(merged_away).select(key, "survivor")
+    moves = versions.where(merged_away & (F.col("facts") > 0)).select(key, "survivor")
     touched = warehouse.partitions_of(fact.table, lookup(facts, moves, [key], "left_semi"))
-    moved = lookup(warehouse.read(fact.table, touched), moves, [key], "left").withColumns(
-        {
-            key: F.coalesce("survivor", key),
-            ACTION: F.when(F.col("survivor").isNull(), KEPT).otherwise(UPDATED),
-        }
+    action = F.when(F.col("survivor").isNull(), KEPT).otherwise(UPDATED)
+    moved = (
+        lookup(warehouse.read(fact.table, touched), moves, [key], "left")
+        .withColumns({key: F.coalesce("survivor", key), ACTION: action})
+        .drop("survivor")
+    )
+    notes = key_notes(dimension, highest_key(warehouse, dimension))
+    warehouse.apply_all(
+        [
+            Change(fact.table, moved, touched),
+            Change(dimension.table, runs.select(*stored.columns), notes=notes),
+        ]
     )
-    warehouse.replace(fact.table, moved.select(*facts.columns, ACTION), touched)
-    warehouse.replace(dimension.table, marked(runs.select(*stored.columns), KEPT), notes=notes)
     return runs
 
 
@@ -76,39 +80,31 @@ def roll_back(
     move to the ``stranded_table`` until their orders are loaded again; its key is never reused.
     Returns every former row with its action and its number of stranded_facts.
     """
-    key, point = dimension.key, moment(restore_point)
-    notes = key_notes(dimension, highest_key(warehouse, dimension))
-    action = (
-        F.when(F.col("effective_from") > point, REMOVED)
-        .when(~F.col("is_current") & (F.col("effective_to") > point), REOPENED)
-        .otherwise(KEPT)
-    )
-    end = F.when(action_is(REOPENED), moment(END_OF_TIME)).otherwise(F.col("effective_to"))
-    judged = (
-        warehouse.read(dimension.table)
-        .withColumn(ACTION, action)
-        .withColumns({"is_current": F.col("is_current") | action_is(REOPENED), "effective_to": end})
-    )
-
-    facts, removed = warehouse.read(fact.table), judged.where(action_is(REMOVED)).select(key)
-    stranded = lookup(facts, removed, [key], "left_semi").select(*facts.columns)
-    batch = f"from-version-{warehouse.version(fact.table)}"
-    warehouse.append(stranded_table(fact), marked(stranded, REMOVED), batch=batch)
-    stranded = warehouse.read_with_actions(stranded_table(fact)).where(action_is(REMOVED))
-
+    key = dimension.key
+    judged = _as_of(warehouse.read(dimension.table), restore_point)
+    removed = judged.where(action_is(REMOVED)).select(key)
+    stranded = lookup(warehouse.read(fact.table), removed, [key], "left_semi")
     touched = warehouse.partitions_of(fact.table, stranded)
     remaining = lookup(warehouse.read(fact.table, touched), removed, [key], "left_anti")
-    warehouse.replace(fact.table, marked(remaining.select(*facts.columns), KEPT), touched)
-    warehouse.replace(dimension.table, judged.where(~action_is(REMOVED)), notes=notes)
 
-    counts = stranded.groupBy(key).agg(F.count("*").alias("stranded_facts"))
+    batch = f"from-version-{warehouse.snapshot(fact.table).version}"
+    notes = key_notes(dimension, highest_key(warehouse, dimension))
+    warehouse.apply_all(
+        [
+            Change(stranded_table(fact), marked(stranded, REMOVED), appends=True, batch=batch),
+            Change(fact.table, remaining, touched),
+            Change(dimension.table, judged.where(~action_is(REMOVED)), notes=notes),
+        ]
+    )
+    set_aside = warehouse.read_with_actions(stranded_table(fact)).where(action_is(REMOVED))
+    counts = set_aside.groupBy(key).agg(F.count("*").alias("stranded_facts"))
     return judged.join(counts, key, "left").fillna({"stranded_facts": 0})
 
 
 def _with_survivor(stored: DataFrame, dimension: Dimension, scratch: Scratch) -> DataFrame:
     """Add to each version the key of the first one in its unbroken run of like versions."""
     member, state = dimension.business_key, F.struct(*dimension.tracked)
-    ordered = slice_in_order(stored, member, ["effective_from", dimension.key], scratch)
+    ordered = slice_in_order(stored, [*member, "effective_from", dimension.key], scratch)
     compared = with_last_before(ordered, member, state, "previous")
     starts_run = lacks_business_key(dimension) | ~state.eqNullSafe(F.col("previous"))
     starts = scratch.keep(
@@ -116,3 +112,20 @@ def _with_survivor(stored: DataFrame, dimension: Dimension, scratch: Scratch) ->
     )
     carried = with_last_before(starts, member, F.col("start"), "earlier_start")
     return carried.select(*stored.columns, F.coalesce("start", "earlier_start").alias("survivor"))
+
+
+def _as_of(stored: DataFrame, restore_point: datetime) -> DataFrame:
+    """Mark the versions begun after the restore point as removed, and reopen those ended since."""
+    point = moment(restore_point)
+    action = (
+        F.when(F.col("effective_from") > point, REMOVED)
+        .when(~F.col("is_current") & (F.col("effective_to") > point), REOPENED)
+        .otherwise(KEPT)
+    )
+    reopened = action_is(REOPENED)
+    return stored.withColumn(ACTION, action).withColumns(
+        {
+            "is_current": F.col("is_current") | reopened,
+            "effective_to": F.when(reopened, moment(END_OF_TIME)).otherwise(F.col("effective_to")),
+        }
+    )

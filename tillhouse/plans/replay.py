@@ -1,4 +1,4 @@
-"""Catching up on missed runs.
+"""Catching up on missed runs, which is what a load does with the setting ``per_delivery``.
 
 The warehouse ends as if it had been loaded once per delivery, oldest first, each time at the
 delivery's ``loaded_at``. Yet every table is read and written once, however many were missed.
@@ -6,63 +6,54 @@ delivery's ``loaded_at``. Yet every table is read and written once, however many
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.actions import INSERTED, KEPT, action_is
-from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
-from tillhouse.model import NAMES, DateDimension, Dimension, Fact, NameDimension, Reference, Step
-from tillhouse.operators.facts import preaggregate, resolve_keys
-from tillhouse.operators.replay import members_by_delivery, replay_changes
+from tillhouse.functions.actions import INSERTED, KEPT, action_is, marked
+from tillhouse.functions.measures import latest_measures
+from tillhouse.model import NAMES, Dimension, Fact, NameDimension, Reference, Step
+from tillhouse.operators.facts import as_changes, sum_sales, with_member_keys
+from tillhouse.operators.replay import members_by_delivery, replay_additions, replay_changes
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.dimensions import (
     current_partitions,
     highest_key,
     key_notes,
     landed_names,
+    read_referenced,
     source_rows,
 )
-from tillhouse.plans.facts import merge_sales, report_malformed
-from tillhouse.plans.staging import stage_lines
-from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import MEASURES
-
-
-def replay_deliveries(
-    warehouse: Warehouse,
-    steps: Sequence[Step],
-    landing: DataFrame,
-    calendar: Calendar = DEFAULT_CALENDAR,
-) -> None:
-    """Catch these tables up on all deliveries in the landed lines.
-
-    ``steps`` are in load order and must include everything that one of them points to. Only
-    dimensions that keep history can be replayed.
+from tillhouse.plans.facts import find_stored, plan_merge, report_malformed
+from tillhouse.plans.settings import Load
+from tillhouse.plans.staging import stage_lines, trim_lines
+from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.tables import Table
+from tillhouse.threads import side_by_side
+
+
+def plan_replay(load: Load, steps: Sequence[Step], replayed: Collection[Table]) -> Change:
+    """The change that one load per delivery makes to the table of these steps.
+
+    ``replayed`` are the tables that the same run catches up; all others are taken as they stand.
     """
-    _check_replayable(steps)
-    lines = stage_lines(landing)
-    names = [step for step in steps if isinstance(step, NameDimension)]
-    if names:
-        _replay_dimension(warehouse, NAMES, landed_names(lines, names, per=["loaded_at"]))
-    for step in steps:
-        match step:
-            case DateDimension():
-                warehouse.replace(step.table, calendar.days(warehouse.spark))
-            case Dimension(parent=parent):
-                parents = parent and _members(warehouse, lines, parent, newest_only=False)
-                _replay_dimension(warehouse, step, source_rows(lines, step, parents, ["loaded_at"]))
-            case Fact():
-                report_malformed(warehouse, step, landing, strict=False)
-                _replay_fact(warehouse, step, lines, calendar)
+    step, lines = steps[0], trim_lines(load.landing)
+    match step:
+        case NameDimension():
+            return _replay_dimension(load, NAMES, landed_names(lines, steps, per=["loaded_at"]))
+        case Dimension(keeps_history=True, parent=parent):
+            parents = parent and _members(load, parent, replayed, newest_only=False)
+            return _replay_dimension(load, step, source_rows(lines, step, parents, ["loaded_at"]))
+        case Fact() if all(reference.current_only for reference in step.references):
+            return _replay_fact(load, step, replayed)
+    raise ValueError(f"{step.table.name} cannot be replayed: its model keeps no history")
 
 
 def replay_summary(
     warehouse: Warehouse, dimensions: Sequence[Dimension], landing: DataFrame
 ) -> DataFrame:
-    """Per delivery and dimension of the replay just made: rows gained, closed, current and total."""
+    """Per delivery and dimension of the replay just made: rows gained, closed, current and all."""
     events = {dimension.name: _events(warehouse, dimension) for dimension in dimensions}
     quiet_runs = (
         landing.select("loaded_at")
@@ -91,49 +82,43 @@ def _events(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     return opened.union(closed).toDF("loaded_at", "opens")
 
 
-def _check_replayable(steps: Sequence[Step]) -> None:
-    replayed = {step.table.name for step in steps}
-    for step in steps:
-        references = step.references if isinstance(step, Fact) else ()
-        if isinstance(step, Dimension):
-            if not step.keeps_history:
-                raise ValueError(f"{step.table.name} keeps no history, so it cannot be replayed")
-            references = (step.parent,) if step.parent else ()
-        for reference in references:
-            if reference.table.name not in replayed:
-                raise ValueError(f"Replaying {step.table.name} needs {reference.table.name} too")
-
-
-def _replay_dimension(warehouse: Warehouse, dimension: Dimension, source: DataFrame) -> None:
-    table, highest = dimension.table, highest_key(warehouse, dimension)
-    current = current_partitions(table)
-    stored = warehouse.read(table, current, missing_ok=True)
-    with Scratch(warehouse.spark) as scratch:
-        rows = replay_changes(stored, scratch.keep(source), dimension, highest, scratch)
-        warehouse.replace(table, rows, current, notes=key_notes(dimension, highest))
+def _replay_dimension(load: Load, dimension: Dimension, source: DataFrame) -> Change:
+    table, highest = dimension.table, highest_key(load.warehouse, dimension)
+    current, notes = current_partitions(table), key_notes(dimension, highest)
+    stored = load.warehouse.read(table, current, missing_ok=True)
+    if not dimension.tracked:
+        rows = replay_additions(stored, source, dimension, highest)
+        return Change(table, rows, appends=True, notes=notes)
+    rows = replay_changes(stored, load.scratch.keep(source), dimension, highest, load.scratch)
+    return Change(table, rows, current, notes=notes)
 
 
 def _members(
-    warehouse: Warehouse, lines: DataFrame, reference: Reference, *, newest_only: bool
+    load: Load, reference: Reference, replayed: Collection[Table], *, newest_only: bool
 ) -> DataFrame:
-    replayed = warehouse.read_with_actions(reference.table)
-    return members_by_delivery(lines, replayed, reference, newest_only=newest_only)
+    if reference.table in replayed:
+        stored = load.warehouse.read_with_actions(reference.table)
+    else:
+        stored = marked(read_referenced(load.warehouse, reference), KEPT)
+    lines = trim_lines(load.landing)
+    return load.scratch.keep(members_by_delivery(lines, stored, reference, newest_only=newest_only))
 
 
-def _replay_fact(warehouse: Warehouse, fact: Fact, lines: DataFrame, calendar: Calendar) -> None:
+def _replay_fact(load: Load, fact: Fact, replayed: Collection[Table]) -> Change:
     """Merge each sale once, with the keys of its first load and the measures of its last."""
-    with Scratch(warehouse.spark) as scratch:
-        members = {
-            reference: scratch.keep(_members(warehouse, lines, reference, newest_only=True))
-            for reference in fact.references
-        }
-        delivered = preaggregate(lines, [*fact.grain, "loaded_at"])
-        sales = (
-            resolve_keys(delivered, members, calendar, skewed_like=lines)
-            .groupBy("order_id", *fact.member_fields, "order_date_key", "ship_date_key")
-            .agg(
-                *[F.min_by(key, "loaded_at").alias(key) for key in fact.member_keys],
-                *[F.max_by(measure, "loaded_at").alias(measure) for measure in MEASURES],
-            )
-        )
-        merge_sales(warehouse, fact, sales, lines, calendar)
+    report_malformed(load, fact)
+    members = side_by_side(
+        load.warehouse.spark,
+        lambda reference: (reference, _members(load, reference, replayed, newest_only=True)),
+        fact.references,
+    )
+    lines = stage_lines(load.landing)
+    delivered = sum_sales(lines, fact, load.settings.calendar, per=["loaded_at"])
+    first_keys = [F.min_by(key, "loaded_at").alias(key) for key in fact.member_keys]
+    sales = (
+        with_member_keys(delivered, dict(members), lines)
+        .groupBy(*fact.identity)
+        .agg(*first_keys, *latest_measures())
+    )
+    changes = as_changes(find_stored(load, fact, sales), fact)
+    return plan_merge(load.warehouse, fact.table, changes, fact.keys, load.scratch)

@@ -1,11 +1,15 @@
-"""What a load needs to know besides its model and its lines."""
+"""What a load works from."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+
 from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
+from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.warehouse import Warehouse
 
 
 def now() -> datetime:
@@ -23,9 +27,26 @@ class LoadSettings:
         calendar: the days on which sales may be ordered and shipped.
         strict: fail the fact load on a malformed date or number instead of reading it as null.
         null_safe: whether null equals null when versions are compared.
+        per_delivery: catch up on missed runs. The warehouse ends as if it had been loaded once
+            per delivery, oldest first, each time at the delivery's ``loaded_at``.
     """
 
     load_time: datetime = field(default_factory=now)
     calendar: Calendar = DEFAULT_CALENDAR
     strict: bool = False
     null_safe: bool = True
+    per_delivery: bool = False
+
+    def __post_init__(self) -> None:
+        if self.per_delivery and not self.null_safe:
+            raise ValueError("A load per delivery always compares null as equal to null")
+
+
+@dataclass(frozen=True)
+class Load:
+    """Everything that the change to one table is planned from."""
+
+    warehouse: Warehouse
+    landing: DataFrame
+    settings: LoadSettings
+    scratch: Scratch

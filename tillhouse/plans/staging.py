@@ -9,10 +9,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import parse_amount, parse_date
+from tillhouse.functions.parsing import is_amount, parse_amount, parse_date
 from tillhouse.model import Fact
 from tillhouse.operators.facts import preaggregate
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import (
     AMOUNT,
     CUSTOMER_FIELDS,
@@ -50,7 +50,7 @@ SALE_COLUMNS = (
     *MEASURES,
 )
 
-_PARSERS = dict.fromkeys(DATE_FIELDS, parse_date) | dict.fromkeys(NUMBER_FIELDS, parse_amount)
+Sources = Mapping[str, Sequence[str]]
 
 
 def landed_lines(warehouse: Warehouse) -> DataFrame:
@@ -72,44 +72,55 @@ def stage_lines(landing: DataFrame) -> DataFrame:
     """
     return (
         trim_lines(landing)
-        .withColumns({field: parse(F.col(field)) for field, parse in _PARSERS.items()})
+        .withColumns({field: parse_date(F.col(field)) for field in DATE_FIELDS})
+        .withColumns({field: parse_amount(F.col(field)) for field in NUMBER_FIELDS})
         .withColumnRenamed("sales", "revenue")
         .withColumn("cost", (F.col("revenue") - F.col("profit")).cast(AMOUNT))
     )
 
 
 def is_malformed() -> Column:
-    """Whether a trimmed line has a date or number that is present but unreadable."""
-    checks = [F.isnotnull(field) & F.isnull(parse(F.col(field))) for field, parse in _PARSERS.items()]
-    return reduce(or_, checks)
+    """True for a trimmed line with a date or number that is present but unreadable."""
+    dates = [F.isnotnull(field) & F.isnull(parse_date(F.col(field))) for field in DATE_FIELDS]
+    numbers = [~is_amount(F.col(field)) for field in NUMBER_FIELDS]
+    return reduce(or_, dates + numbers)
 
 
 def malformed_lines(landing: DataFrame) -> DataFrame:
     """The lines on which staging loses a value, with their dates and numbers as text."""
-    return trim_lines(landing).where(is_malformed()).select("line_id", "order_id", *_PARSERS)
+    malformed = trim_lines(landing).where(is_malformed())
+    return malformed.select("line_id", "order_id", *DATE_FIELDS, *NUMBER_FIELDS)
 
 
-def staging_views(landing: DataFrame) -> dict[str, DataFrame]:
-    """The staging views by their SQL names. Each has one row per landed line."""
+def define_staging_views(
+    landing: DataFrame, sources: Sources = STAR_SOURCES | HIERARCHY_SOURCES
+) -> list[str]:
+    """Define, or replace, the session's staging views over the lines, and return their names.
+
+    There is one for each source and one for the sales. Each has one row per landed line.
+    """
     lines = stage_lines(landing)
-    sources = STAR_SOURCES | HIERARCHY_SOURCES
-    views = {f"stg_d_{name}": lines.select(*fields) for name, fields in sources.items()}
-    return views | {"stg_f_sales": lines.select(*SALE_COLUMNS)}
+    views = {f"stg_d_{name}": fields for name, fields in sources.items()}
+    views["stg_f_sales"] = SALE_COLUMNS
+    for name, fields in views.items():
+        lines.select(*fields).createOrReplaceTempView(name)
+    return list(views)
 
 
 def fill_member_tables(
-    warehouse: Warehouse, landing: DataFrame, sources: Mapping[str, Sequence[str]]
+    warehouse: Warehouse, landing: DataFrame, sources: Sources
 ) -> dict[str, Table]:
     """Replace one work table per source with the distinct members in the landed lines."""
     lines = trim_lines(landing)
-    filled = {name: Table(f"tmp_d_{name}") for name in sources}
-    for name, table in filled.items():
-        warehouse.replace(table, lines.select(*sources[name]).distinct())
-    return filled
+    work_tables = {name: Table(f"tmp_d_{name}") for name in sources}
+    warehouse.apply_all(
+        [Change(work_tables[name], lines.select(*sources[name]).distinct()) for name in sources]
+    )
+    return work_tables
 
 
 def fill_sales_table(warehouse: Warehouse, landing: DataFrame, fact: Fact) -> Table:
     """Replace the fact's work table with the landed lines, summed to the fact's grain."""
     table = Table(f"tmp_{fact.table.name}")
-    warehouse.replace(table, preaggregate(stage_lines(landing), fact.grain))
+    warehouse.overwrite(table, preaggregate(stage_lines(landing), fact.grain))
     return table

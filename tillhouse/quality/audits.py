@@ -23,12 +23,11 @@ def history_problems(stored: DataFrame, dimension: Dimension) -> DataFrame:
     Problems are null_key, gap, overlap, unchanged, several_current and no_current.
     """
     member, key = dimension.business_key, dimension.key
-    keyless = lacks_business_key(dimension)
-    ordered = slice_in_order(
-        stored.where(~keyless), member, ["effective_from", key], Scratch(stored.sparkSession)
-    )
-    state = F.struct(*dimension.tracked)
-    compared = with_last_before(ordered, member, F.struct("effective_to", state.alias("state")), "previous")
+    keyless, state = lacks_business_key(dimension), F.struct(*dimension.tracked)
+    order = [*member, "effective_from", key]
+    ordered = slice_in_order(stored.where(~keyless), order, Scratch(stored.sparkSession))
+    ending = F.struct("effective_to", state.alias("state"))
+    compared = with_last_before(ordered, member, ending, "previous")
     members = ordered.groupBy(*member).agg(
         F.count_if("is_current").alias("current_rows"),
         F.max(F.struct("effective_from", key))[key].alias("last_key"),
@@ -60,9 +59,9 @@ def reference_problems(
     """
     spark = facts.sparkSession
     days = calendar.days(spark).select("date_key", F.lit(True))
-    targets = {ref.column: stored.select(ref.key, "is_current") for ref, stored in dimensions.items()}
+    targets = {ref.column: rows.select(ref.key, "is_current") for ref, rows in dimensions.items()}
     targets |= {"order_date_key": days, "ship_date_key": days}
-    existing = stack("key_column", {c: rows.toDF("key", "is_current") for c, rows in targets.items()})
+    existing = stack("key_column", {c: t.toDF("key", "is_current") for c, t in targets.items()})
     used = (
         facts.unpivot("revenue", list(targets), "key_column", "key")
         .groupBy("key_column", "key")

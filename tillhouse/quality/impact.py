@@ -3,49 +3,73 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
-from tillhouse.functions.measures import or_zero, total, total_or_zero
+from tillhouse.functions.measures import total, total_or_zero
 from tillhouse.functions.parsing import parse_amount, parse_date
 from tillhouse.model import SEGMENT, Fact
-from tillhouse.operators.facts import PerReference, preaggregate
+from tillhouse.operators.facts import PerReference, sum_sales
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.members import candidate_members, members_by_key
+from tillhouse.operators.members import candidate_members, members_by_key, newest_members
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.staging import stage_lines, trim_lines
 from tillhouse.tables import DATE_FIELDS, TOTAL
 
 
+def line_outcomes(
+    landing: DataFrame, fact: Fact, dimensions: PerReference, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Control totals: each delivery's lines and revenue, by what a fact load does with them.
+
+    The outcome is "loaded" or the first reason why not: incomplete, outside_calendar, or
+    unknown_customer and the like. Every line counts once, so the totals are the delivery's.
+    """
+    lines = stage_lines(landing)
+    incomplete = F.greatest(*map(F.isnull, fact.grain))
+    in_calendar = F.least(*[calendar.covers(F.col(field)) for field in DATE_FIELDS])
+    outcome = F.when(incomplete, "incomplete").when(~in_calendar, "outside_calendar")
+    keyed = lines
+    for reference, stored in dimensions.items():
+        members = newest_members(stored, reference)
+        keyed = lookup(keyed, members, reference.fields, "left", skewed_like=lines)
+        outcome = outcome.when(F.isnull(reference.column), f"unknown_{reference.name}")
+    return keyed.groupBy("loaded_at", outcome.otherwise("loaded").alias("outcome")).agg(
+        F.count("*").alias("line_count"), total_or_zero("revenue").alias("revenue")
+    )
+
+
 def missed_lookups(
     landing: DataFrame, dimensions: PerReference, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The values for which a fact lookup finds nothing, with the lines and revenue lost to each.
 
-    missed_value is a lookup's first field; any further ones come under their own names. Lines are
-    summed per value first, so each value is parsed or looked up once.
+    missed_value is a lookup's first field; any further ones come under their own names.
     """
     lines = trim_lines(landing)
-
-    def per_value(*fields: str) -> DataFrame:
-        revenue = total(parse_amount(F.col("sales")))
-        return lines.groupBy(*fields).agg(F.count("*").alias("line_count"), revenue.alias("revenue"))
+    revenue = total(parse_amount(F.col("sales"))).alias("revenue")
+
+    def missed(fields: Sequence[str], sought: Column, known: DataFrame) -> DataFrame:
+        return (
+            lines.groupBy(*fields)
+            .agg(F.count("*").alias("line_count"), revenue)
+            .join(known.toDF("known"), sought == F.col("known"), "left_anti")
+            .withColumnRenamed(fields[0], "missed_value")
+        )
 
     misses = {}
     for reference, stored in dimensions.items():
-        known = candidate_members(stored, reference).select(*reference.fields).distinct()
-        unknown = per_value(*reference.fields).join(known, list(reference.fields), "left_anti")
-        misses[reference.column.removesuffix("_key")] = unknown
+        member = F.struct(*reference.fields)
+        members = candidate_members(stored, reference).select(member).distinct()
+        misses[reference.name] = missed(reference.fields, member, members)
+    days = calendar.days(landing.sparkSession).select("full_date")
     for field in DATE_FIELDS:
-        found = F.coalesce(calendar.covers(parse_date(F.col(field))), F.lit(False))
-        misses[field] = per_value(field).where(~found)
-    return stack(
-        "lookup",
-        {name: rows.withColumnRenamed(rows.columns[0], "missed_value") for name, rows in misses.items()},
-    )
+        misses[field] = missed([field], parse_date(F.col(field)), days)
+    return stack("lookup", misses)
 
 
 def version_fan_out(
@@ -56,8 +80,7 @@ def version_fan_out(
     The versions are counted and the counts multiplied; the multiplied rows are never made.
     """
     lines = stage_lines(landing)
-    complete = lines.dropna(subset=["order_id", *fact.member_fields])
-    sales = preaggregate(calendar.with_key(calendar.with_key(complete, "order"), "ship"), fact.grain)
+    sales = sum_sales(lines, fact, calendar)
     for reference, stored in dimensions.items():
         versions = (
             candidate_members(stored, reference.to_all_versions())
@@ -86,26 +109,28 @@ def restated_orders(landing: DataFrame, facts: DataFrame) -> DataFrame:
         return [F.count("*").alias(rows), *sums]
 
     landed = ["landed_lines", "landed_quantity", "landed_revenue"]
+    of_latest = [F.max_by(figure, "loaded_at").alias(figure) for figure in landed]
     latest = (
         stage_lines(landing)
         .groupBy("order_id", "loaded_at")
         .agg(*amounts("landed_lines", "landed"))
         .groupBy("order_id")
-        .agg(F.max("loaded_at").alias("loaded_at"), *[F.max_by(c, "loaded_at").alias(c) for c in landed])
+        .agg(F.max("loaded_at").alias("loaded_at"), *of_latest)
     )
     stored = facts.groupBy("order_id").agg(*amounts("fact_rows", "fact"))
     change = F.col("landed_revenue") - F.col("fact_revenue")
     agrees = (change == 0) & (F.col("landed_quantity") == F.col("fact_quantity"))
+    status = F.when(agrees, "equal").otherwise("restated")
     return latest.join(stored, "order_id").withColumns(
-        {"revenue_change": change.cast(TOTAL), "status": F.when(agrees, "equal").otherwise("restated")}
+        {"revenue_change": change.cast(TOTAL), "status": status}
     )
 
 
 def customer_changes(landing: DataFrame, customers: DataFrame, names: DataFrame) -> DataFrame:
     """The customers who are new, absent, or whose latest line differs from their current row."""
-    landed = latest_per_key(
-        trim_lines(landing).dropna(subset="customer_id"), ["customer_id"], ["customer_name", "segment"]
-    ).toDF("customer_id", "line_id", "new_name", "new_segment")
+    lines = trim_lines(landing).dropna(subset="customer_id")
+    landed = latest_per_key(lines, ["customer_id"], ["customer_name", "segment"])
+    landed = landed.withColumnsRenamed({"customer_name": "new_name", "segment": "new_segment"})
     current = latest_per_key(
         customers.where("is_current").dropna(subset="customer_id"),
         ["customer_id"],
@@ -125,13 +150,11 @@ def customer_changes(landing: DataFrame, customers: DataFrame, names: DataFrame)
         .when(renamed, "name")
         .when(moved, "segment")
     )
+    sides = ["customer_key", "old_name", "old_segment", "new_name", "new_segment"]
     return (
         stored.join(landed, "customer_id", "full")
-        .withColumn("change", change)
-        .where(F.col("change").isNotNull())
-        .select(
-            "customer_id", "change", "customer_key", "old_name", "old_segment", "new_name", "new_segment"
-        )
+        .select("customer_id", change.alias("change"), *sides)
+        .dropna(subset="change")
     )
 
 
@@ -140,7 +163,9 @@ def products_no_longer_sent(landing: DataFrame, products: DataFrame, facts: Data
     landed = trim_lines(landing).select("product_id").distinct()
     versions = lookup(products.dropna(subset="product_id"), landed, ["product_id"], "left_anti")
     sales = facts.groupBy("product_key").agg(
-        F.count("*").alias("facts"), F.max("order_date_key").alias("day"), total("revenue").alias("revenue")
+        F.count("*").alias("facts"),
+        F.max("order_date_key").alias("day"),
+        total("revenue").alias("revenue"),
     )
     current = F.max(F.when(F.col("is_current"), F.struct("product_key", "product_name")))
     return (
@@ -150,10 +175,8 @@ def products_no_longer_sent(landing: DataFrame, products: DataFrame, facts: Data
             current.alias("current"),
             F.coalesce(F.sum("facts"), F.lit(0)).alias("fact_rows"),
             F.max("day").alias("last_order_date_key"),
-            F.sum("revenue").alias("revenue"),
-        )
-        .where(F.col("current").isNotNull())
-        .select(
-            "product_id", "current.*", "fact_rows", "last_order_date_key", or_zero("revenue").alias("revenue")
+            total_or_zero("revenue").alias("revenue"),
         )
+        .dropna(subset="current")
+        .select("product_id", "current.*", "fact_rows", "last_order_date_key", "revenue")
     )

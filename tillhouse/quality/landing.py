@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
 from tillhouse.functions.measures import total_or_zero
-from tillhouse.functions.parsing import digest, parse_amount, parse_date
+from tillhouse.functions.parsing import digest, is_amount, parse_date
 from tillhouse.model import NORMALIZED
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.staging import stage_lines, trim_lines
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import DATE_FIELDS, NUMBER_FIELDS, SOURCE_FIELDS, Table
 
 CLEAN_LINES = Table("landing_clean")
@@ -29,48 +31,44 @@ DEPENDENCIES = {
 }
 
 
-def with_problems(landing: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """The lines as landed, each with an array of (column_name, problem, raw_value).
+def quarantine_lines(
+    warehouse: Warehouse, landing: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+) -> None:
+    """Split the lines, as landed, into the clean table and the quarantine.
 
-    A problem is anything that fails a strict load or makes a tolerant one lose the line.
+    A quarantined line has ``problems``, an array of (column_name, problem, raw_value). A problem
+    is anything that fails a strict load or makes a tolerant one lose the line.
     """
-    days = {f"_{field}": parse_date(F.trim(field)) for field in DATE_FIELDS}
-    found = [
-        F.when(
-            applies,
-            F.struct(
-                F.lit(field).alias("column_name"),
-                F.lit(problem).alias("problem"),
-                F.col(field).alias("raw_value"),
-            ),
-        )
-        for field, problem, applies in _rules(calendar)
-    ]
+    rules = list(_rules(calendar))
+    found = [F.when(applies, _finding(field, problem)) for field, problem, applies in rules]
     problems = F.array_compact(F.array(*found)).alias("problems")
-    return landing.withColumns(days).select(*landing.columns, problems)
+    flawed = F.coalesce(reduce(or_, [applies for *_, applies in rules]), F.lit(False))
+    # Coming from a generator, each date is parsed once, and not again by every rule that uses it.
+    days = F.struct(*[parse_date(F.trim(field)).alias(f"_{field}") for field in DATE_FIELDS])
+    dated = landing.select("*", F.inline(F.array(days)))
+    warehouse.apply_all(
+        [
+            Change(QUARANTINED_LINES, dated.where(flawed).select(*landing.columns, problems)),
+            Change(CLEAN_LINES, dated.where(~flawed).select(*landing.columns)),
+        ]
+    )
 
 
-def _rules(calendar: Calendar) -> list[tuple[str, str, Column]]:
-    rules = [
-        (field, "missing", F.isnull(field) | (F.trim(field) == "")) for field in NORMALIZED.fact.grain
-    ]
+def _rules(calendar: Calendar) -> Iterator[tuple[str, str, Column]]:
+    for field in NORMALIZED.fact.grain:
+        yield field, "missing", F.isnull(field) | (F.trim(field) == "")
     for field in DATE_FIELDS:
         day = F.col(f"_{field}")
-        rules.append((field, "bad_date", (F.trim(field) != "") & day.isNull()))
-        rules.append((field, "outside_calendar", ~calendar.covers(day)))
-    rules.append(("ship_date", "ships_before_order", F.col("_ship_date") < F.col("_order_date")))
+        yield field, "bad_date", (F.trim(field) != "") & day.isNull()
+        yield field, "outside_calendar", ~calendar.covers(day)
+    yield "ship_date", "ships_before_order", F.col("_ship_date") < F.col("_order_date")
     for field in NUMBER_FIELDS:
-        rules.append((field, "bad_number", F.isnotnull(field) & parse_amount(F.trim(field)).isNull()))
-    return rules
+        yield field, "bad_number", ~is_amount(F.trim(field))
 
 
-def quarantine_lines(
-    warehouse: Warehouse, landing: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
-) -> None:
-    """Split the lines into the clean table and the quarantine, the latter with their problems."""
-    checked, clean = with_problems(landing, calendar), F.size("problems") == 0
-    warehouse.replace(QUARANTINED_LINES, checked.where(~clean))
-    warehouse.replace(CLEAN_LINES, checked.where(clean).drop("problems"))
+def _finding(field: str, problem: str) -> Column:
+    labels = F.lit(field).alias("column_name"), F.lit(problem).alias("problem")
+    return F.struct(*labels, F.col(field).alias("raw_value"))
 
 
 def profile_columns(landing: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
@@ -160,3 +158,23 @@ def arrival_lags(
             total_or_zero(F.when(late, F.col("revenue"))).alias("late_revenue"),
         )
     )
+
+
+def lines_per_day(landing: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The date dimension with ordered_lines and shipped_lines. An empty day may be a lost file."""
+    roles = {"ordered_lines": "order_date", "shipped_lines": "ship_date"}
+    counts = [F.count_if(F.col("role") == field).alias(name) for name, field in roles.items()]
+    per_day = (
+        trim_lines(landing)
+        .unpivot([], list(DATE_FIELDS), "role", "spelling")
+        .groupBy("spelling")
+        .agg(*counts)
+        .groupBy(parse_date(F.col("spelling")).alias("day_landed"))
+        .agg(*[F.sum(name).alias(name) for name in roles])
+    )
+    days = calendar.days(landing.sparkSession)
+    return (
+        days.join(per_day, days.full_date.eqNullSafe(per_day.day_landed), "left")
+        .drop("day_landed")
+        .fillna(0, list(roles))
+    )

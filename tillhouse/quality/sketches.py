@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frequent import frequent_values, merge_group
 from tillhouse.plans.staging import trim_lines
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -24,9 +24,11 @@ def estimate_distinct(landing: DataFrame, fields: Sequence[str]) -> DataFrame:
     so_far = Window.partitionBy("column_name").orderBy("loaded_at")
     return (
         trim_lines(landing)
-        .groupBy("loaded_at")
+        .groupBy("loaded_at", merge_group())
         .agg(F.count("*").alias("line_count"), *sketches)
         .unpivot(["loaded_at", "line_count"], list(fields), "column_name", "sketch")
+        .groupBy("loaded_at", "column_name")
+        .agg(F.sum("line_count").alias("line_count"), F.hll_union_agg("sketch").alias("sketch"))
         .select(
             "loaded_at",
             "column_name",
@@ -38,21 +40,9 @@ def estimate_distinct(landing: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def estimate_hot_keys(landing: DataFrame, fields: Sequence[str], share: float = 0.01) -> DataFrame:
-    """Each field's values on at least ``share`` of the lines, and none on less than half of that.
-
-    The frequent-items sketch is sized to miscount by under a twentieth of ``share``, and the cut
-    lies midway between the two bounds.
-    """
-    reported, tracked = math.ceil(2 / share), math.ceil(100 / share)
-    sketches = [
-        F.call_function("approx_top_k", F.col(field), F.lit(reported), F.lit(tracked)).alias(field)
-        for field in fields
-    ]
+    """Each field's values on at least ``share`` of the lines, and none on under half of that."""
     return (
-        trim_lines(landing)
-        .agg(F.count("*").alias("total_lines"), *sketches)
-        .unpivot("total_lines", list(fields), "column_name", "top")
-        .select("column_name", F.inline("top").alias("key_value", "estimated_lines"), "total_lines")
-        .where(F.col("key_value").isNotNull())
-        .where(F.col("estimated_lines") >= 0.75 * share * F.col("total_lines"))
+        frequent_values(trim_lines(landing).select(*fields), share)
+        .toDF("column_name", "key_value", "estimated_lines", "total_lines")
+        .dropna(subset="key_value")
     )

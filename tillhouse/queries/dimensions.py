@@ -1,4 +1,4 @@
-"""Loads of single dimensions, each shown as the dimension afterwards."""
+"""Loads of single dimensions, each shown as the dimension afterwards or as its changes."""
 
 from __future__ import annotations
 
@@ -6,25 +6,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import model
+from tillhouse import model, tables
 from tillhouse.functions.actions import ACTION, KEPT, action_is
-from tillhouse.model import NORMALIZED, STAR, Dimension
+from tillhouse.model import NORMALIZED, STAR, Dimension, Model
 from tillhouse.operators.keys import key_new_members
 from tillhouse.operators.stacking import stack
-from tillhouse.plans.dimensions import highest_key, load_dimension
+from tillhouse.plans.dimensions import highest_key
 from tillhouse.plans.settings import LoadSettings
 from tillhouse.plans.staging import trim_lines
 from tillhouse.queries.trial import TRIAL, loaded_rows, read_landing, sandbox, trial_load
 from tillhouse.reports.wide import with_product_hierarchy
 from tillhouse.sources.scratch import Scratch
-from tillhouse.tables import (
-    DIM_NAMES,
-    DIM_PRODUCT,
-    DIM_SUBCATEGORY,
-    STAR_CUSTOMER,
-    STAR_PRODUCT,
-    Table,
-)
+from tillhouse.tables import DIM_NAMES, DIM_PRODUCT, DIM_SUBCATEGORY
+from tillhouse.threads import side_by_side
 
 
 def load_name_dimensions(spark: SparkSession, root: str) -> DataFrame:
@@ -71,8 +65,14 @@ def merge_star_location(spark: SparkSession, root: str) -> DataFrame:
 
 def generic_scd2_location(spark: SparkSession, root: str) -> DataFrame:
     """Keep history for the star's locations, which takes nothing but another configuration."""
-    locations = replace(model.FLAT_LOCATION, keeps_history=True)
-    return _load_configured(spark, root, locations, TRIAL).drop(ACTION)
+    locations = Dimension(
+        "location",
+        tables.STAR_LOCATION,
+        key="location_key",
+        business_key=("postal_code",),
+        tracked=("country", "region", "state", "city"),
+    )
+    return _load_alone(spark, root, STAR, locations).drop(ACTION)
 
 
 def load_product_all_parent_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +82,7 @@ def load_product_all_parent_versions(spark: SparkSession, root: str) -> DataFram
     comparing with a warehouse that was loaded that way.
     """
     products = replace(model.PRODUCT, parent=model.PRODUCT.parent.to_all_versions())
-    return _changes(_load_configured(spark, root, products, TRIAL), products)
+    return _changes(_load_alone(spark, root, NORMALIZED, products), products)
 
 
 def load_customer_scd2_plain_nulls(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +90,7 @@ def load_customer_scd2_plain_nulls(spark: SparkSession, root: str) -> DataFrame:
 
     This is for comparing with a warehouse that was loaded with plain SQL comparisons.
     """
-    loaded = _load_configured(spark, root, model.CUSTOMER, replace(TRIAL, null_safe=False))
+    loaded = _load_alone(spark, root, NORMALIZED, model.CUSTOMER, replace(TRIAL, null_safe=False))
     return _changes(loaded, model.CUSTOMER)
 
 
@@ -99,40 +99,39 @@ def product_reparent_cascade(spark: SparkSession, root: str) -> DataFrame:
 
     A sub-category that moves gets a new key, which gives its landed products new versions too.
     """
-    tables, levels = (DIM_NAMES, DIM_SUBCATEGORY, DIM_PRODUCT), ["category", "subcategory", "product"]
-    warehouse = trial_load(spark, root, NORMALIZED, *tables, only=levels)
+    hierarchy = (DIM_NAMES, DIM_SUBCATEGORY, DIM_PRODUCT)
+    levels = ["category", "subcategory", "product"]
+    warehouse = trial_load(spark, root, NORMALIZED, *hierarchy, only=levels)
     changes = _changes(loaded_rows(warehouse, model.PRODUCT), model.PRODUCT)
-    filed = with_product_hierarchy(changes, warehouse.read(DIM_SUBCATEGORY), warehouse.read(DIM_NAMES))
-    return filed.select(
-        ACTION, "prior_key", "product_id", "product_name", "subcategory_name", "category_name"
-    )
+    return with_product_hierarchy(
+        changes, warehouse.read(DIM_SUBCATEGORY), warehouse.read(DIM_NAMES)
+    ).select(ACTION, "prior_key", "product_id", "product_name", "subcategory_name", "category_name")
 
 
 def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Gap-free keys for the customers and products that are new to the star, in order of arrival."""
-    warehouse = sandbox(spark, root, STAR_CUSTOMER, STAR_PRODUCT)
-    lines, scratch, keyed = trim_lines(read_landing(spark, root)), Scratch(spark), {}
-    for dimension in (model.FLAT_CUSTOMER, model.FLAT_PRODUCT):
+    """Gap-free keys for the customers and products new to the star, in order of arrival."""
+    warehouse = sandbox(spark, root, tables.STAR_CUSTOMER, tables.STAR_PRODUCT)
+    lines, scratch = trim_lines(read_landing(spark, root)), Scratch(spark)
+
+    def keyed(dimension: Dimension) -> tuple[str, DataFrame]:
         stored, highest = warehouse.read(dimension.table), highest_key(warehouse, dimension)
         new = key_new_members(lines, stored, dimension, highest, scratch)
-        keyed[dimension.name] = new.toDF("business_key", "first_line_id", "surrogate_key")
-    return stack("dimension", keyed)
-
+        return dimension.name, new.toDF("business_key", "first_line_id", "surrogate_key")
 
-def _with_parent(dimension: Dimension) -> list[Table]:
-    return [dimension.table, dimension.parent.table] if dimension.parent else [dimension.table]
-
-
-def _load_alone(spark: SparkSession, root: str, within: model.Model, dimension: Dimension) -> DataFrame:
-    warehouse = trial_load(spark, root, within, *_with_parent(dimension), only=[dimension.name])
-    return loaded_rows(warehouse, dimension)
+    dimensions = (model.FLAT_CUSTOMER, model.FLAT_PRODUCT)
+    return stack("dimension", dict(side_by_side(spark, keyed, dimensions)))
 
 
-def _load_configured(
-    spark: SparkSession, root: str, dimension: Dimension, settings: LoadSettings
+def _load_alone(
+    spark: SparkSession,
+    root: str,
+    within: Model,
+    dimension: Dimension,
+    settings: LoadSettings = TRIAL,
 ) -> DataFrame:
-    warehouse = sandbox(spark, root, *_with_parent(dimension))
-    load_dimension(warehouse, dimension, read_landing(spark, root), settings)
+    needed = [dimension.table, *(parent.table for parent in dimension.references)]
+    configured, only = within.with_dimension(dimension), [dimension.name]
+    warehouse = trial_load(spark, root, configured, *needed, settings=settings, only=only)
     return loaded_rows(warehouse, dimension)
 
 

@@ -29,10 +29,6 @@ FULLY_STATED = [query for query in STATED if query not in UNSTATED_COLUMNS]
 
 
 def expected_sql(query: str) -> str:
-    """The statement for the query of that name."""
-    return with_shared_steps((_SQL / f"{query}.sql").read_text("utf-8"))
-
-
-def with_shared_steps(statement: str) -> str:
-    """The statement, preceded by the common table expressions that many statements start from."""
-    return f"{(_SQL / f'{_SHARED}.sql').read_text('utf-8')}\nSELECT * FROM (\n{statement}\n)"
+    """The statement for the query of that name, preceded by the steps that statements share."""
+    shared, statement = ((_SQL / f"{name}.sql").read_text("utf-8") for name in (_SHARED, query))
+    return f"{shared}\nSELECT * FROM (\n{statement}\n)"

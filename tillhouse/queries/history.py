@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.actions import ACTION
 from tillhouse.functions.versions import VERSION_COLUMNS
-from tillhouse.model import CATEGORY, CUSTOMER, NORMALIZED, PRODUCT, SUBCATEGORY
+from tillhouse.model import CUSTOMER, NORMALIZED, PRODUCT, SUBCATEGORY
 from tillhouse.plans import backfill, maintenance
-from tillhouse.plans.replay import replay_deliveries, replay_summary
-from tillhouse.queries.loads import NORMALIZED_DIMENSIONS
-from tillhouse.queries.trial import read, read_landing, sandbox, with_end_as_text
+from tillhouse.plans.replay import replay_summary
+from tillhouse.queries.loads import NORMALIZED_DIMENSIONS, named_sales
+from tillhouse.queries.trial import TRIAL, read, read_landing, sandbox, trial_load, with_end_as_text
 from tillhouse.reports import wide
 from tillhouse.tables import (
     DIM_CUSTOMER,
@@ -23,16 +24,17 @@ from tillhouse.tables import (
     MEASURES,
 )
 
+_REPLAY = replace(TRIAL, per_delivery=True)
 _SALE = ("order_id", "customer_id", "product_id", "city", "postal_code")
 _NEW_YEARS_DAYS = tuple(date(year, 1, 1) for year in range(2023, 2027))
 
 
 def replay_product_loads(spark: SparkSession, root: str) -> DataFrame:
     """Catch the product hierarchy up on every delivery, and show what each one changed."""
-    warehouse = sandbox(spark, root, DIM_NAMES, DIM_SUBCATEGORY, DIM_PRODUCT)
-    landing = read_landing(spark, root)
-    replay_deliveries(warehouse, [CATEGORY, SUBCATEGORY, PRODUCT], landing)
-    return replay_summary(warehouse, [SUBCATEGORY, PRODUCT], landing)
+    hierarchy = (DIM_NAMES, DIM_SUBCATEGORY, DIM_PRODUCT)
+    levels = ["category", "subcategory", "product"]
+    warehouse = trial_load(spark, root, NORMALIZED, *hierarchy, settings=_REPLAY, only=levels)
+    return replay_summary(warehouse, [SUBCATEGORY, PRODUCT], read_landing(spark, root))
 
 
 def replay_whole_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -40,10 +42,9 @@ def replay_whole_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
     A fact has the amounts of its last delivery and the dimension versions of its first.
     """
-    warehouse = sandbox(spark, root, *NORMALIZED_DIMENSIONS, FACT_SALES)
-    replay_deliveries(warehouse, NORMALIZED.steps, read_landing(spark, root))
+    tables = (*NORMALIZED_DIMENSIONS, FACT_SALES)
+    sales = named_sales(trial_load(spark, root, NORMALIZED, *tables, settings=_REPLAY))
     sale = (*_SALE, "order_date_key", "ship_date_key", "ship_mode")
-    sales = wide.flatten_sales(warehouse, NORMALIZED)
     return sales.select(*sale, *NORMALIZED.fact.member_keys, *MEASURES, ACTION)
 
 

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import NORMALIZED, STANDALONE_STAR
+from tillhouse.model import MODELS, NORMALIZED, STANDALONE_STAR
 from tillhouse.operators.stacking import stack
 from tillhouse.plans import catalog, staging
 from tillhouse.plans.ingest import ingest_uploads
@@ -18,14 +16,17 @@ from tillhouse.tables import LANDING_SALES, LOCATION_FIELDS, MEASURES, SALES_FIL
 def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Set up a fresh star over the landed lines, and list its tables and views."""
     warehouse = sandbox(spark, root)
-    catalog.create_warehouse(warehouse, STANDALONE_STAR, read_landing(spark, root))
-    return catalog.list_objects(warehouse, STANDALONE_STAR)
+    warehouse.overwrite(LANDING_SALES, read_landing(spark, root).select(*SOURCE_FIELDS))
+    views = staging.define_staging_views(warehouse.read(LANDING_SALES), staging.STAR_SOURCES)
+    catalog.create_tables(warehouse, STANDALONE_STAR)
+    return catalog.list_objects(warehouse, views)
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Count the rows of the landing, dimension and fact tables that the warehouse lists."""
     warehouse = Warehouse(spark, root)
-    return catalog.count_rows(warehouse, [table for table in warehouse.tables() if table.schema])
+    loaded = {LANDING_SALES, *(step.table for model in MODELS.values() for step in model.steps)}
+    return catalog.count_rows(warehouse, [table for table in warehouse.tables() if table in loaded])
 
 
 def ingest_csv_files(spark: SparkSession, root: str) -> DataFrame:
@@ -42,8 +43,8 @@ def stage_sales_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_sales_preview(spark: SparkSession, root: str, lines: int = 10) -> DataFrame:
     """The first staged lines, as a quick look before a load."""
-    first = read_landing(spark, root).orderBy("line_id").limit(lines)
-    return staging.stage_lines(first).select("line_id", *staging.SALE_COLUMNS).drop(*LOCATION_FIELDS)
+    first = staging.stage_lines(read_landing(spark, root).orderBy("line_id").limit(lines))
+    return first.select("line_id", *staging.SALE_COLUMNS).drop(*LOCATION_FIELDS)
 
 
 def stage_dimension_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +66,7 @@ def preaggregate_sales(spark: SparkSession, root: str) -> DataFrame:
     return sales.select(*sale, "order_date", "ship_date", "ship_mode", *MEASURES)
 
 
-def _staged_members(spark: SparkSession, root: str, sources: Mapping[str, Sequence[str]]) -> DataFrame:
+def _staged_members(spark: SparkSession, root: str, sources: staging.Sources) -> DataFrame:
     warehouse = sandbox(spark, root)
     filled = staging.fill_member_tables(warehouse, read_landing(spark, root), sources)
     return stack("dimension", {name: warehouse.read(table) for name, table in filled.items()})

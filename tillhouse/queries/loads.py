@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import tables
 from tillhouse.functions.actions import ACTION
-from tillhouse.functions.calendar import DEFAULT_CALENDAR
 from tillhouse.functions.measures import total
-from tillhouse.model import NORMALIZED, SHIP_MODE, STAR
+from tillhouse.model import FLAT_CUSTOMER, FLAT_PRODUCT, NORMALIZED, SHIP_MODE, STAR, Step
 from tillhouse.operators.facts import with_business_keys
 from tillhouse.plans.catalog import count_model_rows
-from tillhouse.plans.facts import keyed_sales, merge_by_order
+from tillhouse.plans.deliveries import delivery_summary, load_in_turn
+from tillhouse.plans.facts import all_versions, merge_by_order
 from tillhouse.plans.ingest import ingest_uploads
-from tillhouse.plans.loads import LOAD_LOG, Scope, run_load
-from tillhouse.plans.staging import landed_lines, stage_lines
-from tillhouse.plans.strict import load_deliveries_strictly
+from tillhouse.plans.loads import Scope, run_load
+from tillhouse.plans.runs import LOAD_LOG, Status
+from tillhouse.plans.settings import Load
+from tillhouse.plans.staging import landed_lines
 from tillhouse.queries.trial import TRIAL, read, read_landing, sandbox, trial_load
 from tillhouse.reports.wide import flatten_sales
-from tillhouse.tables import DIM_CUSTOMER, DIM_NAMES, FACT_SALES, MEASURES, STAR_SALES
+from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.snapshots import Snapshot
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tables import DIM_CUSTOMER, DIM_NAMES, DIM_PRODUCT, FACT_SALES, MEASURES, STAR_SALES
 
-FACT_DIMENSIONS = (DIM_NAMES, tables.DIM_CITY, tables.DIM_PRODUCT, DIM_CUSTOMER)
+FACT_DIMENSIONS = (DIM_NAMES, tables.DIM_CITY, DIM_PRODUCT, DIM_CUSTOMER)
 NORMALIZED_DIMENSIONS = (*FACT_DIMENSIONS, tables.DIM_SUBCATEGORY)
 STAR_DIMENSIONS = (DIM_NAMES, tables.STAR_CUSTOMER, tables.STAR_PRODUCT, tables.STAR_LOCATION)
 
@@ -32,16 +38,15 @@ _DATE_KEYS = ("order_date_key", "ship_date_key")
 
 def load_normalized_full(spark: SparkSession, root: str) -> DataFrame:
     """The main job: load all normalized dimensions and then the fact. Shows every fact after it."""
-    warehouse = trial_load(spark, root, NORMALIZED, *NORMALIZED_DIMENSIONS, FACT_SALES)
-    return flatten_sales(warehouse, NORMALIZED).select(
-        *_IDS, "city", "postal_code", *_DATE_KEYS, "ship_mode", *MEASURES, ACTION
-    )
+    sales = named_sales(trial_load(spark, root, NORMALIZED, *NORMALIZED_DIMENSIONS, FACT_SALES))
+    return sales.select(*_IDS, "city", "postal_code", *_DATE_KEYS, "ship_mode", *MEASURES, ACTION)
 
 
 def load_normalized_initial(spark: SparkSession, root: str) -> DataFrame:
     """The first load of an empty normalized warehouse, read back through the fact's keys."""
-    sales = flatten_sales(trial_load(spark, root, NORMALIZED), NORMALIZED)
-    return sales.select(*_IDS, "city", "postal_code", *_DATES, "ship_mode", *MEASURES)
+    sales = named_sales(trial_load(spark, root, NORMALIZED))
+    dated = TRIAL.calendar.with_date(TRIAL.calendar.with_date(sales, "order"), "ship")
+    return dated.select(*_IDS, "city", "postal_code", *_DATES, "ship_mode", *MEASURES)
 
 
 def load_star_full(spark: SparkSession, root: str) -> DataFrame:
@@ -62,12 +67,18 @@ def load_star_initial(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def audit_star_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the whole star, and show from the load log what each table gained and overwrote."""
+    warehouse = trial_load(spark, root, STAR, *STAR_DIMENSIONS, STAR_SALES)
+    log = _log_with_totals(warehouse, STAR.steps)
+    return log.select("position", "table_name", "status", "inserted", "updated", "total_rows")
+
+
 def load_dimensions_only(spark: SparkSession, root: str) -> DataFrame:
     """Load the normalized dimensions but not the fact, and show what each gained and closed."""
     warehouse = trial_load(spark, root, NORMALIZED, *NORMALIZED_DIMENSIONS, scope=Scope.DIMENSIONS)
-    changes = warehouse.read(LOAD_LOG).select("table_name", "inserted", "expired")
-    totals = count_model_rows(warehouse, NORMALIZED.dimensions)
-    return changes.join(totals.withColumnRenamed("row_count", "total_rows"), "table_name")
+    log = _log_with_totals(warehouse, NORMALIZED.dimensions)
+    return log.select("table_name", "inserted", "expired", "total_rows")
 
 
 def load_facts_only(spark: SparkSession, root: str) -> DataFrame:
@@ -84,9 +95,9 @@ def merge_star_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_facts_by_order_id(spark: SparkSession, root: str) -> DataFrame:
     """Merge the normalized fact on order_id alone, and show what became of each landed order."""
-    warehouse, fact = sandbox(spark, root, *FACT_DIMENSIONS, FACT_SALES), NORMALIZED.fact
-    sales = keyed_sales(warehouse, fact, stage_lines(read_landing(spark, root)), TRIAL.calendar)
-    outcomes = merge_by_order(warehouse, fact, sales)
+    warehouse = sandbox(spark, root, *FACT_DIMENSIONS, FACT_SALES)
+    load = Load(warehouse, read_landing(spark, root), TRIAL, Scratch(spark))
+    outcomes = merge_by_order(load, NORMALIZED.fact)
     merged = (
         warehouse.read(FACT_SALES)
         .groupBy("order_id")
@@ -112,12 +123,31 @@ def load_one_by_name(
     for number, name in enumerate(requests, start=1):
         run_load(warehouse, NORMALIZED, landing, TRIAL, only=[name], run_id=str(number))
     request_no = F.col("run_id").cast("int").alias("request_no")
-    return warehouse.read(LOAD_LOG).select(request_no, "table_name", "status", "inserted", "expired")
+    log = warehouse.read(LOAD_LOG)
+    return log.select(request_no, "table_name", "status", "inserted", "expired")
 
 
 def load_strict_stop(spark: SparkSession, root: str) -> DataFrame:
     """Load deliveries into an empty star in order, up to the first with a malformed value."""
-    return load_deliveries_strictly(sandbox(spark, root), STAR, read_landing(spark, root))
+    warehouse, landing = sandbox(spark, root), read_landing(spark, root)
+    reports = load_in_turn(warehouse, STAR, landing, replace(TRIAL, strict=True))
+    counted = {"customers": FLAT_CUSTOMER, "products": FLAT_PRODUCT}
+    return delivery_summary(warehouse, landing, reports, counted)
+
+
+def load_restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """A restart drill: stop a first load inside product, run it again, and show what each finished.
+
+    The restart opens the warehouse anew, and so knows only what is stored.
+    """
+    folder, landing = sandbox(spark, root).root, read_landing(spark, root)
+    run_load(_StopsInsideProduct(spark, folder), NORMALIZED, landing, TRIAL, run_id="drill")
+
+    warehouse = Warehouse(spark, folder)
+    run_load(warehouse, NORMALIZED, landing, TRIAL, run_id="drill").raise_on_failure()
+    log = _log_with_totals(warehouse, NORMALIZED.steps)
+    finished = log.where(F.col("status") == Status.SUCCESS.value)
+    return finished.select("table_name", "attempt", F.col("total_rows").alias("row_count"))
 
 
 def csv_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +157,27 @@ def csv_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     run_load(warehouse, NORMALIZED, landed_lines(warehouse), TRIAL).raise_on_failure()
     modes = {SHIP_MODE.reference(): warehouse.read(DIM_NAMES)}
     return (
-        DEFAULT_CALENDAR.with_date(with_business_keys(warehouse.read(FACT_SALES), modes), "order")
+        TRIAL.calendar.with_date(with_business_keys(warehouse.read(FACT_SALES), modes), "order")
         .groupBy("order_date", "ship_mode")
         .agg(F.count("*").alias("facts"), *[total(m).alias(m) for m in ("revenue", "profit")])
     )
+
+
+def named_sales(warehouse: Warehouse) -> DataFrame:
+    """The normalized facts after a load, with their business keys and what it did to them."""
+    facts = warehouse.read_with_actions(FACT_SALES)
+    return with_business_keys(facts, all_versions(warehouse, NORMALIZED.fact))
+
+
+def _log_with_totals(warehouse: Warehouse, steps: tuple[Step, ...]) -> DataFrame:
+    totals = count_model_rows(warehouse, steps).withColumnRenamed("row_count", "total_rows")
+    return warehouse.read(LOAD_LOG).join(totals, "table_name")
+
+
+class _StopsInsideProduct(Warehouse):
+    """Breaks off at the worst moment: the products' files are written, but not yet published."""
+
+    def publish(self, snapshot: Snapshot) -> Snapshot:
+        if snapshot.table == DIM_PRODUCT:
+            raise InterruptedError("Stopped for the restart drill")
+        return super().publish(snapshot)

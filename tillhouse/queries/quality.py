@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import CITY, CUSTOMER, NORMALIZED, PRODUCT, STAR, SUBCATEGORY
+from tillhouse.model import CITY, CUSTOMER, NORMALIZED, PRODUCT, STAR, SUBCATEGORY, Dimension
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.facts import all_versions
 from tillhouse.quality import audits, duplicates, impact, landing, sketches
@@ -19,6 +19,7 @@ from tillhouse.tables import (
     STAR_PRODUCT,
     STAR_SALES,
 )
+from tillhouse.threads import side_by_side
 
 
 def validate_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -48,6 +49,11 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return landing.arrival_lags(read_landing(spark, root))
 
 
+def calendar_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """The date dimension, with the landed lines that are ordered and shipped on each day."""
+    return landing.lines_per_day(read_landing(spark, root))
+
+
 def approx_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct orders, customers and products, per delivery and so far."""
     fields = ["order_id", "customer_id", "product_id"]
@@ -65,6 +71,12 @@ def link_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.cluster_sign_ups(read_landing(spark, root))
 
 
+def account_for_landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each delivery's lines and revenue, by whether the normalized fact takes them or why not."""
+    dimensions = all_versions(Warehouse(spark, root), NORMALIZED.fact)
+    return impact.line_outcomes(read_landing(spark, root), NORMALIZED.fact, dimensions)
+
+
 def unmatched_fact_lookups(spark: SparkSession, root: str) -> DataFrame:
     """The values on which the normalized fact's lookups would lose lines, and the revenue lost."""
     dimensions = all_versions(Warehouse(spark, root), NORMALIZED.fact)
@@ -97,24 +109,26 @@ def absent_products(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_star_to_normalized(spark: SparkSession, root: str) -> DataFrame:
     """The orders and products on which the two models' facts disagree."""
-    return audits.model_differences(*read(spark, root, FACT_SALES, DIM_PRODUCT, STAR_SALES, STAR_PRODUCT))
+    stored = read(spark, root, FACT_SALES, DIM_PRODUCT, STAR_SALES, STAR_PRODUCT)
+    return audits.model_differences(*stored)
 
 
 def audit_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Gaps, overlaps, needless versions and wrong numbers of current rows in the dimensions."""
     warehouse = Warehouse(spark, root)
-    problems = {
-        dimension.table.name: audits.history_problems(warehouse.read(dimension.table), dimension)
-        for dimension in (CITY, SUBCATEGORY, PRODUCT, CUSTOMER)
-    }
-    return stack("table_name", problems)
+
+    def audited(dimension: Dimension) -> tuple[str, DataFrame]:
+        table = dimension.table
+        return table.name, audits.history_problems(warehouse.read(table), dimension)
+
+    problems = side_by_side(spark, audited, (CITY, SUBCATEGORY, PRODUCT, CUSTOMER))
+    return stack("table_name", dict(problems))
 
 
 def audit_fact_references(spark: SparkSession, root: str) -> DataFrame:
     """For every key column of both facts: the rows that dangle or point to closed versions."""
-    warehouse = Warehouse(spark, root)
-    problems = {
-        fact.table.name: audits.reference_problems(warehouse.read(fact.table), all_versions(warehouse, fact))
-        for fact in (NORMALIZED.fact, STAR.fact)
-    }
+    warehouse, problems = Warehouse(spark, root), {}
+    for fact in (NORMALIZED.fact, STAR.fact):
+        facts, dimensions = warehouse.read(fact.table), all_versions(warehouse, fact)
+        problems[fact.table.name] = audits.reference_problems(facts, dimensions)
     return stack("table_name", problems)

@@ -12,6 +12,7 @@ from tillhouse.model import NORMALIZED
 from tillhouse.plans.catalog import run_sql
 from tillhouse.queries.trial import read, read_landing, sandbox
 from tillhouse.reports import customers, products, sales, wide
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     DIM_CITY,
@@ -64,13 +65,14 @@ def flatten_normalized_sales(spark: SparkSession, root: str) -> DataFrame:
         *MEASURES,
     )
     warehouse = sandbox(spark, root)
-    warehouse.replace(WIDE_SALES, flat)
+    warehouse.overwrite(WIDE_SALES, flat)
     return warehouse.read(WIDE_SALES)
 
 
 def star_sales_cube(spark: SparkSession, root: str) -> DataFrame:
     """Sales by year, segment, category and region, with all subtotals."""
-    return sales.sales_cube(*read(spark, root, STAR_SALES, STAR_CUSTOMER, STAR_PRODUCT, STAR_LOCATION))
+    star = read(spark, root, STAR_SALES, STAR_CUSTOMER, STAR_PRODUCT, STAR_LOCATION)
+    return sales.sales_cube(*star)
 
 
 def monthly_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +98,8 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def normalized_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Sales rolled up from product over sub-category and category to the grand total."""
-    return products.hierarchy_rollup(*read(spark, root, FACT_SALES, DIM_PRODUCT, DIM_SUBCATEGORY, DIM_NAMES))
+    stored = read(spark, root, FACT_SALES, DIM_PRODUCT, DIM_SUBCATEGORY, DIM_NAMES)
+    return products.hierarchy_rollup(*stored)
 
 
 def top_products_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -141,8 +144,10 @@ def forecast_category_revenue(
 ) -> DataFrame:
     """A year's first months forecast from the three years before, beside what really happened."""
     monthly = sales.monthly_category_revenue(*read(spark, root, STAR_SALES, STAR_PRODUCT))
+    monthly = Scratch(spark).keep(monthly)
+    actual = or_zero("revenue").alias("actual_revenue")
     return (
         forecast_revenue(monthly, range(year - 3, year), months)
         .join(monthly, ["category", "order_month"], "left")
-        .select("category", "order_month", or_zero("revenue").alias("actual_revenue"), "forecast_revenue")
+        .select("category", "order_month", actual, "forecast_revenue")
     )

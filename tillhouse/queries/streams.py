@@ -2,81 +2,68 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import tables
 from tillhouse.model import CUSTOMER, FLAT_PRODUCT, Dimension
 from tillhouse.plans.dimensions import highest_key
 from tillhouse.plans.ingest import UPLOAD_HISTORY
 from tillhouse.queries.loads import FACT_DIMENSIONS
-from tillhouse.queries.trial import TRIAL, sandbox, with_end_as_text
+from tillhouse.queries.trial import sandbox, with_end_as_text
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import dimensions, facts, landing
-from tillhouse.streaming.runner import BatchJob, read_arrivals, start_stream
-from tillhouse.tables import (
-    DIM_CUSTOMER,
-    DIM_NAMES,
-    LANDING_SALES,
-    PRODUCT_FIELDS,
-    SALES_FILES,
-    SOURCE_FIELDS,
-    STAR_CUSTOMER,
-    STAR_PRODUCT,
-    Table,
-)
+from tillhouse.streaming.runner import read_arrivals
+from tillhouse.tables import LANDING_SALES, PRODUCT_FIELDS, SOURCE_FIELDS, Table
 
 
 def stream_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land uploads as they arrive, and show what became of each file."""
     warehouse = sandbox(spark, root)
-    _catch_up(warehouse, root, SALES_FILES, landing.land_uploads)
+    landing.start_ingest(warehouse, _arrivals(spark, root, tables.SALES_FILES)).awaitTermination()
     return warehouse.read(UPLOAD_HISTORY, missing_ok=True).drop("loaded_at")
 
 
 def stream_distinct_lines(spark: SparkSession, root: str) -> DataFrame:
     """Pass each landed line on once, dropping the copies that senders deliver again."""
     warehouse = sandbox(spark, root)
-    _catch_up(warehouse, root, LANDING_SALES, landing.append_distinct_lines)
+    landing.start_distinct_lines(warehouse, _arrivals(spark, root)).awaitTermination()
     return warehouse.read(landing.DISTINCT_LINES, missing_ok=True).select(*SOURCE_FIELDS)
 
 
 def stream_customer_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Keep customer history up to date from the stream, and show the versions it has opened."""
-    warehouse = sandbox(spark, root, DIM_NAMES, DIM_CUSTOMER)
+    warehouse = sandbox(spark, root, tables.DIM_NAMES, CUSTOMER.table)
     is_old = _is_old(warehouse, CUSTOMER)
-    _catch_up(warehouse, root, LANDING_SALES, dimensions.extend_history)
-    return with_end_as_text(warehouse.read(DIM_CUSTOMER).where(~is_old))
+    dimensions.start_history(warehouse, _arrivals(spark, root), CUSTOMER).awaitTermination()
+    return with_end_as_text(warehouse.read(CUSTOMER.table).where(~is_old))
 
 
 def stream_star_product_merge(spark: SparkSession, root: str) -> DataFrame:
     """Keep the star's products at their latest landed values, and show them at the end."""
-    warehouse = sandbox(spark, root, STAR_PRODUCT)
+    warehouse = sandbox(spark, root, FLAT_PRODUCT.table)
     prior_key = F.when(_is_old(warehouse, FLAT_PRODUCT), F.col("product_key")).alias("prior_key")
-    job = partial(dimensions.overwrite_with_latest, load_time=TRIAL.load_time)
-    _catch_up(warehouse, root, LANDING_SALES, job)
-    products = dimensions.with_source_line(warehouse.read(STAR_PRODUCT))
+    dimensions.start_overwriting(warehouse, _arrivals(spark, root), FLAT_PRODUCT).awaitTermination()
+    products = dimensions.with_source_line(warehouse.read(FLAT_PRODUCT.table))
     return products.select("product_key", prior_key, *PRODUCT_FIELDS, dimensions.SOURCE_LINE)
 
 
 def stream_fact_merge(spark: SparkSession, root: str) -> DataFrame:
     """Build a sales fact from the stream, later deliveries correcting earlier ones."""
     warehouse = sandbox(spark, root, *FACT_DIMENSIONS)
-    _catch_up(warehouse, root, LANDING_SALES, facts.merge_live_sales)
+    facts.start_live_sales(warehouse, _arrivals(spark, root)).awaitTermination()
     return warehouse.read(facts.LIVE_SALES, missing_ok=True)
 
 
 def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Keep running revenue per order day and segment, with very late lines counted apart."""
-    warehouse = sandbox(spark, root, STAR_CUSTOMER)
-    _catch_up(warehouse, root, LANDING_SALES, facts.add_daily_revenue)
+    warehouse = sandbox(spark, root, tables.STAR_CUSTOMER)
+    facts.start_daily_revenue(warehouse, _arrivals(spark, root)).awaitTermination()
     return warehouse.read(facts.DAILY_REVENUE, missing_ok=True)
 
 
-def _catch_up(warehouse: Warehouse, root: str, source: Table, job: BatchJob) -> None:
-    rows = read_arrivals(warehouse.spark, f"{root}/{source.name}.parquet", source.schema)
-    start_stream(warehouse, source.name, rows, job).awaitTermination()
+def _arrivals(spark: SparkSession, root: str, source: Table = LANDING_SALES) -> DataFrame:
+    return read_arrivals(spark, f"{root}/{source.name}.parquet", source.schema)
 
 
 def _is_old(warehouse: Warehouse, dimension: Dimension) -> Column:

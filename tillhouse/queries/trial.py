@@ -37,11 +37,16 @@ def sandbox(spark: SparkSession, root: str, *tables: Table) -> Warehouse:
 
 
 def trial_load(
-    spark: SparkSession, root: str, model: Model, *tables: Table, **options: Any
+    spark: SparkSession,
+    root: str,
+    model: Model,
+    *tables: Table,
+    settings: LoadSettings = TRIAL,
+    **options: Any,
 ) -> Warehouse:
     """A sandbox of these tables after ``run_load`` with the options. A failed load raises."""
     warehouse = sandbox(spark, root, *tables)
-    run_load(warehouse, model, read_landing(spark, root), TRIAL, **options).raise_on_failure()
+    run_load(warehouse, model, read_landing(spark, root), settings, **options).raise_on_failure()
     return warehouse
 
 

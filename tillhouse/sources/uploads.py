@@ -39,38 +39,37 @@ def read_upload_folder(spark: SparkSession, folder: str, *, stream: bool = False
     )
 
 
-def split_records(uploads: DataFrame) -> DataFrame:
-    """One row per record after the header: (file_name, arrived_at, record_no, record, problem).
+def read_records(uploads: DataFrame) -> DataFrame:
+    """One row per record after the header, with its file_name, arrived_at and record_no.
 
-    ``problem`` is null for a sound record. A file that is badly quoted, or has no records, gives
-    a single row whose record is null, so that every upload is accounted for.
+    A sound record has the 21 source fields as untrimmed text, empty fields being null. Any other
+    has a ``problem`` and its text in ``record``. A file that is badly quoted, or has no records,
+    gives a single row without a record_no, so that every upload is accounted for.
     """
-    text = F.regexp_replace(F.coalesce("body", F.lit("")), _BYTE_ORDER_MARK, "")
-    checked = uploads.withColumn("text", text).withColumn(
-        "well_quoted", F.col("text").rlike(_WELL_QUOTED_FILE)
-    )
-    with_header = F.regexp_extract_all("text", F.lit(_RECORD), 0)
-    records = F.when(F.col("well_quoted"), F.filter(with_header, lambda _, index: index > 0))
-    exploded = checked.select(
-        "file_name", "arrived_at", "well_quoted", F.posexplode_outer(records).alias("at", "record")
-    )
-
     unquoted = F.regexp_replace("record", _QUOTED, "")
-    commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
+    commas = F.octet_length("unquoted") - F.octet_length(F.replace("unquoted", F.lit(",")))
     problem = F.when(~F.col("well_quoted"), BAD_QUOTING).when(
         commas != len(EXTRACT_SCHEMA) - 1, WRONG_LENGTH
     )
-    return exploded.select(
-        "file_name",
-        "arrived_at",
-        (F.col("at") + 1).alias("record_no"),
-        "record",
-        problem.alias("problem"),
+    sound = F.isnull("problem")
+    fields = F.from_csv("record", EXTRACT_SCHEMA.toDDL(), _CSV_OPTIONS)
+    return (
+        _split_into_records(uploads)
+        .withColumn("unquoted", unquoted)
+        .withColumn("problem", problem)
+        .withColumns({"fields": F.when(sound, fields), "record": F.when(~sound, F.col("record"))})
+        .select("file_name", "arrived_at", "record_no", "problem", "record", "fields.*")
     )
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """The sound records, with the 21 source fields as untrimmed text. Empty fields are null."""
-    sound = records.where(F.col("record").isNotNull() & F.col("problem").isNull())
-    parsed = sound.withColumn("fields", F.from_csv("record", EXTRACT_SCHEMA.toDDL(), _CSV_OPTIONS))
-    return parsed.select("*", "fields.*").drop("fields", "record", "problem")
+def _split_into_records(uploads: DataFrame) -> DataFrame:
+    text = F.regexp_replace(F.coalesce("body", F.lit("")), _BYTE_ORDER_MARK, "")
+    with_header = F.regexp_extract_all("text", F.lit(_RECORD), 0)
+    records = F.when(F.col("well_quoted"), F.filter(with_header, lambda _, index: index > 0))
+    numbered = F.posexplode_outer(records).alias("record_no", "record")
+    return (
+        uploads.withColumn("text", text)
+        .withColumn("well_quoted", F.col("text").rlike(_WELL_QUOTED_FILE))
+        .select("file_name", "arrived_at", "well_quoted", numbered)
+        .withColumn("record_no", F.col("record_no") + 1)
+    )

@@ -1,10 +1,10 @@
 """A folder of Parquet tables that change all at once or not at all.
 
 Plain Parquet cannot be updated in place, and overwriting a folder loses it if the job fails.
-So every write goes to a new folder, and a small manifest that lists the table's folders is
-published afterwards::
+So Spark writes every change to a new folder, and a list of the table's folders is published
+afterwards::
 
-    <root>/<table>/manifest-0000000002.json    the newest manifest is the table
+    <root>/<table>/snapshot-0000000002.json    the newest snapshot is the table
     <root>/<table>/rows-<id>/...               Parquet files, never changed or removed
     <root>/<table>.parquet                     a table from elsewhere, used until the first write
 
@@ -13,23 +13,21 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from collections.abc import Collection
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.functions.actions import ACTION, EXPIRED, INSERTED, KEPT, UPDATED, action_is, marked
+from tillhouse.functions.actions import ACTION, KEPT, marked
 from tillhouse.sources.files import Files
 from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.snapshots import Folder, Notes, Snapshot
 from tillhouse.sources.values import from_values
 from tillhouse.tables import Table, table_named
-
-Notes = Mapping[str, Any]
+from tillhouse.threads import side_by_side
 
 
 class MissingTableError(LookupError):
@@ -37,32 +35,33 @@ class MissingTableError(LookupError):
 
 
 @dataclass(frozen=True)
-class RowCounts:
-    """What one write did. Rows without an action column all count as inserted."""
-
-    inserted: int = 0
-    updated: int = 0
-    expired: int = 0
-
-
-class _Folder(NamedTuple):
-    path: str
-    version: int = 0
-    partition_by: str | None = None
-    partition: str | None = None
+class Change:
+    """Rows to write to a table, and the stored rows that give way to them.
+
+    Attributes:
+        partitions: the rows, which may belong to any partition, replace what ``Warehouse.read``
+            returns for these. By default they replace the whole table.
+        appends: the rows replace nothing but an earlier append of the same ``batch``.
+        notes: are published in the same step as the rows. A note is a JSON value, or an
+            aggregate Column that is measured on the rows while they are written.
+    """
+
+    table: Table
+    rows: DataFrame
+    partitions: Collection[str] | None = None
+    appends: bool = False
     batch: str | None = None
+    notes: Notes = field(default_factory=dict)
 
-    def may_hold(self, table: Table, partitions: Collection[str] | None) -> bool:
-        filed_alike = table.partition_by and self.partition_by == table.partition_by
-        return partitions is None or not filed_alike or self.partition in partitions
-
+    def noting(self, notes: Notes) -> Change:
+        """The same change with further notes."""
+        return replace(self, notes={**self.notes, **notes})
 
-@dataclass(frozen=True)
-class _Manifest:
-    schema: StructType | None
-    folders: list[_Folder] = field(default_factory=list)
-    notes: Notes = field(default_factory=dict)
-    version: int = 0
+    def replaces(self, folder: Folder) -> bool:
+        """Whether a stored folder gives way."""
+        if self.appends:
+            return self.batch is not None and folder.batch == self.batch
+        return folder.may_hold(self.table, self.partitions)
 
 
 class Warehouse:
@@ -75,7 +74,7 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """The tables that exist, in name order."""
-        written = self._files.matching(self._manifest_path("*", 1))
+        written = self._files.matching(self._snapshot_path("*", 1))
         adopted = self._files.matching(f"{self.root}/*.parquet")
         names = {path.split("/")[-2] for path in written}
         names |= {path.split("/")[-1].removesuffix(".parquet") for path in adopted}
@@ -85,13 +84,12 @@ class Warehouse:
         """Whether the table exists."""
         return self._find(table) is not None
 
-    def version(self, table: Table) -> int:
-        """How often the table has been written."""
-        return self._manifest(table).version
-
-    def notes(self, table: Table) -> Notes:
-        """What writers have noted on the table, later notes replacing earlier ones."""
-        return self._manifest(table).notes
+    def snapshot(self, table: Table, *, missing_ok: bool = True) -> Snapshot:
+        """The table's present version, with its notes. That of a missing table is empty."""
+        snapshot = self._find(table)
+        if snapshot is None and not missing_ok:
+            raise MissingTableError(f"There is no table {table.name} in {self.root}")
+        return snapshot or Snapshot(table, table.schema)
 
     def read(
         self, table: Table, partitions: Collection[str] | None = None, *, missing_ok: bool = False
@@ -99,149 +97,114 @@ class Warehouse:
         """The table as it is now; later writes don't change the returned DataFrame.
 
         With ``partitions``, only the folders that may hold them are read, and they are read
-        whole: these are exactly the rows that ``replace`` drops for the same partitions.
-        With ``missing_ok``, a declared table that does not exist yet reads as empty.
+        whole. With ``missing_ok``, a declared table that does not exist yet reads as empty.
         """
-        manifest = self._manifest(table, missing_ok=missing_ok and table.schema is not None)
-        folders = [folder for folder in manifest.folders if folder.may_hold(table, partitions)]
-        return self._scan(folders, manifest.schema)
+        snapshot = self.snapshot(table, missing_ok=missing_ok and table.schema is not None)
+        folders = [folder for folder in snapshot.folders if folder.may_hold(table, partitions)]
+        return self._scan(folders, snapshot.schema)
 
     def read_with_actions(self, table: Table) -> DataFrame:
-        """The table with an action column: what the latest write did to each row."""
-        manifest = self._manifest(table, missing_ok=False)
-        latest = [folder for folder in manifest.folders if folder.version == manifest.version]
-        earlier = [folder for folder in manifest.folders if folder.version != manifest.version]
-        schema = StructType([*manifest.schema, StructField(ACTION, StringType())])
+        """The table with an action column: what the latest write says it did to each row."""
+        snapshot = self.snapshot(table, missing_ok=False)
+        latest = [folder for folder in snapshot.folders if folder.version == snapshot.version]
+        earlier = [folder for folder in snapshot.folders if folder.version != snapshot.version]
+        schema = StructType([*snapshot.schema, StructField(ACTION, StringType())])
         written = self._scan(latest, schema).fillna({ACTION: KEPT})
-        return written.unionByName(marked(self._scan(earlier, manifest.schema), KEPT))
+        if not earlier:
+            return written
+        return written.unionByName(marked(self._scan(earlier, snapshot.schema), KEPT))
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
         """The table's stored partitions that any of these rows would be filed in."""
-        stored = {folder.partition for folder in self._manifest(table).folders} - {None}
+        stored = {folder.partition for folder in self.snapshot(table).folders} - {None}
         if not stored or not table.partition_by:
             return []
         values = rows.select(F.expr(table.partition_by).cast("string").alias("value")).distinct()
         return [row.value for row in values.where(F.col("value").isin(stored)).collect()]
 
-    def create(self, table: Table) -> None:
-        """Make the table exist with its declared columns and no rows."""
-        self._publish(table, _Manifest(table.schema, version=self.version(table) + 1))
-
-    def append(
-        self, table: Table, rows: DataFrame, *, batch: str | None = None, notes: Notes | None = None
-    ) -> RowCounts:
-        """Add rows. Adding under the same ``batch`` name again replaces that batch's rows."""
-        before = self._manifest(table)
-        staying = [folder for folder in before.folders if batch is None or folder.batch != batch]
-        return self._write(table, rows, before, staying, notes or {}, batch)
-
-    def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        *,
-        notes: Notes | None = None,
-    ) -> RowCounts:
-        """Swap what ``read(table, partitions)`` returns for ``rows``, of any partition.
-
-        ``notes`` are published in the same step as the rows. A note is a JSON value, or an
-        aggregate Column that is measured on the rows while they are written.
-        """
-        before = self._manifest(table)
-        staying = [folder for folder in before.folders if not folder.may_hold(table, partitions)]
-        return self._write(table, rows, before, staying, notes or {})
+    def prepare(self, change: Change) -> Snapshot:
+        """Write the change's rows. Nobody sees them until the snapshot is published."""
+        table, rows, before = change.table, change.rows, self.snapshot(change.table)
+        if table.schema:
+            given = rows.columns
+            declared = [name for name in table.schema.names if name in given]
+            rows = rows.select(*declared, *[name for name in given if name not in declared])
+        measures = [n.alias(name) for name, n in change.notes.items() if isinstance(n, Column)]
+        measured = Observation()
+        folders = self._write(table, rows.observe(measured, *measures) if measures else rows)
+
+        version = before.version + 1
+        return Snapshot(
+            table,
+            StructType([column for column in rows.schema if column.name != ACTION]),
+            [folder for folder in before.folders if not change.replaces(folder)]
+            + [folder._replace(version=version, batch=change.batch) for folder in folders],
+            {**before.notes, **change.notes, **(measured.get if measures else {})},
+            version,
+        )
+
+    def publish(self, snapshot: Snapshot) -> Snapshot:
+        """Make a prepared snapshot the table. Fails if another writer has got there first."""
+        path = self._snapshot_path(snapshot.table.name, snapshot.version)
+        self._files.publish_text(path, snapshot.to_json(self.root))
+        return snapshot
+
+    def apply(self, change: Change) -> Snapshot:
+        """Write and publish a change."""
+        return self.publish(self.prepare(change))
+
+    def apply_all(self, changes: Collection[Change]) -> list[Snapshot]:
+        """Write changes to different tables side by side and, if all work, publish them in turn."""
+        prepared = list(side_by_side(self.spark, self.prepare, changes))
+        return [self.publish(snapshot) for snapshot in prepared]
 
-    def clone(self, table: Table, into: Warehouse, as_table: Table | None = None) -> None:
-        """Give a warehouse the present contents of a table, without copying any data."""
-        source, target = self._manifest(table, missing_ok=False), as_table or table
+    def overwrite(self, table: Table, rows: DataFrame) -> Snapshot:
+        """Replace the whole table with these rows."""
+        return self.apply(Change(table, rows))
+
+    def create(self, table: Table) -> Snapshot:
+        """Make the table exist with its declared columns, no rows and no notes."""
+        return self.publish(Snapshot(table, table.schema, version=self.snapshot(table).version + 1))
+
+    def clone(self, source: Snapshot, table: Table) -> Snapshot:
+        """Give a table the contents of any snapshot, without copying data."""
         folders = [folder._replace(version=0) for folder in source.folders]
-        version = into.version(target) + 1
-        into._publish(target, _Manifest(source.schema, folders, source.notes, version))
+        version = self.snapshot(table).version + 1
+        return self.publish(Snapshot(table, source.schema, folders, source.notes, version))
 
     def sandbox(self, *tables: Table) -> Warehouse:
         """A throwaway warehouse that starts with clones of these tables, for a trial run."""
         sandbox = Warehouse(self.spark, Scratch(self.spark).path)
         for table in tables:
-            self.clone(table, sandbox)
+            sandbox.clone(self.snapshot(table, missing_ok=False), table)
         return sandbox
 
-    def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        before: _Manifest,
-        staying: list[_Folder],
-        notes: Notes,
-        batch: str | None = None,
-    ) -> RowCounts:
-        if table.schema:
-            declared = [name for name in table.schema.names if name in rows.columns]
-            rows = rows.select(*declared, *[name for name in rows.columns if name not in declared])
-        if ACTION in rows.columns:
-            counts = {name: F.count_if(action_is(name)) for name in (INSERTED, UPDATED, EXPIRED)}
-        else:
-            counts = {INSERTED: F.count("*")}
-        measures = {name: note for name, note in notes.items() if isinstance(note, Column)}
-        observation = Observation()
-        metrics = [metric.alias(name) for name, metric in (counts | measures).items()]
-        folders = self._write_files(table, rows.observe(observation, *metrics))
-
-        observed, version = observation.get, before.version + 1
-        manifest = _Manifest(
-            StructType([column for column in rows.schema if column.name != ACTION]),
-            staying + [folder._replace(version=version, batch=batch) for folder in folders],
-            {**before.notes, **notes, **{name: observed[name] for name in measures}},
-            version,
-        )
-        self._publish(table, manifest)
-        return RowCounts(**{name: observed[name] for name in counts})
-
-    def _write_files(self, table: Table, rows: DataFrame) -> list[_Folder]:
+    def _write(self, table: Table, rows: DataFrame) -> list[Folder]:
         path = f"{self.root}/{table.name}/rows-{uuid.uuid4().hex}"
         if not table.partition_by:
             rows.write.parquet(path)
-            return [_Folder(path)]
+            return [Folder(path)]
         filed = rows.withColumn("partition", F.expr(table.partition_by))
         filed.write.partitionBy("partition").parquet(path)
         return [
-            _Folder(part, partition_by=table.partition_by, partition=part.rpartition("=")[2])
+            Folder(part, partition_by=table.partition_by, partition=part.rpartition("=")[2])
             for part in self._files.matching(f"{path}/partition=*")
         ]
 
-    def _scan(self, folders: list[_Folder], schema: StructType) -> DataFrame:
+    def _scan(self, folders: list[Folder], schema: StructType) -> DataFrame:
         if not folders:
             return from_values(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
 
-    def _manifest(self, table: Table, *, missing_ok: bool = True) -> _Manifest:
-        manifest = self._find(table)
-        if manifest is None and not missing_ok:
-            raise MissingTableError(f"There is no table {table.name} in {self.root}")
-        return manifest or _Manifest(table.schema)
-
-    def _find(self, table: Table) -> _Manifest | None:
-        newest = self._files.last_matching(f"{self.root}/{table.name}/manifest-*.json")
+    def _find(self, table: Table) -> Snapshot | None:
+        newest = self._files.last_matching(f"{self.root}/{table.name}/snapshot-*.json")
         if newest:
-            stored = json.loads(self._files.read_text(newest))
-            folders = [_Folder(**folder) for folder in stored["folders"]]
-            schema = StructType.fromJson(stored["schema"])
-            return _Manifest(schema, folders, stored["notes"], stored["version"])
+            return Snapshot.from_json(table, self._files.read_text(newest), self.root)
         adopted = f"{self.root}/{table.name}.parquet"
         if not self._files.exists(adopted):
             return None
         schema = table.schema or self.spark.read.parquet(adopted).schema
-        return _Manifest(schema, [_Folder(adopted)])
-
-    def _publish(self, table: Table, manifest: _Manifest) -> None:
-        stored = {
-            "version": manifest.version,
-            "schema": manifest.schema.toNullable().jsonValue(),
-            "folders": [folder._asdict() for folder in manifest.folders],
-            "notes": manifest.notes,
-        }
-        path = self._manifest_path(table.name, manifest.version)
-        self._files.publish_text(path, json.dumps(stored))
-
-    def _manifest_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/manifest-{version:010d}.json"
+        return Snapshot(table, schema, [Folder(adopted)])
+
+    def _snapshot_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/snapshot-{version:010d}.json"

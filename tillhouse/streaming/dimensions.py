@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.actions import INSERTED, KEPT, action_is, marked
-from tillhouse.model import CUSTOMER, FLAT_PRODUCT, Dimension
+from tillhouse.model import Dimension
 from tillhouse.operators.history import close_versions, versions_from_states
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.latest import latest_per_key
@@ -20,27 +21,39 @@ from tillhouse.plans.dimensions import as_stored, highest_key, key_notes, read_r
 from tillhouse.plans.settings import now
 from tillhouse.plans.staging import trim_lines
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import Batch
+from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.streaming.runner import Batch, start_stream
 from tillhouse.tables import Table
 
 SOURCE_LINE = "source_line_id"
 
 
-def overwrite_with_latest(
-    warehouse: Warehouse,
-    landing: DataFrame,
-    _batch: Batch,
-    dimension: Dimension = FLAT_PRODUCT,
-    load_time: datetime | None = None,
-) -> None:
-    """Overwrite each member with its line of the highest line_id so far, or add it.
+def start_overwriting(
+    warehouse: Warehouse, landing: DataFrame, dimension: Dimension, every: str | None = None
+) -> StreamingQuery:
+    """Keep each member of a type 1 dimension at its line with the highest line_id so far."""
+    lines = landing.select("line_id", *dimension.fields)
+    job = partial(overwrite_with_latest, dimension=dimension)
+    return start_stream(warehouse, dimension.table, lines, job, every)
 
-    Rows remember that line in source_line_id, so a line that comes late or twice changes nothing.
+
+def start_history(
+    warehouse: Warehouse, landing: DataFrame, dimension: Dimension, every: str | None = None
+) -> StreamingQuery:
+    """Open a version for each delivery whose last word on a member differs from the one before."""
+    lines = landing.select("line_id", "loaded_at", *dimension.fields)
+    job = partial(extend_history, dimension=dimension)
+    return start_stream(warehouse, dimension.table, lines, job, every)
+
+
+def overwrite_with_latest(warehouse: Warehouse, batch: Batch, dimension: Dimension) -> None:
+    """Overwrite or add the members of a batch.
+
+    Rows remember their line in source_line_id, so one that comes late or twice changes nothing.
     """
     member, highest = list(dimension.business_key), highest_key(warehouse, dimension)
     stored = with_source_line(warehouse.read(dimension.table, missing_ok=True))
-    lines = as_stored(trim_lines(landing), dimension).where(~lacks_business_key(dimension))
+    lines = as_stored(trim_lines(batch.rows), dimension).where(~lacks_business_key(dimension))
     newer = (
         latest_per_key(lines, member, dimension.tracked)
         .join(stored.groupBy(*member).agg(F.max(SOURCE_LINE).alias("applied")), member, "left")
@@ -49,8 +62,8 @@ def overwrite_with_latest(
     )
     remembering = replace(dimension, tracked=(*dimension.tracked, SOURCE_LINE))
     with Scratch(warehouse.spark) as scratch:
-        rows = overwrite_members(stored, scratch.keep(newer), remembering, load_time or now(), highest)
-        warehouse.replace(dimension.table, rows, notes=key_notes(dimension, highest))
+        rows = overwrite_members(stored, scratch.keep(newer), remembering, now(), highest)
+        warehouse.apply(Change(dimension.table, rows, notes=key_notes(dimension, highest)))
 
 
 def with_source_line(stored: DataFrame) -> DataFrame:
@@ -60,58 +73,58 @@ def with_source_line(stored: DataFrame) -> DataFrame:
     return stored.withColumn(SOURCE_LINE, F.lit(None).cast("bigint"))
 
 
-def baseline_table(dimension: Dimension) -> Table:
-    """The dimension as it was before ``extend_history`` first ran."""
-    return Table(f"{dimension.table.name}_baseline", dimension.table.schema)
-
-
-def extend_history(
-    warehouse: Warehouse, landing: DataFrame, batch: Batch, dimension: Dimension = CUSTOMER
-) -> None:
-    """Open a version for each delivery whose last word on a member differs from the one before.
+def extend_history(warehouse: Warehouse, batch: Batch, dimension: Dimension) -> None:
+    """Bring the history of a batch's members up to date.
 
     A delivery may be cut across batches, so a later batch can revise or withdraw a version. The
     job therefore stores each member's state per delivery, and derives the history of the batch's
     members anew from those. A version that stays keeps its key.
     """
-    table, baseline = dimension.table, baseline_table(dimension)
-    if not warehouse.has(table):
-        warehouse.create(table)
-    if not warehouse.has(baseline):
-        warehouse.clone(table, warehouse, baseline)
-    states = Table(f"{table.name}_states")
-    arrived = marked(_delivery_states(warehouse, landing, dimension), INSERTED)
-    warehouse.append(states, arrived, batch=batch.name)
-
-    member, highest = list(dimension.business_key), highest_key(warehouse, dimension)
-    arrived = warehouse.read_with_actions(states).where(action_is(INSERTED))
-    touched = arrived.select(*member).distinct()
-    stored = warehouse.read(table)
-    before, known_states, known_rows = (
-        lookup(rows, touched, member, "left_semi")
-        for rows in (warehouse.read(baseline), warehouse.read(states), stored)
+    table, key, member = dimension.table, dimension.key, list(dimension.business_key)
+    baseline = _baseline(warehouse, table)
+    states = _record_states(warehouse, batch, dimension)
+    stored, highest = warehouse.read(table, missing_ok=True), highest_key(warehouse, dimension)
+
+    touched = states.where(action_is(INSERTED)).select(*member).distinct()
+    before, their_states, their_rows = (
+        lookup(rows, touched, member, "left_semi") for rows in (baseline, states, stored)
     )
     with Scratch(warehouse.spark) as scratch:
-        versions = scratch.keep(_streamed_versions(before, known_states, known_rows, dimension))
+        versions = scratch.keep(_streamed_versions(before, their_states, their_rows, dimension))
         first_change = versions.groupBy(*member).agg(F.min("effective_from").alias("_end"))
-        keyless = F.col(dimension.key).isNull()
-        opened = assign_keys(versions.where(keyless), dimension.key, highest, [*member, "effective_from"])
+        keyless = F.isnull(key)
+        opened = assign_keys(versions.where(keyless), key, highest, [*member, "effective_from"])
         rows = (
-            marked(lookup(stored, touched, member, "left_anti").select(*stored.columns), KEPT)
+            marked(lookup(stored, touched, member, "left_anti"), KEPT)
             .unionByName(close_versions(lookup(before, first_change, member, "left"), "_end"))
             .unionByName(marked(versions.where(~keyless), KEPT))
             .unionByName(marked(opened, INSERTED))
         )
-        warehouse.replace(table, rows, notes=key_notes(dimension, highest))
+        warehouse.apply(Change(table, rows, notes=key_notes(dimension, highest)))
 
 
-def _delivery_states(warehouse: Warehouse, landing: DataFrame, dimension: Dimension) -> DataFrame:
-    """Per member and delivery, the batch's last line that has a business key and a known parent."""
-    lines, parent = trim_lines(landing), dimension.parent
+def _baseline(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The dimension as it was before the first batch."""
+    baseline = Table(f"{table.name}_baseline", table.schema)
+    if not warehouse.has(baseline):
+        warehouse.clone(warehouse.snapshot(table), baseline)
+    return warehouse.read(baseline)
+
+
+def _record_states(warehouse: Warehouse, batch: Batch, dimension: Dimension) -> DataFrame:
+    """Store the batch's last usable line per member and delivery.
+
+    Returns those of all batches so far, the ones of this batch marked as inserted.
+    """
+    lines, parent = trim_lines(batch.rows), dimension.parent
     if parent:
-        lines = lookup(lines, newest_members(read_referenced(warehouse, parent), parent), parent.fields)
+        parents = newest_members(read_referenced(warehouse, parent), parent)
+        lines = lookup(lines, parents, parent.fields)
     lines = as_stored(lines, dimension).where(~lacks_business_key(dimension))
-    return latest_per_key(lines, [*dimension.business_key, "loaded_at"], dimension.tracked)
+    latest = latest_per_key(lines, [*dimension.business_key, "loaded_at"], dimension.tracked)
+    states = Table(f"{dimension.table.name}_states")
+    warehouse.apply(Change(states, marked(latest, INSERTED), appends=True, batch=batch.name))
+    return warehouse.read_with_actions(states)
 
 
 def _streamed_versions(

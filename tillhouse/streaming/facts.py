@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.actions import ACTION, INSERTED, UPDATED, action_is
+from tillhouse.functions.actions import ACTION, INSERTED, UPDATED
 from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
-from tillhouse.functions.measures import total_or_zero
+from tillhouse.functions.measures import latest_measures, total_or_zero
 from tillhouse.model import NORMALIZED
+from tillhouse.operators.facts import sum_sales, with_member_keys
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans.facts import apply_changes, keyed_sales
+from tillhouse.plans.facts import current_members, plan_merge
 from tillhouse.plans.staging import stage_lines
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import Batch
+from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.streaming.runner import Batch, start_stream
 from tillhouse.tables import AMOUNT, BY_ORDER_PERIOD, MEASURES, STAR_CUSTOMER, TOTAL, Table, columns
 
 _FACT = NORMALIZED.fact
@@ -41,84 +45,102 @@ DAILY_REVENUE = Table(
 )
 
 
-def merge_live_sales(
-    warehouse: Warehouse, landing: DataFrame, batch: Batch, calendar: Calendar = DEFAULT_CALENDAR
-) -> None:
-    """Keep each sale at the amounts of its latest delivery, whose time is stored as loaded_at.
+def start_live_sales(
+    warehouse: Warehouse,
+    landing: DataFrame,
+    every: str | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> StreamingQuery:
+    """Keep each sale in ``LIVE_SALES`` at the amounts of its latest delivery, its loaded_at.
 
-    A later delivery replaces the amounts, more lines of the same one add to them, and an earlier
-    one is ignored. The dimensions are expected to stand still while the stream runs.
+    Sales are told apart by their keys, so the dimensions must stand still while this runs.
     """
-    if batch.is_in(warehouse, LIVE_SALES):
-        return
-    lines = stage_lines(landing)
-    sales = (
-        keyed_sales(warehouse, _FACT, lines, calendar, per=["loaded_at"])
-        .groupBy(*_FACT.keys)
-        .agg(
-            F.max("loaded_at").alias("loaded_at"),
-            *[F.max_by(measure, "loaded_at").alias(measure) for measure in MEASURES],
-        )
-    )
-    if not warehouse.has(LIVE_SALES):
-        warehouse.append(LIVE_SALES, sales, notes=batch.notes)
-        return
-    with Scratch(warehouse.spark) as scratch:
-        sales = scratch.keep(sales)
-        stored = warehouse.read(LIVE_SALES, warehouse.partitions_of(LIVE_SALES, sales))
-        resent = lookup(stored, sales.select("order_id").distinct(), ["order_id"], "left_semi")
-        changes = scratch.keep(_corrections(sales, resent))
-        touched = warehouse.partitions_of(LIVE_SALES, changes.where(action_is(UPDATED)))
-        update = ["loaded_at", *MEASURES]
-        apply_changes(warehouse, LIVE_SALES, changes, _FACT.keys, update, touched, batch.notes)
+    lines = stage_lines(landing).select("loaded_at", *_FACT.grain, *MEASURES)
+    job = partial(merge_live_sales, calendar=calendar)
+    return start_stream(warehouse, LIVE_SALES, lines, job, every)
 
 
-def _corrections(sales: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch's sales that are new or not outdated, with the amounts to store for them."""
-    held = F.col("held")
-    stored = stored.select(*_FACT.keys, F.struct("loaded_at", *MEASURES).alias("held"))
-    amounts = {}
-    for measure in MEASURES:
-        so_far = F.when(held["loaded_at"] == F.col("loaded_at"), held[measure])
-        amounts[measure] = F.coalesce(F.col(measure) + so_far, measure, so_far).cast(AMOUNT)
-    return (
-        sales.join(stored, list(_FACT.keys), "left")
-        .where(held.isNull() | (held["loaded_at"] <= F.col("loaded_at")))
-        .withColumns({**amounts, ACTION: F.when(held.isNull(), INSERTED).otherwise(UPDATED)})
-        .drop("held")
-    )
-
-
-def add_daily_revenue(
+def start_daily_revenue(
     warehouse: Warehouse,
     landing: DataFrame,
-    batch: Batch,
-    late_after_days: int = 60,
+    every: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
-) -> None:
-    """Add the batch to the totals per order day and the segment that the star has on record.
+    late_after_days: int = 60,
+) -> StreamingQuery:
+    """Keep ``DAILY_REVENUE`` per order day and the segment that the star has on record.
 
     Lines that land more than ``late_after_days`` after their order are only counted, so that
     the amounts of a day that has been reported on stay as they are.
     """
+    lines = stage_lines(landing).select(
+        "loaded_at", "order_date", "customer_id", "revenue", "profit"
+    )
+    job = partial(add_daily_revenue, calendar=calendar, late_after_days=late_after_days)
+    return start_stream(warehouse, DAILY_REVENUE, lines, job, every)
+
+
+def merge_live_sales(warehouse: Warehouse, batch: Batch, calendar: Calendar) -> None:
+    """Merge a batch of staged lines into the live sales.
+
+    A later delivery replaces a sale's amounts, more lines of the same one add to them, and an
+    earlier one is ignored.
+    """
+    if batch.is_in(warehouse, LIVE_SALES):
+        return
+    latest = (
+        sum_sales(batch.rows, _FACT, calendar, per=["loaded_at"])
+        .groupBy(*_FACT.identity)
+        .agg(F.max("loaded_at").alias("loaded_at"), *latest_measures())
+    )
+    sales = with_member_keys(latest, current_members(warehouse, _FACT), batch.rows)
+    sales = sales.select(*LIVE_SALES.schema.names)
+    with Scratch(warehouse.spark) as scratch:
+        if warehouse.has(LIVE_SALES):
+            sales = _corrections(warehouse, scratch.keep(sales))
+        change = plan_merge(warehouse, LIVE_SALES, sales, _FACT.keys, scratch)
+        warehouse.apply(change.noting(batch.notes))
+
+
+def add_daily_revenue(
+    warehouse: Warehouse, batch: Batch, calendar: Calendar, late_after_days: int
+) -> None:
+    """Add a batch of staged lines to the daily totals."""
     if batch.is_in(warehouse, DAILY_REVENUE):
         return
-    lines = stage_lines(landing)
     customers = warehouse.read(STAR_CUSTOMER)
     segments = latest_per_key(customers, ["customer_id"], ["segment"], by="customer_key")
-    dated = calendar.with_key(lines.drop("segment"), "order")
+    dated = calendar.with_key(batch.rows, "order")
     late = F.datediff(F.col("loaded_at").cast("date"), "order_date") > late_after_days
-    figures = lookup(dated, segments, ["customer_id"], "left", skewed_like=lines).select(
+    figures = lookup(dated, segments, ["customer_id"], "left", skewed_like=batch.rows).select(
         "order_date",
         "segment",
         (~late).cast("bigint").alias("line_count"),
         late.cast("bigint").alias("late_lines"),
         *[F.when(~late, F.col(amount)).alias(amount) for amount in ("revenue", "profit")],
     )
-    if warehouse.has(DAILY_REVENUE):
-        figures = figures.unionByName(warehouse.read(DAILY_REVENUE))
-    totals = figures.groupBy("order_date", "segment").agg(
-        *[F.sum(count).alias(count) for count in ("line_count", "late_lines")],
-        *[total_or_zero(amount).alias(amount) for amount in ("revenue", "profit")],
+    totals = (
+        figures.unionByName(warehouse.read(DAILY_REVENUE, missing_ok=True))
+        .groupBy("order_date", "segment")
+        .agg(
+            *[F.sum(count).alias(count) for count in ("line_count", "late_lines")],
+            *[total_or_zero(amount).alias(amount) for amount in ("revenue", "profit")],
+        )
+    )
+    warehouse.apply(Change(DAILY_REVENUE, totals, notes=batch.notes))
+
+
+def _corrections(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    """The batch's sales that are new or not outdated, with the amounts to store for them."""
+    stored = warehouse.read(LIVE_SALES, warehouse.partitions_of(LIVE_SALES, sales))
+    resent = lookup(stored, sales.select("order_id").distinct(), ["order_id"], "left_semi")
+    resent = resent.select(*_FACT.keys, F.struct("loaded_at", *MEASURES).alias("held"))
+    held, amounts = F.col("held"), {}
+    for measure in MEASURES:
+        so_far = F.when(held["loaded_at"] == F.col("loaded_at"), held[measure])
+        amounts[measure] = F.coalesce(F.col(measure) + so_far, measure, so_far).cast(AMOUNT)
+    return (
+        sales.join(resent, list(_FACT.keys), "left")
+        .where(held.isNull() | (held["loaded_at"] <= F.col("loaded_at")))
+        .withColumns({**amounts, ACTION: F.when(held.isNull(), INSERTED).otherwise(UPDATED)})
+        .drop("held")
     )
-    warehouse.replace(DAILY_REVENUE, totals, notes=batch.notes)

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.calendar import DEFAULT_CALENDAR, date_key
 from tillhouse.functions.parsing import digest, parse_date
-from tillhouse.operators.lookup import lookup
 from tillhouse.plans.ingest import ingest_uploads
 from tillhouse.plans.settings import now
 from tillhouse.plans.staging import trim_lines
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import Batch
-from tillhouse.tables import BY_ORDER_PERIOD, SOURCE_FIELDS, Table, columns
+from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.streaming.runner import Batch, start_stream
+from tillhouse.tables import BY_ORDER_PERIOD, LANDING_SALES, SOURCE_FIELDS, Table, columns
 
 DISTINCT_LINES = Table(
     "distinct_lines",
@@ -28,32 +28,46 @@ DISTINCT_LINES = Table(
 )
 
 
-def land_uploads(warehouse: Warehouse, uploads: DataFrame, _batch: Batch) -> None:
-    """Land each batch of uploads as a delivery. The upload history keeps a file from landing twice."""
-    ingest_uploads(warehouse, uploads, now())
+def start_ingest(
+    warehouse: Warehouse, uploads: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Land each batch of uploads as a delivery. The upload history lets no file land twice."""
+    return start_stream(warehouse, LANDING_SALES, uploads, _land_uploads, every)
 
 
-def append_distinct_lines(warehouse: Warehouse, landing: DataFrame, _batch: Batch) -> None:
-    """Append the trimmed lines that have not been passed on before, however long ago.
+def start_distinct_lines(
+    warehouse: Warehouse, landing: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Pass each trimmed line on to ``DISTINCT_LINES`` once, however late its copies come."""
+    lines = landing.select(*SOURCE_FIELDS)
+    return start_stream(warehouse, DISTINCT_LINES, lines, append_distinct_lines, every)
+
+
+def append_distinct_lines(warehouse: Warehouse, batch: Batch) -> None:
+    """Append the batch's lines that have not been passed on before.
 
     The output table is also the memory. Copies share their order date, so a batch is compared
     only with the digests in its own order periods.
     """
-    day = parse_date(F.col("order_date"))
+    day = F.col("order_day")
+    filed_under = F.when(DEFAULT_CALENDAR.covers(day), date_key(day)).otherwise(0)
     lines = (
-        trim_lines(landing)
+        trim_lines(batch.rows)
         .select(*SOURCE_FIELDS)
         .distinct()
-        .withColumn("line_digest", digest(*SOURCE_FIELDS))
-        .withColumn("order_date_key", F.when(DEFAULT_CALENDAR.covers(day), date_key(day)).otherwise(0))
+        .withColumn("order_day", parse_date(F.col("order_date")))
+        .withColumns({"line_digest": digest(*SOURCE_FIELDS), "order_date_key": filed_under})
+        .drop("order_day")
     )
-    if not warehouse.has(DISTINCT_LINES):
-        warehouse.append(DISTINCT_LINES, lines)
-        return
     with Scratch(warehouse.spark) as scratch:
-        lines = scratch.keep(lines)
-        passed = warehouse.read(DISTINCT_LINES, warehouse.partitions_of(DISTINCT_LINES, lines))
-        digests = ["line_digest"]
-        repeated = lookup(passed.select(digests), lines.select(digests), digests, "left_semi")
-        new = lookup(lines, scratch.keep(repeated), digests, "left_anti")
-        warehouse.append(DISTINCT_LINES, new.select(*lines.columns))
+        if warehouse.has(DISTINCT_LINES):
+            lines = scratch.keep(lines)
+            passed = warehouse.read(DISTINCT_LINES, warehouse.partitions_of(DISTINCT_LINES, lines))
+            # In two steps, each has a side that Spark can broadcast when the batch is small.
+            repeated = passed.select("line_digest").join(lines, "line_digest", "left_semi")
+            lines = lines.join(scratch.keep(repeated), "line_digest", "left_anti")
+        warehouse.apply(Change(DISTINCT_LINES, lines, appends=True))
+
+
+def _land_uploads(warehouse: Warehouse, batch: Batch) -> None:
+    ingest_uploads(warehouse, batch.rows, now())

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.warehouse import Notes, Warehouse
+from tillhouse.sources.snapshots import Notes
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import Table
 
 
@@ -19,10 +20,11 @@ class Batch:
 
     stream: str
     number: int
+    rows: DataFrame
 
     @property
     def name(self) -> str:
-        """A batch name for ``Warehouse.append``, under which a repeat replaces the first try."""
+        """A name to append under, so that a repeat of the batch replaces the first try."""
         return f"{self.stream}-{self.number}"
 
     @property
@@ -32,33 +34,35 @@ class Batch:
 
     def is_in(self, warehouse: Warehouse, table: Table) -> bool:
         """Whether the table has been written with this batch's notes already."""
-        return warehouse.notes(table).get(f"stream:{self.stream}", -1) >= self.number
+        return warehouse.snapshot(table).notes.get(f"stream:{self.stream}", -1) >= self.number
 
 
-BatchJob = Callable[[Warehouse, DataFrame, Batch], None]
+BatchJob = Callable[[Warehouse, Batch], None]
 
 
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files at a path, present and future, as a stream."""
-    folder, _, name = path.rstrip("/").rpartition("/")
+    folder, _, name = str(path).rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes it as a pattern.
     return reader.parquet(f"{folder or '.'}/{{{name}}}")
 
 
 def start_stream(
-    warehouse: Warehouse, name: str, rows: DataFrame, job: BatchJob, every: str | None = None
+    warehouse: Warehouse, target: Table, rows: DataFrame, job: BatchJob, every: str | None = None
 ) -> StreamingQuery:
-    """Start, or resume, the stream of that name. Its progress is kept in the warehouse's folder.
+    """Start, or resume, the stream that feeds ``target``. Its progress is kept beside the table.
 
     It runs at the interval ``every``, such as "5 minutes", or else stops once it has caught up.
+    Spark cannot prune columns from inside a batch, so ``rows`` should have just those needed.
     """
 
     def run_batch(batch_rows: DataFrame, number: int) -> None:
-        job(Warehouse(batch_rows.sparkSession, warehouse.root), batch_rows, Batch(name, number))
+        batch = Batch(target.name, number, batch_rows)
+        job(Warehouse(batch_rows.sparkSession, warehouse.root), batch)
 
     writer = rows.writeStream.foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
+    return writer.option("checkpointLocation", f"{warehouse.root}/{target.name}/stream").start()
