@@ -19,6 +19,8 @@ _BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        # No result may depend on the time zone, so the tests run in one with clock changes.
+        "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
@@ -31,12 +33,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def _zone_with_clock_changes(spark: SparkSession) -> None:
-    """No result may depend on the session's time zone."""
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-
-
 @pytest.fixture
 def without_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make every table count as too large to broadcast, as on a cluster."""

@@ -111,6 +111,7 @@ class _Maker:
         place = (customer + pick(2)) % 6
         ordered = date(2022 + pick(5), self.random.choice([1, 2, 3, 12]), 1 + pick(12))
         shipped = ordered + timedelta(days=pick(-1, 6))
+        on_offer = range(number // 15, number // 15 + 6)
         return [
             {
                 "row_id": str(pick(3)),
@@ -119,7 +120,7 @@ class _Maker:
                 "ship_date": shipped,
                 "ship_mode": f"Mode {number % 4}",
                 "customer_id": f"C{customer}",
-                "customer_name": f"Zoë {customer % 9}",
+                "customer_name": f"Zoë {customer % 5}",
                 "segment": ("Small Business", "Household", "Education")[customer % 3],
                 "country": "Veldrania",
                 "city": f"Town {place % 4}",
@@ -135,7 +136,7 @@ class _Maker:
                 "discount": self.random.choice(["0", "0.2", "0.4", "0.45"]),
                 "profit": str(pick(-10, 30)),
             }
-            for product in self.random.choices(range(10), k=pick(1, 5))
+            for product in self.random.choices(on_offer, k=pick(1, 5))
         ]
 
     def _spoiled(self, text: str, chance: float) -> str | None:
@@ -214,7 +215,7 @@ class _Maker:
     def _files(self, lines: list[dict]) -> list[dict]:
         bodies = [
             csv_of(*lines[:150]),
-            "﻿" + csv_of(*lines[150:250], record_end="\r\n\r\n").rstrip(),
+            "\ufeff" + csv_of(*lines[150:250], record_end="\r\n\r\n").rstrip(),
             csv_of(*lines[250:300]) + "Total,,12.5\n",
             csv_of(*lines[300:320]) + '7,"cut off',
             csv_of(*lines[:150]),

@@ -56,6 +56,8 @@ def _train(examples: DataFrame) -> PipelineModel:
         RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD, gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
         NaiveBayes(smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_sub_category", labels=labels.labels),
+        IndexToString(
+            inputCol="prediction", outputCol="predicted_sub_category", labels=labels.labels
+        ),
     ]
     return Pipeline(stages=stages).fit(labels.transform(examples))

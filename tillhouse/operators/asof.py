@@ -30,7 +30,8 @@ def versions_in_force(
     owners = lookup(versions, changing, member).select(key, *member, "_first")
     asked = facts.select(key, day).distinct().join(owners, key)
 
-    starts = versions.select(*member, date_key("effective_from").alias(day), version.alias("_start"))
+    first_day = date_key("effective_from").alias(day)
+    starts = versions.select(*member, first_day, version.alias("_start"))
     so_far = Window.partitionBy(*member).orderBy(day)
     timeline = (
         starts.unionByName(asked.select(*member, day), allowMissingColumns=True)

@@ -41,7 +41,9 @@ def cube_with_distinct(
         .agg(F.count("footprint").alias("distinct"), *sums)
     )
     subsets = [
-        ["footprint", *subset] for size in range(len(axes) + 1) for subset in combinations(axes, size)
+        ["footprint", *subset]
+        for size in range(len(axes) + 1)
+        for subset in combinations(axes, size)
     ]
     return (
         per_footprint.groupingSets(subsets, "footprint", *axes)

@@ -169,12 +169,9 @@ def lines_per_day(landing: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) ->
         .unpivot([], list(DATE_FIELDS), "role", "spelling")
         .groupBy("spelling")
         .agg(*counts)
-        .groupBy(parse_date(F.col("spelling")).alias("day_landed"))
+        .groupBy(parse_date(F.col("spelling")).alias("landed_date"))
         .agg(*[F.sum(name).alias(name) for name in roles])
     )
+    keyed = calendar.with_key(per_day, "landed").select("landed_date_key", *roles)
     days = calendar.days(landing.sparkSession)
-    return (
-        days.join(per_day, days.full_date.eqNullSafe(per_day.day_landed), "left")
-        .drop("day_landed")
-        .fillna(0, list(roles))
-    )
+    return days.join(keyed.toDF("date_key", *roles), "date_key", "left").fillna(0, list(roles))

@@ -27,7 +27,8 @@ def segment_migration(
 
     def with_segment(rows: DataFrame, name: str) -> DataFrame:
         named = segments.withColumnRenamed("segment", name)
-        return lookup(rows, named, ["segment_key"], "left", skewed_like=versions).drop("segment_key")
+        found = lookup(rows, named, ["segment_key"], "left", skewed_like=versions)
+        return found.drop("segment_key")
 
     current = (
         versions.where("is_current")

@@ -113,7 +113,8 @@ def bought_together(facts: DataFrame, products: DataFrame, min_orders: int = 3)
     for product, counted in (("product_a", "orders_a"), ("product_b", "orders_b")):
         popular = contents.select(F.col("item").alias(product))
         pairs = lookup(pairs, orders.toDF(product, counted), [product], skewed_like=popular)
-    lift = (F.col("pair_orders") / F.col("orders_a")) * (all_orders / F.col("orders_b"))
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    lift = F.col("pair_orders") * float(all_orders) / by_chance
     return pairs.select(
         "product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift")
     )

@@ -13,8 +13,8 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import members_by_key
 from tillhouse.tables import TOTAL
 
-# Quantile estimates are off by at most one ten-thousandth of the number of values, in rank.
-_QUANTILE_ACCURACY = 10_000
+# Quantile estimates are off by at most a thousandth of the number of values, in rank.
+_QUANTILE_ACCURACY = 1000
 
 
 def sales_cube(
@@ -86,9 +86,10 @@ def daily_backlog(facts: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> Da
     roles = ["order_date", "ship_date"]
     ordering, revenue = F.col("role") == "order_date", F.col("revenue")
     direction = F.when(F.col("waits"), F.when(ordering, 1).otherwise(-1))
+    every_day = calendar.days(facts.sparkSession).select("full_date", "is_weekend")
     days = (
         spans.unpivot(["waits", "facts", "revenue"], roles, "role", "full_date")
-        .unionByName(calendar.days(facts.sparkSession).select("full_date", "is_weekend"), True)
+        .unionByName(every_day, allowMissingColumns=True)
         .groupBy("full_date")
         .agg(
             F.bool_or("is_weekend").alias("is_weekend"),
@@ -100,12 +101,13 @@ def daily_backlog(facts: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> Da
     )
     # One row per calendar day is left, so these windows need no partitions.
     so_far = Window.orderBy("full_date")
+    past_week = so_far.rowsBetween(-6, 0)
     return days.select(
         "full_date",
         "is_weekend",
         "ordered_revenue",
         "shipped_revenue",
-        or_zero(F.sum("ordered_revenue").over(so_far.rowsBetween(-6, 0))).alias("ordered_revenue_7d"),
+        or_zero(F.sum("ordered_revenue").over(past_week)).alias("ordered_revenue_7d"),
         F.coalesce(F.sum("rows_gained").over(so_far), F.lit(0)).alias("open_rows"),
         or_zero(F.sum("revenue_gained").over(so_far)).alias("open_revenue"),
     )
@@ -134,9 +136,8 @@ def shipping_delays(
     delay = F.when(F.col("days") >= 0, F.col("days"))
     timed = F.when(delay.isNotNull(), F.col("facts")).otherwise(0)
     whole_group = Window.partitionBy(*group)
-    ranked = histogram.withColumns(
-        {"reached": F.sum(timed).over(whole_group.orderBy("days")), "of": F.sum(timed).over(whole_group)}
-    )
+    reached = F.sum(timed).over(whole_group.orderBy("days"))
+    ranked = histogram.withColumns({"reached": reached, "of": F.sum(timed).over(whole_group)})
     percentiles = [
         F.min(F.when(F.col("reached") * 100 >= F.col("of") * percent, delay)).alias(name)
         for name, percent in (("median_days", 50), ("p95_days", 95))

@@ -15,6 +15,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import members_by_key
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.threads import side_by_side
 
 
 def flatten_sales(
@@ -44,7 +45,9 @@ def flatten_sales(
     return calendar.with_date(calendar.with_date(wide, "order", "left"), "ship", "left")
 
 
-def with_product_hierarchy(rows: DataFrame, subcategories: DataFrame, names: DataFrame) -> DataFrame:
+def with_product_hierarchy(
+    rows: DataFrame, subcategories: DataFrame, names: DataFrame
+) -> DataFrame:
     """Add the subcategory_name and category_name that subcategory_key leads to, or nulls."""
     filed = subcategories.select("subcategory_key", "subcategory_name", "category_key")
     categories = members_by_key(names, CATEGORY.reference()).toDF("category_key", "category_name")
@@ -86,12 +89,16 @@ def with_keys_as_of_order(facts: DataFrame, dimensions: dict[Dimension, DataFram
     A sale that is loaded late points to the version of its load day; ``moved`` marks such facts.
     The corrections are few, so they are worked out apart and the facts meet only them.
     """
-    scratch = Scratch(facts.sparkSession)
+    spark = facts.sparkSession
+    corrections = [
+        versions_in_force(facts, stored, dimension, "order_date_key", f"as_of_{dimension.key}")
+        for dimension, stored in dimensions.items()
+    ]
+    corrections = side_by_side(spark, Scratch(spark).keep, corrections)
     rows, moved = facts, F.lit(False)
-    for dimension, stored in dimensions.items():
+    for dimension, corrected in zip(dimensions, corrections, strict=True):
         key, as_of = dimension.key, f"as_of_{dimension.key}"
-        corrections = scratch.keep(versions_in_force(facts, stored, dimension, "order_date_key", as_of))
-        rows = lookup(rows, corrections, [key, "order_date_key"], "left", skewed_like=facts)
+        rows = lookup(rows, corrected, [key, "order_date_key"], "left", skewed_like=facts)
         rows = rows.withColumn(as_of, F.coalesce(as_of, key))
         moved |= F.col(as_of) != F.col(key)
     return rows.withColumn("moved", moved)

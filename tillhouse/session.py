@@ -18,6 +18,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column costs several JVM round trips.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each stream has a session of its own, which would otherwise compile its own classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -7,7 +7,9 @@ file's quoting and each record's length are checked first, and only sound record
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.tables import EXTRACT_SCHEMA
@@ -24,6 +26,9 @@ _RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n))++'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
+# from_csv takes NUL and U+FFFF for markers of its own, and then garbles even the records that
+# follow. They pass it percent-encoded, as must the two characters that decoding would change.
+_ENCODED_CHARACTERS = "%+\0\uffff"
 
 
 def read_upload_folder(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
@@ -52,16 +57,23 @@ def read_records(uploads: DataFrame) -> DataFrame:
         commas != len(EXTRACT_SCHEMA) - 1, WRONG_LENGTH
     )
     sound = F.isnull("problem")
-    fields = F.from_csv("record", EXTRACT_SCHEMA.toDDL(), _CSV_OPTIONS)
+    fields = F.from_csv(_encoded(F.col("record")), EXTRACT_SCHEMA.toDDL(), _CSV_OPTIONS)
+    decoded = [f"url_decode(fields.{name}) AS {name}" for name in EXTRACT_SCHEMA.names]
     return (
         _split_into_records(uploads)
         .withColumn("unquoted", unquoted)
         .withColumn("problem", problem)
         .withColumns({"fields": F.when(sound, fields), "record": F.when(~sound, F.col("record"))})
-        .select("file_name", "arrived_at", "record_no", "problem", "record", "fields.*")
+        .selectExpr("file_name", "arrived_at", "record_no", "problem", "record", *decoded)
     )
 
 
+def _encoded(text: Column) -> Column:
+    for character in _ENCODED_CHARACTERS:
+        text = F.replace(text, F.lit(character), F.lit(quote(character)))
+    return text
+
+
 def _split_into_records(uploads: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.coalesce("body", F.lit("")), _BYTE_ORDER_MARK, "")
     with_header = F.regexp_extract_all("text", F.lit(_RECORD), 0)
