@@ -190,15 +190,15 @@ def without_keys(warehouse):
     versions only the business key and the start are kept.
     """
     rows = {DIM_NAMES: {row.pop("member_key"): row for row in dicts(warehouse.read(DIM_NAMES))}}
-    for dimension in (step for step in NORMALIZED.dimensions if step.references):
+    for dimension in (step for step in NORMALIZED.dimensions if step.foreign_keys):
         parent, stored = dimension.parent, dicts(warehouse.read(dimension.table))
         for row in stored:
             row[parent.column] = str(rows[parent.table].get(row[parent.column]))
         rows[dimension.table] = {row.pop(dimension.key): row for row in stored}
     facts = dicts(warehouse.read(FACT_SALES))
     for fact in facts:
-        for reference in NORMALIZED.fact.references:
-            version = rows[reference.table].get(fact[reference.column], {})
-            kept = (*reference.stored_as, "effective_from")
-            fact[reference.column] = tuple(map(version.get, kept))
+        for link in NORMALIZED.fact.foreign_keys:
+            version = rows[link.table].get(fact[link.column], {})
+            kept = (*link.stored_as, "effective_from")
+            fact[link.column] = tuple(map(version.get, kept))
     return [bag(facts), *(bag(list(by_key.values())) for by_key in rows.values())]

@@ -65,6 +65,14 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(spark, warehouse):
     assert untouched < set(warehouse.read(NUMBERS).inputFiles())
 
 
+def test_only_replaced_folders_are_unused(spark, warehouse):
+    plain = Table("plain")
+    old = [warehouse.overwrite(table, numbers(spark, 1, 11)) for table in (NUMBERS, plain)]
+    warehouse.apply(Change(NUMBERS, numbers(spark, 2), ["0"]))
+    warehouse.overwrite(plain, numbers(spark, 2))
+    assert warehouse.unused_folders() == [snapshot.folders[0].path for snapshot in old]
+
+
 def test_appending_a_batch_again_replaces_its_first_try(spark, warehouse):
     for value, batch in [(1, None), (2, "monday"), (3, "tuesday"), (4, "monday"), (5, None)]:
         warehouse.apply(Change(NUMBERS, numbers(spark, value), appends=True, batch=batch))

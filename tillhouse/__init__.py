@@ -3,7 +3,7 @@
 from tillhouse.functions.calendar import Calendar
 from tillhouse.model import NORMALIZED, STANDALONE_STAR, STAR, Dimension
 from tillhouse.plans.catalog import create_tables, run_sql
-from tillhouse.plans.deliveries import load_in_turn
+from tillhouse.plans.deliveries import load_in_turn, load_new_lines
 from tillhouse.plans.ingest import ingest_uploads
 from tillhouse.plans.loads import Scope, run_load
 from tillhouse.plans.settings import LoadSettings
@@ -26,6 +26,7 @@ __all__ = [
     "ingest_uploads",
     "landed_lines",
     "load_in_turn",
+    "load_new_lines",
     "read_upload_folder",
     "run_load",
     "run_sql",

@@ -6,16 +6,15 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import date, datetime
-
-from pyspark.sql import functions as F
+from datetime import date
 
 from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
-from tillhouse.functions.versions import moment
 from tillhouse.model import MODELS, NORMALIZED
 from tillhouse.plans.catalog import count_rows, run_sql
+from tillhouse.plans.deliveries import load_new_lines
 from tillhouse.plans.ingest import ingest_uploads
 from tillhouse.plans.loads import Scope, run_load
+from tillhouse.plans.runs import LoadReport
 from tillhouse.plans.settings import LoadSettings, now
 from tillhouse.plans.staging import landed_lines
 from tillhouse.session import build_session
@@ -38,26 +37,21 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    landing = landed_lines(warehouse)
-    if options.landed_after:
-        landing = landing.where(F.col("loaded_at") > moment(options.landed_after))
-    settings = LoadSettings(
-        calendar=Calendar(*options.calendar) if options.calendar else DEFAULT_CALENDAR,
-        strict=options.strict,
-        per_delivery=options.per_delivery,
-    )
     report = run_load(
         warehouse,
         MODELS[options.model],
-        landing,
-        settings,
+        landed_lines(warehouse),
+        _settings(options),
         scope=options.scope,
         only=options.only,
         skip=options.skip,
         run_id=options.run_id,
     )
-    print(report.summary())
-    return 1 if report.failure else 0
+    return _reported(report)
+
+
+def _load_new(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    return _reported(load_new_lines(warehouse, MODELS[options.model], _settings(options)))
 
 
 def _tables(warehouse: Warehouse, _options: argparse.Namespace) -> int:
@@ -71,6 +65,16 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return 0
 
 
+def _settings(options: argparse.Namespace) -> LoadSettings:
+    calendar = Calendar(*options.calendar) if options.calendar else DEFAULT_CALENDAR
+    return LoadSettings(calendar=calendar, strict=options.strict, per_delivery=options.per_delivery)
+
+
+def _reported(report: LoadReport | None) -> int:
+    print(report.summary() if report else "No new lines")
+    return 1 if report and report.failure else 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales warehouse.")
     parser.add_argument("warehouse", help="the warehouse's folder, local or on shared storage")
@@ -81,19 +85,21 @@ def _parser() -> argparse.ArgumentParser:
     ingest.set_defaults(command=_ingest)
     ingest.add_argument("folder")
 
-    load = commands.add_parser("load", help="load the landed lines into a model")
+    loads = argparse.ArgumentParser(add_help=False)
+    loads.add_argument("--model", choices=MODELS, default=NORMALIZED.name)
+    loads.add_argument("--strict", action="store_true", help="fail on malformed dates and numbers")
+    loads.add_argument("--per-delivery", action="store_true", help="catch up on missed runs")
+    loads.add_argument("--calendar", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+
+    load = commands.add_parser("load", parents=[loads], help="load all landed lines")
     load.set_defaults(command=_load)
-    load.add_argument("--model", choices=MODELS, default=NORMALIZED.name)
     load.add_argument("--scope", type=Scope, choices=Scope, default=Scope.ALL)
     load.add_argument("--only", nargs="+", metavar="TABLE", help="load just these tables")
     load.add_argument("--skip", nargs="+", metavar="TABLE", default=(), help="leave these alone")
     load.add_argument("--run-id", help="name the run; giving the name again restarts it")
-    load.add_argument("--strict", action="store_true", help="fail on malformed dates and numbers")
-    load.add_argument("--per-delivery", action="store_true", help="catch up on missed runs")
-    load.add_argument(
-        "--landed-after", type=datetime.fromisoformat, metavar="TIME", help="ignore earlier lines"
-    )
-    load.add_argument("--calendar", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+
+    load_new = commands.add_parser("load-new", parents=[loads], help="load the lines that are new")
+    load_new.set_defaults(command=_load_new)
 
     tables = commands.add_parser("tables", help="list the tables and count their rows")
     tables.set_defaults(command=_tables)

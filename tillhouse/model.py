@@ -21,8 +21,8 @@ def landed_name(column: str) -> str:
 
 
 @dataclass(frozen=True)
-class Reference:
-    """A foreign key ``column`` that points to ``key`` of ``table``.
+class ForeignKey:
+    """A link between two tables: ``column`` points to ``key`` of ``table``.
 
     A landed line finds its row by comparing its ``fields`` with the row's ``stored_as`` columns.
     Only rows of the name dimension ``within`` count if one is given, and only current rows
@@ -42,8 +42,8 @@ class Reference:
         """What is pointed to, such as "customer"."""
         return self.column.removesuffix("_key")
 
-    def to_all_versions(self) -> Reference:
-        """The same reference, finding closed rows as well."""
+    def to_all_versions(self) -> ForeignKey:
+        """The same foreign key, finding closed rows as well."""
         return replace(self, current_only=False)
 
 
@@ -54,11 +54,11 @@ class NameDimension:
     name: str
     allows_null: bool = True
     table = tables.DIM_NAMES
-    references = ()
+    foreign_keys = ()
 
-    def reference(self) -> Reference:
+    def foreign_key(self) -> ForeignKey:
         """How other tables point to this dimension."""
-        return Reference(
+        return ForeignKey(
             f"{self.name}_key", self.table, "member_key", (self.name,), ("member_name",), self.name
         )
 
@@ -77,7 +77,7 @@ class Dimension:
     key: str
     business_key: tuple[str, ...]
     tracked: tuple[str, ...] = ()
-    parent: Reference | None = None
+    parent: ForeignKey | None = None
     keeps_history: bool = True
 
     @property
@@ -86,7 +86,7 @@ class Dimension:
         return self.business_key + self.tracked
 
     @property
-    def references(self) -> tuple[Reference, ...]:
+    def foreign_keys(self) -> tuple[ForeignKey, ...]:
         """What the dimension points to."""
         return (self.parent,) if self.parent else ()
 
@@ -98,11 +98,11 @@ class Dimension:
         own = (landed_name(column) for column in self.columns if column != self.parent.column)
         return (*own, *self.parent.fields)
 
-    def reference(self, by: tuple[str, ...] | None = None) -> Reference:
+    def foreign_key(self, by: tuple[str, ...] | None = None) -> ForeignKey:
         """How other tables point to this dimension: through ``by``, or else the business key."""
         columns = by or self.business_key
         fields = tuple(map(landed_name, columns))
-        return Reference(
+        return ForeignKey(
             self.key, self.table, self.key, fields, columns, current_only=self.keeps_history
         )
 
@@ -113,26 +113,26 @@ class DateDimension:
 
     table: Table
     name: str = "date"
-    references = ()
+    foreign_keys = ()
 
 
 @dataclass(frozen=True)
 class Fact:
-    """A sales fact: an order id, four member ``references``, two dates and the measures."""
+    """A sales fact: an order id, four member ``foreign_keys``, two dates and the measures."""
 
     table: Table
-    references: tuple[Reference, ...]
+    foreign_keys: tuple[ForeignKey, ...]
     name: str = "sales"
 
     @property
     def member_keys(self) -> tuple[str, ...]:
         """The columns that point to dimension members."""
-        return tuple(reference.column for reference in self.references)
+        return tuple(link.column for link in self.foreign_keys)
 
     @property
     def member_fields(self) -> tuple[str, ...]:
         """The landed fields that those members are found by."""
-        return tuple(field for reference in self.references for field in reference.fields)
+        return tuple(field for link in self.foreign_keys for field in link.fields)
 
     @property
     def grain(self) -> tuple[str, ...]:
@@ -190,7 +190,7 @@ CITY = Dimension(
     key="city_key",
     business_key=("city_name", "postal_code"),
     tracked=("state_key",),
-    parent=STATE.reference(),
+    parent=STATE.foreign_key(),
 )
 SUBCATEGORY = Dimension(
     "subcategory",
@@ -198,7 +198,7 @@ SUBCATEGORY = Dimension(
     key="subcategory_key",
     business_key=("subcategory_name",),
     tracked=("category_key",),
-    parent=CATEGORY.reference(),
+    parent=CATEGORY.foreign_key(),
 )
 PRODUCT = Dimension(
     "product",
@@ -206,7 +206,7 @@ PRODUCT = Dimension(
     key="product_key",
     business_key=("product_id",),
     tracked=("product_name", "subcategory_key"),
-    parent=SUBCATEGORY.reference(),
+    parent=SUBCATEGORY.foreign_key(),
 )
 CUSTOMER = Dimension(
     "customer",
@@ -214,14 +214,14 @@ CUSTOMER = Dimension(
     key="customer_key",
     business_key=("customer_id",),
     tracked=("customer_name", "segment_key"),
-    parent=SEGMENT.reference(),
+    parent=SEGMENT.foreign_key(),
 )
 NORMALIZED = Model(
     "normalized",
     (*NAME_DIMENSIONS, DATE, CITY, SUBCATEGORY, PRODUCT, CUSTOMER),
     Fact(
         tables.FACT_SALES,
-        (CUSTOMER.reference(), PRODUCT.reference(), CITY.reference(), SHIP_MODE.reference()),
+        (CUSTOMER.foreign_key(), PRODUCT.foreign_key(), CITY.foreign_key(), SHIP_MODE.foreign_key()),
     ),
 )
 
@@ -261,13 +261,13 @@ def _star(
     sales: Table,
 ) -> Model:
     # Locations merge on the postal code alone, but a sale has to agree with the whole address.
-    references = (
-        customer.reference(),
-        product.reference(),
-        location.reference(by=LOCATION_FIELDS),
-        ship_mode.reference(),
+    links = (
+        customer.foreign_key(),
+        product.foreign_key(),
+        location.foreign_key(by=LOCATION_FIELDS),
+        ship_mode.foreign_key(),
     )
-    return Model(name, (customer, product, location, ship_mode, date), Fact(sales, references))
+    return Model(name, (customer, product, location, ship_mode, date), Fact(sales, links))
 
 
 STAR = _star("star", FLAT_CUSTOMER, FLAT_PRODUCT, FLAT_LOCATION, SHIP_MODE, DATE, tables.STAR_SALES)
@@ -287,9 +287,9 @@ MODELS = {model.name: model for model in (NORMALIZED, STAR, STANDALONE_STAR)}
 def columns_pointing_to(table: Table) -> list[tuple[Table, str]]:
     """Every (table, column) of any model that holds surrogate keys of ``table``."""
     return [
-        (step.table, reference.column)
+        (step.table, link.column)
         for model in MODELS.values()
         for step in model.steps
-        for reference in step.references
-        if reference.table == table
+        for link in step.foreign_keys
+        if link.table == table
     ]

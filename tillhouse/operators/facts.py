@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.actions import ACTION, INSERTED, UPDATED
 from tillhouse.functions.calendar import Calendar
 from tillhouse.functions.measures import summed_measures
-from tillhouse.model import Fact, Reference
+from tillhouse.model import Fact, ForeignKey
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import members_by_key
 from tillhouse.tables import MEASURES
 
-PerReference = Mapping[Reference, DataFrame]
+PerForeignKey = Mapping[ForeignKey, DataFrame]
 
 _STORED_KEYS = "_stored_keys"
 
@@ -38,31 +38,31 @@ def sum_sales(
     return preaggregate(complete_lines(lines, fact, calendar), [*fact.identity, *per])
 
 
-def with_member_keys(sales: DataFrame, members: PerReference, lines: DataFrame) -> DataFrame:
+def with_member_keys(sales: DataFrame, members: PerForeignKey, lines: DataFrame) -> DataFrame:
     """Add the surrogate keys of each sale's members. Sales that miss one are dropped.
 
-    ``members`` holds, for each reference, its key column and the columns to find it by.
+    ``members`` holds, for each foreign key, its key column and the columns to find it by.
     ``lines`` are the staged lines behind the sales.
     """
-    for reference, rows in members.items():
-        found_by = [column for column in rows.columns if column != reference.column]
+    for link, rows in members.items():
+        found_by = [column for column in rows.columns if column != link.column]
         sales = lookup(sales, rows, found_by, skewed_like=lines)
     return sales
 
 
 def with_business_keys(
-    facts: DataFrame, dimensions: PerReference, *, skewed_like: DataFrame | None = None
+    facts: DataFrame, dimensions: PerForeignKey, *, skewed_like: DataFrame | None = None
 ) -> DataFrame:
     """Add the business keys of the versions that facts point to, null where a key dangles."""
     probed = facts if skewed_like is None else skewed_like
-    for reference, stored in dimensions.items():
-        members = members_by_key(stored, reference)
-        facts = lookup(facts, members, [reference.column], "left", skewed_like=probed)
+    for link, stored in dimensions.items():
+        members = members_by_key(stored, link)
+        facts = lookup(facts, members, [link.column], "left", skewed_like=probed)
     return facts
 
 
 def match_stored(
-    sales: DataFrame, stored: DataFrame, orders: DataFrame, fact: Fact, dimensions: PerReference
+    sales: DataFrame, stored: DataFrame, orders: DataFrame, fact: Fact, dimensions: PerForeignKey
 ) -> DataFrame:
     """Pair each sale with the keys under which it is stored, if it is, for ``as_changes``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frequent import frequent_values
 
 # A key is hot if it alone would fill half an average shuffle partition. This floor on its share
-# of the rows keeps the list of hot keys, which passes through the Spark driver, below 2,000.
+# of the rows keeps the collected list of hot keys at 2,000 or fewer, whatever the data's size.
 _LEAST_HOT_SHARE = 0.001
 
 _ROW_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")

@@ -2,43 +2,46 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model import Dimension, NameDimension, Reference, Step
+from tillhouse.model import Dimension, ForeignKey, NameDimension, Step
 
 
-def members_by_key(stored: DataFrame, reference: Reference, *also: str) -> DataFrame:
-    """Every row's surrogate key, under the reference's name, with the fields it stands for."""
-    fields = zip(reference.stored_as, reference.fields, strict=True)
+def members_by_key(stored: DataFrame, link: ForeignKey, *also: str) -> DataFrame:
+    """Every row's surrogate key, under the foreign key's name, with the fields it stands for."""
+    fields = zip(link.stored_as, link.fields, strict=True)
     return stored.select(
-        F.col(reference.key).alias(reference.column),
+        F.col(link.key).alias(link.column),
         *[F.col(column).alias(field) for column, field in fields],
         *also,
     )
 
 
-def candidate_members(stored: DataFrame, reference: Reference, *also: str) -> DataFrame:
+def candidate_members(stored: DataFrame, link: ForeignKey, *also: str) -> DataFrame:
     """The rows that a landed line can find. There may be several for one business key."""
-    if reference.within:
-        stored = stored.where(F.col("dimension") == reference.within)
-    if reference.current_only:
+    if link.within:
+        stored = stored.where(F.col("dimension") == link.within)
+    if link.current_only:
         stored = stored.where("is_current")
-    return members_by_key(stored, reference, *also).dropna(subset=list(reference.fields))
+    return members_by_key(stored, link, *also).dropna(subset=list(link.fields))
 
 
-def newest_members(stored: DataFrame, reference: Reference) -> DataFrame:
+def newest_members(stored: DataFrame, link: ForeignKey) -> DataFrame:
     """One row per business key: the candidate with the highest surrogate key."""
     return (
-        candidate_members(stored, reference)
-        .groupBy(*reference.fields)
-        .agg(F.max(reference.column).alias(reference.column))
+        candidate_members(stored, link)
+        .groupBy(*link.fields)
+        .agg(F.max(link.column).alias(link.column))
     )
 
 
 def lacks_business_key(dimension: Dimension) -> Column:
     """Whether a row has a null in its business key, and so belongs to no member."""
-    return F.array_contains(F.array(*map(F.isnull, dimension.business_key)), True)
+    return reduce(or_, map(F.isnull, dimension.business_key))
 
 
 def belongs_to(step: Step) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.actions import INSERTED, KEPT, action_is, marked
 from tillhouse.functions.versions import version_span
-from tillhouse.model import Dimension, Reference
+from tillhouse.model import Dimension, ForeignKey
 from tillhouse.operators.history import close_versions, missing_members
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.lookup import lookup
@@ -69,21 +69,21 @@ def replay_additions(
 
 
 def members_by_delivery(
-    lines: DataFrame, replayed: DataFrame, reference: Reference, *, newest_only: bool
+    lines: DataFrame, replayed: DataFrame, link: ForeignKey, *, newest_only: bool
 ) -> DataFrame:
     """For each business key and delivery of ``lines``, the keys current after that delivery.
 
     ``replayed`` is a dimension with the actions of a replay. With ``newest_only`` there is one
     row for each, holding the highest key.
     """
-    fields, key = reference.fields, reference.column
+    fields, key = link.fields, link.column
     in_play = replayed.where(F.col("is_current") | ~action_is(KEPT)).withColumns(
         {
             "_since": F.when(action_is(INSERTED), F.col("effective_from")),
             "_until": F.when(~F.col("is_current"), F.col("effective_to")),
         }
     )
-    spans = candidate_members(in_play, reference.to_all_versions(), "_since", "_until")
+    spans = candidate_members(in_play, link.to_all_versions(), "_since", "_until")
     if newest_only:
         spans = spans.groupBy(*fields, "_since", "_until").agg(F.max(key).alias(key))
     delivery = F.col("loaded_at")

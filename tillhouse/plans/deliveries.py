@@ -1,4 +1,4 @@
-"""Loading one delivery after another, so that a bad one holds back all that follow it."""
+"""Loading the landing table piece by piece: what is new, or one delivery after another."""
 
 from __future__ import annotations
 
@@ -12,14 +12,35 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.versions import moment
 from tillhouse.model import Dimension, Model
+from tillhouse.plans.ingest import highest_line_id
 from tillhouse.plans.loads import run_load
-from tillhouse.plans.runs import LoadReport, Status
+from tillhouse.plans.runs import LOAD_LOG, LoadReport, Status
 from tillhouse.plans.settings import LoadSettings
-from tillhouse.plans.staging import is_malformed, trim_lines
+from tillhouse.plans.staging import is_malformed, landed_lines, trim_lines
 from tillhouse.sources.values import from_values
 from tillhouse.sources.warehouse import Warehouse
 
 
+def load_new_lines(
+    warehouse: Warehouse, model: Model, settings: LoadSettings | None = None
+) -> LoadReport | None:
+    """The routine load: just the lines landed since it last worked, or None if there are none.
+
+    The run is named after its lines, so calling this again after a failure restarts it.
+    """
+    bookmark = f"loaded_lines:{model.name}"
+    loaded, landed = warehouse.snapshot(LOAD_LOG).notes.get(bookmark), highest_line_id(warehouse)
+    if loaded == landed:
+        return None
+    lines = landed_lines(warehouse).where(F.col("line_id") <= landed)
+    if loaded is not None:
+        lines = lines.where(F.col("line_id") > loaded)
+    report = run_load(warehouse, model, lines, settings, run_id=f"{model.name}-to-line-{landed}")
+    if not report.failure:
+        warehouse.note(LOAD_LOG, {bookmark: landed})
+    return report
+
+
 def load_in_turn(
     warehouse: Warehouse, model: Model, landing: DataFrame, settings: LoadSettings
 ) -> dict[datetime, LoadReport]:

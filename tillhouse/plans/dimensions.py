@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from tillhouse.model import (
     NAMES,
     Dimension,
+    ForeignKey,
     NameDimension,
-    Reference,
     columns_pointing_to,
     landed_name,
 )
@@ -45,7 +45,7 @@ def plan_names(load: Load, dimensions: Sequence[NameDimension]) -> Change:
 def plan_history(load: Load, dimension: Dimension) -> Change:
     """Type 2 load, using the parent as it stands. Closed history is neither read nor rewritten."""
     warehouse, settings, parent = load.warehouse, load.settings, dimension.parent
-    parents = parent and candidate_members(read_referenced(warehouse, parent), parent)
+    parents = parent and candidate_members(read_members(warehouse, parent), parent)
     source = load.scratch.keep(source_rows(trim_lines(load.landing), dimension, parents))
     highest, current = highest_key(warehouse, dimension), current_partitions(dimension.table)
     stored = warehouse.read(dimension.table, current, missing_ok=True)
@@ -113,10 +113,10 @@ def as_stored(lines: DataFrame, dimension: Dimension) -> DataFrame:
     return lines.withColumnsRenamed({landed_name(column): column for column in dimension.columns})
 
 
-def read_referenced(warehouse: Warehouse, reference: Reference) -> DataFrame:
+def read_members(warehouse: Warehouse, link: ForeignKey) -> DataFrame:
     """A dimension for looking members up in. Closed history is not read unless it counts."""
-    partitions = current_partitions(reference.table) if reference.current_only else None
-    return warehouse.read(reference.table, partitions, missing_ok=True)
+    partitions = current_partitions(link.table) if link.current_only else None
+    return warehouse.read(link.table, partitions, missing_ok=True)
 
 
 def current_partitions(table: Table) -> list[str] | None:

@@ -12,7 +12,7 @@ from tillhouse.functions.actions import ACTION, INSERTED, UPDATED, action_is
 from tillhouse.functions.parsing import parse_date
 from tillhouse.model import Fact
 from tillhouse.operators.facts import (
-    PerReference,
+    PerForeignKey,
     as_changes,
     match_stored,
     sum_sales,
@@ -21,7 +21,7 @@ from tillhouse.operators.facts import (
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import newest_members
 from tillhouse.operators.upsert import update_matching
-from tillhouse.plans.dimensions import read_referenced
+from tillhouse.plans.dimensions import read_members
 from tillhouse.plans.settings import Load
 from tillhouse.plans.staging import malformed_lines, stage_lines
 from tillhouse.sources.scratch import Scratch
@@ -123,14 +123,14 @@ def merge_by_order(load: Load, fact: Fact) -> DataFrame:
     return outcomes
 
 
-def current_members(warehouse: Warehouse, fact: Fact) -> PerReference:
-    """For each of the fact's references, the key that a business key stands for today."""
-    return {ref: newest_members(read_referenced(warehouse, ref), ref) for ref in fact.references}
+def current_members(warehouse: Warehouse, fact: Fact) -> PerForeignKey:
+    """For each of the fact's foreign keys, the key that a business key stands for today."""
+    return {link: newest_members(read_members(warehouse, link), link) for link in fact.foreign_keys}
 
 
-def all_versions(warehouse: Warehouse, fact: Fact) -> PerReference:
-    """The whole dimension table behind each of the fact's references."""
-    return {ref: warehouse.read(ref.table, missing_ok=True) for ref in fact.references}
+def all_versions(warehouse: Warehouse, fact: Fact) -> PerForeignKey:
+    """The whole dimension table behind each of the fact's foreign keys."""
+    return {link: warehouse.read(link.table, missing_ok=True) for link in fact.foreign_keys}
 
 
 def _order_outcomes(sales: DataFrame, stored: DataFrame) -> DataFrame:

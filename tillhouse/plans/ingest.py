@@ -44,7 +44,7 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame, loaded_at: datetime
         uploads = uploads.join(warehouse.read(UPLOAD_HISTORY), "file_name", "left_anti")
         if uploads.isEmpty():
             return 0
-    batch, highest = f"ingest-{history.version + 1}", _highest_line_id(warehouse)
+    batch, highest = f"ingest-{history.version + 1}", highest_line_id(warehouse)
     notes = {_HIGHEST_LINE: F.greatest(F.max("line_id"), F.lit(highest)), "lines": F.count("*")}
     delivery = moment(loaded_at).alias("loaded_at")
 
@@ -70,7 +70,8 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame, loaded_at: datetime
     return landed.notes["lines"]
 
 
-def _highest_line_id(warehouse: Warehouse) -> int:
+def highest_line_id(warehouse: Warehouse) -> int:
+    """The number of the last line landed, 0 if there is none."""
     landing = warehouse.snapshot(LANDING_SALES)
     if _HIGHEST_LINE in landing.notes or not landing.folders:
         return landing.notes.get(_HIGHEST_LINE, 0)

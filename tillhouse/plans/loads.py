@@ -95,7 +95,7 @@ def _waves(steps: Sequence[Step]) -> list[list[_TableSteps]]:
     waves: list[list[_TableSteps]] = [[]]
     for _, sharing in groupby(steps, key=lambda step: step.table):
         table_steps = list(sharing)
-        needed = {reference.table for reference in table_steps[0].references}
+        needed = {link.table for link in table_steps[0].foreign_keys}
         if any(others[0].table in needed for others in waves[-1]):
             waves.append([])
         waves[-1].append(table_steps)

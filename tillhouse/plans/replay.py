@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.actions import INSERTED, KEPT, action_is, marked
 from tillhouse.functions.measures import latest_measures
-from tillhouse.model import NAMES, Dimension, Fact, NameDimension, Reference, Step
+from tillhouse.model import NAMES, Dimension, Fact, ForeignKey, NameDimension, Step
 from tillhouse.operators.facts import as_changes, sum_sales, with_member_keys
 from tillhouse.operators.replay import members_by_delivery, replay_additions, replay_changes
 from tillhouse.operators.stacking import stack
@@ -22,7 +22,7 @@ from tillhouse.plans.dimensions import (
     highest_key,
     key_notes,
     landed_names,
-    read_referenced,
+    read_members,
     source_rows,
 )
 from tillhouse.plans.facts import find_stored, plan_merge, report_malformed
@@ -45,7 +45,7 @@ def plan_replay(load: Load, steps: Sequence[Step], replayed: Collection[Table])
         case Dimension(keeps_history=True, parent=parent):
             parents = parent and _members(load, parent, replayed, newest_only=False)
             return _replay_dimension(load, step, source_rows(lines, step, parents, ["loaded_at"]))
-        case Fact() if all(reference.current_only for reference in step.references):
+        case Fact() if all(link.current_only for link in step.foreign_keys):
             return _replay_fact(load, step, replayed)
     raise ValueError(f"{step.table.name} cannot be replayed: its model keeps no history")
 
@@ -94,14 +94,14 @@ def _replay_dimension(load: Load, dimension: Dimension, source: DataFrame) -> Ch
 
 
 def _members(
-    load: Load, reference: Reference, replayed: Collection[Table], *, newest_only: bool
+    load: Load, link: ForeignKey, replayed: Collection[Table], *, newest_only: bool
 ) -> DataFrame:
-    if reference.table in replayed:
-        stored = load.warehouse.read_with_actions(reference.table)
+    if link.table in replayed:
+        stored = load.warehouse.read_with_actions(link.table)
     else:
-        stored = marked(read_referenced(load.warehouse, reference), KEPT)
+        stored = marked(read_members(load.warehouse, link), KEPT)
     lines = trim_lines(load.landing)
-    return load.scratch.keep(members_by_delivery(lines, stored, reference, newest_only=newest_only))
+    return load.scratch.keep(members_by_delivery(lines, stored, link, newest_only=newest_only))
 
 
 def _replay_fact(load: Load, fact: Fact, replayed: Collection[Table]) -> Change:
@@ -109,8 +109,8 @@ def _replay_fact(load: Load, fact: Fact, replayed: Collection[Table]) -> Change:
     report_malformed(load, fact)
     members = side_by_side(
         load.warehouse.spark,
-        lambda reference: (reference, _members(load, reference, replayed, newest_only=True)),
-        fact.references,
+        lambda link: (link, _members(load, link, replayed, newest_only=True)),
+        fact.foreign_keys,
     )
     lines = stage_lines(load.landing)
     delivered = sum_sales(lines, fact, load.settings.calendar, per=["loaded_at"])

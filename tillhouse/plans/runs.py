@@ -74,7 +74,8 @@ class LoadReport:
 
     def summary(self) -> str:
         """One line on the whole load."""
-        statuses = Counter(result.status for result in self.results)
+        statuses = Counter({Status.SUCCESS: 0, Status.FAILED: 0, Status.SKIPPED: 0})
+        statuses.update(result.status for result in self.results)
         counts = ", ".join(f"{count} {status}" for status, count in statuses.items())
         cause = f"; {self.failure.table_name}: {self.failure.error}" if self.failure else ""
         return f"Load {self.run_id} took {self.seconds:.1f} s: {counts}{cause}"

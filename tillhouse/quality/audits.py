@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
 from tillhouse.functions.measures import total_or_zero
 from tillhouse.model import Dimension
-from tillhouse.operators.facts import PerReference
+from tillhouse.operators.facts import PerForeignKey
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import lacks_business_key
 from tillhouse.operators.ordering import slice_in_order, with_last_before
@@ -50,8 +50,8 @@ def history_problems(stored: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def reference_problems(
-    facts: DataFrame, dimensions: PerReference, calendar: Calendar = DEFAULT_CALENDAR
+def foreign_key_problems(
+    facts: DataFrame, dimensions: PerForeignKey, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Per key column of a fact: the rows that dangle, and those that point to a closed version.
 
@@ -59,7 +59,7 @@ def reference_problems(
     """
     spark = facts.sparkSession
     days = calendar.days(spark).select("date_key", F.lit(True))
-    targets = {ref.column: rows.select(ref.key, "is_current") for ref, rows in dimensions.items()}
+    targets = {link.column: dimensions[link].select(link.key, "is_current") for link in dimensions}
     targets |= {"order_date_key": days, "ship_date_key": days}
     existing = stack("key_column", {c: t.toDF("key", "is_current") for c, t in targets.items()})
     used = (

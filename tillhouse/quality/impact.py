@@ -12,7 +12,7 @@ from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
 from tillhouse.functions.measures import total, total_or_zero
 from tillhouse.functions.parsing import parse_amount, parse_date
 from tillhouse.model import SEGMENT, Fact
-from tillhouse.operators.facts import PerReference, sum_sales
+from tillhouse.operators.facts import PerForeignKey, sum_sales
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import candidate_members, members_by_key, newest_members
@@ -22,7 +22,7 @@ from tillhouse.tables import DATE_FIELDS, TOTAL
 
 
 def line_outcomes(
-    landing: DataFrame, fact: Fact, dimensions: PerReference, calendar: Calendar = DEFAULT_CALENDAR
+    landing: DataFrame, fact: Fact, dimensions: PerForeignKey, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Control totals: each delivery's lines and revenue, by what a fact load does with them.
 
@@ -34,17 +34,17 @@ def line_outcomes(
     in_calendar = F.least(*[calendar.covers(F.col(field)) for field in DATE_FIELDS])
     outcome = F.when(incomplete, "incomplete").when(~in_calendar, "outside_calendar")
     keyed = lines
-    for reference, stored in dimensions.items():
-        members = newest_members(stored, reference)
-        keyed = lookup(keyed, members, reference.fields, "left", skewed_like=lines)
-        outcome = outcome.when(F.isnull(reference.column), f"unknown_{reference.name}")
+    for link, stored in dimensions.items():
+        members = newest_members(stored, link)
+        keyed = lookup(keyed, members, link.fields, "left", skewed_like=lines)
+        outcome = outcome.when(F.isnull(link.column), f"unknown_{link.name}")
     return keyed.groupBy("loaded_at", outcome.otherwise("loaded").alias("outcome")).agg(
         F.count("*").alias("line_count"), total_or_zero("revenue").alias("revenue")
     )
 
 
 def missed_lookups(
-    landing: DataFrame, dimensions: PerReference, calendar: Calendar = DEFAULT_CALENDAR
+    landing: DataFrame, dimensions: PerForeignKey, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The values for which a fact lookup finds nothing, with the lines and revenue lost to each.
 
@@ -62,10 +62,10 @@ def missed_lookups(
         )
 
     misses = {}
-    for reference, stored in dimensions.items():
-        member = F.struct(*reference.fields)
-        members = candidate_members(stored, reference).select(member).distinct()
-        misses[reference.name] = missed(reference.fields, member, members)
+    for link, stored in dimensions.items():
+        member = F.struct(*link.fields)
+        members = candidate_members(stored, link).select(member).distinct()
+        misses[link.name] = missed(link.fields, member, members)
     days = calendar.days(landing.sparkSession).select("full_date")
     for field in DATE_FIELDS:
         misses[field] = missed([field], parse_date(F.col(field)), days)
@@ -73,7 +73,7 @@ def missed_lookups(
 
 
 def version_fan_out(
-    landing: DataFrame, fact: Fact, dimensions: PerReference, calendar: Calendar = DEFAULT_CALENDAR
+    landing: DataFrame, fact: Fact, dimensions: PerForeignKey, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """How far a lookup in all versions, not only the current one, would multiply the sales.
 
@@ -81,13 +81,13 @@ def version_fan_out(
     """
     lines = stage_lines(landing)
     sales = sum_sales(lines, fact, calendar)
-    for reference, stored in dimensions.items():
+    for link, stored in dimensions.items():
         versions = (
-            candidate_members(stored, reference.to_all_versions())
-            .groupBy(*reference.fields)
-            .agg(F.count("*").alias(reference.column))
+            candidate_members(stored, link.to_all_versions())
+            .groupBy(*link.fields)
+            .agg(F.count("*").alias(link.column))
         )
-        sales = lookup(sales, versions, reference.fields, "left", skewed_like=lines)
+        sales = lookup(sales, versions, link.fields, "left", skewed_like=lines)
     fan_out = math.prod(F.coalesce(key, F.lit(0)) for key in fact.member_keys)
     return (
         sales.withColumn("fan_out", fan_out)
@@ -137,7 +137,7 @@ def customer_changes(landing: DataFrame, customers: DataFrame, names: DataFrame)
         ["customer_name", "segment_key"],
         by="customer_key",
     )
-    segments = members_by_key(names, SEGMENT.reference())
+    segments = members_by_key(names, SEGMENT.foreign_key())
     stored = lookup(current, segments, ["segment_key"], "left", skewed_like=customers)
     stored = stored.withColumnsRenamed({"customer_name": "old_name", "segment": "old_segment"})
 

@@ -129,7 +129,7 @@ def _load_alone(
     dimension: Dimension,
     settings: LoadSettings = TRIAL,
 ) -> DataFrame:
-    needed = [dimension.table, *(parent.table for parent in dimension.references)]
+    needed = [dimension.table, *(parent.table for parent in dimension.foreign_keys)]
     configured, only = within.with_dimension(dimension), [dimension.name]
     warehouse = trial_load(spark, root, configured, *needed, settings=settings, only=only)
     return loaded_rows(warehouse, dimension)

@@ -155,7 +155,7 @@ def csv_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     warehouse = sandbox(spark, root)
     ingest_uploads(warehouse, *read(spark, root, tables.SALES_FILES), TRIAL.load_time)
     run_load(warehouse, NORMALIZED, landed_lines(warehouse), TRIAL).raise_on_failure()
-    modes = {SHIP_MODE.reference(): warehouse.read(DIM_NAMES)}
+    modes = {SHIP_MODE.foreign_key(): warehouse.read(DIM_NAMES)}
     return (
         TRIAL.calendar.with_date(with_business_keys(warehouse.read(FACT_SALES), modes), "order")
         .groupBy("order_date", "ship_mode")

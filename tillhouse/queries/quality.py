@@ -130,5 +130,5 @@ def audit_fact_references(spark: SparkSession, root: str) -> DataFrame:
     warehouse, problems = Warehouse(spark, root), {}
     for fact in (NORMALIZED.fact, STAR.fact):
         facts, dimensions = warehouse.read(fact.table), all_versions(warehouse, fact)
-        problems[fact.table.name] = audits.reference_problems(facts, dimensions)
+        problems[fact.table.name] = audits.foreign_key_problems(facts, dimensions)
     return stack("table_name", problems)

@@ -23,7 +23,7 @@ def segment_migration(
         .agg(F.count("*").alias("facts"), total("revenue").alias("revenue"))
         .join(versions.select("customer_key", "customer_id", "segment_key"), "customer_key")
     )
-    segments = members_by_key(names, SEGMENT.reference())
+    segments = members_by_key(names, SEGMENT.foreign_key())
 
     def with_segment(rows: DataFrame, name: str) -> DataFrame:
         named = segments.withColumnRenamed("segment", name)

@@ -33,7 +33,7 @@ def hierarchy_rollup(
         .join(products.select("product_key", "product_id", "subcategory_key"), "product_key")
     )
     filed = subcategories.select("subcategory_key", "subcategory_name", "category_key")
-    categories = members_by_key(names, CATEGORY.reference()).toDF("category_key", "category_name")
+    categories = members_by_key(names, CATEGORY.foreign_key()).toDF("category_key", "category_name")
     sales = lookup(sales, filed, ["subcategory_key"], skewed_like=products)
     sales = lookup(sales, categories, ["category_key"], skewed_like=subcategories)
 
@@ -56,7 +56,7 @@ def top_products(
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """The ``count`` products with the most revenue per state and year, over all their versions."""
-    states = members_by_key(names, STATE.reference()).dropna()
+    states = members_by_key(names, STATE.foreign_key()).dropna()
     sales = calendar.with_date(facts, "order")
     sales = lookup(sales, cities.select("city_key", "state_key"), ["city_key"], skewed_like=facts)
     sales = lookup(sales, states, ["state_key"], skewed_like=cities)

@@ -121,7 +121,7 @@ def shipping_delays(
     The percentiles are exact. They are read off a histogram of whole days, not off sorted facts.
     """
     dated = calendar.with_date(calendar.with_date(facts, "order"), "ship")
-    modes = members_by_key(names, SHIP_MODE.reference())
+    modes = members_by_key(names, SHIP_MODE.foreign_key())
     histogram = (
         lookup(dated, modes, ["ship_mode_key"], skewed_like=facts)
         .groupBy(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
-from tillhouse.model import CATEGORY, Dimension, Model, Reference, landed_name
+from tillhouse.model import CATEGORY, Dimension, ForeignKey, Model, landed_name
 from tillhouse.operators.asof import versions_in_force
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import members_by_key
@@ -29,19 +29,19 @@ def flatten_sales(
     facts = warehouse.read_with_actions(model.fact.table)
     described = {step.table.name: step for step in model.dimensions if isinstance(step, Dimension)}
 
-    def follow(rows: DataFrame, reference: Reference, holder: DataFrame) -> DataFrame:
-        stored, dimension = warehouse.read(reference.table), described.get(reference.table.name)
+    def follow(rows: DataFrame, link: ForeignKey, holder: DataFrame) -> DataFrame:
+        stored, dimension = warehouse.read(link.table), described.get(link.table.name)
         if dimension is None:
-            members = members_by_key(stored, reference)
+            members = members_by_key(stored, link)
         else:
-            names = [reference.column, *map(landed_name, dimension.columns)]
+            names = [link.column, *map(landed_name, dimension.columns)]
             members = stored.select(dimension.key, *dimension.columns).toDF(*names)
-        rows = lookup(rows, members, [reference.column], "left", skewed_like=holder)
+        rows = lookup(rows, members, [link.column], "left", skewed_like=holder)
         return follow(rows, dimension.parent, stored) if dimension and dimension.parent else rows
 
     wide = facts
-    for reference in model.fact.references:
-        wide = follow(wide, reference, facts)
+    for link in model.fact.foreign_keys:
+        wide = follow(wide, link, facts)
     return calendar.with_date(calendar.with_date(wide, "order", "left"), "ship", "left")
 
 
@@ -50,7 +50,7 @@ def with_product_hierarchy(
 ) -> DataFrame:
     """Add the subcategory_name and category_name that subcategory_key leads to, or nulls."""
     filed = subcategories.select("subcategory_key", "subcategory_name", "category_key")
-    categories = members_by_key(names, CATEGORY.reference()).toDF("category_key", "category_name")
+    categories = members_by_key(names, CATEGORY.foreign_key()).toDF("category_key", "category_name")
     rows = lookup(rows, filed, ["subcategory_key"], "left")
     return lookup(rows, categories, ["category_key"], "left", skewed_like=subcategories)
 

@@ -166,6 +166,11 @@ class Warehouse:
         """Make the table exist with its declared columns, no rows and no notes."""
         return self.publish(Snapshot(table, table.schema, version=self.snapshot(table).version + 1))
 
+    def note(self, table: Table, notes: Notes) -> Snapshot:
+        """Add notes to a table without changing its rows."""
+        before = self.snapshot(table, missing_ok=False)
+        return self.clone(replace(before, notes={**before.notes, **notes}), table)
+
     def clone(self, source: Snapshot, table: Table) -> Snapshot:
         """Give a table the contents of any snapshot, without copying data."""
         folders = [folder._replace(version=0) for folder in source.folders]
@@ -179,6 +184,17 @@ class Warehouse:
             sandbox.clone(self.snapshot(table, missing_ok=False), table)
         return sandbox
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no table lists any more, for a retention job to remove.
+
+        Those of a write that is still under way are among them.
+        """
+        used = {folder.path for table in self.tables() for folder in self.snapshot(table).folders}
+        parts = set(self._files.matching(f"{self.root}/*/rows-*/partition=*"))
+        writes = set(self._files.matching(f"{self.root}/*/rows-*"))
+        unpartitioned = writes - {part.rpartition("/")[0] for part in parts}
+        return sorted((parts | unpartitioned) - used)
+
     def _write(self, table: Table, rows: DataFrame) -> list[Folder]:
         path = f"{self.root}/{table.name}/rows-{uuid.uuid4().hex}"
         if not table.partition_by:

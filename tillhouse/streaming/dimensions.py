@@ -17,7 +17,7 @@ from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import lacks_business_key, newest_members
 from tillhouse.operators.upsert import overwrite_members
-from tillhouse.plans.dimensions import as_stored, highest_key, key_notes, read_referenced
+from tillhouse.plans.dimensions import as_stored, highest_key, key_notes, read_members
 from tillhouse.plans.settings import now
 from tillhouse.plans.staging import trim_lines
 from tillhouse.sources.scratch import Scratch
@@ -118,7 +118,7 @@ def _record_states(warehouse: Warehouse, batch: Batch, dimension: Dimension) ->
     """
     lines, parent = trim_lines(batch.rows), dimension.parent
     if parent:
-        parents = newest_members(read_referenced(warehouse, parent), parent)
+        parents = newest_members(read_members(warehouse, parent), parent)
         lines = lookup(lines, parents, parent.fields)
     lines = as_stored(lines, dimension).where(~lacks_business_key(dimension))
     latest = latest_per_key(lines, [*dimension.business_key, "loaded_at"], dimension.tracked)
