@@ -11,7 +11,7 @@ from tests.support.by_hand import read_upload, trimmed
 from tests.support.duck import run_duckdb
 from tests.support.messy import read_table, write_tables
 from tests.support.rows import FEBRUARY, JANUARY, MARCH, bag, csv_of, dicts, line
-from tillhouse import Warehouse, ingest_uploads, read_upload_folder
+from tillhouse import Warehouse, ingest_export, ingest_uploads, read_upload_folder
 from tillhouse.plans.ingest import UPLOAD_HISTORY, UPLOAD_QUARANTINE
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.landing import ingest_csv_files
@@ -123,6 +123,18 @@ def test_the_files_of_a_folder_land_once_each(spark, warehouse, tmp_path):
     assert bag(warehouse.read(LANDING_SALES), "city") == {("Zoë\r\nton",): 2}
 
 
+def test_a_bulk_export_lands_once_and_whole_or_not_at_all(warehouse, tmp_path):
+    export = tmp_path / "export.csv"
+    lines = [line(product_name='Fork 4", "Deluxe"\nC:\\'), line(city=" Ashby ", profit=None)]
+    export.write_text(csv_of(*lines))
+    assert [ingest_export(warehouse, str(export), JANUARY) for _ in range(2)] == [2, 2]
+
+    export.write_text(csv_of(line()) + "Total,3\n")
+    with pytest.raises(Exception, match="FAILFAST"):
+        ingest_export(warehouse, str(export), JANUARY)
+    assert dicts(warehouse.read(LANDING_SALES).orderBy("line_id").select(*SOURCE_FIELDS)) == lines
+
+
 def test_a_run_that_breaks_off_lands_nothing_twice(spark, warehouse):
     class Breaking(Warehouse):
         def publish(self, snapshot):

@@ -4,7 +4,7 @@ from tillhouse.functions.calendar import Calendar
 from tillhouse.model import NORMALIZED, STANDALONE_STAR, STAR, Dimension
 from tillhouse.plans.catalog import create_tables, run_sql
 from tillhouse.plans.deliveries import load_in_turn, load_new_lines
-from tillhouse.plans.ingest import ingest_uploads
+from tillhouse.plans.ingest import ingest_export, ingest_uploads
 from tillhouse.plans.loads import Scope, run_load
 from tillhouse.plans.settings import LoadSettings
 from tillhouse.plans.staging import landed_lines
@@ -23,6 +23,7 @@ __all__ = [
     "Warehouse",
     "build_session",
     "create_tables",
+    "ingest_export",
     "ingest_uploads",
     "landed_lines",
     "load_in_turn",

@@ -12,7 +12,7 @@ from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
 from tillhouse.model import MODELS, NORMALIZED
 from tillhouse.plans.catalog import count_rows, run_sql
 from tillhouse.plans.deliveries import load_new_lines
-from tillhouse.plans.ingest import ingest_uploads
+from tillhouse.plans.ingest import ingest_export, ingest_uploads
 from tillhouse.plans.loads import Scope, run_load
 from tillhouse.plans.runs import LoadReport
 from tillhouse.plans.settings import LoadSettings, now
@@ -31,7 +31,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    landed = ingest_uploads(warehouse, read_upload_folder(warehouse.spark, options.folder), now())
+    if options.bulk:
+        landed = ingest_export(warehouse, options.folder, now())
+    else:
+        uploads = read_upload_folder(warehouse.spark, options.folder)
+        landed = ingest_uploads(warehouse, uploads, now())
     print(f"Landed {landed} lines")
     return 0
 
@@ -84,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", help="land the CSV files that are new in a folder")
     ingest.set_defaults(command=_ingest)
     ingest.add_argument("folder")
+    ingest.add_argument("--bulk", action="store_true", help="a trusted export of any size")
 
     loads = argparse.ArgumentParser(add_help=False)
     loads.add_argument("--model", choices=MODELS, default=NORMALIZED.name)

@@ -221,7 +221,7 @@ NORMALIZED = Model(
     (*NAME_DIMENSIONS, DATE, CITY, SUBCATEGORY, PRODUCT, CUSTOMER),
     Fact(
         tables.FACT_SALES,
-        (CUSTOMER.foreign_key(), PRODUCT.foreign_key(), CITY.foreign_key(), SHIP_MODE.foreign_key()),
+        tuple(dimension.foreign_key() for dimension in (CUSTOMER, PRODUCT, CITY, SHIP_MODE)),
     ),
 )
 

@@ -18,7 +18,7 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import Table
 
 REBUILT_CUSTOMERS = Table("rebuilt_customer_history")
-REBUILT_SALES = Table("rebuilt_sales", partition_by="year(order_date)")
+REBUILT_SALES = Table("rebuilt_sales")
 
 _CUSTOMER_STATE = ("customer_name", "segment")
 

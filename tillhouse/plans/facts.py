@@ -18,7 +18,7 @@ from tillhouse.operators.facts import (
     sum_sales,
     with_member_keys,
 )
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import fits_broadcast, lookup
 from tillhouse.operators.members import newest_members
 from tillhouse.operators.upsert import update_matching
 from tillhouse.plans.dimensions import read_members
@@ -92,8 +92,10 @@ def plan_merge(
     if not warehouse.snapshot(table).folders:
         return Change(table, changes, appends=True)
     changes = scratch.keep(changes)
-    # Stored apart, the updates have a known size, which as a rule is small enough to broadcast.
-    updates = scratch.keep(changes.where(action_is(UPDATED)))
+    updates = changes.where(action_is(UPDATED))
+    if not fits_broadcast(updates):
+        # Stored apart from the inserts, they have a size of their own, which may yet be small.
+        updates = scratch.keep(updates)
     touched = warehouse.partitions_of(table, updates)
     return _merged(warehouse, table, touched, changes.where(action_is(INSERTED)), updates, on)
 

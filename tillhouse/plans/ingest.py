@@ -13,7 +13,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import running_total
 from tillhouse.plans.staging import landed_lines
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.uploads import BAD_QUOTING, WRONG_LENGTH, read_records
+from tillhouse.sources.uploads import BAD_QUOTING, WRONG_LENGTH, read_export, read_records
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import LANDING_SALES, SOURCE_FIELDS, Table, columns
 
@@ -45,7 +45,6 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame, loaded_at: datetime
         if uploads.isEmpty():
             return 0
     batch, highest = f"ingest-{history.version + 1}", highest_line_id(warehouse)
-    notes = {_HIGHEST_LINE: F.greatest(F.max("line_id"), F.lit(highest)), "lines": F.count("*")}
     delivery = moment(loaded_at).alias("loaded_at")
 
     with Scratch(warehouse.spark) as scratch:
@@ -62,7 +61,7 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame, loaded_at: datetime
         outcomes = files.select("*", delivery).select(*UPLOAD_HISTORY.schema.names)
         landed, *_ = warehouse.apply_all(
             [
-                Change(LANDING_SALES, lines, appends=True, batch=batch, notes=notes),
+                _landing(lines, batch, highest),
                 Change(UPLOAD_QUARANTINE, rejected, appends=True, batch=batch),
                 Change(UPLOAD_HISTORY, outcomes, appends=True),
             ]
@@ -70,6 +69,18 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame, loaded_at: datetime
     return landed.notes["lines"]
 
 
+def ingest_export(warehouse: Warehouse, path: str, loaded_at: datetime) -> int:
+    """Land a trusted bulk export of any size, whole or not at all. Returns the lines landed.
+
+    Lines are numbered in their order within each file. Landing the same path again replaces them.
+    """
+    highest = highest_line_id(warehouse)
+    line_id = (F.monotonically_increasing_id() + (highest + 1)).alias("line_id")
+    records = read_export(warehouse.spark, path)
+    lines = records.select(line_id, moment(loaded_at).alias("loaded_at"), "*")
+    return warehouse.apply(_landing(lines, f"export-{path}", highest)).notes["lines"]
+
+
 def highest_line_id(warehouse: Warehouse) -> int:
     """The number of the last line landed, 0 if there is none."""
     landing = warehouse.snapshot(LANDING_SALES)
@@ -78,6 +89,11 @@ def highest_line_id(warehouse: Warehouse) -> int:
     return landed_lines(warehouse).agg(F.max("line_id")).first()[0] or 0
 
 
+def _landing(lines: DataFrame, batch: str, highest: int) -> Change:
+    notes = {_HIGHEST_LINE: F.greatest(F.max("line_id"), F.lit(highest)), "lines": F.count("*")}
+    return Change(LANDING_SALES, lines, appends=True, batch=batch, notes=notes)
+
+
 def _describe_files(records: DataFrame) -> DataFrame:
     """One row per file: what becomes of it, and how many records and orders it brings."""
     wrong_length = F.count_if(F.col("problem") == WRONG_LENGTH)

@@ -119,7 +119,7 @@ def _load_wave(
             snapshot, seconds = next(prepared)
             warehouse.publish(snapshot)
         except Exception as error:
-            _log.exception("The load of %s has failed", steps[0].table.name)
+            _log.info("The load of %s has failed", steps[0].table.name, exc_info=True)
             for step in steps:
                 run.set_status(step.name, Status.FAILED, f"{type(error).__name__}: {error}")
             return False

@@ -44,6 +44,18 @@ def read_upload_folder(spark: SparkSession, folder: str, *, stream: bool = False
     )
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The source fields and file_name of trusted CSV files, through Spark's own reader.
+
+    It reads a file piece by piece, so there is no limit on its size. A record of the wrong
+    length fails the job, but quoting is not checked.
+    """
+    records = spark.read.csv(
+        path, EXTRACT_SCHEMA, header=True, multiLine=True, mode="FAILFAST", **_CSV_OPTIONS
+    )
+    return records.withColumn("file_name", F.col("_metadata.file_name"))
+
+
 def read_records(uploads: DataFrame) -> DataFrame:
     """One row per record after the header, with its file_name, arrived_at and record_no.
 
