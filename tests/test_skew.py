@@ -33,15 +33,12 @@ def largest_share(rows):
 
 @pytest.mark.usefixtures("without_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("null_safe", [False, True])
-def test_a_salted_lookup_equals_the_plain_join(spark, how, null_safe):
-    rows = skewed_rows(spark)
+@pytest.mark.parametrize("key", ["key", "struct(key)"], ids=["plain", "null_matches_null"])
+def test_a_salted_lookup_equals_the_plain_join(spark, how, key):
     labels = [(0, "hot"), (0, "hot again"), (None, "no key"), (1, "cold"), (2, "unused")]
-    members = from_values(spark, labels, "key bigint, label string")
-    same_key = rows.key.eqNullSafe(members.key) if null_safe else rows.key == members.key
-    expected = rows.join(members, same_key, how).drop("key")
-    found = lookup(rows, members, ["key"], how, null_safe=null_safe).drop("key")
-    assert bag(found) == bag(expected)
+    members = from_values(spark, labels, "key bigint, label string").withColumn("key", F.expr(key))
+    rows = skewed_rows(spark).withColumn("key", F.expr(key))
+    assert bag(lookup(rows, members, ["key"], how)) == bag(rows.join(members, "key", how))
 
 
 @pytest.mark.usefixtures("without_broadcast")

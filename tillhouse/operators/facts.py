@@ -50,31 +50,30 @@ def with_member_keys(sales: DataFrame, members: PerForeignKey, lines: DataFrame)
     return sales
 
 
-def with_business_keys(
-    facts: DataFrame, dimensions: PerForeignKey, *, skewed_like: DataFrame | None = None
-) -> DataFrame:
+def with_business_keys(facts: DataFrame, dimensions: PerForeignKey) -> DataFrame:
     """Add the business keys of the versions that facts point to, null where a key dangles."""
-    probed = facts if skewed_like is None else skewed_like
+    named = facts
     for link, stored in dimensions.items():
         members = members_by_key(stored, link)
-        facts = lookup(facts, members, [link.column], "left", skewed_like=probed)
-    return facts
+        named = lookup(named, members, [link.column], "left", skewed_like=facts)
+    return named
+
+
+def of_orders(facts: DataFrame, sales: DataFrame) -> DataFrame:
+    """The facts of the orders that ``sales`` mention. For a routine load they are a sliver."""
+    return lookup(facts, sales.select("order_id").distinct(), ["order_id"], "left_semi")
 
 
 def match_stored(
-    sales: DataFrame, stored: DataFrame, orders: DataFrame, fact: Fact, dimensions: PerForeignKey
+    sales: DataFrame, stored_keys: DataFrame, fact: Fact, dimensions: PerForeignKey
 ) -> DataFrame:
-    """Pair each sale with the keys under which it is stored, if it is, for ``as_changes``.
+    """Pair each sale with the distinct ``stored_keys`` that stand for it, for ``as_changes``.
 
     A stored fact stays on the dimension versions of its first load. Matching on surrogate keys
     would miss it once its customer has a new version, and count the sale twice. So the match is
     on business keys, which is also how summed sales are partitioned already.
-
-    ``orders`` holds the distinct order ids of the sales. Only the stored facts of those orders
-    go through the dimensions, which for a routine load is a sliver of the table.
     """
-    resent = lookup(stored.select(*fact.keys), orders, ["order_id"], "left_semi").distinct()
-    held = with_business_keys(resent, dimensions, skewed_like=stored).select(
+    held = with_business_keys(stored_keys, dimensions).select(
         *fact.identity, F.struct(*fact.member_keys).alias(_STORED_KEYS)
     )
     return sales.join(held, list(fact.identity), "left")

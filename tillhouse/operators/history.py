@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import product
 from operator import or_
 
 from pyspark.sql import DataFrame, Window
@@ -56,18 +57,24 @@ def expire_versions(
     """
     if not dimension.tracked:
         return marked(stored, KEPT)
-    values = [F.struct(*dimension.tracked)] if null_safe else list(map(F.col, dimension.tracked))
-    bounds = {
-        f"_{extreme.__name__}_{position}": (extreme, value)
-        for position, value in enumerate(values)
-        for extreme in (F.min, F.max)
-    }
-    extremes = source.groupBy(*dimension.business_key).agg(
-        *[extreme(value).alias(name) for name, (extreme, value) in bounds.items()]
+    if null_safe:
+        # Structs compare equal when their fields are null on both sides.
+        values = [F.struct(*dimension.tracked)]
+    else:
+        values = list(map(F.col, dimension.tracked))
+        source = source.dropna(subset=list(dimension.business_key))
+    bounds, differences = [], []
+    for position, (value, extreme) in enumerate(product(values, (F.min, F.max))):
+        bounds.append(extreme(value).alias(f"_bound_{position}"))
+        differences.append(value != F.col(f"_bound_{position}"))
+
+    member = F.struct(*dimension.business_key).alias("_member")
+    extremes = source.groupBy(member).agg(*bounds)
+    ending = (
+        lookup(stored.select("*", member), extremes, ["_member"], "left")
+        .withColumn("_end", F.when(reduce(or_, differences), moment(load_time)))
+        .select(*stored.columns, "_end")
     )
-    differs = reduce(or_, [value != F.col(name) for name, (_, value) in bounds.items()])
-    compared = lookup(stored, extremes, dimension.business_key, "left", null_safe=null_safe)
-    ending = compared.withColumn("_end", F.when(differs, moment(load_time))).drop(*bounds)
     return close_versions(ending, "_end")
 
 

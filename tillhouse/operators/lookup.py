@@ -26,7 +26,6 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     *,
-    null_safe: bool = False,
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which has one or a few rows per value of ``on``.
@@ -34,20 +33,14 @@ def lookup(
     ``members`` is broadcast if its size is within the session's broadcast threshold. Beyond
     that, the hot keys of ``rows`` are found in one pass and salted. That pass reads
     ``skewed_like`` instead if given: a frame with the same hot keys that is cheaper to compute,
-    such as the table that ``rows`` came from. With ``null_safe``, null matches null.
+    such as the table that ``rows`` came from.
     """
     if how not in _ROW_DRIVEN_JOINS:
         raise ValueError(f"how must be one of {_ROW_DRIVEN_JOINS}, not {how!r}")
-    probed = rows if skewed_like is None else skewed_like
-    if null_safe:
-        # Structs compare equal when their fields are null on both sides.
-        rows, members, probed = (
-            frame.withColumn("_key", F.struct(*on)) for frame in (rows, members, probed)
-        )
-        return lookup(rows, members.drop(*on), ["_key"], how, skewed_like=probed).drop("_key")
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), list(on), how)
     lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probed = rows if skewed_like is None else skewed_like
     hot_hashes = _hot_key_hashes(probed, on, max(0.5 / lanes, _LEAST_HOT_SHARE))
     if not hot_hashes:
         return rows.join(members, list(on), how)

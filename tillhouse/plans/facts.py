@@ -15,6 +15,7 @@ from tillhouse.operators.facts import (
     PerForeignKey,
     as_changes,
     match_stored,
+    of_orders,
     sum_sales,
     with_member_keys,
 )
@@ -23,7 +24,7 @@ from tillhouse.operators.members import newest_members
 from tillhouse.operators.upsert import update_matching
 from tillhouse.plans.dimensions import read_members
 from tillhouse.plans.settings import Load
-from tillhouse.plans.staging import malformed_lines, stage_lines
+from tillhouse.plans.staging import malformed_lines, stage_lines, trim_lines
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import MEASURES, Table
@@ -73,13 +74,13 @@ def report_malformed(load: Load, fact: Fact) -> None:
 
 def find_stored(load: Load, fact: Fact, sales: DataFrame) -> DataFrame:
     """``match_stored`` for the landed sales. Periods that no line mentions are not even read."""
-    warehouse, landing = load.warehouse, load.landing
-    spellings = landing.select("order_date").distinct()
-    days = spellings.withColumn("order_date", parse_date(F.trim("order_date")))
+    warehouse, lines = load.warehouse, trim_lines(load.landing)
+    spellings = lines.select("order_date").distinct()
+    days = spellings.withColumn("order_date", parse_date(F.col("order_date")))
     periods = warehouse.partitions_of(fact.table, load.settings.calendar.with_key(days, "order"))
-    stored = warehouse.read(fact.table, periods, missing_ok=True)
-    orders = landing.select(F.trim("order_id").alias("order_id")).distinct()
-    return match_stored(sales, stored, orders, fact, all_versions(warehouse, fact))
+    stored = warehouse.read(fact.table, periods, missing_ok=True).select(*fact.keys)
+    resent = _sliver(of_orders(stored, lines).distinct(), load.scratch)
+    return match_stored(sales, resent, fact, all_versions(warehouse, fact))
 
 
 def plan_merge(
@@ -92,10 +93,7 @@ def plan_merge(
     if not warehouse.snapshot(table).folders:
         return Change(table, changes, appends=True)
     changes = scratch.keep(changes)
-    updates = changes.where(action_is(UPDATED))
-    if not fits_broadcast(updates):
-        # Stored apart from the inserts, they have a size of their own, which may yet be small.
-        updates = scratch.keep(updates)
+    updates = _sliver(changes.where(action_is(UPDATED)), scratch)
     touched = warehouse.partitions_of(table, updates)
     return _merged(warehouse, table, touched, changes.where(action_is(INSERTED)), updates, on)
 
@@ -135,6 +133,11 @@ def all_versions(warehouse: Warehouse, fact: Fact) -> PerForeignKey:
     return {link: warehouse.read(link.table, missing_ok=True) for link in fact.foreign_keys}
 
 
+def _sliver(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store a few rows picked out of many. Spark would take them to be as large as their source."""
+    return rows if fits_broadcast(rows) else scratch.keep(rows)
+
+
 def _order_outcomes(sales: DataFrame, stored: DataFrame) -> DataFrame:
     known = stored.select("order_id").distinct().withColumn("known", F.lit(True))
     outcome = (

@@ -13,7 +13,7 @@ from tillhouse.functions.actions import ACTION, INSERTED, UPDATED
 from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
 from tillhouse.functions.measures import latest_measures, total_or_zero
 from tillhouse.model import NORMALIZED
-from tillhouse.operators.facts import sum_sales, with_member_keys
+from tillhouse.operators.facts import of_orders, sum_sales, with_member_keys
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.facts import current_members, plan_merge
@@ -132,8 +132,8 @@ def add_daily_revenue(
 def _corrections(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """The batch's sales that are new or not outdated, with the amounts to store for them."""
     stored = warehouse.read(LIVE_SALES, warehouse.partitions_of(LIVE_SALES, sales))
-    resent = lookup(stored, sales.select("order_id").distinct(), ["order_id"], "left_semi")
-    resent = resent.select(*_FACT.keys, F.struct("loaded_at", *MEASURES).alias("held"))
+    state = F.struct("loaded_at", *MEASURES).alias("held")
+    resent = of_orders(stored, sales).select(*_FACT.keys, state)
     held, amounts = F.col("held"), {}
     for measure in MEASURES:
         so_far = F.when(held["loaded_at"] == F.col("loaded_at"), held[measure])
