@@ -68,12 +68,12 @@ def trim_lines(landing: DataFrame) -> DataFrame:
 def stage_lines(landing: DataFrame) -> DataFrame:
     """The trimmed lines with typed dates and measures; malformed values become null.
 
-    sales is renamed to revenue, and cost is revenue less profit.
+    sales is renamed to revenue, and cost is revenue less profit. Other fields may be absent.
     """
+    parsers = dict.fromkeys(DATE_FIELDS, parse_date) | dict.fromkeys(NUMBER_FIELDS, parse_amount)
     return (
         trim_lines(landing)
-        .withColumns({field: parse_date(F.col(field)) for field in DATE_FIELDS})
-        .withColumns({field: parse_amount(F.col(field)) for field in NUMBER_FIELDS})
+        .withColumns({c: parsers[c](F.col(c)) for c in landing.columns if c in parsers})
         .withColumnRenamed("sales", "revenue")
         .withColumn("cost", (F.col("revenue") - F.col("profit")).cast(AMOUNT))
     )

@@ -35,7 +35,7 @@ def hierarchy_rollup(
     filed = subcategories.select("subcategory_key", "subcategory_name", "category_key")
     categories = members_by_key(names, CATEGORY.foreign_key()).toDF("category_key", "category_name")
     sales = lookup(sales, filed, ["subcategory_key"], skewed_like=products)
-    sales = lookup(sales, categories, ["category_key"], skewed_like=subcategories)
+    sales = lookup(sales, categories, ["category_key"])
 
     path = ["category_name", "subcategory_name", "product_id"]
     depth = (len(path) - F.bit_count(F.grouping_id())).alias("depth")
@@ -59,7 +59,7 @@ def top_products(
     states = members_by_key(names, STATE.foreign_key()).dropna()
     sales = calendar.with_date(facts, "order")
     sales = lookup(sales, cities.select("city_key", "state_key"), ["city_key"], skewed_like=facts)
-    sales = lookup(sales, states, ["state_key"], skewed_like=cities)
+    sales = lookup(sales, states, ["state_key"])
     named = products.select("product_key", "product_id").dropna()
     market = ["state", "order_year"]
     per_product = (

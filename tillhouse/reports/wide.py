@@ -26,22 +26,24 @@ def flatten_sales(
     Keys are followed through parents and into closed versions. One that dangles gives nulls.
     The action column tells what the latest load did to the fact.
     """
-    facts = warehouse.read_with_actions(model.fact.table)
-    described = {step.table.name: step for step in model.dimensions if isinstance(step, Dimension)}
+    dimensions = {step.table: step for step in model.dimensions if isinstance(step, Dimension)}
+    scratch = Scratch(warehouse.spark)
 
-    def follow(rows: DataFrame, link: ForeignKey, holder: DataFrame) -> DataFrame:
-        stored, dimension = warehouse.read(link.table), described.get(link.table.name)
+    def described(link: ForeignKey) -> DataFrame:
+        """The rows behind a foreign key, joined to their parents before they meet any fact."""
+        stored, dimension = warehouse.read(link.table), dimensions.get(link.table)
         if dimension is None:
-            members = members_by_key(stored, link)
-        else:
-            names = [link.column, *map(landed_name, dimension.columns)]
-            members = stored.select(dimension.key, *dimension.columns).toDF(*names)
-        rows = lookup(rows, members, [link.column], "left", skewed_like=holder)
-        return follow(rows, dimension.parent, stored) if dimension and dimension.parent else rows
-
-    wide = facts
-    for link in model.fact.foreign_keys:
-        wide = follow(wide, link, facts)
+            return members_by_key(stored, link)
+        names = [link.column, *map(landed_name, dimension.columns)]
+        members = stored.select(dimension.key, *dimension.columns).toDF(*names)
+        if parent := dimension.parent:
+            return scratch.keep(lookup(members, described(parent), [parent.column], "left"))
+        return members
+
+    wide = facts = warehouse.read_with_actions(model.fact.table)
+    links = model.fact.foreign_keys
+    for link, members in zip(links, side_by_side(warehouse.spark, described, links), strict=True):
+        wide = lookup(wide, members, [link.column], "left", skewed_like=facts)
     return calendar.with_date(calendar.with_date(wide, "order", "left"), "ship", "left")
 
 
@@ -52,7 +54,7 @@ def with_product_hierarchy(
     filed = subcategories.select("subcategory_key", "subcategory_name", "category_key")
     categories = members_by_key(names, CATEGORY.foreign_key()).toDF("category_key", "category_name")
     rows = lookup(rows, filed, ["subcategory_key"], "left")
-    return lookup(rows, categories, ["category_key"], "left", skewed_like=subcategories)
+    return lookup(rows, categories, ["category_key"], "left")
 
 
 def catalogue_as_of(

@@ -21,7 +21,16 @@ from tillhouse.plans.staging import stage_lines
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.streaming.runner import Batch, start_stream
-from tillhouse.tables import AMOUNT, BY_ORDER_PERIOD, MEASURES, STAR_CUSTOMER, TOTAL, Table, columns
+from tillhouse.tables import (
+    AMOUNT,
+    BY_ORDER_PERIOD,
+    MEASURES,
+    NUMBER_FIELDS,
+    STAR_CUSTOMER,
+    TOTAL,
+    Table,
+    columns,
+)
 
 _FACT = NORMALIZED.fact
 
@@ -55,7 +64,7 @@ def start_live_sales(
 
     Sales are told apart by their keys, so the dimensions must stand still while this runs.
     """
-    lines = stage_lines(landing).select("loaded_at", *_FACT.grain, *MEASURES)
+    lines = landing.select("loaded_at", *_FACT.grain, *NUMBER_FIELDS)
     job = partial(merge_live_sales, calendar=calendar)
     return start_stream(warehouse, LIVE_SALES, lines, job, every)
 
@@ -72,27 +81,26 @@ def start_daily_revenue(
     Lines that land more than ``late_after_days`` after their order are only counted, so that
     the amounts of a day that has been reported on stay as they are.
     """
-    lines = stage_lines(landing).select(
-        "loaded_at", "order_date", "customer_id", "revenue", "profit"
-    )
+    lines = landing.select("loaded_at", "order_date", "customer_id", "sales", "profit")
     job = partial(add_daily_revenue, calendar=calendar, late_after_days=late_after_days)
     return start_stream(warehouse, DAILY_REVENUE, lines, job, every)
 
 
 def merge_live_sales(warehouse: Warehouse, batch: Batch, calendar: Calendar) -> None:
-    """Merge a batch of staged lines into the live sales.
+    """Merge a batch into the live sales.
 
     A later delivery replaces a sale's amounts, more lines of the same one add to them, and an
     earlier one is ignored.
     """
     if batch.is_in(warehouse, LIVE_SALES):
         return
+    lines = stage_lines(batch.rows)
     latest = (
-        sum_sales(batch.rows, _FACT, calendar, per=["loaded_at"])
+        sum_sales(lines, _FACT, calendar, per=["loaded_at"])
         .groupBy(*_FACT.identity)
         .agg(F.max("loaded_at").alias("loaded_at"), *latest_measures())
     )
-    sales = with_member_keys(latest, current_members(warehouse, _FACT), batch.rows)
+    sales = with_member_keys(latest, current_members(warehouse, _FACT), lines)
     sales = sales.select(*LIVE_SALES.schema.names)
     with Scratch(warehouse.spark) as scratch:
         if warehouse.has(LIVE_SALES):
@@ -104,14 +112,15 @@ def merge_live_sales(warehouse: Warehouse, batch: Batch, calendar: Calendar) ->
 def add_daily_revenue(
     warehouse: Warehouse, batch: Batch, calendar: Calendar, late_after_days: int
 ) -> None:
-    """Add a batch of staged lines to the daily totals."""
+    """Add a batch to the daily totals."""
     if batch.is_in(warehouse, DAILY_REVENUE):
         return
     customers = warehouse.read(STAR_CUSTOMER)
     segments = latest_per_key(customers, ["customer_id"], ["segment"], by="customer_key")
-    dated = calendar.with_key(batch.rows, "order")
+    lines = stage_lines(batch.rows)
+    dated = calendar.with_key(lines, "order")
     late = F.datediff(F.col("loaded_at").cast("date"), "order_date") > late_after_days
-    figures = lookup(dated, segments, ["customer_id"], "left", skewed_like=batch.rows).select(
+    figures = lookup(dated, segments, ["customer_id"], "left", skewed_like=lines).select(
         "order_date",
         "segment",
         (~late).cast("bigint").alias("line_count"),
