@@ -102,10 +102,10 @@ def test_plain_parquet_is_adopted_and_never_changed(spark, warehouse):
     assert (ids(warehouse.read(NUMBERS)), ids(spark.read.parquet(path))) == ([2, 11], [1, 11])
 
 
-def test_a_sandbox_leaves_its_origin_alone(spark, warehouse):
-    warehouse.overwrite(NUMBERS, numbers(spark, 1))
+def test_a_sandbox_leaves_its_origin_alone_and_names_batches_anew(spark, warehouse):
+    warehouse.apply(Change(NUMBERS, numbers(spark, 1), appends=True, batch="first"))
     sandbox = warehouse.sandbox(NUMBERS)
-    sandbox.apply(Change(NUMBERS, numbers(spark, 2), appends=True))
+    sandbox.apply(Change(NUMBERS, numbers(spark, 2), appends=True, batch="first"))
     assert (ids(sandbox.read(NUMBERS)), ids(warehouse.read(NUMBERS))) == ([1, 2], [1])
 
 

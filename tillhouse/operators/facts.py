@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.actions import ACTION, INSERTED, UPDATED
 from tillhouse.functions.calendar import Calendar
@@ -79,6 +80,12 @@ def match_stored(
     return sales.join(held, list(fact.identity), "left")
 
 
+def match_nothing(sales: DataFrame, fact: Fact) -> DataFrame:
+    """What ``match_stored`` gives for an empty fact."""
+    keys = StructType([fact.table.schema[key] for key in fact.member_keys])
+    return sales.withColumn(_STORED_KEYS, F.lit(None).cast(keys))
+
+
 def as_changes(sales: DataFrame, fact: Fact) -> DataFrame:
     """Matched and keyed sales as fact rows: updates under their stored keys, or else inserts."""
     held = F.col(_STORED_KEYS)

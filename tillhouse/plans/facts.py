@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.actions import ACTION, INSERTED, UPDATED, action_is
 from tillhouse.functions.parsing import parse_date
+from tillhouse.functions.versions import moment
 from tillhouse.model import Fact
 from tillhouse.operators.facts import (
     PerForeignKey,
     as_changes,
+    match_nothing,
     match_stored,
     of_orders,
     sum_sales,
@@ -39,7 +41,7 @@ class MalformedLinesError(ValueError):
 
 
 def malformed_table(fact: Fact) -> Table:
-    """Where the latest load of the fact lists its lines with malformed dates or numbers."""
+    """Where the loads of the fact list their lines with malformed values, by load_time."""
     return Table(f"{fact.table.name}_malformed")
 
 
@@ -62,9 +64,10 @@ def plan_fact(load: Load, fact: Fact) -> Change:
 
 def report_malformed(load: Load, fact: Fact) -> None:
     """List the malformed lines beside the fact. A strict load fails if there are any."""
-    table = malformed_table(fact)
-    listing = Change(table, malformed_lines(load.landing), notes={"lines": F.count("*")})
-    found = load.warehouse.apply(listing).notes["lines"]
+    table, load_time = malformed_table(fact), load.settings.load_time
+    rows = malformed_lines(load.landing).withColumn("load_time", moment(load_time))
+    listing = Change(table, rows, appends=True, batch=load_time.isoformat())
+    found = load.warehouse.apply(listing.noting({"lines": F.count("*")})).notes["lines"]
     message = f"{found} lines have malformed dates or numbers; see {table.name}"
     if found and load.settings.strict:
         raise MalformedLinesError(message)
@@ -75,6 +78,8 @@ def report_malformed(load: Load, fact: Fact) -> None:
 def find_stored(load: Load, fact: Fact, sales: DataFrame) -> DataFrame:
     """``match_stored`` for the landed sales. Periods that no line mentions are not even read."""
     warehouse, lines = load.warehouse, trim_lines(load.landing)
+    if not warehouse.snapshot(fact.table).folders:
+        return match_nothing(sales, fact)
     spellings = lines.select("order_date").distinct()
     days = spellings.withColumn("order_date", parse_date(F.col("order_date")))
     periods = warehouse.partitions_of(fact.table, load.settings.calendar.with_key(days, "order"))

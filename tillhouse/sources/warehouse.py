@@ -169,11 +169,12 @@ class Warehouse:
     def note(self, table: Table, notes: Notes) -> Snapshot:
         """Add notes to a table without changing its rows."""
         before = self.snapshot(table, missing_ok=False)
-        return self.clone(replace(before, notes={**before.notes, **notes}), table)
+        noted = replace(before, notes={**before.notes, **notes}, version=before.version + 1)
+        return self.publish(noted)
 
     def clone(self, source: Snapshot, table: Table) -> Snapshot:
         """Give a table the contents of any snapshot, without copying data."""
-        folders = [folder._replace(version=0) for folder in source.folders]
+        folders = [folder._replace(version=0, batch=None) for folder in source.folders]
         version = self.snapshot(table).version + 1
         return self.publish(Snapshot(table, source.schema, folders, source.notes, version))
 
