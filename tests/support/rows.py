@@ -84,4 +84,6 @@ def bag(rows: DataFrame | list[dict], *columns: str) -> Counter:
 
 
 def _comparable(value: object) -> object:
+    if isinstance(value, dict):
+        return tuple(value.items())
     return float(f"{value:.10g}") if isinstance(value, float) else value

@@ -11,7 +11,18 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.duck import run_duckdb
 from tests.support.messy import read_table, write_tables
-from tests.support.rows import FEBRUARY, JANUARY, OPEN, bag, csv_of, dicts, landing_of, line, store
+from tests.support.rows import (
+    CLOSED,
+    FEBRUARY,
+    JANUARY,
+    OPEN,
+    bag,
+    csv_of,
+    dicts,
+    landing_of,
+    line,
+    store,
+)
 from tillhouse import Warehouse, read_upload_folder
 from tillhouse.functions.versions import END_OF_TIME, VERSION_COLUMNS
 from tillhouse.model import CUSTOMER, FLAT_PRODUCT
@@ -124,3 +135,15 @@ def test_the_rest_of_a_delivery_can_withdraw_a_version_and_the_others_keep_keys(
     assert bag(rows, "customer_name", *VERSION_COLUMNS) == Counter(
         [("Ada", False, OPEN[1], JANUARY), ("Ada B", True, JANUARY, END_OF_TIME)]
     )
+
+
+def test_deliveries_that_come_in_order_never_rewrite_closed_history(spark, warehouse):
+    store(warehouse, DIM_NAMES, (1, "segment", "Household", *OPEN))
+    store(warehouse, DIM_CUSTOMER, (1, "C1", "A", 1, *CLOSED), (2, "C1", "Ada B", 1, *OPEN))
+    closed_files = set(warehouse.read(DIM_CUSTOMER, ["false"]).inputFiles())
+    dimensions.extend_history(warehouse, Batch("customers", 0, landing_of(spark, line())), CUSTOMER)
+
+    assert closed_files < set(warehouse.read(DIM_CUSTOMER, ["false"]).inputFiles())
+    assert bag(warehouse.read(DIM_CUSTOMER), "customer_name", "is_current") == Counter(
+        [("A", False), ("Ada B", False), ("Ada", True)]
+    )

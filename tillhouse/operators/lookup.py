@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frequent import frequent_values
+from tillhouse.sources.scratch import Scratch
 
 # A key is hot if it alone would fill half an average shuffle partition. This floor on its share
 # of the rows keeps the collected list of hot keys at 2,000 or fewer, whatever the data's size.
@@ -54,6 +55,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
 
 
+def sliver(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store rows that are picked out of a large table, for the joins that follow.
+
+    Otherwise Spark takes them to be as large as that table, and scans it again for every use.
+    """
+    return rows if fits_broadcast(rows) else scratch.keep(rows)
+
+
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str], share: float) -> list[int]:
     """The hashes of the hot keys. They steer where rows go, and never change a result."""
     hashes = rows.select(F.xxhash64(*on).alias("key"))

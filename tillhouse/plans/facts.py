@@ -21,7 +21,7 @@ from tillhouse.operators.facts import (
     sum_sales,
     with_member_keys,
 )
-from tillhouse.operators.lookup import fits_broadcast, lookup
+from tillhouse.operators.lookup import lookup, sliver
 from tillhouse.operators.members import newest_members
 from tillhouse.operators.upsert import update_matching
 from tillhouse.plans.dimensions import read_members
@@ -84,7 +84,7 @@ def find_stored(load: Load, fact: Fact, sales: DataFrame) -> DataFrame:
     days = spellings.withColumn("order_date", parse_date(F.col("order_date")))
     periods = warehouse.partitions_of(fact.table, load.settings.calendar.with_key(days, "order"))
     stored = warehouse.read(fact.table, periods, missing_ok=True).select(*fact.keys)
-    resent = _sliver(of_orders(stored, lines).distinct(), load.scratch)
+    resent = sliver(of_orders(stored, lines).distinct(), load.scratch)
     return match_stored(sales, resent, fact, all_versions(warehouse, fact))
 
 
@@ -98,7 +98,7 @@ def plan_merge(
     if not warehouse.snapshot(table).folders:
         return Change(table, changes, appends=True)
     changes = scratch.keep(changes)
-    updates = _sliver(changes.where(action_is(UPDATED)), scratch)
+    updates = sliver(changes.where(action_is(UPDATED)), scratch)
     touched = warehouse.partitions_of(table, updates)
     return _merged(warehouse, table, touched, changes.where(action_is(INSERTED)), updates, on)
 
@@ -138,11 +138,6 @@ def all_versions(warehouse: Warehouse, fact: Fact) -> PerForeignKey:
     return {link: warehouse.read(link.table, missing_ok=True) for link in fact.foreign_keys}
 
 
-def _sliver(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Store a few rows picked out of many. Spark would take them to be as large as their source."""
-    return rows if fits_broadcast(rows) else scratch.keep(rows)
-
-
 def _order_outcomes(sales: DataFrame, stored: DataFrame) -> DataFrame:
     known = stored.select("order_id").distinct().withColumn("known", F.lit(True))
     outcome = (

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.actions import INSERTED, KEPT, action_is, marked
+from tillhouse.functions.actions import ACTION, INSERTED, action_is, marked
 from tillhouse.model import Dimension
 from tillhouse.operators.history import close_versions, versions_from_states
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, sliver
 from tillhouse.operators.members import lacks_business_key, newest_members
 from tillhouse.operators.upsert import overwrite_members
 from tillhouse.plans.dimensions import as_stored, highest_key, key_notes, read_members
@@ -78,29 +78,34 @@ def extend_history(warehouse: Warehouse, batch: Batch, dimension: Dimension) ->
 
     A delivery may be cut across batches, so a later batch can revise or withdraw a version. The
     job therefore stores each member's state per delivery, and derives the history of the batch's
-    members anew from those. A version that stays keeps its key.
+    members anew from those. A version that stays keeps its key, and closed history is rewritten
+    only if a closed version is revised.
     """
     table, key, member = dimension.table, dimension.key, list(dimension.business_key)
     baseline = _baseline(warehouse, table)
     states = _record_states(warehouse, batch, dimension)
-    stored, highest = warehouse.read(table, missing_ok=True), highest_key(warehouse, dimension)
-
     touched = states.where(action_is(INSERTED)).select(*member).distinct()
-    before, their_states, their_rows = (
-        lookup(rows, touched, member, "left_semi") for rows in (baseline, states, stored)
-    )
+    highest = highest_key(warehouse, dimension)
+
     with Scratch(warehouse.spark) as scratch:
+        before, their_states, their_rows = (
+            sliver(lookup(rows, touched, member, "left_semi"), scratch)
+            for rows in (baseline, states, warehouse.read(table, missing_ok=True))
+        )
         versions = scratch.keep(_streamed_versions(before, their_states, their_rows, dimension))
         first_change = versions.groupBy(*member).agg(F.min("effective_from").alias("_end"))
-        keyless = F.isnull(key)
-        opened = assign_keys(versions.where(keyless), key, highest, [*member, "effective_from"])
+        closed = close_versions(lookup(before, first_change, member, "left"), "_end").drop(ACTION)
+        stale, due = _differences(their_rows, closed.unionByName(versions), scratch)
+
+        partitions = warehouse.partitions_of(table, stale)
+        opened = assign_keys(due.where(F.isnull(key)), key, highest, [*member, "effective_from"])
         rows = (
-            marked(lookup(stored, touched, member, "left_anti"), KEPT)
-            .unionByName(close_versions(lookup(before, first_change, member, "left"), "_end"))
-            .unionByName(marked(versions.where(~keyless), KEPT))
-            .unionByName(marked(opened, INSERTED))
+            warehouse.read(table, partitions, missing_ok=True)
+            .join(stale, key, "left_anti")
+            .unionByName(due.dropna(subset=key))
+            .unionByName(opened)
         )
-        warehouse.apply(Change(table, rows, notes=key_notes(dimension, highest)))
+        warehouse.apply(Change(table, rows, partitions, notes=key_notes(dimension, highest)))
 
 
 def _baseline(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -143,3 +148,18 @@ def _streamed_versions(
         .dropna(subset="effective_from")
         .join(given, [*member, "effective_from"], "left")
     )
+
+
+def _differences(
+    stored: DataFrame, wanted: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Of two sets of distinct rows, those that are only stored and those that are only wanted."""
+    one_sided = scratch.keep(
+        stored.withColumn("balance", F.lit(-1))
+        .unionByName(wanted.withColumn("balance", F.lit(1)))
+        .groupBy(*stored.columns)
+        .agg(F.sum("balance").alias("balance"))
+        .where("balance != 0")
+    )
+    stale, due = (one_sided.where(F.col("balance") == sign).drop("balance") for sign in (-1, 1))
+    return stale, due
