@@ -31,6 +31,17 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def lose_second_map_output_of_every_shuffle(spark):
+    """What losing an executor does to a job: some of its tasks have to run again."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor = environment.blockManager().shuffleServerId()
+    shuffles = environment.mapOutputTracker().shuffleStatuses().values().toList().iterator()
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        if len(shuffle.mapStatuses()) > 1:
+            shuffle.removeMapOutput(1, executor)
+
+
 @pytest.mark.usefixtures("without_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("key", ["key", "struct(key)"], ids=["plain", "null_matches_null"])
@@ -67,6 +78,18 @@ def test_keys_are_unique_and_do_not_depend_on_the_layout(spark):
     assert bag(assign_keys(rows.repartition(3), "new_key", 500, ["key", "id"])) == bag(keyed)
 
 
+@pytest.mark.usefixtures("without_broadcast")
+def test_salts_and_keys_come_out_the_same_after_shuffle_files_are_lost(spark):
+    def keyed():
+        joined = lookup(skewed_rows(spark), spark.range(3000).toDF("key"), ["key"], "left")
+        return assign_keys(joined, "new_key", 0, ["id"])
+
+    one_partition_at_a_time = keyed().toLocalIterator()
+    before_the_loss = next(one_partition_at_a_time)
+    lose_second_map_output_of_every_shuffle(spark)
+    assert Counter(map(tuple, [before_the_loss, *one_partition_at_a_time])) == bag(keyed())
+
+
 def test_a_running_total_carries_over_between_slices(spark, scratch):
     amounts = [(number * 7) % 5 for number in range(500)]
     rows = from_values(spark, list(enumerate(amounts))[::-1], "position int, amount int")

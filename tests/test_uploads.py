@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.by_hand import read_upload, trimmed
 from tests.support.duck import run_duckdb
@@ -17,7 +18,7 @@ from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.landing import ingest_csv_files
 from tillhouse.queries.loads import csv_to_warehouse
 from tillhouse.queries.streams import stream_csv_ingest
-from tillhouse.sources.uploads import BAD_QUOTING, WRONG_LENGTH
+from tillhouse.sources.uploads import BAD_QUOTING, WRONG_LENGTH, read_records
 from tillhouse.sources.values import from_values
 from tillhouse.tables import LANDING_SALES, SALES_FILES, SOURCE_FIELDS
 
@@ -92,6 +93,11 @@ def test_a_long_file_with_a_long_field_is_read_whole(spark, warehouse):
     assert warehouse.read(LANDING_SALES).where("line_id = 1").first().product_name == name
 
 
+def test_the_records_of_one_large_file_are_parsed_in_several_tasks(spark, many_partitions):
+    records = read_records(uploads_of(spark, large=csv_of(*[line()] * 10_000)))
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_rejects_are_quarantined_with_their_reason(spark, warehouse):
     uploads = uploads_of(spark, short=csv_of(line()) + "Total,3\n", cut=csv_of(line()) + '1,"O')
     assert ingest_uploads(warehouse, uploads, JANUARY) == 1

@@ -25,6 +25,8 @@ _WELL_QUOTED_FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
 _RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n))++'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
+# Records are parsed in chunks of this many, so that a very large file spreads over many tasks.
+_RECORDS_PER_CHUNK = 1000
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
 # from_csv takes NUL and U+FFFF for markers of its own, and then garbles even the records that
 # follow. They pass it percent-encoded, as must the two characters that decoding would change.
@@ -73,6 +75,7 @@ def read_records(uploads: DataFrame) -> DataFrame:
     decoded = [f"url_decode(fields.{name}) AS {name}" for name in EXTRACT_SCHEMA.names]
     return (
         _split_into_records(uploads)
+        .repartition("file_name", F.expr(f"record_no div {_RECORDS_PER_CHUNK}"))
         .withColumn("unquoted", unquoted)
         .withColumn("problem", problem)
         .withColumns({"fields": F.when(sound, fields), "record": F.when(~sound, F.col("record"))})
