@@ -26,14 +26,15 @@ def test_ingest_load_and_query(run, tmp_path):
 
     code, output = run("load-new", "--model", "star", "--strict")
     assert code == 1 and "5 success, 1 failed, 0 skipped; sales: MalformedLinesError" in output
-    code, output = run("load-new", "--model", "star")
-    assert code == 0 and "1 success, 0 failed, 0 skipped, 5 finished_earlier" in output
-    assert run("load-new", "--model", "star") == (0, "No new lines\n")
 
-    # A correction replaces the amounts. Were Monday's lines loaded again, it would add to them.
+    # A correction lands before the restart. Loaded together with Monday, it would add to its sale.
     (uploads / "tuesday.csv").write_text(csv_of(line(order_id="O2", sales="4")))
     assert run("ingest", str(uploads)) == (0, "Landed 1 lines\n")
-    assert run("load-new", "--model", "star")[0] == 0
+    code, output = run("load-new", "--model", "star")
+    assert code == 0 and "1 success, 0 failed, 0 skipped, 5 finished_earlier" in output
+    code, output = run("load-new", "--model", "star")
+    assert code == 0 and "6 success" in output
+    assert run("load-new", "--model", "star") == (0, "No new lines\n")
 
     code, output = run("sql", "SELECT cost FROM star_sales WHERE order_id = ?", "O2")
     assert code == 0 and "|1.0000|" in output

@@ -54,7 +54,11 @@ def test_new_products_are_filed_where_their_senders_file_them(spark, request, da
 
 @pytest.mark.parametrize(
     ("filed", "expected"),
-    [([("Fork", None), (None, "Pens")], (None, None)), ([("Fork", "Cutlery")], ("Cutlery", 1.0))],
+    [
+        ([("Fork", None), (None, "Pens")], (None, None)),
+        ([("Fork", "Cutlery")], ("Cutlery", 1.0)),
+        ([("", "")], ("", 1.0)),
+    ],
 )
 def test_suggestions_with_little_or_nothing_to_learn_from(spark, filed, expected):
     unfiled = from_values(spark, [("Spoon",), ("",), (None,)], "product_name string")

@@ -19,7 +19,8 @@ def versions_in_force(
     else its first. Versions and questions are both reduced to one row per member and day and
     then read as one timeline, so no fact is ever paired with all versions of its member.
     """
-    member, key = list(dimension.business_key), dimension.key
+    member = list(dimension.business_key)
+    key = dimension.key
     versions = stored.dropna(subset=member).select(*member, key, "effective_from")
     version = F.struct("effective_from", key)
     changing = (

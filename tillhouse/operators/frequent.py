@@ -21,7 +21,8 @@ def frequent_values(rows: DataFrame, share: float) -> DataFrame:
     Every value on at least ``share`` of the rows is listed, null too, and none on less than half
     of that. The sketches overcount by under a quarter of ``share``, and the cut lies midway.
     """
-    listed, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(12 / share))
+    listed = F.lit(math.ceil(2 / share))
+    tracked = F.lit(math.ceil(12 / share))
     sketches = [
         F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias(column)
         for column in rows.columns

@@ -89,7 +89,8 @@ def missing_members(
     stored: DataFrame, source: DataFrame, dimension: Dimension, *, null_safe: bool = True
 ) -> DataFrame:
     """The distinct ``source`` rows that have no identical current row."""
-    current, description = stored.where("is_current"), F.struct(*dimension.columns)
+    current = stored.where("is_current")
+    description = F.struct(*dimension.columns)
     if not null_safe:
         current = current.dropna(subset=list(dimension.columns))
     held = current.select(description.alias("_held")).distinct()

@@ -39,7 +39,8 @@ def key_new_members(
 
     Keys continue after ``above`` without gaps, in order of first arrival.
     """
-    member, key = list(dimension.business_key), dimension.key
+    member = list(dimension.business_key)
+    key = dimension.key
     new = (
         lines.where(~lacks_business_key(dimension))
         .groupBy(*member)

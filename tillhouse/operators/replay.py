@@ -3,7 +3,14 @@
 Running ``track_changes`` once per delivery rewrites the dimension once per delivery. The outcome
 can be had in a fixed number of passes instead, because a load leaves a business key with exactly
 the values that it brought. So a load changes nothing for a key only if it brings a single value
-that the key already had, and a row lasts until the first load that brings anything else.
+that the key already had, and a row lasts until the first load that brings anything else::
+
+    stored     load 1     load 2     load 3     load 4
+    red        red        red, blue  blue       green       what is stored or brought
+    red ------------------|                                 the versions that result
+                          red -------|
+                          blue -----------------|
+                                                green ---
 """
 
 from __future__ import annotations
@@ -30,32 +37,22 @@ def replay_changes(
     inserted row that a later load closes stays marked as inserted.
     """
     packed = {"_member": F.struct(*dimension.business_key), "_value": F.struct(*dimension.tracked)}
-    stored, source = stored.withColumns(packed), source.withColumns(packed)
+    stored = stored.withColumns(packed)
+    source = source.withColumns(packed)
     loads = scratch.keep(_loads_per_member(source))
 
-    first_loads = loads.where(F.col("_previous_at").isNull()).select("_member", "_load")
+    first_loads = loads.where(F.isnull("_previous_at")).select("_member", "_load")
     old = lookup(stored, first_loads, ["_member"], "left").withColumn("_end", _end_by("_load"))
+    judged = close_versions(old.drop(*packed, "_load"), "_end")
 
-    held_at_first = stored.where("is_current").select("_member", "_value")
-    already_held = (
-        source.select("_member", "_value", F.col("loaded_at").alias("_previous_at"))
-        .unionByName(held_at_first, allowMissingColumns=True)
-        .select(F.struct("_member", "_value", "_previous_at").alias("_held"))
-        .distinct()
-    )
-    brought = F.struct("_member", F.col("_load.only").alias("_value"), "_previous_at")
-    inserting = loads.join(already_held, brought == F.col("_held"), "left_anti")
-    new = lookup(
-        source, inserting.select("_member", "loaded_at", "_next_load"), ["_member", "loaded_at"]
-    ).withColumns(version_span(F.col("loaded_at"), _end_by("_next_load")))
-    new = assign_keys(
-        new.drop(*packed, "_next_load", "loaded_at"),
-        dimension.key,
-        highest_key,
-        [*dimension.columns, "effective_from"],
+    inserting = _inserting_loads(loads, stored, source).select("_member", "loaded_at", "_next_load")
+    new = (
+        lookup(source, inserting, ["_member", "loaded_at"])
+        .withColumns(version_span(F.col("loaded_at"), _end_by("_next_load")))
+        .drop(*packed, "_next_load", "loaded_at")
     )
-    judged = close_versions(old.drop(*packed, "_load"), "_end")
-    return judged.unionByName(marked(new, INSERTED), allowMissingColumns=True)
+    opened = assign_keys(new, dimension.key, highest_key, [*dimension.columns, "effective_from"])
+    return judged.unionByName(marked(opened, INSERTED), allowMissingColumns=True)
 
 
 def replay_additions(
@@ -129,6 +126,19 @@ def _loads_per_member(source: DataFrame) -> DataFrame:
     )
 
 
+def _inserting_loads(loads: DataFrame, stored: DataFrame, source: DataFrame) -> DataFrame:
+    """All loads but those whose only value was current already: stored, or from the load before."""
+    held_at_first = stored.where("is_current").select("_member", "_value")
+    held = (
+        source.select("_member", "_value", F.col("loaded_at").alias("_previous_at"))
+        .unionByName(held_at_first, allowMissingColumns=True)
+        .select(F.struct("_member", "_value", "_previous_at").alias("_held"))
+        .distinct()
+    )
+    brought = F.struct("_member", F.col("_load.only").alias("_value"), "_previous_at")
+    return loads.join(held, brought == F.col("_held"), "left_anti")
+
+
 def _end_by(load: str) -> Column:
     """When a row closes that is current just before ``load``; null if it never does."""
     survives = F.col(f"{load}.only") == F.col("_value")

@@ -26,18 +26,23 @@ def load_new_lines(
 ) -> LoadReport | None:
     """The routine load: just the lines landed since it last worked, or None if there are none.
 
-    The run is named after its lines, so calling this again after a failure restarts it.
+    The run's last line is noted before it starts. After a failure, the next call therefore
+    restarts that very run, and lines that have landed in the meantime wait for the call after it.
     """
-    bookmark = f"loaded_lines:{model.name}"
-    loaded, landed = warehouse.snapshot(LOAD_LOG).notes.get(bookmark), highest_line_id(warehouse)
-    if loaded == landed:
+    begun, finished = f"begun_to_line:{model.name}", f"finished_to_line:{model.name}"
+    notes = warehouse.snapshot(LOAD_LOG).notes
+    loaded = notes.get(finished)
+    last = highest_line_id(warehouse) if notes.get(begun) == loaded else notes[begun]
+    if last == loaded:
         return None
-    lines = landed_lines(warehouse).where(F.col("line_id") <= landed)
+    lines = landed_lines(warehouse).where(F.col("line_id") <= last)
     if loaded is not None:
         lines = lines.where(F.col("line_id") > loaded)
-    report = run_load(warehouse, model, lines, settings, run_id=f"{model.name}-to-line-{landed}")
+
+    warehouse.note(LOAD_LOG, {begun: last})
+    report = run_load(warehouse, model, lines, settings, run_id=f"{model.name}-to-line-{last}")
     if not report.failure:
-        warehouse.note(LOAD_LOG, {bookmark: landed})
+        warehouse.note(LOAD_LOG, {finished: last})
     return report
 
 

@@ -44,10 +44,13 @@ def plan_names(load: Load, dimensions: Sequence[NameDimension]) -> Change:
 
 def plan_history(load: Load, dimension: Dimension) -> Change:
     """Type 2 load, using the parent as it stands. Closed history is neither read nor rewritten."""
-    warehouse, settings, parent = load.warehouse, load.settings, dimension.parent
+    warehouse = load.warehouse
+    settings = load.settings
+    parent = dimension.parent
     parents = parent and candidate_members(read_members(warehouse, parent), parent)
     source = load.scratch.keep(source_rows(trim_lines(load.landing), dimension, parents))
-    highest, current = highest_key(warehouse, dimension), current_partitions(dimension.table)
+    highest = highest_key(warehouse, dimension)
+    current = current_partitions(dimension.table)
     stored = warehouse.read(dimension.table, current, missing_ok=True)
     rows = track_changes(
         stored, source, dimension, settings.load_time, highest, null_safe=settings.null_safe
@@ -76,7 +79,8 @@ def append_members(
 
     They get new keys and open version columns; other omitted columns are null.
     """
-    table, highest = dimension.table, highest_key(warehouse, dimension)
+    table = dimension.table
+    highest = highest_key(warehouse, dimension)
     given = from_values(warehouse.spark, rows, StructType([table.schema[c] for c in columns]))
     opened = open_versions(given.to(table.schema), dimension, load_time, highest)
     warehouse.apply(Change(table, opened, appends=True, notes=key_notes(dimension, highest)))

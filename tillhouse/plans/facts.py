@@ -64,7 +64,8 @@ def plan_fact(load: Load, fact: Fact) -> Change:
 
 def report_malformed(load: Load, fact: Fact) -> None:
     """List the malformed lines beside the fact. A strict load fails if there are any."""
-    table, load_time = malformed_table(fact), load.settings.load_time
+    table = malformed_table(fact)
+    load_time = load.settings.load_time
     rows = malformed_lines(load.landing).withColumn("load_time", moment(load_time))
     listing = Change(table, rows, appends=True, batch=load_time.isoformat())
     found = load.warehouse.apply(listing.noting({"lines": F.count("*")})).notes["lines"]
@@ -77,7 +78,8 @@ def report_malformed(load: Load, fact: Fact) -> None:
 
 def find_stored(load: Load, fact: Fact, sales: DataFrame) -> DataFrame:
     """``match_stored`` for the landed sales. Periods that no line mentions are not even read."""
-    warehouse, lines = load.warehouse, trim_lines(load.landing)
+    warehouse = load.warehouse
+    lines = trim_lines(load.landing)
     if not warehouse.snapshot(fact.table).folders:
         return match_nothing(sales, fact)
     spellings = lines.select("order_date").distinct()
@@ -109,7 +111,9 @@ def merge_by_order(load: Load, fact: Fact) -> DataFrame:
     A stored order with several new sales is ambiguous: its facts stay and its sales go to the
     ``ambiguous_table``. Returns (order_id, outcome, source_rows) for every order with a sale.
     """
-    warehouse, table, lines = load.warehouse, fact.table, stage_lines(load.landing)
+    warehouse = load.warehouse
+    table = fact.table
+    lines = stage_lines(load.landing)
     sales = sum_sales(lines, fact, load.settings.calendar)
     sales = with_member_keys(sales, current_members(warehouse, fact), lines)
     sales = load.scratch.keep(sales.select(*fact.keys, *MEASURES))

@@ -44,7 +44,8 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame, loaded_at: datetime
         uploads = uploads.join(warehouse.read(UPLOAD_HISTORY), "file_name", "left_anti")
         if uploads.isEmpty():
             return 0
-    batch, highest = f"ingest-{history.version + 1}", highest_line_id(warehouse)
+    batch = f"ingest-{history.version + 1}"
+    highest = highest_line_id(warehouse)
     delivery = moment(loaded_at).alias("loaded_at")
 
     with Scratch(warehouse.spark) as scratch:

@@ -36,8 +36,10 @@ def compact_history(warehouse: Warehouse, dimension: Dimension, fact: Fact) -> D
 
     Returns the surviving versions with merged_versions, fact_rows and moved_facts.
     """
-    key, scratch = dimension.key, Scratch(warehouse.spark)
-    stored, facts = warehouse.read(dimension.table), warehouse.read(fact.table)
+    key = dimension.key
+    scratch = Scratch(warehouse.spark)
+    stored = warehouse.read(dimension.table)
+    facts = warehouse.read(fact.table)
     versions = scratch.keep(
         _with_survivor(stored, dimension, scratch)
         .join(facts.groupBy(key).agg(F.count("*").alias("facts")), key, "left")
@@ -103,7 +105,8 @@ def roll_back(
 
 def _with_survivor(stored: DataFrame, dimension: Dimension, scratch: Scratch) -> DataFrame:
     """Add to each version the key of the first one in its unbroken run of like versions."""
-    member, state = dimension.business_key, F.struct(*dimension.tracked)
+    member = dimension.business_key
+    state = F.struct(*dimension.tracked)
     ordered = slice_in_order(stored, [*member, "effective_from", dimension.key], scratch)
     compared = with_last_before(ordered, member, state, "previous")
     starts_run = lacks_business_key(dimension) | ~state.eqNullSafe(F.col("previous"))

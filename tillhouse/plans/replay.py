@@ -83,8 +83,10 @@ def _events(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
 
 
 def _replay_dimension(load: Load, dimension: Dimension, source: DataFrame) -> Change:
-    table, highest = dimension.table, highest_key(load.warehouse, dimension)
-    current, notes = current_partitions(table), key_notes(dimension, highest)
+    table = dimension.table
+    highest = highest_key(load.warehouse, dimension)
+    current = current_partitions(table)
+    notes = key_notes(dimension, highest)
     stored = load.warehouse.read(table, current, missing_ok=True)
     if not dimension.tracked:
         rows = replay_additions(stored, source, dimension, highest)

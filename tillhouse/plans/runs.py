@@ -11,6 +11,7 @@ from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillhouse.functions.actions import EXPIRED, INSERTED, UPDATED, action_is
 from tillhouse.model import Model, Step
@@ -18,15 +19,22 @@ from tillhouse.operators.members import belongs_to
 from tillhouse.sources.snapshots import Notes
 from tillhouse.sources.values import from_values
 from tillhouse.sources.warehouse import Change, Warehouse
-from tillhouse.tables import Table
-
-LOAD_LOG = Table("load_log")
-
-_LOG_COLUMNS = (
-    "run_id string, model string, load_time timestamp_ntz, "
-    "position int, table_name string, status string, attempt int, "
-    "inserted bigint, updated bigint, expired bigint, seconds double, error string"
+from tillhouse.tables import Table, columns
+
+LOAD_LOG = Table(
+    "load_log",
+    T.StructType(
+        columns(T.StringType(), "run_id", "model")
+        + columns(T.TimestampNTZType(), "load_time")
+        + columns(T.IntegerType(), "position")
+        + columns(T.StringType(), "table_name", "status")
+        + columns(T.IntegerType(), "attempt")
+        + columns(T.LongType(), INSERTED, UPDATED, EXPIRED)
+        + columns(T.DoubleType(), "seconds")
+        + columns(T.StringType(), "error")
+    ),
 )
+
 _COUNTED = (INSERTED, UPDATED, EXPIRED)
 
 
@@ -97,7 +105,9 @@ class Run:
     def __init__(
         self, warehouse: Warehouse, model: Model, run_id: str | None, load_time: datetime
     ) -> None:
-        self.id, self.attempt, self.load_time = run_id or uuid.uuid4().hex, 1, load_time
+        self.id = run_id or uuid.uuid4().hex
+        self.attempt = 1
+        self.load_time = load_time
         self._warehouse, self._model = warehouse, model
         self._positions = {step.name: number for number, step in enumerate(model.steps, start=1)}
         self._results: dict[str, TableResult] = {}
@@ -127,14 +137,15 @@ class Run:
         """Record that the table of that name has been published with these notes."""
         attempt = notes[f"run:{name}"]["attempt"]
         status = Status.SUCCESS if attempt == self.attempt else Status.FINISHED_EARLIER
-        position, counts = self._positions[name], notes[f"rows:{name}"]
+        position = self._positions[name]
+        counts = notes[f"rows:{name}"]
         self._results[name] = TableResult(position, name, status, attempt, *counts, seconds)
 
     def close(self, names: Sequence[str]) -> LoadReport:
         """Append the outcomes of the tables of these names to the load log, and return them."""
         results = tuple(self._results[name] for name in names)
         entries = [(self.id, self._model.name, self.load_time, *astuple(r)) for r in results]
-        rows = from_values(self._warehouse.spark, entries, _LOG_COLUMNS).coalesce(1)
+        rows = from_values(self._warehouse.spark, entries, LOAD_LOG.schema).coalesce(1)
         notes = {f"run:{self._model.name}": self._mark()}
         self._warehouse.apply(Change(LOAD_LOG, rows, appends=True, notes=notes))
         return LoadReport(self.id, results, time.monotonic() - self._started)

@@ -28,7 +28,8 @@ class LoadSettings:
         strict: fail the fact load on a malformed date or number instead of reading it as null.
         null_safe: whether null equals null when versions are compared.
         per_delivery: catch up on missed runs. The warehouse ends as if it had been loaded once
-            per delivery, oldest first, each time at the delivery's ``loaded_at``.
+            per delivery, oldest first, each time at the delivery's ``loaded_at``. The deliveries
+            must therefore be later than the last load.
     """
 
     load_time: datetime = field(default_factory=now)

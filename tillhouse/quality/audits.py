@@ -23,7 +23,8 @@ def history_problems(stored: DataFrame, dimension: Dimension) -> DataFrame:
     Problems are null_key, gap, overlap, unchanged, several_current and no_current.
     """
     member, key = dimension.business_key, dimension.key
-    keyless, state = lacks_business_key(dimension), F.struct(*dimension.tracked)
+    keyless = lacks_business_key(dimension)
+    state = F.struct(*dimension.tracked)
     order = [*member, "effective_from", key]
     ordered = slice_in_order(stored.where(~keyless), order, Scratch(stored.sparkSession))
     ending = F.struct("effective_to", state.alias("state"))
@@ -120,5 +121,6 @@ def model_differences(
             total_or_zero(F.when(star, revenue)).alias("star_revenue"),
         )
     )
-    pair, figures = compared.columns[:2], compared.columns[2:]
+    pair = compared.columns[:2]
+    figures = compared.columns[2:]
     return compared.select(*pair, status.alias("status"), *figures).dropna(subset="status")

@@ -111,10 +111,12 @@ def product_reparent_cascade(spark: SparkSession, root: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free keys for the customers and products new to the star, in order of arrival."""
     warehouse = sandbox(spark, root, tables.STAR_CUSTOMER, tables.STAR_PRODUCT)
-    lines, scratch = trim_lines(read_landing(spark, root)), Scratch(spark)
+    lines = trim_lines(read_landing(spark, root))
+    scratch = Scratch(spark)
 
     def keyed(dimension: Dimension) -> tuple[str, DataFrame]:
-        stored, highest = warehouse.read(dimension.table), highest_key(warehouse, dimension)
+        stored = warehouse.read(dimension.table)
+        highest = highest_key(warehouse, dimension)
         new = key_new_members(lines, stored, dimension, highest, scratch)
         return dimension.name, new.toDF("business_key", "first_line_id", "surrogate_key")
 
@@ -130,7 +132,8 @@ def _load_alone(
     settings: LoadSettings = TRIAL,
 ) -> DataFrame:
     needed = [dimension.table, *(parent.table for parent in dimension.foreign_keys)]
-    configured, only = within.with_dimension(dimension), [dimension.name]
+    configured = within.with_dimension(dimension)
+    only = [dimension.name]
     warehouse = trial_load(spark, root, configured, *needed, settings=settings, only=only)
     return loaded_rows(warehouse, dimension)
 

@@ -119,7 +119,8 @@ def load_one_by_name(
     requests: tuple[str, ...] = ("customer", "segment", "invoice", "customer"),
 ) -> DataFrame:
     """Serve requests for single tables in turn, and show their log. An unknown name fails alone."""
-    warehouse, landing = sandbox(spark, root, DIM_NAMES, DIM_CUSTOMER), read_landing(spark, root)
+    warehouse = sandbox(spark, root, DIM_NAMES, DIM_CUSTOMER)
+    landing = read_landing(spark, root)
     for number, name in enumerate(requests, start=1):
         run_load(warehouse, NORMALIZED, landing, TRIAL, only=[name], run_id=str(number))
     request_no = F.col("run_id").cast("int").alias("request_no")
@@ -129,7 +130,8 @@ def load_one_by_name(
 
 def load_strict_stop(spark: SparkSession, root: str) -> DataFrame:
     """Load deliveries into an empty star in order, up to the first with a malformed value."""
-    warehouse, landing = sandbox(spark, root), read_landing(spark, root)
+    warehouse = sandbox(spark, root)
+    landing = read_landing(spark, root)
     reports = load_in_turn(warehouse, STAR, landing, replace(TRIAL, strict=True))
     counted = {"customers": FLAT_CUSTOMER, "products": FLAT_PRODUCT}
     return delivery_summary(warehouse, landing, reports, counted)
@@ -140,7 +142,8 @@ def load_restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
 
     The restart opens the warehouse anew, and so knows only what is stored.
     """
-    folder, landing = sandbox(spark, root).root, read_landing(spark, root)
+    folder = sandbox(spark, root).root
+    landing = read_landing(spark, root)
     run_load(_StopsInsideProduct(spark, folder), NORMALIZED, landing, TRIAL, run_id="drill")
 
     warehouse = Warehouse(spark, folder)

@@ -129,6 +129,7 @@ def audit_fact_references(spark: SparkSession, root: str) -> DataFrame:
     """For every key column of both facts: the rows that dangle or point to closed versions."""
     warehouse, problems = Warehouse(spark, root), {}
     for fact in (NORMALIZED.fact, STAR.fact):
-        facts, dimensions = warehouse.read(fact.table), all_versions(warehouse, fact)
+        facts = warehouse.read(fact.table)
+        dimensions = all_versions(warehouse, fact)
         problems[fact.table.name] = audits.foreign_key_problems(facts, dimensions)
     return stack("table_name", problems)

@@ -35,7 +35,8 @@ def segment_migration(
         .groupBy("customer_id")
         .agg(F.max_by("segment_key", "customer_key").alias("segment_key"))
     )
-    then, now = with_segment(sales, "segment_then"), with_segment(current, "segment_now")
+    then = with_segment(sales, "segment_then")
+    now = with_segment(current, "segment_now")
     return (
         lookup(then, now, ["customer_id"], "left", skewed_like=versions)
         .groupBy("order_year", "segment_then", "segment_now")

@@ -84,7 +84,8 @@ def daily_backlog(facts: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> Da
         .agg(F.count("*").alias("facts"), total("revenue").alias("revenue"))
     )
     roles = ["order_date", "ship_date"]
-    ordering, revenue = F.col("role") == "order_date", F.col("revenue")
+    ordering = F.col("role") == "order_date"
+    revenue = F.col("revenue")
     direction = F.when(F.col("waits"), F.when(ordering, 1).otherwise(-1))
     every_day = calendar.days(facts.sparkSession).select("full_date", "is_weekend")
     days = (

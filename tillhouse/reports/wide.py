@@ -31,7 +31,8 @@ def flatten_sales(
 
     def described(link: ForeignKey) -> DataFrame:
         """The rows behind a foreign key, joined to their parents before they meet any fact."""
-        stored, dimension = warehouse.read(link.table), dimensions.get(link.table)
+        stored = warehouse.read(link.table)
+        dimension = dimensions.get(link.table)
         if dimension is None:
             return members_by_key(stored, link)
         names = [link.column, *map(landed_name, dimension.columns)]

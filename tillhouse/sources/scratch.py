@@ -32,7 +32,8 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self.path = f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
         files = Files(spark, self.path)
-        self._system, self._folder = files.system, files.path(self.path)
+        self._system = files.system
+        self._folder = files.path(self.path)
         self._system.mkdirs(self._folder)
         self._system.deleteOnExit(self._folder)
 

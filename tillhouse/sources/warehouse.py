@@ -124,7 +124,9 @@ class Warehouse:
 
     def prepare(self, change: Change) -> Snapshot:
         """Write the change's rows. Nobody sees them until the snapshot is published."""
-        table, rows, before = change.table, change.rows, self.snapshot(change.table)
+        table = change.table
+        rows = change.rows
+        before = self.snapshot(change.table)
         if table.schema:
             given = rows.columns
             declared = [name for name in table.schema.names if name in given]
@@ -167,8 +169,8 @@ class Warehouse:
         return self.publish(Snapshot(table, table.schema, version=self.snapshot(table).version + 1))
 
     def note(self, table: Table, notes: Notes) -> Snapshot:
-        """Add notes to a table without changing its rows."""
-        before = self.snapshot(table, missing_ok=False)
+        """Add notes to a table without changing its rows. A declared one is created if need be."""
+        before = self.snapshot(table, missing_ok=table.schema is not None)
         noted = replace(before, notes={**before.notes, **notes}, version=before.version + 1)
         return self.publish(noted)
 

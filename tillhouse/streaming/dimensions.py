@@ -51,7 +51,8 @@ def overwrite_with_latest(warehouse: Warehouse, batch: Batch, dimension: Dimensi
 
     Rows remember their line in source_line_id, so one that comes late or twice changes nothing.
     """
-    member, highest = list(dimension.business_key), highest_key(warehouse, dimension)
+    member = list(dimension.business_key)
+    highest = highest_key(warehouse, dimension)
     stored = with_source_line(warehouse.read(dimension.table, missing_ok=True))
     lines = as_stored(trim_lines(batch.rows), dimension).where(~lacks_business_key(dimension))
     newer = (
@@ -81,7 +82,9 @@ def extend_history(warehouse: Warehouse, batch: Batch, dimension: Dimension) ->
     members anew from those. A version that stays keeps its key, and closed history is rewritten
     only if a closed version is revised.
     """
-    table, key, member = dimension.table, dimension.key, list(dimension.business_key)
+    table = dimension.table
+    key = dimension.key
+    member = list(dimension.business_key)
     baseline = _baseline(warehouse, table)
     states = _record_states(warehouse, batch, dimension)
     touched = states.where(action_is(INSERTED)).select(*member).distinct()
@@ -121,7 +124,8 @@ def _record_states(warehouse: Warehouse, batch: Batch, dimension: Dimension) ->
 
     Returns those of all batches so far, the ones of this batch marked as inserted.
     """
-    lines, parent = trim_lines(batch.rows), dimension.parent
+    lines = trim_lines(batch.rows)
+    parent = dimension.parent
     if parent:
         parents = newest_members(read_members(warehouse, parent), parent)
         lines = lookup(lines, parents, parent.fields)
@@ -136,7 +140,9 @@ def _streamed_versions(
     before: DataFrame, states: DataFrame, stored: DataFrame, dimension: Dimension
 ) -> DataFrame:
     """The versions that the states open, with the key that each has already, or null."""
-    member, tracked, key = list(dimension.business_key), dimension.tracked, dimension.key
+    member = list(dimension.business_key)
+    tracked = dimension.tracked
+    key = dimension.key
     # The state before the stream has no loaded_at, which sorts it first.
     initial = latest_per_key(before.where("is_current"), member, tracked, by=key).drop(key)
     delivered = latest_per_key(states, [*member, "loaded_at"], tracked).drop("line_id")
