@@ -65,6 +65,14 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(spark, warehouse):
     assert untouched < set(warehouse.read(NUMBERS).inputFiles())
 
 
+def test_a_table_is_filed_anew_by_the_first_write_after_its_partitioning_changes(spark, warehouse):
+    warehouse.overwrite(NUMBERS, numbers(spark, 1, 6, 11))
+    finer = Table(NUMBERS.name, partition_by="id div 5")
+    partitions = warehouse.partitions_of(finer, numbers(spark, 6))
+    warehouse.apply(Change(finer, warehouse.read(finer, partitions), partitions))
+    assert [ids(warehouse.read(finer, [partition])) for partition in "012"] == [[1], [6], [11]]
+
+
 def test_only_replaced_folders_are_unused(spark, warehouse):
     plain = Table("plain")
     old = [warehouse.overwrite(table, numbers(spark, 1, 11)) for table in (NUMBERS, plain)]

@@ -60,12 +60,10 @@ def latest_members(lines: DataFrame, dimension: Dimension) -> DataFrame:
     Lines with a null in the business key belong to no member, so every distinct description
     among them is returned.
     """
-    descriptions = (
-        lines.groupBy(*dimension.columns)
-        .agg(F.max("line_id").alias("line_id"))
-        .withColumn("_apart", F.when(lacks_business_key(dimension), F.struct(*dimension.tracked)))
+    apart = F.when(lacks_business_key(dimension), F.struct(*dimension.tracked))
+    latest = latest_per_key(
+        lines.withColumn("_apart", apart), [*dimension.business_key, "_apart"], dimension.tracked
     )
-    latest = latest_per_key(descriptions, [*dimension.business_key, "_apart"], dimension.tracked)
     return latest.drop("_apart")
 
 

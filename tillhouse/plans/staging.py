@@ -58,6 +58,12 @@ def landed_lines(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LANDING_SALES).to(LANDING_SALES.schema)
 
 
+def first_lines(landing: DataFrame, count: int) -> DataFrame:
+    """The lines with the lowest line_id. Only that column is read from the whole table."""
+    lowest = landing.select("line_id").orderBy("line_id").limit(count)
+    return landing.where(F.col("line_id") <= lowest.agg(F.max("line_id")).scalar())
+
+
 def trim_lines(landing: DataFrame) -> DataFrame:
     """The lines without outer spaces in their source fields. Tabs and other blanks stay."""
     return landing.selectExpr(

@@ -43,7 +43,7 @@ def stage_sales_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_sales_preview(spark: SparkSession, root: str, lines: int = 10) -> DataFrame:
     """The first staged lines, as a quick look before a load."""
-    first = staging.stage_lines(read_landing(spark, root).orderBy("line_id").limit(lines))
+    first = staging.stage_lines(staging.first_lines(read_landing(spark, root), lines))
     return first.select("line_id", *staging.SALE_COLUMNS).drop(*LOCATION_FIELDS)
 
 
