@@ -28,7 +28,9 @@ from tillhouse.functions.versions import END_OF_TIME, VERSION_COLUMNS
 from tillhouse.model import CUSTOMER, FLAT_PRODUCT
 from tillhouse.plans.ingest import UPLOAD_HISTORY
 from tillhouse.queries.expected import expected_sql
+from tillhouse.queries.streams import stream_distinct_lines
 from tillhouse.queries.trial import with_end_as_text
+from tillhouse.sources.warehouse import Change
 from tillhouse.streaming import dimensions, facts, landing, runner
 from tillhouse.streaming.runner import Batch, read_arrivals
 from tillhouse.tables import DIM_CUSTOMER, DIM_NAMES, LANDING_SALES, STAR_PRODUCT
@@ -116,6 +118,16 @@ def test_arriving_files_land_once_across_a_crash(spark, warehouse, tmp_path):
     assert bag(warehouse.read(UPLOAD_HISTORY), "file_name") == files
 
 
+def test_a_stream_query_reads_the_published_lines_of_a_written_table(spark, warehouse):
+    for row_id in ("first", "second", "second", "never published"):
+        change = Change(LANDING_SALES, landing_of(spark, line(row_id=row_id)), appends=True)
+        prepared = warehouse.prepare(change)
+        if row_id != "never published":
+            warehouse.publish(prepared)
+    passed_on = stream_distinct_lines(spark, warehouse.root)
+    assert bag(passed_on, "row_id") == Counter([("first",), ("second",)])
+
+
 def test_the_rest_of_a_delivery_can_withdraw_a_version_and_the_others_keep_keys(spark, warehouse):
     store(warehouse, DIM_NAMES, (1, "segment", "Household", *OPEN))
     store(warehouse, DIM_CUSTOMER, (1, "C1", "Ada", 1, *OPEN))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +65,9 @@ def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, root: str, source: Table = LANDING_SALES) -> DataFrame:
-    return read_arrivals(spark, f"{root}/{source.name}.parquet", source.schema)
+    """The files that a table has now, as if they were arriving."""
+    folders = Warehouse(spark, root).snapshot(source, missing_ok=False).folders
+    return reduce(DataFrame.union, [read_arrivals(spark, f.path, source.schema) for f in folders])
 
 
 def _is_old(warehouse: Warehouse, dimension: Dimension) -> Column:
