@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import Scratch
 
-_SLICE = "_slice"
-_PLACE = "_place"
+SLICE = "_slice"
+PLACE = "_place"
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
@@ -26,7 +26,7 @@ def slice_in_order(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> D
     they must not move between the readers that follow.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    places = {SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
     return scratch.keep(ordered.withColumns(places))
 
 
@@ -35,17 +35,17 @@ def running_total(
 ) -> DataFrame:
     """Add the sum of ``amount`` up to and including each row, as ``name``. Ones number the rows."""
     sliced = slice_in_order(rows, order, scratch)
-    before_slice = F.sum("_total").over(Window.orderBy(_SLICE)) - F.col("_total")
-    within_slice = F.sum(amount).over(Window.partitionBy(_SLICE).orderBy(_PLACE))
+    before_slice = F.sum("_total").over(Window.orderBy(SLICE)) - F.col("_total")
+    within_slice = F.sum(amount).over(Window.partitionBy(SLICE).orderBy(PLACE))
     carried_in = (
-        sliced.groupBy(_SLICE)
+        sliced.groupBy(SLICE)
         .agg(F.sum(amount).alias("_total"))
-        .select(_SLICE, before_slice.alias(name))
+        .select(SLICE, before_slice.alias(name))
     )
     return (
-        sliced.join(F.broadcast(carried_in), _SLICE)
+        sliced.join(F.broadcast(carried_in), SLICE)
         .withColumn(name, F.col(name) + within_slice)
-        .drop(_SLICE, _PLACE)
+        .drop(SLICE, PLACE)
     )
 
 
@@ -61,18 +61,18 @@ def with_last_before(
     entry = F.when(value.isNotNull(), F.struct(owner.alias("owner"), value.alias("value")))
     entries = sliced.withColumn("_entry", entry)
     earlier = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.orderBy(_SLICE).rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(_SLICE, *group).orderBy(_PLACE).rowsBetween(*earlier)
+    earlier_slices = Window.orderBy(SLICE).rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(SLICE, *group).orderBy(PLACE).rowsBetween(*earlier)
     last_entry = F.last("_entry", ignorenulls=True)
 
     carried_in = (
-        entries.groupBy(_SLICE)
-        .agg(F.max_by("_entry", F.when(F.isnotnull("_entry"), F.col(_PLACE))).alias("_entry"))
-        .select(_SLICE, last_entry.over(earlier_slices).alias("_carried"))
+        entries.groupBy(SLICE)
+        .agg(F.max_by("_entry", F.when(F.isnotnull("_entry"), F.col(PLACE))).alias("_entry"))
+        .select(SLICE, last_entry.over(earlier_slices).alias("_carried"))
     )
     carried_value = F.when(F.col("_carried.owner") == owner, F.col("_carried.value"))
     return (
-        entries.join(F.broadcast(carried_in), _SLICE)
+        entries.join(F.broadcast(carried_in), SLICE)
         .withColumn(name, F.coalesce(last_entry.over(earlier_rows)["value"], carried_value))
         .drop("_entry", "_carried")
     )
