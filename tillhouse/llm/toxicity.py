@@ -5,8 +5,9 @@ same groups. Here every labelled sentence with an identity term is paired with c
 other groups, and a difference between their logits is penalised: the counterfactual logit
 pairing of Garg et al., "Counterfactual Fairness in Text Classification through Robustness" (2019).
 
-The model is a sparse logistic regression on which terms (words and their stems) a text contains.
-Weights are never negative, so an insult weighs the same however much harmless text surrounds it.
+The model is a logistic regression on which terms a text contains: words, and their first three to
+eight letters as stems, which carry what is learned over to other inflections. Weights are never
+negative, so an insult weighs the same however much harmless text surrounds it.
 """
 
 from __future__ import annotations
@@ -37,10 +38,13 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
 
-_STEM_LETTERS = 4
+_STEM_LETTERS = range(3, 9)
 _STEM_MARK = "*"
 _SENTENCE_END = re.compile(r"[.!?\n]+")
-_SWEEPS = 60
+_SWEEPS = 30
+
+# Every term is taken to be in this many more clean texts, so that rare ones prove little.
+_DOUBT = 4
 
 # Two imagined texts without any term, as (label, weight). They settle the score when there are
 # no examples, or only one kind.
@@ -59,7 +63,8 @@ class Training:
         max_examples: At most this many labelled rows are used, chosen by a hash of their id.
         max_terms: The size of the vocabulary. With ``max_examples`` it bounds what the final
             fit holds in memory: the term numbers of each distinct example.
-        sparsity: The L1 penalty. A term must explain this many examples to get any weight.
+        min_share: A term is in the vocabulary only if this share of its texts are toxic.
+        ridge: The penalty on each squared weight.
         pairing: The penalty on each squared difference between counterfactual logits.
         swaps: The number of copies made of a sentence that has identity terms.
         identity_terms: Groups of single lower-case words that can replace each other.
@@ -67,7 +72,8 @@ class Training:
 
     max_examples: int = 50_000
     max_terms: int = 20_000
-    sparsity: float = 0.5
+    min_share: float = 0.4
+    ridge: float = 0.01
     pairing: float = 1.0
     swaps: int = 3
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -85,7 +91,7 @@ class ToxicityModel:
         return per_text(self._probabilities, "double", text)
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        owners, terms = _known_terms(texts, pa.array(list(self.weights), pa.string()))
+        owners, terms = _Terms(texts).found(pa.array(list(self.weights), pa.string()))
         weights = np.array(list(self.weights.values()))
         return pa.array(_sigmoid(self.bias + np.bincount(owners, weights[terms], len(texts))))
 
@@ -117,7 +123,7 @@ def fit_toxicity(
         .join(F.broadcast(sample), "key")
         .select("label", readable("text").alias("text"))
     )
-    vocabulary = _telling_terms(labelled, training.max_terms)
+    vocabulary = _telling_terms(labelled, training)
     examples = (
         labelled.mapInArrow(partial(_encode, vocabulary, training), _EXAMPLE)
         .groupBy("label", "plus", "minus")
@@ -137,20 +143,28 @@ def drop_toxic(
     return docs.where(model.score(text) < threshold)
 
 
-def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Every word and every stem of a longer word, and the index of each one's text."""
-    spelled, owners = words(pa.array(letters_only(texts), pa.string()))
-    longer = pc.utf8_length(spelled).to_numpy() > _STEM_LETTERS
-    stems = pc.utf8_slice_codeunits(spelled.filter(longer), 0, _STEM_LETTERS)
-    stems = pc.binary_join_element_wise(stems, _STEM_MARK, "")
-    return pa.concat_arrays([spelled, stems]), np.concatenate([owners, owners[longer]])
+class _Terms:
+    """The terms of some texts. ``forms`` holds those of each distinct word, null for no stem."""
 
+    def __init__(self, texts: pa.Array) -> None:
+        spelled, owners = words(pa.array(letters_only(texts), pa.string()))
+        spelled = pc.dictionary_encode(spelled)
+        self._owners, self._words = _distinct_pairs(owners, spelled.indices.to_numpy())
+        distinct, forms = spelled.dictionary, [spelled.dictionary]
+        lengths = pc.utf8_length(distinct)
+        for letters in _STEM_LETTERS:
+            stems = pc.utf8_replace_slice(distinct, letters, 1 << 30, _STEM_MARK)
+            forms.append(pc.if_else(pc.greater_equal(lengths, letters), stems, None))
+        self.forms = pa.concat_arrays(forms)
 
-def _known_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's index and a term's number in the vocabulary, sorted."""
-    terms, owners = _terms(texts)
-    numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-    return _distinct_pairs(owners[numbers >= 0], numbers[numbers >= 0])
+    def found(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text's index and a term's number in the vocabulary, sorted."""
+        numbers = pc.index_in(self.forms, vocabulary).fill_null(-1).to_numpy()
+        numbers = numbers.reshape(1 + len(_STEM_LETTERS), -1).T
+        telling = (numbers >= 0).any(axis=1)[self._words]
+        numbers = numbers[self._words[telling]]
+        owners = np.repeat(self._owners[telling], (numbers >= 0).sum(axis=1))
+        return _distinct_pairs(owners, numbers[numbers >= 0])
 
 
 def _distinct_pairs(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,30 +173,37 @@ def _distinct_pairs(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray
     return pairs >> 32, pairs.astype(np.int32)
 
 
-def _telling_terms(labelled: DataFrame, most: int) -> list[str]:
-    """The terms that are at least twice as common in toxic texts, most significant first."""
+def _telling_terms(labelled: DataFrame, training: Training) -> list[str]:
+    """The terms that lean most to toxic texts, best first, but none whose stem does as well."""
     totals = dict(labelled.groupBy("label").count().collect())
     odds = (totals.get(1, 0) + 1) / (totals.get(0, 0) + 1)
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
-    ranked = (
+    shares = dict(
         labelled.mapInArrow(_count_terms, "term string, toxic long, texts long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-        .where((toxic >= 2) & (toxic >= 2 * odds * clean))
-        .orderBy(F.desc((toxic - odds * clean) / F.sqrt("texts")), "term")
+        .where(toxic >= 2 * odds * clean)
+        .select("term", (toxic / (toxic + clean + _DOUBT)).alias("share"))
+        .where(F.col("share") >= training.min_share)
+        .orderBy(F.desc("share"), "term")
+        .take(training.max_terms)
     )
-    return [row.term for row in ranked.limit(most).collect()]
+
+    def adds_to_its_stems(term: str) -> bool:
+        stems = {term.removesuffix(_STEM_MARK)[:n] + _STEM_MARK for n in _STEM_LETTERS} - {term}
+        return all(shares.get(stem, 0) < shares[term] for stem in stems)
+
+    return list(filter(adds_to_its_stems, shares))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch["text"], 1 << 21):
-            terms, owners = _terms(batch["text"][piece])
-            terms = pc.dictionary_encode(terms)
-            owners, numbers = _distinct_pairs(owners, terms.indices.to_numpy())
+            terms = _Terms(batch["text"][piece])
+            distinct = pc.unique(terms.forms).drop_null()
+            owners, numbers = terms.found(distinct)
             toxic = np.bincount(numbers, batch["label"][piece].to_numpy()[owners]).astype(np.int64)
-            counts = {"term": terms.dictionary, "toxic": toxic, "texts": np.bincount(numbers)}
-            yield pa.record_batch(counts)
+            yield pa.record_batch({"term": distinct, "toxic": toxic, "texts": np.bincount(numbers)})
 
 
 def _encode(
@@ -194,7 +215,7 @@ def _encode(
     schema = pa.schema({"label": pa.int32(), "plus": numbers, "minus": numbers})
 
     def term_lists(texts: pa.Array) -> list[list[int]]:
-        owners, terms = _known_terms(texts, known)
+        owners, terms = _Terms(texts).found(known)
         return regroup(terms, owners, len(texts)).to_pylist()
 
     for batch in batches:
@@ -231,7 +252,7 @@ def _counterfactuals(texts: pa.Array, training: Training) -> Iterator[str]:
 
 
 def _minimise_loss(examples: pa.Table, terms: int, training: Training) -> tuple[float, np.ndarray]:
-    """Coordinate descent on log loss, plus the pairing penalty, plus the L1 penalty."""
+    """Coordinate descent on log loss, plus the pairing penalty, plus the ridge."""
     prior_labels, prior_counts = zip(*_PRIOR)
     labels = np.append(examples["label"].fill_null(-1).to_numpy(), prior_labels)
     counts = np.append(examples["count"].to_numpy(), prior_counts)
@@ -252,11 +273,11 @@ def _minimise_loss(examples: pa.Table, terms: int, training: Training) -> tuple[
         bias += step
         logits[~is_pair] += step
         slopes = np.bincount(columns, derivatives(slice(None))[0][rows] * signs, terms)
-        for term in np.flatnonzero((weights > 0) | (slopes < -training.sparsity)):
+        for term in np.flatnonzero((weights > 0) | (slopes < 0)):
             own = slice(bounds[term], bounds[term + 1])
             slope, curve = derivatives(rows[own])
-            step = _newton_step((slope * signs[own]).sum() + training.sparsity, curve.sum())
-            step = max(step, -weights[term])
+            slope = (slope * signs[own]).sum() + training.ridge * weights[term]
+            step = max(_newton_step(slope, curve.sum() + training.ridge), -weights[term])
             weights[term] += step
             logits[rows[own]] += step * signs[own]
     return bias, weights
