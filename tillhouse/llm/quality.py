@@ -39,7 +39,7 @@ BOILERPLATE_PHRASES = (
 
 _MENU_SEPARATOR = r"[|›•·]| [>»/] "
 _NOISE = r"[#*$%&|<>{}\[\]=~^_!?]"
-_AFTER_LAST_SENTENCE = r"[^.!?:;…。！？؟।]*$"
+_AFTER_LAST_SENTENCE = r"(?P<rest>[^.!?:;…。！？؟।]*)$"
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WIDTH = 3
 
@@ -154,10 +154,9 @@ def _is_boilerplate(lines: _Lines, chars: np.ndarray, rules: LineRules) -> np.nd
 
 
 def _is_badly_punctuated(lines: _Lines, chars: np.ndarray, rules: LineRules) -> np.ndarray:
-    size = pc.binary_length(lines.values).to_numpy()
-    unfinished = size - pc.find_substring_regex(lines.values, _AFTER_LAST_SENTENCE).to_numpy()
+    rest = pc.extract_regex(lines.values, _AFTER_LAST_SENTENCE).field("rest")
     is_noisy = lines.count(_NOISE) > np.maximum(rules.max_noise * chars, 1)
-    return is_noisy | (unfinished > rules.max_unfinished * size)
+    return is_noisy | (pc.utf8_length(rest).to_numpy() > rules.max_unfinished * chars)
 
 
 def _statistics(texts: pa.Array) -> pa.Array:
