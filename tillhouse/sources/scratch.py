@@ -49,3 +49,8 @@ class Scratch:
     def __exit__(self, *_exception: object) -> None:
         self._system.delete(self._folder, True)
         self._system.cancelDeleteOnExit(self._folder)
+
+
+def lasting(rows: DataFrame) -> DataFrame:
+    """Store a job's result for the rest of the application, so that its scratch space can go."""
+    return Scratch(rows.sparkSession).keep(rows)
