@@ -41,7 +41,10 @@ IDENTITY_TERMS = (
 _STEM_LETTERS = range(3, 9)
 _STEM_MARK = "*"
 _SENTENCE_END = re.compile(r"[.!?\n]+")
+
+# The fit passes so often over the terms, and skips those whose slope is below this.
 _SWEEPS = 30
+_FLAT = 0.005
 
 # Every term is taken to be in this many more clean texts, so that rare ones prove little.
 _DOUBT = 4
@@ -273,7 +276,8 @@ def _minimise_loss(examples: pa.Table, terms: int, training: Training) -> tuple[
         bias += step
         logits[~is_pair] += step
         slopes = np.bincount(columns, derivatives(slice(None))[0][rows] * signs, terms)
-        for term in np.flatnonzero((weights > 0) | (slopes < 0)):
+        slopes = slopes + training.ridge * weights
+        for term in np.flatnonzero(np.where(weights > 0, abs(slopes), -slopes) > _FLAT):
             own = slice(bounds[term], bounds[term + 1])
             slope, curve = derivatives(rows[own])
             slope = (slope * signs[own]).sum() + training.ridge * weights[term]
