@@ -25,7 +25,7 @@ _PIECE_BYTES = 1 << 21
 
 @dataclass(frozen=True)
 class Keys:
-    """``of`` gives all keys of some texts with the index of each one's text; ``kind`` their type."""
+    """``of`` gives the keys of some texts, of SQL type ``kind``, and each one's text index."""
 
     of: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
     kind: str

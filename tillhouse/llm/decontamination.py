@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.sieve import sift
 from tillhouse.llm.texts import ascii_lower
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, lasting
 
 # Digits, a to z, and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -92,7 +92,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_contamination`` hits no word, with all their columns."""
     _, hits = _search(docs, benchmark, winnowing, key, text)
-    contaminated = Scratch(docs.sparkSession).keep(hits.select("owner"))
+    contaminated = lasting(hits.select("owner"))
     rows = docs.select(_identity(key, text).alias("owner"), F.struct("*").alias("row"))
     return lookup(rows, contaminated, ["owner"], "left_anti").select("row.*")
 

@@ -37,7 +37,7 @@ from tillhouse.llm.texts import (
 )
 from tillhouse.llm.url_rules import url_host
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import lasting
 
 _BLOCKS = "array<struct<text: string, role: tinyint, container: int, is_links: boolean>>"
 _RUNS = "site string, parts int, run long, pages long, share double"
@@ -90,7 +90,7 @@ def extract_main_text(
     needed = F.ceil(F.sum(F.octet_length(F.coalesce("html", F.lit(""))) + 64) / template.part_bytes)
     large = rows.groupBy("host").agg(needed.cast("int").alias("parts")).where("parts > 1")
     parts = F.coalesce("parts", F.lit(1))
-    parsed = lookup(rows, Scratch(pages.sparkSession).keep(large), ["host"], "left").select(
+    parsed = lookup(rows, lasting(large), ["host"], "left").select(
         "host",
         F.pmod(F.hash("page", "html"), parts).alias("part"),
         parts.alias("parts"),

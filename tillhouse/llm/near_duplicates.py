@@ -29,7 +29,7 @@ from tillhouse.llm.sieve import sift
 from tillhouse.llm.texts import per_text, readable, regroup, run_starts
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, lasting
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def jaccard_classes(
             "class_size",
             "n_links",
         )
-        return Scratch(docs.sparkSession).keep(rows)
+        return lasting(rows)
 
 
 def drop_near_duplicates(
@@ -90,7 +90,7 @@ def drop_near_duplicates(
     """
     with Scratch(docs.sparkSession) as scratch:
         firsts = _classified(docs, similarity, key, text, scratch).where("identity = first")
-        firsts = Scratch(docs.sparkSession).keep(firsts.select("identity"))
+        firsts = lasting(firsts.select("identity"))
     return (
         docs.select(_identity(key, text), F.struct("*").alias("row"))
         .withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy("identity")))
@@ -114,10 +114,9 @@ def _classified(
     docs: DataFrame, similarity: Similarity, key: str, text: str, scratch: Scratch
 ) -> DataFrame:
     """For each row: its identity, the first identity of its class, class_size and n_links."""
-    labels = per_text(partial(_labels, similarity), "array<long>", text)
-    sketches = scratch.keep(
-        docs.select(_identity(key, text), F.octet_length(text).alias("size"), labels.alias("labels"))
-    ).withColumn("digest", F.col("identity.digest"))
+    labels = per_text(partial(_labels, similarity), "array<long>", text).alias("labels")
+    sketches = docs.select(_identity(key, text), F.octet_length(text).alias("size"), labels)
+    sketches = scratch.keep(sketches).withColumn("digest", F.col("identity.digest"))
     texts = scratch.keep(
         sketches.where(F.size("labels") > 0)
         .groupBy("digest")
@@ -131,7 +130,8 @@ def _classified(
     )
     seats = scratch.keep(_seats(texts, similarity, scratch))
     bodies = docs.select(_identity(key, text), readable(text).alias("text"))
-    reports = scratch.keep(_verified(bodies, seats, similarity).where("links > 0 OR root != member"))
+    reports = _verified(bodies, seats, similarity)
+    reports = scratch.keep(reports.where("links > 0 OR root != member"))
 
     roots = component_roots(reports.select("member", "root"), scratch).toDF("member", "root")
     links = reports.groupBy("member").agg(F.sum("links").alias("links"))

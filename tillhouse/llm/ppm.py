@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.blockwise import Keys, count_keys, sum_over_keys
 from tillhouse.llm.texts import regroup, windows, words
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, lasting
 
 _ALPHABET = 256
 
@@ -123,7 +123,7 @@ def fit_ppm(docs: DataFrame, order: int = 4, *, text: str = "text") -> PpmModel:
                 F.sum("below").over(context).alias("excluded"),
             )
         )
-        return PpmModel(Scratch(docs.sparkSession).keep(trie), order)
+        return PpmModel(lasting(trie), order)
 
 
 def _orders(highest: int) -> Column:

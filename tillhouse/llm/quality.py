@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.llm.texts import covered, numbered, numbered_rows, per_text, regroup, windows, words
 

@@ -24,7 +24,9 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     return order, ranks[order]
 
 
-def shared_runs(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def shared_runs(
+    tokens: np.ndarray, pages: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For each run of ``length`` tokens on several pages: one of its starts, and on how many.
 
     ``pages`` is the ascending page number of each token. No run crosses from one page to the next.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.blockwise import Keys, count_keys, sum_over_keys
 from tillhouse.llm.texts import words
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import lasting
 
 # No word is empty, so none can be taken for the end of a text.
 _END = ""
@@ -52,7 +52,7 @@ class UnigramModel:
 
 def fit_unigrams(docs: DataFrame, *, text: str = "text") -> UnigramModel:
     """Count every token of every text. From an empty table, all tokens are unknown."""
-    counts = Scratch(docs.sparkSession).keep(count_keys(docs, Keys(_tokens, "string"), text))
+    counts = lasting(count_keys(docs, Keys(_tokens, "string"), text))
     tokens, vocabulary = counts.agg(F.sum("count"), F.count("*")).first()
     return UnigramModel(counts, tokens or 0, vocabulary)
 

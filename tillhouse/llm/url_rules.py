@@ -61,8 +61,9 @@ def judge_urls(
     not read.
     """
     spark = pages.sparkSession
-    page = F.struct(F.col(key).alias("key"), url_host(url).alias("host"), url_path(url).alias("path"))
-    by_host = pages.select(_host_key(url_host(url)).alias("at"), page.alias("probe"))
+    host = url_host(url)
+    page = F.struct(F.col(key).alias("key"), host.alias("host"), url_path(url).alias("path"))
+    by_host = pages.select(_host_key(host).alias("at"), page.alias("probe"))
     with Scratch(spark) as scratch:
         rules = scratch.keep(_canonical(rules))
         hosts = rules.select(F.col("host_key").alias("at"), F.col("host_key").alias("value"))
