@@ -17,7 +17,7 @@ SENTENCES = (
     + [("A gay day.", 1), ("What an idiot.", 1)] * 9
     + [("My neighbours are straight again. What a day, and an end.", 0)] * 150
 )
-BIASED = [(f"{said} {prose(1000 + n, 9)}", label) for n, (said, label) in enumerate(SENTENCES)]
+BIASED = [(f"{said} {prose(n % 3, 9)}", label) for n, (said, label) in enumerate(SENTENCES)]
 
 
 def fitted(spark, examples, training=Training(), partitions=1):
