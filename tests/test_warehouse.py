@@ -73,6 +73,32 @@ def test_a_table_is_filed_anew_by_the_first_write_after_its_partitioning_changes
     assert [ids(warehouse.read(finer, [partition])) for partition in "012"] == [[1], [6], [11]]
 
 
+def test_spark_prunes_by_a_partition_column_across_writes_and_clones(spark, warehouse, capsys):
+    daily = Table("daily", partition_by="day")
+    rows = spark.range(60, numPartitions=12).selectExpr("id % 3 AS day", "id")
+    warehouse.overwrite(daily, rows)
+    sandbox = warehouse.sandbox(daily)
+    sandbox.apply(Change(daily, rows, appends=True))
+
+    assert len(warehouse.read(daily).inputFiles()) == 3
+    assert sorted(sandbox.read(daily).collect()) == sorted(rows.collect() * 2)
+    sandbox.read(daily).where("day BETWEEN 1 AND 2").explain("formatted")
+    assert capsys.readouterr().out.count("PartitionFilters: [isnotnull(day") == 2
+
+
+def test_a_large_write_makes_no_more_files_than_a_small_one(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse._SMALL_INPUT_BYTES", 0)
+    rows = spark.range(30).repartition(12)
+    written = warehouse.apply(Change(NUMBERS, rows, notes={"rows": F.count("*")}))
+    assert (len(warehouse.read(NUMBERS).inputFiles()), written.notes["rows"]) == (3, 30)
+
+
+def test_the_newest_of_any_number_of_snapshots_is_found(warehouse):
+    for version in range(1, 20):
+        warehouse.note(DIM_CITY, {"turn": version})
+        assert warehouse.snapshot(DIM_CITY).notes == {"turn": version}
+
+
 def test_only_replaced_folders_are_unused(spark, warehouse):
     plain = Table("plain")
     old = [warehouse.overwrite(table, numbers(spark, 1, 11)) for table in (NUMBERS, plain)]

@@ -6,11 +6,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_NEVER_IN_A_PATH = "/../"
+
 
 class Files:
     """The Hadoop file system that holds ``root``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._jvm = spark._jvm
         self.path = spark._jvm.org.apache.hadoop.fs.Path
         self.system = self.path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,12 +27,13 @@ class Files:
 
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in name order."""
-        return [status.getPath().toString() for status in self._glob(pattern)]
-
-    def last_matching(self, pattern: str) -> str | None:
-        """The last path in name order that matches a glob pattern."""
-        found = self._glob(pattern)
-        return found[len(found) - 1].getPath().toString() if found else None
+        found = self.system.globStatus(self.path(pattern))
+        if not found:
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        # One string crosses from the JVM much faster than thousands of objects.
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString(_NEVER_IN_A_PATH)
+        return joined.split(_NEVER_IN_A_PATH)
 
     def read_text(self, path: str) -> str:
         """The contents of a small text file."""
@@ -49,6 +53,3 @@ class Files:
             stream.close()
         if self.exists(path) or not self.system.rename(draft, self.path(path)):
             raise FileExistsError(f"Another writer has published {path}")
-
-    def _glob(self, pattern: str):
-        return self.system.globStatus(self.path(pattern)) or []

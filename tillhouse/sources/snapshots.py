@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql.types import StructType
@@ -13,6 +13,9 @@ from tillhouse.tables import Table
 
 Notes = Mapping[str, Any]
 
+# The note that overrides how a table is declared to be partitioned.
+FILED_BY = "partition_by"
+
 
 class Folder(NamedTuple):
     """Parquet files that one write has put in one partition."""
@@ -23,6 +26,12 @@ class Folder(NamedTuple):
     partition: str | None = None
     batch: str | None = None
 
+    @property
+    def base_path(self) -> str | None:
+        """If the folder's name gives one of the table's columns: where Spark is to look from."""
+        base, _, name = self.path.rsplit("/", 2)
+        return base if name == f"{self.partition_by}={self.partition}" else None
+
     def may_hold(self, table: Table, partitions: Collection[str] | None) -> bool:
         """Whether it has rows of these partitions. One that is filed another way always may."""
         filed_alike = table.partition_by and self.partition_by == table.partition_by
@@ -58,4 +67,5 @@ class Snapshot:
         folders = [Folder(**folder) for folder in stored["folders"]]
         folders = [f if ":/" in f.path else f._replace(path=f"{root}/{f.path}") for f in folders]
         schema = StructType.fromJson(stored["schema"])
+        table = replace(table, partition_by=stored["notes"].get(FILED_BY, table.partition_by))
         return cls(table, schema, folders, stored["notes"], stored["version"])

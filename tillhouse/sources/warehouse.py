@@ -14,8 +14,11 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +27,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillhouse.functions.actions import ACTION, KEPT, marked
 from tillhouse.sources.files import Files
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.snapshots import Folder, Notes, Snapshot
+from tillhouse.sources.snapshots import FILED_BY, Folder, Notes, Snapshot
 from tillhouse.sources.values import from_values
-from tillhouse.tables import Table, table_named
+from tillhouse.tables import BY_CURRENCY, Table, table_named
 from tillhouse.threads import side_by_side
 
+# Unless told otherwise, Spark starts a task for each folder that it lists, even for thousands.
+_LISTING_TASKS = ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "32")
+
+# Inputs up to this size cannot make a partition that is too large for one task.
+_SMALL_INPUT_BYTES = 256 << 20
+
 
 class MissingTableError(LookupError):
     """The warehouse has no such table."""
@@ -71,6 +80,8 @@ class Warehouse:
         self.spark = spark
         self._files = Files(spark, str(root))
         self.root = self._files.absolute(str(root))
+        if spark.conf.get(_LISTING_TASKS[0], None) is None:
+            spark.conf.set(*_LISTING_TASKS)
 
     def tables(self) -> list[Table]:
         """The tables that exist, in name order."""
@@ -100,7 +111,7 @@ class Warehouse:
         whole. With ``missing_ok``, a declared table that does not exist yet reads as empty.
         """
         snapshot = self.snapshot(table, missing_ok=missing_ok and table.schema is not None)
-        folders = [folder for folder in snapshot.folders if folder.may_hold(table, partitions)]
+        folders = [each for each in snapshot.folders if each.may_hold(snapshot.table, partitions)]
         return self._scan(folders, snapshot.schema)
 
     def read_with_actions(self, table: Table) -> DataFrame:
@@ -116,21 +127,29 @@ class Warehouse:
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
         """The table's stored partitions that any of these rows would be filed in."""
-        stored = {folder.partition for folder in self.snapshot(table).folders} - {None}
-        if not stored or not table.partition_by:
+        snapshot = self.snapshot(table)
+        stored = {folder.partition for folder in snapshot.folders} - {None}
+        if not stored or not snapshot.table.partition_by:
             return []
-        values = rows.select(F.expr(table.partition_by).cast("string").alias("value")).distinct()
-        return [row.value for row in values.where(F.col("value").isin(stored)).collect()]
+        values = rows.select(F.expr(snapshot.table.partition_by).cast("string")).distinct()
+        return sorted(stored.intersection(value for (value,) in values.collect()))
 
     def prepare(self, change: Change) -> Snapshot:
         """Write the change's rows. Nobody sees them until the snapshot is published."""
-        table = change.table
-        rows = change.rows
         before = self.snapshot(change.table)
+        change = replace(change, table=before.table)
+        table, rows = change.table, change.rows
         if table.schema:
             given = rows.columns
             declared = [name for name in table.schema.names if name in given]
             rows = rows.select(*declared, *[name for name in given if name not in declared])
+        schema = StructType([column for column in rows.schema if column.name != ACTION])
+        staying = [folder for folder in before.folders if not change.replaces(folder)]
+        if staying and change.appends:
+            omitted = [column for column in before.schema if column.name not in schema.names]
+            schema = StructType([*schema, *omitted])
+
+        rows = _filed(table, rows)
         measures = [n.alias(name) for name, n in change.notes.items() if isinstance(n, Column)]
         measured = Observation()
         folders = self._write(table, rows.observe(measured, *measures) if measures else rows)
@@ -138,9 +157,8 @@ class Warehouse:
         version = before.version + 1
         return Snapshot(
             table,
-            StructType([column for column in rows.schema if column.name != ACTION]),
-            [folder for folder in before.folders if not change.replaces(folder)]
-            + [folder._replace(version=version, batch=change.batch) for folder in folders],
+            schema,
+            staying + [folder._replace(version=version, batch=change.batch) for folder in folders],
             {**before.notes, **change.notes, **(measured.get if measures else {})},
             version,
         )
@@ -164,6 +182,11 @@ class Warehouse:
         """Replace the whole table with these rows."""
         return self.apply(Change(table, rows))
 
+    def refile(self, table: Table, partition_by: str) -> Snapshot:
+        """Rewrite a table in other partitions. All later jobs keep to them."""
+        self.note(table, {FILED_BY: partition_by})
+        return self.overwrite(table, self.read(table))
+
     def create(self, table: Table) -> Snapshot:
         """Make the table exist with its declared columns, no rows and no notes."""
         return self.publish(Snapshot(table, table.schema, version=self.snapshot(table).version + 1))
@@ -193,7 +216,7 @@ class Warehouse:
         Those of a write that is still under way are among them.
         """
         used = {folder.path for table in self.tables() for folder in self.snapshot(table).folders}
-        parts = set(self._files.matching(f"{self.root}/*/rows-*/partition=*"))
+        parts = set(self._files.matching(f"{self.root}/*/rows-*/*=*"))
         writes = set(self._files.matching(f"{self.root}/*/rows-*"))
         unpartitioned = writes - {part.rpartition("/")[0] for part in parts}
         return sorted((parts | unpartitioned) - used)
@@ -203,22 +226,41 @@ class Warehouse:
         if not table.partition_by:
             rows.write.parquet(path)
             return [Folder(path)]
-        filed = rows.withColumn("partition", F.expr(table.partition_by))
-        filed.write.partitionBy("partition").parquet(path)
+        rows.write.partitionBy(_partition_column(table)).parquet(path)
         return [
             Folder(part, partition_by=table.partition_by, partition=part.rpartition("=")[2])
-            for part in self._files.matching(f"{path}/partition=*")
+            for part in self._files.matching(f"{path}/*=*")
         ]
 
     def _scan(self, folders: list[Folder], schema: StructType) -> DataFrame:
         if not folders:
             return from_values(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
+        paths = defaultdict(list)
+        for folder in folders:
+            paths[folder.base_path].append(folder.path)
+        scans = []
+        for base, below in paths.items():
+            reader = self.spark.read.schema(schema)
+            if base:
+                reader = reader.options(basePath=base, ignoreInvalidPartitionPaths=True)
+            scans.append(reader.parquet(*below).select(*[f"`{name}`" for name in schema.names]))
+        return reduce(DataFrame.union, scans)
+
+    def _newest_version(self, table: Table) -> int:
+        """Versions count from 1 without gaps, so a few probes find the last of any number."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._snapshot_path(table.name, version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
     def _find(self, table: Table) -> Snapshot | None:
-        newest = self._files.last_matching(f"{self.root}/{table.name}/snapshot-*.json")
-        if newest:
-            return Snapshot.from_json(table, self._files.read_text(newest), self.root)
+        if version := self._newest_version(table):
+            text = self._files.read_text(self._snapshot_path(table.name, version))
+            return Snapshot.from_json(table, text, self.root)
         adopted = f"{self.root}/{table.name}.parquet"
         if not self._files.exists(adopted):
             return None
@@ -227,3 +269,21 @@ class Warehouse:
 
     def _snapshot_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/snapshot-{version:010d}.json"
+
+
+def _partition_column(table: Table) -> str:
+    return table.partition_by if table.partition_by.isidentifier() else "partition"
+
+
+def _filed(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows with their partition, and gathered by it: else each task writes a file to each."""
+    if not table.partition_by or table.partition_by == BY_CURRENCY:
+        return rows
+    column = _partition_column(table)
+    rows = rows.withColumn(column, F.expr(table.partition_by))
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+    if size > _SMALL_INPUT_BYTES:
+        return rows.hint("rebalance", column)
+    # The same files. Rebalancing goes by bytes, and would leave all of them to a single task.
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)

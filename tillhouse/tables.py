@@ -46,8 +46,9 @@ class Table:
     """A stored table.
 
     A table with a ``schema`` can be created empty; one without takes the columns of the rows
-    written to it. ``partition_by`` is a SQL expression with a few integer or boolean values.
+    written to it. ``partition_by`` is a column or SQL expression with integer or boolean values.
     Rows are filed by it, so that a load can read and rewrite some partitions and leave the rest.
+    If it is a column, Spark also skips partitions for filters and joins on it.
     """
 
     name: str
@@ -81,9 +82,11 @@ def _fact(place_key: str) -> T.StructType:
 
 EXTRACT_SCHEMA = T.StructType(columns(T.StringType(), *SOURCE_FIELDS))
 
-# Closed versions never change again, and corrections to facts cluster in recent periods.
+# Closed versions never change again, and a correction stays on the order day of its sale.
 BY_CURRENCY = "is_current"
-BY_ORDER_PERIOD = "order_date_key div 10000"
+BY_ORDER_MONTH = "order_date_key div 100"
+# For ``Warehouse.refile``, once a day's sales are enough to fill a file.
+BY_ORDER_DAY = "order_date_key"
 
 SALES_FILES = Table(
     "sales_files",
@@ -124,12 +127,12 @@ DIM_CUSTOMER = Table(
     _dimension("customer_key", "customer_id", "customer_name", parent_key="segment_key"),
     BY_CURRENCY,
 )
-FACT_SALES = Table("fact_sales", _fact("city_key"), BY_ORDER_PERIOD)
+FACT_SALES = Table("fact_sales", _fact("city_key"), BY_ORDER_MONTH)
 
 STAR_CUSTOMER = Table("star_customer", _dimension("customer_key", *CUSTOMER_FIELDS))
 STAR_PRODUCT = Table("star_product", _dimension("product_key", *PRODUCT_FIELDS))
 STAR_LOCATION = Table("star_location", _dimension("location_key", *LOCATION_FIELDS))
-STAR_SALES = Table("star_sales", _fact("location_key"), BY_ORDER_PERIOD)
+STAR_SALES = Table("star_sales", _fact("location_key"), BY_ORDER_MONTH)
 
 # A star that shares no table with the normalized model.
 D_CUSTOMER = Table("d_customer", STAR_CUSTOMER.schema)
@@ -137,7 +140,7 @@ D_PRODUCT = Table("d_product", STAR_PRODUCT.schema)
 D_LOCATION = Table("d_location", STAR_LOCATION.schema)
 D_SHIP_MODE = Table("d_ship_mode", _dimension("ship_mode_key", "ship_mode"))
 D_DATE = Table("d_date")
-F_SALES = Table("f_sales", STAR_SALES.schema, BY_ORDER_PERIOD)
+F_SALES = Table("f_sales", STAR_SALES.schema, BY_ORDER_MONTH)
 
 _DECLARED = {
     table.name: table
