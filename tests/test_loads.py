@@ -27,7 +27,14 @@ from tillhouse.plans.facts import ambiguous_table, malformed_table, merge_by_ord
 from tillhouse.plans.runs import LOAD_LOG, LoadFailedError
 from tillhouse.plans.settings import Load
 from tillhouse.reports.wide import flatten_sales
-from tillhouse.tables import DIM_CUSTOMER, DIM_NAMES, DIM_SUBCATEGORY, FACT_SALES
+from tillhouse.tables import (
+    BY_ORDER_DAY,
+    BY_ORDER_MONTH,
+    DIM_CUSTOMER,
+    DIM_NAMES,
+    DIM_SUBCATEGORY,
+    FACT_SALES,
+)
 
 TABLES = list({step.table: None for step in NORMALIZED.steps})
 FIRST_LINES = (line(), line(order_id="O0", order_date="3/1/2024", ship_date="3/2/2024"))
@@ -61,8 +68,7 @@ def test_loading_the_same_lines_again_changes_no_value(spark, first_load, loaded
         assert bag(loaded.read(table)) == bag(first_load.read(table))
 
 
-def test_a_corrected_sale_stays_on_its_version_and_rewrites_only_its_period(spark, loaded):
-    files_of_2024 = loaded.read(FACT_SALES, ["2024"]).inputFiles()
+def test_a_corrected_sale_stays_on_its_version(spark, loaded):
     lines = [line(customer_name="Ada B", sales="99"), line(customer_name="Ada B", order_id="O2")]
     report = run_load(loaded, NORMALIZED, landing_of(spark, *lines), only=["customer", "sales"])
 
@@ -71,7 +77,39 @@ def test_a_corrected_sale_stays_on_its_version_and_rewrites_only_its_period(spar
     assert bag(sales, "order_id", "customer_name", "revenue") == Counter(
         [("O0", "Ada", Decimal("10.5")), ("O1", "Ada", 99), ("O2", "Ada B", Decimal("10.5"))]
     )
-    assert loaded.read(FACT_SALES, ["2024"]).inputFiles() == files_of_2024
+
+
+@pytest.mark.parametrize(
+    ("period", "neighbour", "partition"),
+    [
+        (BY_ORDER_MONTH, "2/1/2026", "partition=202601"),
+        (BY_ORDER_DAY, "1/6/2026", "order_date_key=20260105"),
+    ],
+)
+def test_a_correction_rewrites_only_its_period(spark, loaded, period, neighbour, partition):
+    loaded.refile(FACT_SALES, period)
+    files = []
+    for landed in (line(order_id="O2", order_date=neighbour), line(sales="99")):
+        run_load(loaded, NORMALIZED, landing_of(spark, landed), scope=Scope.FACTS)
+        files.append(set(loaded.read(FACT_SALES).inputFiles()))
+    assert len(files[0]) == 3
+    assert [file.split("/")[-2] for file in files[0] ^ files[1]] == [partition] * 2
+
+
+@pytest.mark.parametrize(
+    ("options", "untouched"),
+    [
+        ({"scope": Scope.DIMENSIONS}, {"fact_sales"}),
+        ({"scope": Scope.FACTS}, {table.name for table in TABLES} - {"fact_sales"}),
+        ({"skip": ["city", "product", "sales"]}, {"dim_city", "dim_product", "fact_sales"}),
+    ],
+    ids=["dimensions", "facts", "skips"],
+)
+def test_tables_outside_a_load_stay_untouched(spark, loaded, options, untouched):
+    before = {table: loaded.snapshot(table) for table in TABLES}
+    new = line(order_id="O2", customer_id="C2", product_id="P2", city="Brill", segment="Trade")
+    run_load(loaded, NORMALIZED, landing_of(spark, new), **options).raise_on_failure()
+    assert {t.name for t in TABLES if loaded.snapshot(t) == before[t]} == untouched
 
 
 def test_closed_history_is_never_rewritten(spark, loaded):

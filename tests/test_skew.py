@@ -5,14 +5,16 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import accumulate, combinations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import bag, dicts
 from tillhouse.operators.components import component_roots
+from tillhouse.operators.frequent import frequent_values
 from tillhouse.operators.keys import assign_keys
-from tillhouse.operators.lookup import fits_broadcast, lookup
+from tillhouse.operators.lookup import HotKeys, fits_broadcast, lookup
 from tillhouse.operators.ordering import running_total, slice_in_order, with_last_before
 from tillhouse.operators.overlap import overlapping_pairs
 from tillhouse.sources.values import from_values
@@ -52,6 +54,13 @@ def test_a_salted_lookup_equals_the_plain_join(spark, how, key):
     assert bag(lookup(rows, members, ["key"], how)) == bag(rows.join(members, "key", how))
 
 
+def test_the_hot_values_of_several_keys_are_found_in_one_pass(spark):
+    hot_keys = HotKeys(skewed_rows(spark), ["key"], ["id"])
+    with patch("tillhouse.operators.lookup.frequent_values", wraps=frequent_values) as sketch:
+        assert [len(hot_keys.hashes([key], 0.2)) for key in ("id", "key")] == [0, 2]
+    assert sketch.call_count == 1
+
+
 @pytest.mark.usefixtures("without_broadcast")
 def test_a_lookup_spreads_identical_rows_over_several_tasks(spark):
     rows = spark.range(0, 3000, numPartitions=8).selectExpr("id div 3000 AS key")

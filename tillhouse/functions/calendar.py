@@ -25,6 +25,11 @@ class Calendar:
         if self.last_day < self.first_day:
             raise ValueError(f"The calendar ends on {self.last_day}, before {self.first_day}")
 
+    @property
+    def length(self) -> int:
+        """The number of days."""
+        return (self.last_day - self.first_day).days + 1
+
     def covers(self, day: Column) -> Column:
         """Whether the day is in the calendar; null for null."""
         return day.between(self.first_day, self.last_day)
@@ -60,7 +65,7 @@ class Calendar:
         return rows.join(self._playing(rows.sparkSession, role), f"{role}_date_key", how)
 
     def _dates(self, spark: SparkSession) -> DataFrame:
-        offsets = spark.range(0, (self.last_day - self.first_day).days + 1, numPartitions=1)
+        offsets = spark.range(0, self.length, numPartitions=1)
         day = F.date_add(F.lit(self.first_day), F.col("id").cast("int"))
         return offsets.select(day.alias("full_date"))
 

@@ -118,10 +118,11 @@ class DateDimension:
 
 @dataclass(frozen=True)
 class Fact:
-    """A sales fact: an order id, four member ``foreign_keys``, two dates and the measures."""
+    """A sales fact: an order id, four member ``foreign_keys``, two ``dates`` and the measures."""
 
     table: Table
     foreign_keys: tuple[ForeignKey, ...]
+    dates: Table = tables.DIM_DATE
     name: str = "sales"
 
     @property
@@ -267,7 +268,8 @@ def _star(
         location.foreign_key(by=LOCATION_FIELDS),
         ship_mode.foreign_key(),
     )
-    return Model(name, (customer, product, location, ship_mode, date), Fact(sales, links))
+    fact = Fact(sales, links, date.table)
+    return Model(name, (customer, product, location, ship_mode, date), fact)
 
 
 STAR = _star("star", FLAT_CUSTOMER, FLAT_PRODUCT, FLAT_LOCATION, SHIP_MODE, DATE, tables.STAR_SALES)

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.actions import ACTION, INSERTED, UPDATED
 from tillhouse.functions.calendar import Calendar
-from tillhouse.functions.measures import summed_measures
+from tillhouse.functions.measures import latest_measures, summed_measures
 from tillhouse.model import Fact, ForeignKey
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import HotKeys, lookup
 from tillhouse.operators.members import members_by_key
 from tillhouse.tables import MEASURES
 
@@ -39,25 +39,38 @@ def sum_sales(
     return preaggregate(complete_lines(lines, fact, calendar), [*fact.identity, *per])
 
 
-def with_member_keys(sales: DataFrame, members: PerForeignKey, lines: DataFrame) -> DataFrame:
+def latest_sales(lines: DataFrame, fact: Fact, calendar: Calendar) -> DataFrame:
+    """One row per sale with the sums of its latest delivery, and that delivery's loaded_at."""
+    return (
+        sum_sales(lines, fact, calendar, per=["loaded_at"])
+        .groupBy(*fact.identity)
+        .agg(F.max("loaded_at").alias("loaded_at"), *latest_measures())
+    )
+
+
+def with_member_keys(sales: DataFrame, members: PerForeignKey, hot_keys: HotKeys) -> DataFrame:
     """Add the surrogate keys of each sale's members. Sales that miss one are dropped.
 
     ``members`` holds, for each foreign key, its key column and the columns to find it by.
-    ``lines`` are the staged lines behind the sales.
     """
     for link, rows in members.items():
         found_by = [column for column in rows.columns if column != link.column]
-        sales = lookup(sales, rows, found_by, skewed_like=lines)
+        sales = lookup(sales, rows, found_by, skewed_like=hot_keys)
     return sales
 
 
+def hot_members(lines: DataFrame, fact: Fact) -> HotKeys:
+    """The members that dominate these trimmed lines, for the fact's lookups to share."""
+    return HotKeys(lines, *[link.fields for link in fact.foreign_keys])
+
+
 def with_business_keys(facts: DataFrame, dimensions: PerForeignKey) -> DataFrame:
     """Add the business keys of the versions that facts point to, null where a key dangles."""
-    named = facts
+    hot_keys = HotKeys(facts, *[[link.column] for link in dimensions])
     for link, stored in dimensions.items():
         members = members_by_key(stored, link)
-        named = lookup(named, members, [link.column], "left", skewed_like=facts)
-    return named
+        facts = lookup(facts, members, [link.column], "left", skewed_like=hot_keys)
+    return facts
 
 
 def of_orders(facts: DataFrame, sales: DataFrame) -> DataFrame:
@@ -65,18 +78,14 @@ def of_orders(facts: DataFrame, sales: DataFrame) -> DataFrame:
     return lookup(facts, sales.select("order_id").distinct(), ["order_id"], "left_semi")
 
 
-def match_stored(
-    sales: DataFrame, stored_keys: DataFrame, fact: Fact, dimensions: PerForeignKey
-) -> DataFrame:
-    """Pair each sale with the distinct ``stored_keys`` that stand for it, for ``as_changes``.
+def match_stored(sales: DataFrame, stored: DataFrame, fact: Fact) -> DataFrame:
+    """Pair each sale with the keys of the facts that stand for it, for ``as_changes``.
 
     A stored fact stays on the dimension versions of its first load. Matching on surrogate keys
-    would miss it once its customer has a new version, and count the sale twice. So the match is
-    on business keys, which is also how summed sales are partitioned already.
+    would miss it once its customer has a new version, and count the sale twice. So ``stored``
+    holds the distinct keys of facts together with their business keys, and the match is on those.
     """
-    held = with_business_keys(stored_keys, dimensions).select(
-        *fact.identity, F.struct(*fact.member_keys).alias(_STORED_KEYS)
-    )
+    held = stored.select(*fact.identity, F.struct(*fact.member_keys).alias(_STORED_KEYS))
     return sales.join(held, list(fact.identity), "left")
 
 

@@ -6,6 +6,7 @@ join would send all of those rows to one task.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,20 +22,41 @@ _LEAST_HOT_SHARE = 0.001
 _ROW_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
+class HotKeys:
+    """The hot values of several keys of the same rows, all found in one pass when first needed."""
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
+        self._rows = rows
+        self._expected = set(map(tuple, keys))
+        self._found: dict[tuple[str, ...], list[int]] = {}
+        self._lock = threading.Lock()
+
+    def hashes(self, key: Sequence[str], share: float) -> list[int]:
+        """The hashes of a key's hot values. They steer where rows go, and never change a result."""
+        with self._lock:
+            if tuple(key) not in self._found:
+                due = sorted({*self._expected, tuple(key)} - set(self._found))
+                hashed = [F.xxhash64(*each).alias(f"key_{n}") for n, each in enumerate(due)]
+                hot = frequent_values(self._rows.select(*hashed), share).collect()
+                for n, each in enumerate(due):
+                    self._found[each] = [row.value for row in hot if row.column_name == f"key_{n}"]
+            return self._found[tuple(key)]
+
+
 def lookup(
     rows: DataFrame,
     members: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     *,
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which has one or a few rows per value of ``on``.
 
     ``members`` is broadcast if its size is within the session's broadcast threshold. Beyond
     that, the hot keys of ``rows`` are found in one pass and salted. That pass reads
     ``skewed_like`` instead if given: a frame with the same hot keys that is cheaper to compute,
-    such as the table that ``rows`` came from.
+    such as the table that ``rows`` came from. Lookups that are given the same ``HotKeys`` share it.
     """
     if how not in _ROW_DRIVEN_JOINS:
         raise ValueError(f"how must be one of {_ROW_DRIVEN_JOINS}, not {how!r}")
@@ -42,7 +64,8 @@ def lookup(
         return rows.join(F.broadcast(members), list(on), how)
     lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probed = rows if skewed_like is None else skewed_like
-    hot_hashes = _hot_key_hashes(probed, on, max(0.5 / lanes, _LEAST_HOT_SHARE))
+    hot_keys = probed if isinstance(probed, HotKeys) else HotKeys(probed)
+    hot_hashes = hot_keys.hashes(on, max(0.5 / lanes, _LEAST_HOT_SHARE))
     if not hot_hashes:
         return rows.join(members, list(on), how)
     return _salted_join(rows, members, on, how, hot_hashes, lanes)
@@ -63,12 +86,6 @@ def sliver(rows: DataFrame, scratch: Scratch) -> DataFrame:
     return rows if fits_broadcast(rows) else scratch.keep(rows)
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str], share: float) -> list[int]:
-    """The hashes of the hot keys. They steer where rows go, and never change a result."""
-    hashes = rows.select(F.xxhash64(*on).alias("key"))
-    return [row.value for row in frequent_values(hashes, share).collect()]
-
-
 def _salted_join(
     rows: DataFrame,
     members: DataFrame,

@@ -19,7 +19,7 @@ SLICE = "_slice"
 PLACE = "_place"
 
 
-def slice_in_order(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
+def slice_in_order(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
     """Sort the rows across the cluster, noting each one's slice and its place in the order.
 
     The result is stored, because Spark draws the slice borders anew for every computation, and

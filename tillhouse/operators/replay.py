@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.actions import INSERTED, KEPT, action_is, marked
-from tillhouse.functions.versions import version_span
+from tillhouse.functions.versions import END_OF_TIME, moment, version_span
 from tillhouse.model import Dimension, ForeignKey
 from tillhouse.operators.history import close_versions, missing_members
 from tillhouse.operators.keys import assign_keys
@@ -83,19 +83,38 @@ def members_by_delivery(
     spans = candidate_members(in_play, link.to_all_versions(), "_since", "_until")
     if newest_only:
         spans = spans.groupBy(*fields, "_since", "_until").agg(F.max(key).alias(key))
-    delivery = F.col("loaded_at")
-    found = (
-        lines.select(*fields, "loaded_at")
-        .distinct()
-        .join(spans, list(fields))
-        .where(F.col("_since").isNull() | (F.col("_since") <= delivery))
-        .where(F.col("_until").isNull() | (F.col("_until") > delivery))
-    )
+    found = _within_spans(lines.select(*fields, "loaded_at").distinct(), spans, link)
     if newest_only:
         return found.groupBy(*fields, "loaded_at").agg(F.max(key).alias(key))
     return found.select(*fields, "loaded_at", key)
 
 
+def _within_spans(deliveries: DataFrame, spans: DataFrame, link: ForeignKey) -> DataFrame:
+    """Pair each member's deliveries with those of its spans that are open at the time.
+
+    One timeline per member numbers its deliveries, and turns each span into a range of those
+    numbers. So no delivery is compared with the spans that it misses.
+    """
+    fields, key = link.fields, link.column
+    ends = F.posexplode(F.array("_since", F.coalesce("_until", moment(END_OF_TIME))))
+    is_delivery = F.isnull("_end")
+    so_far = Window.partitionBy(*fields).orderBy("loaded_at", is_delivery)
+    timeline = (
+        spans.select(*fields, key, ends.alias("_end", "loaded_at"))
+        .unionByName(deliveries.dropna(), allowMissingColumns=True)
+        .withColumn("_number", F.count_if(is_delivery).over(so_far))
+    )
+    before, last = (F.max(F.when(F.col("_end") == end, F.col("_number"))) for end in (0, 1))
+    covered = (
+        timeline.where(~is_delivery)
+        .groupBy(*fields, key)
+        .agg((before + 1).alias("_first"), last.alias("_last"))
+        .where("_first <= _last")
+        .select(*fields, key, F.explode(F.sequence("_first", "_last")).alias("_number"))
+    )
+    return timeline.where(is_delivery).drop(key).join(covered, [*fields, "_number"])
+
+
 def _loads_per_member(source: DataFrame) -> DataFrame:
     """One row per member and delivery, describing that load and the member's next one.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
@@ -12,24 +13,30 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.versions import moment
 from tillhouse.model import Dimension, Model
+from tillhouse.plans.dropped import dropped_table, hold_dropped_lines
 from tillhouse.plans.ingest import highest_line_id
-from tillhouse.plans.loads import run_load
+from tillhouse.plans.loads import Scope, run_load
 from tillhouse.plans.runs import LOAD_LOG, LoadReport, Status
-from tillhouse.plans.settings import LoadSettings
+from tillhouse.plans.settings import LoadSettings, now
 from tillhouse.plans.staging import is_malformed, landed_lines, trim_lines
 from tillhouse.sources.values import from_values
 from tillhouse.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def load_new_lines(
     warehouse: Warehouse, model: Model, settings: LoadSettings | None = None
 ) -> LoadReport | None:
     """The routine load: just the lines landed since it last worked, or None if there are none.
 
+    A later delivery corrects an earlier one, whether or not a run came between them. Lines that
+    the fact cannot take are held in its ``dropped_table`` before the bookmark passes them.
+
     The run's last line is noted before it starts. After a failure, the next call therefore
     restarts that very run, and lines that have landed in the meantime wait for the call after it.
     """
-    begun, finished = f"begun_to_line:{model.name}", f"finished_to_line:{model.name}"
+    begun, finished = _bookmarks(model)
     notes = warehouse.snapshot(LOAD_LOG).notes
     loaded = notes.get(finished)
     last = highest_line_id(warehouse) if notes.get(begun) == loaded else notes[begun]
@@ -40,12 +47,37 @@ def load_new_lines(
         lines = lines.where(F.col("line_id") > loaded)
 
     warehouse.note(LOAD_LOG, {begun: last})
+    settings = replace(settings or LoadSettings(), latest_wins=True)
     report = run_load(warehouse, model, lines, settings, run_id=f"{model.name}-to-line-{last}")
+    if settings.per_delivery and not report.failure:
+        # Catching up leaves out sales that came before their members. By now these fit.
+        plain = replace(settings, per_delivery=False)
+        run_load(warehouse, model, lines, plain, scope=Scope.FACTS).raise_on_failure()
     if not report.failure:
+        if held := hold_dropped_lines(warehouse, model.fact, lines):
+            _log.warning("%d lines are not loaded; see %s", held, dropped_table(model.fact).name)
         warehouse.note(LOAD_LOG, {finished: last})
     return report
 
 
+def reload_dropped_lines(
+    warehouse: Warehouse, model: Model, load_time: datetime | None = None
+) -> LoadReport:
+    """Merge the held lines that fit by now, because members have come or the calendar has grown.
+
+    The others stay held, with their present reason. A routine load must not be left unfinished.
+    """
+    begun, finished = map(warehouse.snapshot(LOAD_LOG).notes.get, _bookmarks(model))
+    if begun != finished:
+        raise RuntimeError(f"Finish the load up to line {begun} first; it may correct held lines")
+    held = warehouse.read(dropped_table(model.fact), missing_ok=True).drop("reason")
+    settings = LoadSettings(load_time or now(), latest_wins=True)
+    report = run_load(warehouse, model, held, settings, scope=Scope.FACTS)
+    if not report.failure:
+        hold_dropped_lines(warehouse, model.fact, held)
+    return report
+
+
 def load_in_turn(
     warehouse: Warehouse, model: Model, landing: DataFrame, settings: LoadSettings
 ) -> dict[datetime, LoadReport]:
@@ -100,6 +132,11 @@ def delivery_summary(
     )
 
 
+def _bookmarks(model: Model) -> tuple[str, str]:
+    """The notes on the load log for the last line of the latest run begun, and finished."""
+    return f"begun_to_line:{model.name}", f"finished_to_line:{model.name}"
+
+
 def _check_lines(landing: DataFrame) -> DataFrame:
     return (
         trim_lines(landing)

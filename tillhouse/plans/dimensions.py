@@ -48,7 +48,7 @@ def plan_history(load: Load, dimension: Dimension) -> Change:
     settings = load.settings
     parent = dimension.parent
     parents = parent and candidate_members(read_members(warehouse, parent), parent)
-    source = load.scratch.keep(source_rows(trim_lines(load.landing), dimension, parents))
+    source = load.scratch.keep(source_rows(load, dimension, parents))
     highest = highest_key(warehouse, dimension)
     current = current_partitions(dimension.table)
     stored = warehouse.read(dimension.table, current, missing_ok=True)
@@ -87,17 +87,28 @@ def append_members(
 
 
 def source_rows(
-    lines: DataFrame, dimension: Dimension, parents: DataFrame | None, per: Sequence[str] = ()
+    load: Load, dimension: Dimension, parents: DataFrame | None, per: Sequence[str] = ()
 ) -> DataFrame:
-    """The distinct members in the trimmed lines, under the dimension's column names.
+    """The distinct members in the landed lines, under the dimension's column names.
 
     A member comes once for each of the ``parents`` of its name, and not at all without one.
     With ``per``, members are distinct, and parents found, for each value of those columns.
     """
-    members = lines.select(*dimension.fields, *per).distinct()
+    lines = trim_lines(load.landing)
+    latest_wins = load.settings.latest_wins and not per
+    if latest_wins:
+        members = lines.groupBy(*dimension.fields).agg(F.max("loaded_at").alias("loaded_at"))
+    else:
+        members = lines.select(*dimension.fields, *per).distinct()
     if dimension.parent:
-        members = lookup(members, parents, [*dimension.parent.fields, *per], skewed_like=lines)
-    return as_stored(members, dimension).select(*dimension.columns, *per)
+        found_by = [*dimension.parent.fields, *per]
+        members = lookup(members, parents, found_by, skewed_like=load.hot_keys or lines)
+    members = as_stored(members, dimension)
+    if latest_wins:
+        members = load.scratch.keep(members.withColumn("member", F.struct(*dimension.business_key)))
+        latest = members.groupBy("member").agg(F.max("loaded_at").alias("loaded_at"))
+        members = lookup(members, latest, ["member", "loaded_at"], "left_semi")
+    return members.select(*dimension.columns, *per)
 
 
 def landed_names(

@@ -9,24 +9,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.actions import ACTION, INSERTED, UPDATED, action_is
-from tillhouse.functions.parsing import parse_date
+from tillhouse.functions.calendar import Calendar
 from tillhouse.functions.versions import moment
 from tillhouse.model import Fact
 from tillhouse.operators.facts import (
     PerForeignKey,
     as_changes,
+    hot_members,
+    latest_sales,
     match_nothing,
     match_stored,
     of_orders,
     sum_sales,
+    with_business_keys,
     with_member_keys,
 )
 from tillhouse.operators.lookup import lookup, sliver
 from tillhouse.operators.members import newest_members
 from tillhouse.operators.upsert import update_matching
+from tillhouse.plans.calendar import stored_calendar
 from tillhouse.plans.dimensions import read_members
 from tillhouse.plans.settings import Load
-from tillhouse.plans.staging import malformed_lines, stage_lines, trim_lines
+from tillhouse.plans.staging import malformed_lines, stage_lines
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import MEASURES, Table
@@ -56,10 +60,25 @@ def plan_fact(load: Load, fact: Fact) -> Change:
     Stored sales take the new measures and keep their keys.
     """
     report_malformed(load, fact)
-    lines = stage_lines(load.landing)
-    sales = find_stored(load, fact, sum_sales(lines, fact, load.settings.calendar))
-    keyed = with_member_keys(sales, current_members(load.warehouse, fact), lines)
-    return plan_merge(load.warehouse, fact.table, as_changes(keyed, fact), fact.keys, load.scratch)
+    return plan_sales(load, fact, _keyed_sales(load, fact))
+
+
+def plan_sales(load: Load, fact: Fact, sales: DataFrame) -> Change:
+    """Merge summed sales that have their keys. Partitions without any are not even read."""
+    warehouse, scratch = load.warehouse, load.scratch
+    if not warehouse.snapshot(fact.table).folders:
+        return Change(fact.table, as_changes(match_nothing(sales, fact), fact), appends=True)
+    sales = scratch.keep(sales)
+    stored = warehouse.read(fact.table, warehouse.partitions_of(fact.table, sales))
+    resent = sliver(of_orders(stored.select(*fact.keys), sales).distinct(), scratch)
+    resent = scratch.keep(with_business_keys(resent, all_versions(warehouse, fact)))
+    changes = as_changes(match_stored(sales, resent, fact), fact)
+    return plan_merge(warehouse, fact.table, changes, fact.keys, scratch)
+
+
+def load_calendar(load: Load, fact: Fact) -> Calendar:
+    """The days on which this load keeps sales: those of the date dimension, if there is one."""
+    return stored_calendar(load.warehouse, fact.dates, load.settings.calendar)
 
 
 def report_malformed(load: Load, fact: Fact) -> None:
@@ -76,31 +95,14 @@ def report_malformed(load: Load, fact: Fact) -> None:
         _log.warning(message)
 
 
-def find_stored(load: Load, fact: Fact, sales: DataFrame) -> DataFrame:
-    """``match_stored`` for the landed sales. Periods that no line mentions are not even read."""
-    warehouse = load.warehouse
-    lines = trim_lines(load.landing)
-    if not warehouse.snapshot(fact.table).folders:
-        return match_nothing(sales, fact)
-    spellings = lines.select("order_date").distinct()
-    days = spellings.withColumn("order_date", parse_date(F.col("order_date")))
-    periods = warehouse.partitions_of(fact.table, load.settings.calendar.with_key(days, "order"))
-    stored = warehouse.read(fact.table, periods, missing_ok=True).select(*fact.keys)
-    resent = sliver(of_orders(stored, lines).distinct(), load.scratch)
-    return match_stored(sales, resent, fact, all_versions(warehouse, fact))
-
-
 def plan_merge(
     warehouse: Warehouse, table: Table, changes: DataFrame, on: Sequence[str], scratch: Scratch
 ) -> Change:
     """Apply rows that are marked as inserted or updated. Updates find their rows by ``on``.
 
-    ``on`` has to determine a row's partition.
+    ``on`` has to determine a row's partition. ``changes`` is read twice.
     """
-    if not warehouse.snapshot(table).folders:
-        return Change(table, changes, appends=True)
-    changes = scratch.keep(changes)
-    updates = sliver(changes.where(action_is(UPDATED)), scratch)
+    updates = scratch.keep(changes.where(action_is(UPDATED)))
     touched = warehouse.partitions_of(table, updates)
     return _merged(warehouse, table, touched, changes.where(action_is(INSERTED)), updates, on)
 
@@ -113,11 +115,9 @@ def merge_by_order(load: Load, fact: Fact) -> DataFrame:
     """
     warehouse = load.warehouse
     table = fact.table
-    lines = stage_lines(load.landing)
-    sales = sum_sales(lines, fact, load.settings.calendar)
-    sales = with_member_keys(sales, current_members(warehouse, fact), lines)
-    sales = load.scratch.keep(sales.select(*fact.keys, *MEASURES))
-    stored = warehouse.read(table, missing_ok=True)
+    sales = load.scratch.keep(_keyed_sales(load, fact).select(*fact.keys, *MEASURES))
+    stored = warehouse.read(table, missing_ok=True).select("order_id", "order_date_key")
+    stored = sliver(of_orders(stored, sales), load.scratch)
     outcomes = load.scratch.keep(_order_outcomes(sales, stored))
 
     actions = outcomes.select("order_id", F.col("outcome").alias(ACTION))
@@ -142,6 +142,14 @@ def all_versions(warehouse: Warehouse, fact: Fact) -> PerForeignKey:
     return {link: warehouse.read(link.table, missing_ok=True) for link in fact.foreign_keys}
 
 
+def _keyed_sales(load: Load, fact: Fact) -> DataFrame:
+    lines = stage_lines(load.landing)
+    summed = latest_sales if load.settings.latest_wins else sum_sales
+    sales = summed(lines, fact, load_calendar(load, fact))
+    members = current_members(load.warehouse, fact)
+    return with_member_keys(sales, members, load.hot_keys or hot_members(lines, fact))
+
+
 def _order_outcomes(sales: DataFrame, stored: DataFrame) -> DataFrame:
     known = stored.select("order_id").distinct().withColumn("known", F.lit(True))
     outcome = (

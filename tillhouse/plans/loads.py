@@ -12,13 +12,15 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.actions import INSERTED, marked
-from tillhouse.model import DateDimension, Dimension, Model, NameDimension, Step
+from tillhouse.model import DateDimension, Dimension, Fact, Model, NameDimension, Step
+from tillhouse.operators.lookup import HotKeys
+from tillhouse.plans.calendar import plan_calendar
 from tillhouse.plans.dimensions import plan_history, plan_names, plan_overwrite
 from tillhouse.plans.facts import plan_fact
 from tillhouse.plans.replay import plan_replay
 from tillhouse.plans.runs import LoadReport, Run, Status
 from tillhouse.plans.settings import Load, LoadSettings
+from tillhouse.plans.staging import trim_lines
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.snapshots import Snapshot
 from tillhouse.sources.warehouse import Change, Warehouse
@@ -76,10 +78,14 @@ def run_load(
     unfinished = [step for step in steps if not run.finished_earlier(step)]
     for step in unfinished:
         run.set_status(step.name, Status.SKIPPED if step.name in skip else Status.PENDING)
+    due = [step for step in unfinished if step.name not in skip]
+    per = ["loaded_at"] if settings.per_delivery else []
+    looked_up = [[*link.fields, *per] for step in due for link in step.foreign_keys]
+    settings = replace(settings, load_time=run.load_time)
     with Scratch(warehouse.spark) as scratch:
-        load = Load(warehouse, landing, replace(settings, load_time=run.load_time), scratch)
+        load = Load(warehouse, landing, settings, scratch, HotKeys(trim_lines(landing), *looked_up))
         plan = partial(_plan, load, {step.table for step in steps if step.name not in skip})
-        for wave in _waves([step for step in unfinished if step.name not in skip]):
+        for wave in _waves(due):
             if not _load_wave(warehouse, run, plan, wave):
                 break
     return _logged(run.close([step.name for step in steps]))
@@ -96,6 +102,7 @@ def _waves(steps: Sequence[Step]) -> list[list[_TableSteps]]:
     for _, sharing in groupby(steps, key=lambda step: step.table):
         table_steps = list(sharing)
         needed = {link.table for link in table_steps[0].foreign_keys}
+        needed |= {step.dates for step in table_steps if isinstance(step, Fact)}
         if any(others[0].table in needed for others in waves[-1]):
             waves.append([])
         waves[-1].append(table_steps)
@@ -132,8 +139,7 @@ def _plan(load: Load, loaded: Collection[Table], steps: _TableSteps) -> Change:
     step = steps[0]
     match step:
         case DateDimension():
-            days = load.settings.calendar.days(load.warehouse.spark)
-            return Change(step.table, marked(days, INSERTED))
+            return plan_calendar(load.warehouse, step.table, load.settings.calendar)
         case _ if load.settings.per_delivery:
             return plan_replay(load, steps, loaded)
         case NameDimension():

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.actions import INSERTED, KEPT, action_is, marked
 from tillhouse.functions.measures import latest_measures
 from tillhouse.model import NAMES, Dimension, Fact, ForeignKey, NameDimension, Step
-from tillhouse.operators.facts import as_changes, sum_sales, with_member_keys
+from tillhouse.operators.facts import hot_members, sum_sales, with_member_keys
 from tillhouse.operators.replay import members_by_delivery, replay_additions, replay_changes
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.dimensions import (
@@ -25,7 +25,7 @@ from tillhouse.plans.dimensions import (
     read_members,
     source_rows,
 )
-from tillhouse.plans.facts import find_stored, plan_merge, report_malformed
+from tillhouse.plans.facts import load_calendar, plan_sales, report_malformed
 from tillhouse.plans.settings import Load
 from tillhouse.plans.staging import stage_lines, trim_lines
 from tillhouse.sources.warehouse import Change, Warehouse
@@ -44,7 +44,7 @@ def plan_replay(load: Load, steps: Sequence[Step], replayed: Collection[Table])
             return _replay_dimension(load, NAMES, landed_names(lines, steps, per=["loaded_at"]))
         case Dimension(keeps_history=True, parent=parent):
             parents = parent and _members(load, parent, replayed, newest_only=False)
-            return _replay_dimension(load, step, source_rows(lines, step, parents, ["loaded_at"]))
+            return _replay_dimension(load, step, source_rows(load, step, parents, ["loaded_at"]))
         case Fact() if all(link.current_only for link in step.foreign_keys):
             return _replay_fact(load, step, replayed)
     raise ValueError(f"{step.table.name} cannot be replayed: its model keeps no history")
@@ -115,12 +115,11 @@ def _replay_fact(load: Load, fact: Fact, replayed: Collection[Table]) -> Change:
         fact.foreign_keys,
     )
     lines = stage_lines(load.landing)
-    delivered = sum_sales(lines, fact, load.settings.calendar, per=["loaded_at"])
+    delivered = sum_sales(lines, fact, load_calendar(load, fact), per=["loaded_at"])
     first_keys = [F.min_by(key, "loaded_at").alias(key) for key in fact.member_keys]
     sales = (
-        with_member_keys(delivered, dict(members), lines)
+        with_member_keys(delivered, dict(members), load.hot_keys or hot_members(lines, fact))
         .groupBy(*fact.identity)
         .agg(*first_keys, *latest_measures())
     )
-    changes = as_changes(find_stored(load, fact, sales), fact)
-    return plan_merge(load.warehouse, fact.table, changes, fact.keys, load.scratch)
+    return plan_sales(load, fact, sales)

@@ -7,7 +7,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
+from tillhouse.functions.calendar import Calendar
+from tillhouse.operators.lookup import HotKeys
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse
 
@@ -24,19 +25,23 @@ class LoadSettings:
     Attributes:
         load_time: when closed versions end and new ones begin. One time for the whole load
             leaves no gap between versions.
-        calendar: the days on which sales may be ordered and shipped.
+        calendar: the days that the date dimension is to have; by default, those that it has. Sales
+            must be ordered and shipped on days of the stored calendar.
         strict: fail the fact load on a malformed date or number instead of reading it as null.
         null_safe: whether null equals null when versions are compared.
+        latest_wins: a sale or member that several deliveries bring is taken from the latest one
+            alone. Otherwise all lines of a sale are summed, and all descriptions become current.
         per_delivery: catch up on missed runs. The warehouse ends as if it had been loaded once
             per delivery, oldest first, each time at the delivery's ``loaded_at``. The deliveries
             must therefore be later than the last load.
     """
 
     load_time: datetime = field(default_factory=now)
-    calendar: Calendar = DEFAULT_CALENDAR
+    calendar: Calendar | None = None
     strict: bool = False
     null_safe: bool = True
     per_delivery: bool = False
+    latest_wins: bool = False
 
     def __post_init__(self) -> None:
         if self.per_delivery and not self.null_safe:
@@ -45,9 +50,10 @@ class LoadSettings:
 
 @dataclass(frozen=True)
 class Load:
-    """Everything that the change to one table is planned from."""
+    """Everything that the change to one table is planned from. ``hot_keys`` are the lines'."""
 
     warehouse: Warehouse
     landing: DataFrame
     settings: LoadSettings
     scratch: Scratch
+    hot_keys: HotKeys | None = None

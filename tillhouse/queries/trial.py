@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.actions import INSERTED, action_is
+from tillhouse.functions.calendar import DEFAULT_CALENDAR
 from tillhouse.functions.versions import millisecond_text
 from tillhouse.model import Dimension, Model
 from tillhouse.plans.loads import run_load
@@ -18,7 +19,7 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import Table
 
 # Trials run at a fixed time, so that two of them can be compared.
-TRIAL = LoadSettings(load_time=datetime(2027, 1, 1))
+TRIAL = LoadSettings(datetime(2027, 1, 1), DEFAULT_CALENDAR)
 
 
 def read(spark: SparkSession, root: str, *tables: Table) -> list[DataFrame]:
