@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
@@ -12,13 +13,13 @@ from tests.support.by_hand import read_upload, trimmed
 from tests.support.duck import run_duckdb
 from tests.support.messy import read_table, write_tables
 from tests.support.rows import FEBRUARY, JANUARY, MARCH, bag, csv_of, dicts, line
-from tillhouse import Warehouse, ingest_export, ingest_uploads, read_upload_folder
+from tillhouse import Warehouse, ingest_export, ingest_folder, ingest_uploads, read_upload_folder
 from tillhouse.plans.ingest import UPLOAD_HISTORY, UPLOAD_QUARANTINE
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.landing import ingest_csv_files
 from tillhouse.queries.loads import csv_to_warehouse
 from tillhouse.queries.streams import stream_csv_ingest
-from tillhouse.sources.uploads import BAD_QUOTING, WRONG_LENGTH, read_records
+from tillhouse.sources.uploads import BAD_ENCODING, BAD_QUOTING, WRONG_LENGTH, read_records
 from tillhouse.sources.values import from_values
 from tillhouse.tables import LANDING_SALES, SALES_FILES, SOURCE_FIELDS
 
@@ -133,7 +134,7 @@ def test_a_bulk_export_lands_once_and_whole_or_not_at_all(warehouse, tmp_path):
     export = tmp_path / "export.csv"
     lines = [line(product_name='Fork 4", "Deluxe"\nC:\\'), line(city=" Ashby ", profit=None)]
     export.write_text(csv_of(*lines))
-    assert [ingest_export(warehouse, str(export), JANUARY) for _ in range(2)] == [2, 2]
+    assert [ingest_export(warehouse, str(export), JANUARY) for _ in range(2)] == [2, 0]
 
     export.write_text(csv_of(line()) + "Total,3\n")
     with pytest.raises(Exception, match="FAILFAST"):
@@ -141,6 +142,56 @@ def test_a_bulk_export_lands_once_and_whole_or_not_at_all(warehouse, tmp_path):
     assert dicts(warehouse.read(LANDING_SALES).orderBy("line_id").select(*SOURCE_FIELDS)) == lines
 
 
+@pytest.mark.parametrize("bulk", [False, True])
+def test_a_folder_lands_exactly_what_is_new(warehouse, tmp_path, bulk):
+    folder = tmp_path / "up loads"
+    bodies = {f"{shop}/sales.csv": csv_of(line(row_id=shop)) for shop in ("a", "é [1] 5%+")}
+    for name, body in (bodies | {"zero.csv": "", "header.csv": csv_of()}).items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(body.encode())
+    assert ingest_folder(warehouse, str(folder), JANUARY, bulk=bulk) == 2
+
+    # One path is reused. The other file is damaged but looks unchanged, and so must stay unread.
+    reused, unchanged = (folder / name for name in bodies)
+    reused.write_text(csv_of(line(row_id="later")))
+    times = unchanged.stat()
+    unchanged.write_text('header\n"')
+    os.utime(unchanged, ns=(times.st_atime_ns, times.st_mtime_ns))
+    assert ingest_folder(warehouse, f"{folder}/*", FEBRUARY, bulk=bulk) == 1
+
+    landed = warehouse.read(LANDING_SALES)
+    assert bag(landed, "line_id") == Counter([(1,), (2,), (3,)])
+    assert bag(landed, "row_id") == Counter([("a",), ("é [1] 5%+",), ("later",)])
+    assert bag(warehouse.read(UPLOAD_HISTORY), "file_name", "status") == Counter(
+        [(name, "landed") for name in (*bodies, "a/sales.csv")]
+        + [("zero.csv", "empty"), ("header.csv", "empty")]
+    )
+
+
+def test_another_encoding_is_refused_unless_it_is_named(spark, warehouse, tmp_path):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    (folder / "old.csv").write_bytes(csv_of(line(city="Zoë €")).encode("windows-1252"))
+    (folder / "zero.csv").touch()
+    assert ingest_uploads(warehouse, read_upload_folder(spark, str(folder)), JANUARY) == 0
+    assert bag(warehouse.read(UPLOAD_QUARANTINE), "problem") == {(BAD_ENCODING,): 1}
+    assert bag(warehouse.read(UPLOAD_HISTORY), "status") == {("rejected",): 1, ("empty",): 1}
+
+    other = warehouse.sandbox()
+    with pytest.raises(Exception, match="INVALID_UTF8_STRING"):
+        ingest_export(other, str(folder), JANUARY)
+    for target, bulk in [(warehouse, False), (other, True)]:
+        ingest_folder(target, str(folder), JANUARY, bulk=bulk, encoding="windows-1252")
+        assert bag(target.read(LANDING_SALES), "city") == {("Zoë €",): 1}
+
+
+def test_two_uploads_of_one_name_are_an_error(spark, warehouse):
+    upload = uploads_of(spark, twice=csv_of(line()))
+    with pytest.raises(Exception, match="Two uploads are named twice"):
+        ingest_uploads(warehouse, upload.union(upload), JANUARY)
+    assert warehouse.tables() == []
+
+
 def test_a_run_that_breaks_off_lands_nothing_twice(spark, warehouse):
     class Breaking(Warehouse):
         def publish(self, snapshot):

@@ -13,7 +13,13 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import running_total
 from tillhouse.plans.staging import landed_lines
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.uploads import BAD_QUOTING, WRONG_LENGTH, read_export, read_records
+from tillhouse.sources.uploads import (
+    WRONG_LENGTH,
+    list_uploads,
+    read_export,
+    read_records,
+    read_upload_folder,
+)
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import LANDING_SALES, SOURCE_FIELDS, Table, columns
 
@@ -22,7 +28,8 @@ UPLOAD_HISTORY = Table(
     T.StructType(
         columns(T.StringType(), "file_name", "status")
         + columns(T.LongType(), "landed_records", "rejected_records", "orders")
-        + columns(T.TimestampNTZType(), "loaded_at")
+        + columns(T.TimestampNTZType(), "loaded_at", "arrived_at")
+        + columns(T.StringType(), "digest")
     ),
 )
 UPLOAD_QUARANTINE = Table("upload_quarantine")
@@ -31,55 +38,55 @@ _HIGHEST_LINE = "highest_line_id"
 
 
 def ingest_uploads(warehouse: Warehouse, uploads: DataFrame, loaded_at: datetime) -> int:
-    """Land the uploads whose file_name is new, as one delivery. Returns the lines landed.
+    """Land the uploads that are new, as one delivery. Returns the lines landed.
 
-    ``uploads`` has (file_name, arrived_at, body). Lines are numbered in order of arrival, so that
-    a higher line_id always means later news.
+    ``uploads`` has (file_name, arrived_at, body), and no name twice. A file is new unless one of
+    its name has brought the same records before. Landed lines are never replaced, and they are
+    numbered in order of arrival, so that a higher line_id always means later news.
+    """
+    with Scratch(warehouse.spark) as scratch:
+        records = scratch.keep(read_records(_unknown(warehouse, uploads, "arrived_at")))
+        return _land(warehouse, records, loaded_at, scratch)
 
-    The upload history is published last and decides what counts as landed. A run that breaks off
-    before that is repeated under the same batch name, which replaces whatever it had published.
+
+def ingest_folder(
+    warehouse: Warehouse,
+    folder: str,
+    loaded_at: datetime,
+    *,
+    bulk: bool = False,
+    encoding: str = "utf-8",
+) -> int:
+    """``ingest_uploads`` for the files below a folder. Those that are unchanged stay unopened.
+
+    With ``bulk`` they are trusted exports of any size, which land together or not at all.
     """
-    history = warehouse.snapshot(UPLOAD_HISTORY)
-    if history.folders:
-        uploads = uploads.join(warehouse.read(UPLOAD_HISTORY), "file_name", "left_anti")
-        if uploads.isEmpty():
+    spark = warehouse.spark
+    with Scratch(spark) as scratch:
+        listed = scratch.keep(_unknown(warehouse, list_uploads(spark, folder), "arrived_at"))
+        # No more paths than Spark's own listing of the folder holds.
+        due = [row.uri for row in listed.select("uri").collect()]
+        if not due:
             return 0
-    batch = f"ingest-{history.version + 1}"
-    highest = highest_line_id(warehouse)
-    delivery = moment(loaded_at).alias("loaded_at")
-
-    with Scratch(warehouse.spark) as scratch:
-        records = scratch.keep(read_records(uploads))
-        files = scratch.keep(_with_records_before(_describe_files(records), scratch))
-        line_id = (F.col("records_before") + F.col("record_no") + highest).alias("line_id")
-        sound = records.where("record_no IS NOT NULL AND problem IS NULL")
-        lines = lookup(sound, files.select("file_name", "records_before"), ["file_name"]).select(
-            line_id, delivery, *SOURCE_FIELDS, "file_name"
-        )
-        rejected = records.where("problem IS NOT NULL").select(
-            "file_name", delivery, "record_no", "record", "problem"
-        )
-        outcomes = files.select("*", delivery).select(*UPLOAD_HISTORY.schema.names)
-        landed, *_ = warehouse.apply_all(
-            [
-                _landing(lines, batch, highest),
-                Change(UPLOAD_QUARANTINE, rejected, appends=True, batch=batch),
-                Change(UPLOAD_HISTORY, outcomes, appends=True),
-            ]
-        )
-    return landed.notes["lines"]
+        read = read_export if bulk else read_upload_folder
+        rows = read(spark, folder, encoding=encoding, only=due)
+        records = scratch.keep(rows if bulk else read_records(rows))
+        blank = listed.join(records.select("file_name").distinct(), "file_name", "left_anti")
+        records = records.unionByName(blank.drop("uri"), allowMissingColumns=True)
+        return _land(warehouse, records, loaded_at, scratch)
 
 
 def ingest_export(warehouse: Warehouse, path: str, loaded_at: datetime) -> int:
-    """Land a trusted bulk export of any size, whole or not at all. Returns the lines landed.
+    """Land a trusted bulk export, a file or a folder, unless it has landed before."""
+    return ingest_folder(warehouse, path, loaded_at, bulk=True)
 
-    Lines are numbered in their order within each file. Landing the same path again replaces them.
-    """
+
+def land_lines(warehouse: Warehouse, lines: DataFrame) -> int:
+    """Land rows with the landing table's columns. Their line_ids are moved above all others."""
     highest = highest_line_id(warehouse)
-    line_id = (F.monotonically_increasing_id() + (highest + 1)).alias("line_id")
-    records = read_export(warehouse.spark, path)
-    lines = records.select(line_id, moment(loaded_at).alias("loaded_at"), "*")
-    return warehouse.apply(_landing(lines, f"export-{path}", highest)).notes["lines"]
+    lowest = lines.agg(F.min("line_id")).first()[0] or 0
+    moved = lines.withColumn("line_id", F.col("line_id") - lowest + (highest + 1))
+    return warehouse.apply(_landing(moved, None, highest)).notes["lines"]
 
 
 def highest_line_id(warehouse: Warehouse) -> int:
@@ -90,7 +97,54 @@ def highest_line_id(warehouse: Warehouse) -> int:
     return landed_lines(warehouse).agg(F.max("line_id")).first()[0] or 0
 
 
-def _landing(lines: DataFrame, batch: str, highest: int) -> Change:
+def _unknown(warehouse: Warehouse, files: DataFrame, mark: str) -> DataFrame:
+    """The files for which the upload history has no row with the same name and ``mark``."""
+    if not warehouse.has(UPLOAD_HISTORY):
+        return files
+    history = warehouse.read(UPLOAD_HISTORY).to(UPLOAD_HISTORY.schema)
+    if mark == "arrived_at":
+        # A rejected file may be readable in another encoding, so it is looked at again.
+        history = history.where("status != 'rejected'")
+    # A history that was written without digests knows its files by name alone.
+    known = history.select("file_name", mark, F.isnull("digest")).toDF("name", "mark", "any")
+    is_same = F.col(mark).eqNullSafe(F.col("mark")) | F.col("any")
+    return files.join(known, (F.col("file_name") == F.col("name")) & is_same, "left_anti")
+
+
+def _land(warehouse: Warehouse, records: DataFrame, loaded_at: datetime, scratch: Scratch) -> int:
+    """Write the records of the new files to the landing table or the quarantine.
+
+    The upload history is published last and decides what counts as landed. A run that breaks off
+    before that is repeated under the same batch name, which replaces whatever it had published.
+    """
+    files = _with_records_before(_unknown(warehouse, _describe_files(records), "digest"), scratch)
+    files = scratch.keep(files)
+    history = warehouse.snapshot(UPLOAD_HISTORY)
+    if history.folders and files.isEmpty():
+        return 0
+    batch = f"ingest-{history.version + 1}"
+    highest = highest_line_id(warehouse)
+    delivery = moment(loaded_at).alias("loaded_at")
+    offset = F.col("records_before") - F.col("first_record") + (highest + 1)
+    records = lookup(records, files.select("file_name", offset.alias("offset")), ["file_name"])
+    lines = records.where("record_no IS NOT NULL AND problem IS NULL").select(
+        F.expr("offset + record_no").alias("line_id"), delivery, *SOURCE_FIELDS, "file_name"
+    )
+    rejected = records.where("problem IS NOT NULL").select(
+        "file_name", delivery, F.col("record_no").cast("int"), "record", "problem"
+    )
+    outcomes = files.select("*", delivery).select(*UPLOAD_HISTORY.schema.names)
+    landed, *_ = warehouse.apply_all(
+        [
+            _landing(lines, batch, highest),
+            Change(UPLOAD_QUARANTINE, rejected, appends=True, batch=batch),
+            Change(UPLOAD_HISTORY, outcomes, appends=True),
+        ]
+    )
+    return landed.notes["lines"]
+
+
+def _landing(lines: DataFrame, batch: str | None, highest: int) -> Change:
     notes = {_HIGHEST_LINE: F.greatest(F.max("line_id"), F.lit(highest)), "lines": F.count("*")}
     return Change(LANDING_SALES, lines, appends=True, batch=batch, notes=notes)
 
@@ -98,13 +152,19 @@ def _landing(lines: DataFrame, batch: str, highest: int) -> Change:
 def _describe_files(records: DataFrame) -> DataFrame:
     """One row per file: what becomes of it, and how many records and orders it brings."""
     wrong_length = F.count_if(F.col("problem") == WRONG_LENGTH)
+    is_repeated = F.count_if(F.coalesce("record_no", F.lit(1)) == 1) > 1
+    contents = [F.coalesce(name, F.lit("")) for name in ("problem", "record", *SOURCE_FIELDS)]
     status = (
-        F.when(F.bool_or(F.col("problem") == BAD_QUOTING), "rejected")
+        F.when(is_repeated, F.raise_error(F.concat(F.lit("Two uploads are named "), "file_name")))
+        .when(F.bool_or(F.col("problem") != WRONG_LENGTH), "rejected")
         .when(F.count("record_no") == 0, "empty")
         .otherwise("landed")
     )
-    return records.groupBy("file_name", "arrived_at").agg(
+    return records.groupBy("file_name").agg(
         status.alias("status"),
+        F.max("arrived_at").alias("arrived_at"),
+        F.sum(F.xxhash64(*contents).cast("decimal(20, 0)")).cast("string").alias("digest"),
+        F.min("record_no").alias("first_record"),
         (F.count("record_no") - wrong_length).alias("landed_records"),
         wrong_length.alias("rejected_records"),
         F.count_distinct(F.trim("order_id")).alias("orders"),

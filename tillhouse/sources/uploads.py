@@ -2,18 +2,26 @@
 
 Spark's CSV reader mends stray quotes, pads short records and lets an unclosed quote swallow the
 rest of a file, all without a word. A damaged upload would land as plausible, wrong lines. So a
-file's quoting and each record's length are checked first, and only sound records are parsed.
+file's encoding and quoting and each record's length are checked before anything is parsed.
+
+A file is known by its path below the folder that is read, so equal names in two subfolders differ.
 """
 
 from __future__ import annotations
 
-from urllib.parse import quote
+import codecs
+import re
+from collections.abc import Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.files import Files
+from tillhouse.sources.values import from_values
 from tillhouse.tables import EXTRACT_SCHEMA
 
+BAD_ENCODING = "invalid_utf8"
 BAD_QUOTING = "stray_or_unclosed_quote"
 WRONG_LENGTH = "wrong_field_count"
 
@@ -32,44 +40,76 @@ _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
 # follow. They pass it percent-encoded, as must the two characters that decoding would change.
 _ENCODED_CHARACTERS = "%+\0\uffff"
 
+_SCHEME = r"^[^:/]+:(//[^/]*)?"
+_WILDCARD = r"[*?\[\]{}\\]"
+
 
-def read_upload_folder(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
-    """The files in a folder as uploads: (file_name, arrived_at, body), one row for each.
+def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, uri, arrived_at) of all files below a folder, without opening any.
+
+    Spark's readers give no row for a file of zero bytes. It is listed with a null arrived_at.
+    """
+    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    listed = from_values(spark, zip(found.inputFiles()), "uri string")
+    named = listed.withColumn("file_name", _name_below(spark, folder, "uri"))
+    return named.join(found.select(*_origin(spark, folder)), "file_name", "left")
+
+
+def read_upload_folder(
+    spark: SparkSession,
+    folder: str,
+    *,
+    stream: bool = False,
+    encoding: str = "utf-8",
+    only: Sequence[str] = (),
+) -> DataFrame:
+    """The files below a folder as uploads: (file_name, arrived_at, body), one row for each.
 
     Quoted line breaks make a CSV file unsplittable, so files are the unit of parallel reading.
+    ``encoding`` is UTF-8 or one with a byte per character, such as "windows-1252". ``only`` picks
+    files by their uri. With it, and in a stream, files of zero bytes give no row.
     """
     reader = spark.readStream if stream else spark.read
-    return reader.text(folder, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-        F.col("value").alias("body"),
-    )
-
-
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The source fields and file_name of trusted CSV files, through Spark's own reader.
-
-    It reads a file piece by piece, so there is no limit on its size. A record of the wrong
-    length fails the job, but quoting is not checked.
+    files = reader.text(_paths(only) or folder, wholetext=True, recursiveFileLookup=True)
+    body = _decoded(F.col("value").cast("binary"), encoding).alias("body")
+    uploads = files.select(*_origin(spark, folder), body)
+    if stream or only:
+        return uploads
+    empty = list_uploads(spark, folder).where("arrived_at IS NULL")
+    return uploads.union(empty.select("file_name", "arrived_at", F.lit("")))
+
+
+def read_export(
+    spark: SparkSession, path: str, *, encoding: str = "utf-8", only: Sequence[str] = ()
+) -> DataFrame:
+    """What ``read_records`` gives, for trusted CSV files and through Spark's own reader.
+
+    It reads a file piece by piece, so there is no limit on its size. A record of the wrong length
+    or encoding fails the job, but quoting is not checked. record_no may start at any number.
     """
-    records = spark.read.csv(
-        path, EXTRACT_SCHEMA, header=True, multiLine=True, mode="FAILFAST", **_CSV_OPTIONS
+    # This character set lets every byte through unchanged.
+    raw = "ISO-8859-1"
+    reader = spark.read.options(header=True, multiLine=True, mode="FAILFAST", **_CSV_OPTIONS)
+    paths = _paths(only) or path
+    records = reader.csv(paths, EXTRACT_SCHEMA, encoding=raw, recursiveFileLookup=True)
+    return records.select(
+        *_origin(spark, path),
+        (F.monotonically_increasing_id() + 1).alias("record_no"),
+        *[F.lit(None).cast("string").alias(name) for name in ("problem", "record")],
+        *[F.validate_utf8(_decoded(F.encode(c, raw), encoding)).alias(c) for c in records.columns],
     )
-    return records.withColumn("file_name", F.col("_metadata.file_name"))
 
 
 def read_records(uploads: DataFrame) -> DataFrame:
     """One row per record after the header, with its file_name, arrived_at and record_no.
 
     A sound record has the 21 source fields as untrimmed text, empty fields being null. Any other
-    has a ``problem`` and its text in ``record``. A file that is badly quoted, or has no records,
-    gives a single row without a record_no, so that every upload is accounted for.
+    has a ``problem`` and its text in ``record``. A file that is badly encoded or quoted, or has
+    no records, gives a single row without a record_no, so that every upload is accounted for.
     """
     unquoted = F.regexp_replace("record", _QUOTED, "")
     commas = F.octet_length("unquoted") - F.octet_length(F.replace("unquoted", F.lit(",")))
-    problem = F.when(~F.col("well_quoted"), BAD_QUOTING).when(
-        commas != len(EXTRACT_SCHEMA) - 1, WRONG_LENGTH
-    )
+    problem = F.coalesce("flaw", F.when(commas != len(EXTRACT_SCHEMA) - 1, WRONG_LENGTH))
     sound = F.isnull("problem")
     fields = F.from_csv(_encoded(F.col("record")), EXTRACT_SCHEMA.toDDL(), _CSV_OPTIONS)
     decoded = [f"url_decode(fields.{name}) AS {name}" for name in EXTRACT_SCHEMA.names]
@@ -83,6 +123,37 @@ def read_records(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _paths(uris: Sequence[str]) -> list[str]:
+    return [re.sub(_WILDCARD, r"\\\g<0>", unquote(uri)) for uri in uris]
+
+
+def _origin(spark: SparkSession, folder: str) -> list[Column]:
+    return [
+        _name_below(spark, folder, "_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+    ]
+
+
+def _name_below(spark: SparkSession, folder: str, uri: str) -> Column:
+    """A file's path below a folder or the fixed start of a pattern; else just its name."""
+    root = re.sub(_SCHEME, "", Files(spark, folder).absolute(folder))
+    root = re.sub(rf"/[^/]*{_WILDCARD}.*", "", root).rstrip("/") + "/"
+    path = F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), _SCHEME, "")
+    below = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
+    return below.otherwise(F.substring_index(path, "/", -1))
+
+
+def _decoded(octets: Column, encoding: str) -> Column:
+    """The bytes as text. Invalid UTF-8 stays as it is, to be found later."""
+    if codecs.lookup(encoding).name == "utf-8":
+        return octets.cast("string")
+    upper_half = bytes(range(128, 256))
+    characters = upper_half.decode(encoding, "replace")
+    if len(characters) != len(upper_half):
+        raise ValueError(f"{encoding} is neither UTF-8 nor an encoding of one byte per character")
+    return F.translate(F.decode(octets, "ISO-8859-1"), upper_half.decode("latin-1"), characters)
+
+
 def _encoded(text: Column) -> Column:
     for character in _ENCODED_CHARACTERS:
         text = F.replace(text, F.lit(character), F.lit(quote(character)))
@@ -91,12 +162,14 @@ def _encoded(text: Column) -> Column:
 
 def _split_into_records(uploads: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.coalesce("body", F.lit("")), _BYTE_ORDER_MARK, "")
+    is_well_quoted = F.col("text").rlike(_WELL_QUOTED_FILE)
+    flaw = F.when(~F.is_valid_utf8("body"), BAD_ENCODING).when(~is_well_quoted, BAD_QUOTING)
     with_header = F.regexp_extract_all("text", F.lit(_RECORD), 0)
-    records = F.when(F.col("well_quoted"), F.filter(with_header, lambda _, index: index > 0))
+    records = F.when(F.isnull("flaw"), F.filter(with_header, lambda _, index: index > 0))
     numbered = F.posexplode_outer(records).alias("record_no", "record")
     return (
         uploads.withColumn("text", text)
-        .withColumn("well_quoted", F.col("text").rlike(_WELL_QUOTED_FILE))
-        .select("file_name", "arrived_at", "well_quoted", numbered)
+        .withColumn("flaw", flaw)
+        .select("file_name", "arrived_at", "flaw", numbered)
         .withColumn("record_no", F.col("record_no") + 1)
     )
