@@ -27,7 +27,7 @@ def test_ingest_load_and_query(run, tmp_path):
     code, output = run("load-new", "--model", "star", "--strict")
     assert code == 1 and "5 success, 1 failed, 0 skipped; sales: MalformedLinesError" in output
 
-    # A correction lands before the restart. Loaded together with Monday, it would add to its sale.
+    # A correction lands before the restart. It waits for the run after that.
     (uploads / "tuesday.csv").write_text(csv_of(line(order_id="O2", sales="4")))
     assert run("ingest", str(uploads)) == (0, "Landed 1 lines\n")
     code, output = run("load-new", "--model", "star")

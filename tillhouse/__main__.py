@@ -8,18 +8,20 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
-from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
+from tillhouse.functions.calendar import Calendar
 from tillhouse.model import MODELS, NORMALIZED
 from tillhouse.plans.catalog import count_rows, run_sql
-from tillhouse.plans.deliveries import load_new_lines
-from tillhouse.plans.ingest import ingest_export, ingest_uploads
+from tillhouse.plans.deliveries import load_new_lines, reload_dropped_lines
+from tillhouse.plans.ingest import ingest_folder
 from tillhouse.plans.loads import Scope, run_load
 from tillhouse.plans.runs import LoadReport
 from tillhouse.plans.settings import LoadSettings, now
 from tillhouse.plans.staging import landed_lines
 from tillhouse.session import build_session
-from tillhouse.sources.uploads import read_upload_folder
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tables import BY_ORDER_DAY, BY_ORDER_MONTH
+
+_PERIODS = {"day": BY_ORDER_DAY, "month": BY_ORDER_MONTH}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -31,11 +33,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    if options.bulk:
-        landed = ingest_export(warehouse, options.folder, now())
-    else:
-        uploads = read_upload_folder(warehouse.spark, options.folder)
-        landed = ingest_uploads(warehouse, uploads, now())
+    landed = ingest_folder(
+        warehouse, options.folder, now(), bulk=options.bulk, encoding=options.encoding
+    )
     print(f"Landed {landed} lines")
     return 0
 
@@ -58,6 +58,15 @@ def _load_new(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _reported(load_new_lines(warehouse, MODELS[options.model], _settings(options)))
 
 
+def _load_dropped(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    return _reported(reload_dropped_lines(warehouse, MODELS[options.model]))
+
+
+def _refile(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    warehouse.refile(MODELS[options.model].fact.table, _PERIODS[options.period])
+    return 0
+
+
 def _tables(warehouse: Warehouse, _options: argparse.Namespace) -> int:
     if tables := warehouse.tables():
         count_rows(warehouse, tables).show(len(tables), truncate=False)
@@ -70,7 +79,7 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 
 def _settings(options: argparse.Namespace) -> LoadSettings:
-    calendar = Calendar(*options.calendar) if options.calendar else DEFAULT_CALENDAR
+    calendar = Calendar(*options.calendar) if options.calendar else None
     return LoadSettings(calendar=calendar, strict=options.strict, per_delivery=options.per_delivery)
 
 
@@ -89,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.set_defaults(command=_ingest)
     ingest.add_argument("folder")
     ingest.add_argument("--bulk", action="store_true", help="a trusted export of any size")
+    ingest.add_argument("--encoding", default="utf-8", help="or one such as windows-1252")
 
     loads = argparse.ArgumentParser(add_help=False)
     loads.add_argument("--model", choices=MODELS, default=NORMALIZED.name)
@@ -106,6 +116,15 @@ def _parser() -> argparse.ArgumentParser:
     load_new = commands.add_parser("load-new", parents=[loads], help="load the lines that are new")
     load_new.set_defaults(command=_load_new)
 
+    load_dropped = commands.add_parser("load-dropped", help="load the held lines that now fit")
+    load_dropped.set_defaults(command=_load_dropped)
+    load_dropped.add_argument("--model", choices=MODELS, default=NORMALIZED.name)
+
+    refile = commands.add_parser("refile", help="partition the fact by order day or month")
+    refile.set_defaults(command=_refile)
+    refile.add_argument("period", choices=_PERIODS)
+    refile.add_argument("--model", choices=MODELS, default=NORMALIZED.name)
+
     tables = commands.add_parser("tables", help="list the tables and count their rows")
     tables.set_defaults(command=_tables)
 

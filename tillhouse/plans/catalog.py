@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+import threading
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import reduce
 from itertools import groupby
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.errors import ParseException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
@@ -20,6 +24,15 @@ from tillhouse.tables import LANDING_SALES, Table
 
 Parameters = Mapping[str, Any] | Sequence[Any]
 
+_DESCRIPTIVE = re.compile(r"\s*(show|describe|desc|explain)\b", re.IGNORECASE)
+
+# All threads of a session share its temporary views.
+_VIEWS_IN_USE = threading.Lock()
+
+
+class ReadOnlyError(PermissionError):
+    """A statement would change something. Tables change through loads and ``append_rows``."""
+
 
 def create_tables(
     warehouse: Warehouse, model: Model, calendar: Calendar = DEFAULT_CALENDAR
@@ -75,15 +88,33 @@ def count_model_rows(warehouse: Warehouse, steps: Sequence[Step]) -> DataFrame:
 def run_sql(
     warehouse: Warehouse, statement: str, parameters: Parameters | None = None
 ) -> DataFrame:
-    """Query the warehouse's tables and staging views, which become the session's temporary views.
+    """Query the warehouse's tables and staging views, or SHOW, DESCRIBE or EXPLAIN them.
 
+    Any other statement is refused before it runs: writing to a view would change published files.
     ``parameters`` are bound to the ``:name`` or ``?`` markers as values; they never become SQL.
+    The tables are temporary views of the session for the time of the call.
     """
+    spark, text = warehouse.spark, statement.lower()
+    if not _DESCRIPTIVE.match(statement) and not _is_query(spark, statement):
+        raise ReadOnlyError("Only queries, SHOW, DESCRIBE and EXPLAIN can be run on a warehouse")
     # Opening a table lists its files, so those that the statement cannot mean are left closed.
-    text = statement.lower()
-    for table in warehouse.tables():
-        if table.name.lower() in text:
-            warehouse.read(table).createOrReplaceTempView(table.name)
-    if "stg_" in text:
-        define_staging_views(warehouse.read(LANDING_SALES, missing_ok=True))
-    return warehouse.spark.sql(statement, parameters)
+    means_all = text.lstrip().startswith("show") or "identifier" in text
+    with _VIEWS_IN_USE, ExitStack() as views:
+        for table in warehouse.tables():
+            if means_all or table.name.lower() in text:
+                warehouse.read(table).createOrReplaceTempView(f"`{table.name}`")
+                views.callback(spark.catalog.dropTempView, table.name)
+        if "stg_" in text:
+            define_staging_views(warehouse.read(LANDING_SALES, missing_ok=True))
+        return spark.sql(statement, parameters)
+
+
+def _is_query(spark: SparkSession, statement: str) -> bool:
+    """Whether Spark's parser takes the statement as a subquery, as it takes nothing that writes."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    parser.parsePlan(statement)
+    try:
+        parser.parsePlan(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)")
+    except ParseException:
+        return False
+    return True
