@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections import Counter
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -33,7 +37,7 @@ from tillhouse.queries.trial import with_end_as_text
 from tillhouse.sources.warehouse import Change
 from tillhouse.streaming import dimensions, facts, landing, runner
 from tillhouse.streaming.runner import Batch, read_arrivals
-from tillhouse.tables import DIM_CUSTOMER, DIM_NAMES, LANDING_SALES, STAR_PRODUCT
+from tillhouse.tables import DIM_CUSTOMER, DIM_NAMES, LANDING_SALES, STAR_CUSTOMER, STAR_PRODUCT
 
 # Per query whose SQL states the final result: how its stream starts, and where that result is.
 STREAMS = {
@@ -149,13 +153,61 @@ def test_the_rest_of_a_delivery_can_withdraw_a_version_and_the_others_keep_keys(
     )
 
 
-def test_deliveries_that_come_in_order_never_rewrite_closed_history(spark, warehouse):
+def files_of(warehouse, table):
+    return set(warehouse.read(table).inputFiles())
+
+
+def test_deliveries_in_order_rewrite_one_bucket_and_never_closed_history(spark, warehouse):
     store(warehouse, DIM_NAMES, (1, "segment", "Household", *OPEN))
-    store(warehouse, DIM_CUSTOMER, (1, "C1", "A", 1, *CLOSED), (2, "C1", "Ada B", 1, *OPEN))
-    closed_files = set(warehouse.read(DIM_CUSTOMER, ["false"]).inputFiles())
-    dimensions.extend_history(warehouse, Batch("customers", 0, landing_of(spark, line())), CUSTOMER)
+    others = [(key, f"C{key}", "Bo", 1, *OPEN) for key in range(3, 9)]
+    versions = [(1, "C1", "A", 1, *CLOSED), (2, "C1", "Ada B", 1, *OPEN)]
+    store(warehouse, DIM_CUSTOMER, *versions, *others)
+
+    def deliver(number, **changed):
+        batch = Batch("customers", number, landing_of(spark, line(**changed)))
+        dimensions.extend_history(warehouse, batch, CUSTOMER)
+        return warehouse.snapshot(DIM_CUSTOMER)
 
-    assert closed_files < set(warehouse.read(DIM_CUSTOMER, ["false"]).inputFiles())
+    assert deliver(0, customer_name="Ada B") == deliver(1, customer_name="Ada B")
+    before = files_of(warehouse, DIM_CUSTOMER)
+    deliver(2, loaded_at=FEBRUARY)
+    (replaced,) = before - files_of(warehouse, DIM_CUSTOMER)
+    assert bag(spark.read.parquet(replaced), "customer_key") == {(2,): 1}
     assert bag(warehouse.read(DIM_CUSTOMER), "customer_name", "is_current") == Counter(
-        [("A", False), ("Ada B", False), ("Ada", True)]
+        [("A", False), ("Ada B", False), ("Ada", True)] + [("Bo", True)] * 6
     )
+
+
+def test_one_product_reads_and_rewrites_one_bucket_and_an_old_line_none(spark, warehouse):
+    def deliver(*lines):
+        batch = Batch("products", 0, landing_of(spark, *lines))
+        dimensions.overwrite_with_latest(warehouse, batch, FLAT_PRODUCT)
+        return warehouse.snapshot(STAR_PRODUCT)
+
+    first = deliver(*[line(product_id=f"P{number}") for number in range(1, 7)])
+    assert deliver(line(product_name="Outdated", line_id=0)) == first
+
+    # The files of all other buckets are corrupted for the test, so reading one would fail.
+    for file in map(urlsplit, files_of(warehouse, STAR_PRODUCT)):
+        if pq.ParquetFile(file.path).read()["product_id"].to_pylist() != ["P1"]:
+            Path(file.path).write_bytes(b"unreadable")
+    second = deliver(line(product_name="Spoon", line_id=9))
+    assert len(set(first.folders) - set(second.folders)) == 1 < len(second.folders)
+
+
+def test_a_stream_with_a_new_checkpoint_applies_its_batches(spark, warehouse, tmp_path):
+    store(warehouse, STAR_CUSTOMER)
+    for lines in (1, 2):
+        source = f"{tmp_path}/source-{lines}"
+        landing_of(spark, *[line()] * lines).write.parquet(source)
+        arrivals = read_arrivals(spark, source, LANDING_SALES.schema)
+        facts.start_daily_revenue(warehouse, arrivals).awaitTermination()
+        shutil.rmtree(tmp_path / "warehouse" / facts.DAILY_REVENUE.name / "stream")
+    assert bag(warehouse.read(facts.DAILY_REVENUE), "line_count") == {(3,): 1}
+
+
+def test_a_folder_stream_accounts_for_a_file_of_zero_bytes(warehouse, tmp_path):
+    (tmp_path / "uploads").mkdir()
+    (tmp_path / "uploads" / "zero.csv").touch()
+    landing.start_folder_ingest(warehouse, str(tmp_path / "uploads")).awaitTermination()
+    assert bag(warehouse.read(UPLOAD_HISTORY), "file_name", "status") == {("zero.csv", "empty"): 1}

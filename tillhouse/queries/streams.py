@@ -23,7 +23,7 @@ def stream_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land uploads as they arrive, and show what became of each file."""
     warehouse = sandbox(spark, root)
     landing.start_ingest(warehouse, _arrivals(spark, root, tables.SALES_FILES)).awaitTermination()
-    return warehouse.read(UPLOAD_HISTORY, missing_ok=True).drop("loaded_at")
+    return warehouse.read(UPLOAD_HISTORY, missing_ok=True).drop("loaded_at", "arrived_at", "digest")
 
 
 def stream_distinct_lines(spark: SparkSession, root: str) -> DataFrame:

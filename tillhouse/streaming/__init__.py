@@ -3,7 +3,7 @@
 Each ``start_*`` function starts, or resumes, a stream that hands its micro-batches to a job.
 Corrections and copies may come years apart, so no watermark could ever release their state. It
 is kept in warehouse tables instead of the state store, where a hot key is reduced before the
-shuffle and a batch reads only the periods it mentions.
+shuffle and a batch reads only the order periods or buckets of members that it mentions.
 
 No job depends on the order of the batches or on where they are cut, and a batch that is offered
 again after a restart changes nothing.

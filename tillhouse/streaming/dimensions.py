@@ -1,4 +1,8 @@
-"""Streaming jobs that keep dimensions up to date. Each must be its dimension's only writer."""
+"""Streaming jobs that keep dimensions up to date. Each must be its dimension's only writer.
+
+A stream files its dimension in hash buckets of the business key, rewriting it once to do so. From
+then on a batch reads the buckets of its members, and rewrites those in which something changes.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.actions import ACTION, INSERTED, action_is, marked
+from tillhouse.functions.actions import ACTION
 from tillhouse.model import Dimension
 from tillhouse.operators.history import close_versions, versions_from_states
 from tillhouse.operators.keys import assign_keys
@@ -27,44 +31,65 @@ from tillhouse.tables import Table
 
 SOURCE_LINE = "source_line_id"
 
+# There should be many more buckets than a batch has members.
+BUCKETS = 64
+
 
 def start_overwriting(
-    warehouse: Warehouse, landing: DataFrame, dimension: Dimension, every: str | None = None
+    warehouse: Warehouse,
+    landing: DataFrame,
+    dimension: Dimension,
+    every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep each member of a type 1 dimension at its line with the highest line_id so far."""
     lines = landing.select("line_id", *dimension.fields)
-    job = partial(overwrite_with_latest, dimension=dimension)
+    job = partial(overwrite_with_latest, dimension=dimension, buckets=buckets)
     return start_stream(warehouse, dimension.table, lines, job, every)
 
 
 def start_history(
-    warehouse: Warehouse, landing: DataFrame, dimension: Dimension, every: str | None = None
+    warehouse: Warehouse,
+    landing: DataFrame,
+    dimension: Dimension,
+    every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Open a version for each delivery whose last word on a member differs from the one before."""
     lines = landing.select("line_id", "loaded_at", *dimension.fields)
-    job = partial(extend_history, dimension=dimension)
+    job = partial(extend_history, dimension=dimension, buckets=buckets)
     return start_stream(warehouse, dimension.table, lines, job, every)
 
 
-def overwrite_with_latest(warehouse: Warehouse, batch: Batch, dimension: Dimension) -> None:
+def overwrite_with_latest(
+    warehouse: Warehouse, batch: Batch, dimension: Dimension, buckets: int = BUCKETS
+) -> None:
     """Overwrite or add the members of a batch.
 
     Rows remember their line in source_line_id, so one that comes late or twice changes nothing.
     """
     member = list(dimension.business_key)
-    highest = highest_key(warehouse, dimension)
-    stored = with_source_line(warehouse.read(dimension.table, missing_ok=True))
+    table = replace(dimension.table, partition_by=_bucket(dimension, buckets))
     lines = as_stored(trim_lines(batch.rows), dimension).where(~lacks_business_key(dimension))
-    newer = (
-        latest_per_key(lines, member, dimension.tracked)
-        .join(stored.groupBy(*member).agg(F.max(SOURCE_LINE).alias("applied")), member, "left")
-        .where("applied IS NULL OR line_id > applied")
-        .withColumnRenamed("line_id", SOURCE_LINE)
-    )
     remembering = replace(dimension, tracked=(*dimension.tracked, SOURCE_LINE))
+
+    def stored(partitions: list[str]) -> DataFrame:
+        return with_source_line(warehouse.read(table, partitions, missing_ok=True))
+
     with Scratch(warehouse.spark) as scratch:
-        rows = overwrite_members(stored, scratch.keep(newer), remembering, now(), highest)
-        warehouse.apply(Change(dimension.table, rows, notes=key_notes(dimension, highest)))
+        latest = scratch.keep(latest_per_key(lines, member, dimension.tracked))
+        known = stored(warehouse.partitions_of(table, latest)).groupBy(*member)
+        newer = scratch.keep(
+            latest.join(known.agg(F.max(SOURCE_LINE).alias("applied")), member, "left")
+            .where("applied IS NULL OR line_id > applied")
+            .withColumnRenamed("line_id", SOURCE_LINE)
+        )
+        if newer.isEmpty():
+            return
+        highest = highest_key(warehouse, dimension)
+        touched = warehouse.partitions_of(table, newer)
+        rows = overwrite_members(stored(touched), newer, remembering, now(), highest)
+        warehouse.apply(Change(table, rows, touched, notes=key_notes(dimension, highest)))
 
 
 def with_source_line(stored: DataFrame) -> DataFrame:
@@ -74,7 +99,9 @@ def with_source_line(stored: DataFrame) -> DataFrame:
     return stored.withColumn(SOURCE_LINE, F.lit(None).cast("bigint"))
 
 
-def extend_history(warehouse: Warehouse, batch: Batch, dimension: Dimension) -> None:
+def extend_history(
+    warehouse: Warehouse, batch: Batch, dimension: Dimension, buckets: int = BUCKETS
+) -> None:
     """Bring the history of a batch's members up to date.
 
     A delivery may be cut across batches, so a later batch can revise or withdraw a version. The
@@ -82,23 +109,33 @@ def extend_history(warehouse: Warehouse, batch: Batch, dimension: Dimension) ->
     members anew from those. A version that stays keeps its key, and closed history is rewritten
     only if a closed version is revised.
     """
-    table = dimension.table
     key = dimension.key
     member = list(dimension.business_key)
-    baseline = _baseline(warehouse, table)
-    states = _record_states(warehouse, batch, dimension)
-    touched = states.where(action_is(INSERTED)).select(*member).distinct()
-    highest = highest_key(warehouse, dimension)
+    bucket = _bucket(dimension, buckets)
+    table = replace(dimension.table, partition_by=f"2 * {bucket} + int(is_current)")
+    states = Table(f"{table.name}_states", partition_by=bucket)
 
     with Scratch(warehouse.spark) as scratch:
+        latest = scratch.keep(_last_states(warehouse, batch, dimension))
+        numbers = [number for (number,) in latest.selectExpr(bucket).distinct().collect()]
+        if not numbers:
+            return
+        highest = highest_key(warehouse, dimension)
+        baseline = _baseline(warehouse, table)
+        warehouse.apply(Change(states, latest, appends=True, batch=batch.name))
+
+        touched = latest.select(*member).distinct()
+        halves = [str(2 * number + half) for number in numbers for half in (0, 1)]
         before, their_states, their_rows = (
-            sliver(lookup(rows, touched, member, "left_semi"), scratch)
-            for rows in (baseline, states, warehouse.read(table, missing_ok=True))
+            sliver(lookup(warehouse.read(*part), touched, member, "left_semi"), scratch)
+            for part in [(baseline, halves), (states, list(map(str, numbers))), (table, halves)]
         )
         versions = scratch.keep(_streamed_versions(before, their_states, their_rows, dimension))
         first_change = versions.groupBy(*member).agg(F.min("effective_from").alias("_end"))
         closed = close_versions(lookup(before, first_change, member, "left"), "_end").drop(ACTION)
         stale, due = _differences(their_rows, closed.unionByName(versions), scratch)
+        if stale.union(due).isEmpty():
+            return
 
         partitions = warehouse.partitions_of(table, stale)
         opened = assign_keys(due.where(F.isnull(key)), key, highest, [*member, "effective_from"])
@@ -111,29 +148,28 @@ def extend_history(warehouse: Warehouse, batch: Batch, dimension: Dimension) ->
         warehouse.apply(Change(table, rows, partitions, notes=key_notes(dimension, highest)))
 
 
-def _baseline(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The dimension as it was before the first batch."""
-    baseline = Table(f"{table.name}_baseline", table.schema)
-    if not warehouse.has(baseline):
-        warehouse.clone(warehouse.snapshot(table), baseline)
-    return warehouse.read(baseline)
+def _bucket(dimension: Dimension, buckets: int) -> str:
+    return f"pmod(xxhash64({', '.join(dimension.business_key)}), {buckets})"
 
 
-def _record_states(warehouse: Warehouse, batch: Batch, dimension: Dimension) -> DataFrame:
-    """Store the batch's last usable line per member and delivery.
+def _baseline(warehouse: Warehouse, table: Table) -> Table:
+    """The dimension as it was before the first batch, which files it in buckets."""
+    baseline = replace(table, name=f"{table.name}_baseline")
+    if not warehouse.has(baseline):
+        filed = warehouse.overwrite(table, warehouse.read(table, missing_ok=True))
+        warehouse.clone(filed, baseline)
+    return baseline
 
-    Returns those of all batches so far, the ones of this batch marked as inserted.
-    """
+
+def _last_states(warehouse: Warehouse, batch: Batch, dimension: Dimension) -> DataFrame:
+    """The batch's last usable line per member and delivery."""
     lines = trim_lines(batch.rows)
     parent = dimension.parent
     if parent:
         parents = newest_members(read_members(warehouse, parent), parent)
         lines = lookup(lines, parents, parent.fields)
     lines = as_stored(lines, dimension).where(~lacks_business_key(dimension))
-    latest = latest_per_key(lines, [*dimension.business_key, "loaded_at"], dimension.tracked)
-    states = Table(f"{dimension.table.name}_states")
-    warehouse.apply(Change(states, marked(latest, INSERTED), appends=True, batch=batch.name))
-    return warehouse.read_with_actions(states)
+    return latest_per_key(lines, [*dimension.business_key, "loaded_at"], dimension.tracked)
 
 
 def _streamed_versions(

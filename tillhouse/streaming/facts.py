@@ -10,20 +10,27 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.actions import ACTION, INSERTED, UPDATED
-from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
-from tillhouse.functions.measures import latest_measures, total_or_zero
+from tillhouse.functions.calendar import Calendar
+from tillhouse.functions.measures import total_or_zero
 from tillhouse.model import NORMALIZED
-from tillhouse.operators.facts import of_orders, sum_sales, with_member_keys
+from tillhouse.operators.facts import (
+    PerForeignKey,
+    hot_members,
+    latest_sales,
+    of_orders,
+    with_member_keys,
+)
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup
+from tillhouse.plans.calendar import stored_calendar
 from tillhouse.plans.facts import current_members, plan_merge
 from tillhouse.plans.staging import stage_lines
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, lasting
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.streaming.runner import Batch, start_stream
 from tillhouse.tables import (
     AMOUNT,
-    BY_ORDER_PERIOD,
+    BY_ORDER_MONTH,
     MEASURES,
     NUMBER_FIELDS,
     STAR_CUSTOMER,
@@ -31,6 +38,7 @@ from tillhouse.tables import (
     Table,
     columns,
 )
+from tillhouse.threads import side_by_side
 
 _FACT = NORMALIZED.fact
 
@@ -41,7 +49,7 @@ LIVE_SALES = Table(
         + columns(T.TimestampNTZType(), "loaded_at")
         + columns(AMOUNT, *MEASURES)
     ),
-    BY_ORDER_PERIOD,
+    BY_ORDER_MONTH,
 )
 DAILY_REVENUE = Table(
     "daily_revenue",
@@ -58,14 +66,18 @@ def start_live_sales(
     warehouse: Warehouse,
     landing: DataFrame,
     every: str | None = None,
-    calendar: Calendar = DEFAULT_CALENDAR,
+    calendar: Calendar | None = None,
 ) -> StreamingQuery:
     """Keep each sale in ``LIVE_SALES`` at the amounts of its latest delivery, its loaded_at.
 
-    Sales are told apart by their keys, so the dimensions must stand still while this runs.
+    Sales are told apart by their keys, so the dimensions must stand still while this runs. They are
+    read once, at the start, as is the stored calendar unless another is given.
     """
     lines = landing.select("loaded_at", *_FACT.grain, *NUMBER_FIELDS)
-    job = partial(merge_live_sales, calendar=calendar)
+    members = current_members(warehouse, _FACT)
+    members = dict(zip(members, side_by_side(warehouse.spark, lasting, members.values())))
+    calendar = calendar or stored_calendar(warehouse, _FACT.dates)
+    job = partial(merge_live_sales, calendar=calendar, members=members)
     return start_stream(warehouse, LIVE_SALES, lines, job, every)
 
 
@@ -73,7 +85,7 @@ def start_daily_revenue(
     warehouse: Warehouse,
     landing: DataFrame,
     every: str | None = None,
-    calendar: Calendar = DEFAULT_CALENDAR,
+    calendar: Calendar | None = None,
     late_after_days: int = 60,
 ) -> StreamingQuery:
     """Keep ``DAILY_REVENUE`` per order day and the segment that the star has on record.
@@ -82,11 +94,14 @@ def start_daily_revenue(
     the amounts of a day that has been reported on stay as they are.
     """
     lines = landing.select("loaded_at", "order_date", "customer_id", "sales", "profit")
+    calendar = calendar or stored_calendar(warehouse, _FACT.dates)
     job = partial(add_daily_revenue, calendar=calendar, late_after_days=late_after_days)
     return start_stream(warehouse, DAILY_REVENUE, lines, job, every)
 
 
-def merge_live_sales(warehouse: Warehouse, batch: Batch, calendar: Calendar) -> None:
+def merge_live_sales(
+    warehouse: Warehouse, batch: Batch, calendar: Calendar, members: PerForeignKey
+) -> None:
     """Merge a batch into the live sales.
 
     A later delivery replaces a sale's amounts, more lines of the same one add to them, and an
@@ -95,25 +110,24 @@ def merge_live_sales(warehouse: Warehouse, batch: Batch, calendar: Calendar) ->
     if batch.is_in(warehouse, LIVE_SALES):
         return
     lines = stage_lines(batch.rows)
-    latest = (
-        sum_sales(lines, _FACT, calendar, per=["loaded_at"])
-        .groupBy(*_FACT.identity)
-        .agg(F.max("loaded_at").alias("loaded_at"), *latest_measures())
-    )
-    sales = with_member_keys(latest, current_members(warehouse, _FACT), lines)
+    sales = latest_sales(lines, _FACT, calendar)
+    sales = with_member_keys(sales, members, hot_members(lines, _FACT))
     sales = sales.select(*LIVE_SALES.schema.names)
+    if not warehouse.has(LIVE_SALES):
+        warehouse.apply(Change(LIVE_SALES, sales, notes=batch.notes))
+        return
     with Scratch(warehouse.spark) as scratch:
-        if warehouse.has(LIVE_SALES):
-            sales = _corrections(warehouse, scratch.keep(sales))
-        change = plan_merge(warehouse, LIVE_SALES, sales, _FACT.keys, scratch)
-        warehouse.apply(change.noting(batch.notes))
+        changes = scratch.keep(_corrections(warehouse, scratch.keep(sales)))
+        if not changes.isEmpty():
+            change = plan_merge(warehouse, LIVE_SALES, changes, _FACT.keys, scratch)
+            warehouse.apply(change.noting(batch.notes))
 
 
 def add_daily_revenue(
     warehouse: Warehouse, batch: Batch, calendar: Calendar, late_after_days: int
 ) -> None:
     """Add a batch to the daily totals."""
-    if batch.is_in(warehouse, DAILY_REVENUE):
+    if batch.is_in(warehouse, DAILY_REVENUE) or batch.rows.isEmpty():
         return
     customers = warehouse.read(STAR_CUSTOMER)
     segments = latest_per_key(customers, ["customer_id"], ["segment"], by="customer_key")

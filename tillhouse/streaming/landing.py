@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.calendar import DEFAULT_CALENDAR, date_key
+from tillhouse.functions.calendar import Calendar, date_key
 from tillhouse.functions.parsing import digest, parse_date
-from tillhouse.plans.ingest import ingest_uploads
+from tillhouse.plans.ingest import ingest_folder, ingest_uploads
 from tillhouse.plans.settings import now
 from tillhouse.plans.staging import trim_lines
 from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.uploads import read_upload_folder
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.streaming.runner import Batch, start_stream
-from tillhouse.tables import BY_ORDER_PERIOD, LANDING_SALES, SOURCE_FIELDS, Table, columns
+from tillhouse.tables import BY_ORDER_MONTH, LANDING_SALES, SOURCE_FIELDS, Table, columns
 
 DISTINCT_LINES = Table(
     "distinct_lines",
@@ -24,9 +27,12 @@ DISTINCT_LINES = Table(
         + columns(T.BinaryType(), "line_digest")
         + columns(T.LongType(), "order_date_key")
     ),
-    BY_ORDER_PERIOD,
+    BY_ORDER_MONTH,
 )
 
+# Lines of other days, and those without a date, share one partition.
+_FILED_DAYS = Calendar(date(2022, 1, 1), date(2071, 12, 31))
+
 
 def start_ingest(
     warehouse: Warehouse, uploads: DataFrame, every: str | None = None
@@ -35,6 +41,18 @@ def start_ingest(
     return start_stream(warehouse, LANDING_SALES, uploads, _land_uploads, every)
 
 
+def start_folder_ingest(
+    warehouse: Warehouse, folder: str, every: str | None = None, encoding: str = "utf-8"
+) -> StreamingQuery:
+    """Run ``ingest_folder`` whenever files arrive, which accounts for those of zero bytes too."""
+
+    def land(batch_warehouse: Warehouse, _batch: Batch) -> None:
+        ingest_folder(batch_warehouse, folder, now(), encoding=encoding)
+
+    arrivals = read_upload_folder(warehouse.spark, folder, stream=True)
+    return start_stream(warehouse, LANDING_SALES, arrivals, land, every)
+
+
 def start_distinct_lines(
     warehouse: Warehouse, landing: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -47,10 +65,10 @@ def append_distinct_lines(warehouse: Warehouse, batch: Batch) -> None:
     """Append the batch's lines that have not been passed on before.
 
     The output table is also the memory. Copies share their order date, so a batch is compared
-    only with the digests in its own order periods.
+    only with the digests in its own partitions.
     """
     day = F.col("order_day")
-    filed_under = F.when(DEFAULT_CALENDAR.covers(day), date_key(day)).otherwise(0)
+    filed_under = F.when(_FILED_DAYS.covers(day), date_key(day)).otherwise(0)
     lines = (
         trim_lines(batch.rows)
         .select(*SOURCE_FIELDS)
@@ -66,6 +84,8 @@ def append_distinct_lines(warehouse: Warehouse, batch: Batch) -> None:
             # In two steps, each has a side that Spark can broadcast when the batch is small.
             repeated = passed.select("line_digest").join(lines, "line_digest", "left_semi")
             lines = lines.join(scratch.keep(repeated), "line_digest", "left_anti")
+            if lines.isEmpty():
+                return
         warehouse.apply(Change(DISTINCT_LINES, lines, appends=True))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.files import Files
 from tillhouse.sources.snapshots import Notes
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import Table
@@ -16,7 +18,11 @@ from tillhouse.tables import Table
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch of a named stream. After a restart, the same number brings the same rows."""
+    """A micro-batch. After a restart, the same stream and number bring the same rows.
+
+    ``stream`` is the id that Spark keeps in the checkpoint. A stream that starts afresh counts its
+    batches from 0 again, but under a new id.
+    """
 
     stream: str
     number: int
@@ -58,11 +64,13 @@ def start_stream(
     It runs at the interval ``every``, such as "5 minutes", or else stops once it has caught up.
     Spark cannot prune columns from inside a batch, so ``rows`` should have just those needed.
     """
+    checkpoint = f"{warehouse.root}/{target.name}/stream"
 
     def run_batch(batch_rows: DataFrame, number: int) -> None:
-        batch = Batch(target.name, number, batch_rows)
+        metadata = Files(batch_rows.sparkSession, checkpoint).read_text(f"{checkpoint}/metadata")
+        batch = Batch(json.loads(metadata)["id"], number, batch_rows)
         job(Warehouse(batch_rows.sparkSession, warehouse.root), batch)
 
     writer = rows.writeStream.foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{warehouse.root}/{target.name}/stream").start()
+    return writer.option("checkpointLocation", checkpoint).start()
