@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -13,6 +14,7 @@ from tests.support.messy import read_table
 from tests.support.rows import dicts
 from tillhouse.queries.quality import approx_distinct_keys, approx_hot_keys
 from tillhouse.queries.reports import approx_order_value_quantiles
+from tillhouse.reports.sales import order_value_quantiles
 
 ORDER_VALUES = """
     SELECT order_year, segment, list(value ORDER BY value) AS values FROM (
@@ -75,3 +77,11 @@ def test_order_value_quantiles_are_values_of_nearly_the_right_rank(spark, root):
             first, last = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
             assert first <= last
             assert first - slack <= quantile * len(values) <= last + slack
+
+
+def test_a_quantile_keeps_all_eighteen_digits(spark):
+    value = Decimal("12345678901234.5678")
+    sale = "'O1' AS order_id, 1L AS customer_key, 20250101L AS order_date_key"
+    facts = spark.sql(f"SELECT {sale}, {value} AS revenue")
+    customers = spark.sql("SELECT 1L AS customer_key, 'Household' AS segment")
+    assert order_value_quantiles(facts, customers).first()[-3:] == (value,) * 3

@@ -17,6 +17,8 @@ _WORD_BUCKETS = 1 << 15
 # Sizes and model numbers say little about a product's kind; only runs of letters count.
 _WORD = r"[\p{L}\p{M}]{2,}"
 _SMOOTHING = 0.05
+# The model holds a number for every bucket and sub-category: 256 MB at most.
+_MAX_SUBCATEGORIES = 1024
 
 
 def new_products(landing: DataFrame, products: DataFrame) -> DataFrame:
@@ -52,6 +54,8 @@ def suggest_subcategories(unfiled: DataFrame, filed: DataFrame) -> DataFrame:
 def _train(examples: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="sub_category", outputCol="label")
     labels = indexer.setStringOrderType("alphabetAsc").fit(examples)
+    if len(labels.labels) > _MAX_SUBCATEGORIES:
+        raise ValueError(f"The products have more than {_MAX_SUBCATEGORIES} sub-categories")
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD, gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),

@@ -18,7 +18,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import lacks_business_key
 from tillhouse.operators.ordering import slice_in_order, with_last_before
 from tillhouse.plans.dimensions import highest_key, key_notes
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, lasting
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import Table
 
@@ -36,8 +36,12 @@ def compact_history(warehouse: Warehouse, dimension: Dimension, fact: Fact) -> D
 
     Returns the surviving versions with merged_versions, fact_rows and moved_facts.
     """
+    with Scratch(warehouse.spark) as scratch:
+        return _compact(warehouse, dimension, fact, scratch)
+
+
+def _compact(warehouse: Warehouse, dimension: Dimension, fact: Fact, scratch: Scratch) -> DataFrame:
     key = dimension.key
-    scratch = Scratch(warehouse.spark)
     stored = warehouse.read(dimension.table)
     facts = warehouse.read(fact.table)
     versions = scratch.keep(
@@ -54,6 +58,7 @@ def compact_history(warehouse: Warehouse, dimension: Dimension, fact: Fact) -> D
         F.sum("facts").alias("fact_rows"),
         F.sum(F.when(merged_away, F.col("facts")).otherwise(0)).alias("moved_facts"),
     )
+    runs = lasting(runs)
 
     moves = versions.where(merged_away & (F.col("facts") > 0)).select(key, "survivor")
     touched = warehouse.partitions_of(fact.table, lookup(facts, moves, [key], "left_semi"))

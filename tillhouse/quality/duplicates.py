@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.staging import trim_lines
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, lasting
 
 
 def cluster_sign_ups(landing: DataFrame) -> DataFrame:
@@ -19,7 +19,11 @@ def cluster_sign_ups(landing: DataFrame) -> DataFrame:
     Ids that show the same name at the same postal code are linked, the case of A to Z aside, and
     links are followed through chains of any length. A cluster is named after its lowest id.
     """
-    scratch = Scratch(landing.sparkSession)
+    with Scratch(landing.sparkSession) as scratch:
+        return lasting(_clusters(landing, scratch))
+
+
+def _clusters(landing: DataFrame, scratch: Scratch) -> DataFrame:
     shown = scratch.keep(
         trim_lines(landing)
         .select("customer_id", "customer_name", "postal_code")

@@ -12,7 +12,7 @@ from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
 from tillhouse.functions.measures import total, total_or_zero
 from tillhouse.functions.parsing import parse_amount, parse_date
 from tillhouse.model import SEGMENT, Fact
-from tillhouse.operators.facts import PerForeignKey, sum_sales
+from tillhouse.operators.facts import PerForeignKey, hot_members, of_orders, sum_sales
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import candidate_members, members_by_key, newest_members
@@ -33,10 +33,10 @@ def line_outcomes(
     incomplete = F.greatest(*map(F.isnull, fact.grain))
     in_calendar = F.least(*[calendar.covers(F.col(field)) for field in DATE_FIELDS])
     outcome = F.when(incomplete, "incomplete").when(~in_calendar, "outside_calendar")
-    keyed = lines
+    keyed, hot_keys = lines, hot_members(lines, fact)
     for link, stored in dimensions.items():
         members = newest_members(stored, link)
-        keyed = lookup(keyed, members, link.fields, "left", skewed_like=lines)
+        keyed = lookup(keyed, members, link.fields, "left", skewed_like=hot_keys)
         outcome = outcome.when(F.isnull(link.column), f"unknown_{link.name}")
     return keyed.groupBy("loaded_at", outcome.otherwise("loaded").alias("outcome")).agg(
         F.count("*").alias("line_count"), total_or_zero("revenue").alias("revenue")
@@ -80,14 +80,14 @@ def version_fan_out(
     The versions are counted and the counts multiplied; the multiplied rows are never made.
     """
     lines = stage_lines(landing)
-    sales = sum_sales(lines, fact, calendar)
+    sales, hot_keys = sum_sales(lines, fact, calendar), hot_members(lines, fact)
     for link, stored in dimensions.items():
         versions = (
             candidate_members(stored, link.to_all_versions())
             .groupBy(*link.fields)
             .agg(F.count("*").alias(link.column))
         )
-        sales = lookup(sales, versions, link.fields, "left", skewed_like=lines)
+        sales = lookup(sales, versions, link.fields, "left", skewed_like=hot_keys)
     fan_out = math.prod(F.coalesce(key, F.lit(0)) for key in fact.member_keys)
     return (
         sales.withColumn("fan_out", fan_out)
@@ -117,7 +117,8 @@ def restated_orders(landing: DataFrame, facts: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.max("loaded_at").alias("loaded_at"), *of_latest)
     )
-    stored = facts.groupBy("order_id").agg(*amounts("fact_rows", "fact"))
+    resent = of_orders(facts, trim_lines(landing))
+    stored = resent.groupBy("order_id").agg(*amounts("fact_rows", "fact"))
     change = F.col("landed_revenue") - F.col("fact_revenue")
     agrees = (change == 0) & (F.col("landed_quantity") == F.col("fact_quantity"))
     status = F.when(agrees, "equal").otherwise("restated")

@@ -11,7 +11,7 @@ from tillhouse import tables
 from tillhouse.functions.actions import ACTION
 from tillhouse.functions.measures import total
 from tillhouse.model import FLAT_CUSTOMER, FLAT_PRODUCT, NORMALIZED, SHIP_MODE, STAR, Step
-from tillhouse.operators.facts import with_business_keys
+from tillhouse.operators.facts import of_orders, with_business_keys
 from tillhouse.plans.catalog import count_model_rows
 from tillhouse.plans.deliveries import delivery_summary, load_in_turn
 from tillhouse.plans.facts import all_versions, merge_by_order
@@ -22,7 +22,7 @@ from tillhouse.plans.settings import Load
 from tillhouse.plans.staging import landed_lines
 from tillhouse.queries.trial import TRIAL, read, read_landing, sandbox, trial_load
 from tillhouse.reports.wide import flatten_sales
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, lasting
 from tillhouse.sources.snapshots import Snapshot
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import DIM_CUSTOMER, DIM_NAMES, DIM_PRODUCT, FACT_SALES, MEASURES, STAR_SALES
@@ -96,10 +96,11 @@ def merge_star_sales(spark: SparkSession, root: str) -> DataFrame:
 def merge_facts_by_order_id(spark: SparkSession, root: str) -> DataFrame:
     """Merge the normalized fact on order_id alone, and show what became of each landed order."""
     warehouse = sandbox(spark, root, *FACT_DIMENSIONS, FACT_SALES)
-    load = Load(warehouse, read_landing(spark, root), TRIAL, Scratch(spark))
-    outcomes = merge_by_order(load, NORMALIZED.fact)
+    with Scratch(spark) as scratch:
+        load = Load(warehouse, read_landing(spark, root), TRIAL, scratch)
+        outcomes = lasting(merge_by_order(load, NORMALIZED.fact))
     merged = (
-        warehouse.read(FACT_SALES)
+        of_orders(warehouse.read(FACT_SALES), outcomes)
         .groupBy("order_id")
         .agg(F.count("*").alias("fact_rows"), total("revenue").alias("revenue"))
     )

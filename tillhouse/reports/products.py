@@ -13,7 +13,7 @@ from tillhouse.model import CATEGORY, STATE
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import members_by_key
 from tillhouse.operators.overlap import overlapping_pairs
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, lasting
 
 # Discount bands and the highest rate in each. Anything above them is "high".
 DISCOUNT_BANDS = (("none", Decimal(0)), ("low", Decimal("0.2")), ("medium", Decimal("0.4")))
@@ -100,7 +100,13 @@ def margin_by_discount(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 def bought_together(facts: DataFrame, products: DataFrame, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` orders, with their lift."""
-    scratch = Scratch(facts.sparkSession)
+    with Scratch(facts.sparkSession) as scratch:
+        return lasting(_pairs_with_lift(facts, products, min_orders, scratch))
+
+
+def _pairs_with_lift(
+    facts: DataFrame, products: DataFrame, min_orders: int, scratch: Scratch
+) -> DataFrame:
     named = lookup(facts, products.select("product_key", "product_id"), ["product_key"])
     contents = scratch.keep(
         named.select("order_id", "product_id").dropna().distinct().toDF("basket", "item")

@@ -11,6 +11,7 @@ from tillhouse.model import SHIP_MODE
 from tillhouse.operators.cube import cube_with_distinct
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import members_by_key
+from tillhouse.sources.scratch import Scratch, lasting
 from tillhouse.tables import TOTAL
 
 # Quantile estimates are off by at most a thousandth of the number of values, in rank.
@@ -155,18 +156,29 @@ def shipping_delays(
 def order_value_quantiles(
     facts: DataFrame, customers: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of order value per year and segment."""
+    """Estimated median, 90th and 99th percentile of order value per year and segment.
+
+    The sketch works in doubles, so a second pass finds the exact value behind each estimate.
+    """
     priced = calendar.with_date(facts.dropna(subset=["order_id", "revenue"]), "order")
     segments = customers.select("customer_key", "segment")
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("value", list(quantiles.values()), _QUANTILE_ACCURACY)
-    return (
-        lookup(priced, segments, ["customer_key"], skewed_like=facts)
-        .groupBy("order_id", F.year("order_date").alias("order_year"), "segment")
-        .agg(total("revenue").alias("value"))
-        .groupBy("order_year", "segment")
-        .agg(
-            F.count("*").alias("orders"),
-            *[estimates[position].alias(name) for position, name in enumerate(quantiles)],
+    group, rough = F.struct("order_year", "segment").alias("group"), F.col("value").cast("double")
+    estimates = F.percentile_approx(rough, list(quantiles.values()), _QUANTILE_ACCURACY)
+    exact = [
+        F.min(F.when(rough == F.col("estimates")[position], F.col("value"))).alias(name)
+        for position, name in enumerate(quantiles)
+    ]
+    with Scratch(facts.sparkSession) as scratch:
+        orders = scratch.keep(
+            lookup(priced, segments, ["customer_key"], skewed_like=facts)
+            .groupBy("order_id", F.year("order_date").alias("order_year"), "segment")
+            .agg(total("revenue").alias("value"))
+            .select(group, "value")
+        )
+        sketched = scratch.keep(orders.groupBy("group").agg(estimates.alias("estimates")))
+        return lasting(
+            lookup(orders, sketched, ["group"])
+            .groupBy("group.order_year", "group.segment")
+            .agg(F.count("*").alias("orders"), *exact)
         )
-    )
