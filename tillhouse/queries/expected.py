@@ -19,6 +19,7 @@ UNSTATED_COLUMNS = {
     "merge_star_customer": ("customer_key",),
     "merge_star_location": ("location_key",),
     "merge_star_product": ("product_key",),
+    "migrate_star_to_normalized": ("customer_key", "product_key", "city_key"),
     "replay_whole_warehouse": ("customer_key", "product_key", "city_key", "ship_mode_key"),
     "stream_customer_scd2": ("customer_key",),
     "stream_star_product_merge": ("product_key",),

@@ -6,15 +6,19 @@ from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.actions import ACTION
+from tillhouse.functions.actions import ACTION, UPDATED, action_is
 from tillhouse.functions.versions import VERSION_COLUMNS
-from tillhouse.model import CUSTOMER, NORMALIZED, PRODUCT, SUBCATEGORY
-from tillhouse.plans import backfill, maintenance
+from tillhouse.model import CITY, CUSTOMER, NORMALIZED, PRODUCT, SUBCATEGORY
+from tillhouse.operators.stacking import stack
+from tillhouse.plans import backfill, maintenance, repairs
+from tillhouse.plans.migration import migrate_star
 from tillhouse.plans.replay import replay_summary
-from tillhouse.queries.loads import NORMALIZED_DIMENSIONS, named_sales
+from tillhouse.queries.loads import FACT_DIMENSIONS, NORMALIZED_DIMENSIONS, named_sales
 from tillhouse.queries.trial import TRIAL, read, read_landing, sandbox, trial_load, with_end_as_text
 from tillhouse.reports import wide
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     DIM_CUSTOMER,
     DIM_NAMES,
@@ -83,6 +87,42 @@ def roll_back_customer_loads(
     )
 
 
+def repair_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Close the gaps and cut the overlaps in all four histories, and show which rows changed."""
+    dimensions = (CITY, SUBCATEGORY, PRODUCT, CUSTOMER)
+    warehouse = sandbox(spark, root, *[dimension.table for dimension in dimensions])
+    repairs.repair_history(warehouse, dimensions)
+    repaired = {
+        dimension.table.name: warehouse.read_with_actions(dimension.table).select(
+            F.col(dimension.key).alias("surrogate_key"),
+            *VERSION_COLUMNS,
+            action_is(UPDATED).alias("changed"),
+        )
+        for dimension in dimensions
+    }
+    return with_end_as_text(stack("table_name", repaired))
+
+
+def remove_doubled_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Remove sales that were entered more than once, and show the fact with the copies removed."""
+    warehouse = sandbox(spark, root, *FACT_DIMENSIONS, FACT_SALES)
+    return repairs.remove_doubled_facts(warehouse, NORMALIZED.fact)
+
+
+def migrate_star_to_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """Move the star to a new normalized warehouse, and read its facts back through all levels."""
+    target = sandbox(spark, root)
+    migrate_star(Warehouse(spark, root), target, TRIAL.load_time)
+    return wide.flatten_sales(target, NORMALIZED).select(
+        *("order_id", "customer_key", "product_key", "city_key"),
+        *("order_date_key", "ship_date_key", "ship_mode"),
+        *("customer_id", "customer_name", "segment"),
+        *("product_id", "product_name", "sub_category", "category"),
+        *("city", "postal_code", "state"),
+        *MEASURES,
+    )
+
+
 def facts_as_of_order_date(spark: SparkSession, root: str) -> DataFrame:
     """Each fact's stored customer and product versions beside those in force on its order day."""
     facts, customers, products = read(spark, root, FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT)

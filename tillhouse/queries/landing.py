@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import MODELS, NORMALIZED, STANDALONE_STAR
+from tillhouse.model import MODELS, NORMALIZED, STANDALONE_STAR, DateDimension
 from tillhouse.operators.stacking import stack
 from tillhouse.plans import catalog, staging
 from tillhouse.plans.ingest import ingest_uploads
@@ -29,6 +31,22 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return catalog.count_rows(warehouse, [table for table in warehouse.tables() if table in loaded])
 
 
+def browse_tables_by_sql(spark: SparkSession, root: str) -> DataFrame:
+    """By SQL alone: the landed and loaded tables, their columns, and the rows that fill each."""
+    sql = partial(catalog.run_sql, Warehouse(spark, root))
+    steps = [step for model in MODELS.values() for step in model.steps]
+    loaded = {step.table.name for step in steps if not isinstance(step, DateDimension)}
+    listed = {table.tableName for table in sql("SHOW TABLES").collect()}
+    filled = {}
+    for name in sorted(listed & {LANDING_SALES.name, *loaded}):
+        columns = [column.col_name for column in sql(f"DESCRIBE {name}").collect()]
+        counts = ", ".join(f"count(`{column}`) AS `{column}`" for column in columns)
+        filled[name] = sql(f"SELECT {counts} FROM {name}").unpivot(
+            [], None, "column_name", "filled_rows"
+        )
+    return stack("table_name", filled)
+
+
 def ingest_csv_files(spark: SparkSession, root: str) -> DataFrame:
     """Land the uploaded CSV files, and show the landed records with the file each came from."""
     warehouse = sandbox(spark, root)
