@@ -9,9 +9,15 @@ import duckdb
 
 def run_duckdb(root: str, statement: str) -> tuple[list[str], list[dict]]:
     """The columns and rows of a statement over the tables in ``root``."""
+    types, rows = run_duckdb_typed(root, statement)
+    return list(types), rows
+
+
+def run_duckdb_typed(root: str, statement: str) -> tuple[dict[str, str], list[dict]]:
+    """The same, with the SQL type of each column."""
     with duckdb.connect() as connection:
         for file in Path(root).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {file.stem} AS FROM read_parquet('{file}')")
         result = connection.execute(statement)
-        columns = [description[0] for description in result.description]
-        return columns, [dict(zip(columns, row, strict=True)) for row in result.fetchall()]
+        types = {name: str(kind) for name, kind, *_ in result.description}
+        return types, [dict(zip(types, row, strict=True)) for row in result.fetchall()]

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
-from tests.support.rows import bag, dicts, landing_of, line
-from tillhouse import NORMALIZED, Warehouse, landed_lines, run_load
+from tests.support.rows import JANUARY, bag, dicts, landing_of, line
+from tillhouse import NORMALIZED, STAR, Warehouse, landed_lines, run_load
 from tillhouse.model import CUSTOMER
 from tillhouse.plans.maintenance import compact_history, roll_back, stranded_table
+from tillhouse.plans.migration import migrate_star, unmigrated_table
+from tillhouse.plans.repairs import doubled_table, remove_doubled_facts, repair_history
 from tillhouse.quality.landing import CLEAN_LINES, QUARANTINED_LINES, quarantine_lines
-from tillhouse.tables import DIM_CUSTOMER, DIM_NAMES, FACT_SALES
+from tillhouse.tables import DIM_CUSTOMER, DIM_NAMES, FACT_SALES, STAR_CUSTOMER
 
 
 @pytest.fixture
@@ -63,3 +66,39 @@ def test_validation_puts_every_line_unchanged_in_exactly_one_table(origin, wareh
     clean, quarantined = (dicts(warehouse.read(t)) for t in (CLEAN_LINES, QUARANTINED_LINES))
     assert clean and all(row["problems"] for row in quarantined)
     assert bag(clean + quarantined, *landing.columns) == bag(landing)
+
+
+def test_doubled_facts_are_set_aside_and_a_second_run_finds_none(origin):
+    warehouse, facts = origin.sandbox(*origin.tables()), origin.read(FACT_SALES)
+    warehouse.overwrite(FACT_SALES, facts.union(facts))
+    remove_doubled_facts(warehouse, NORMALIZED.fact)
+    assert remove_doubled_facts(warehouse, NORMALIZED.fact).where("removed_copies > 0").isEmpty()
+
+    set_aside = bag(warehouse.read(doubled_table(NORMALIZED.fact)))
+    removed = Counter({row[:-1]: row[-1] for row in set_aside})
+    assert removed and bag(warehouse.read(FACT_SALES)) + removed == bag(facts.union(facts))
+
+
+def test_a_repaired_history_keeps_its_members_and_needs_no_second_repair(origin):
+    warehouse = origin.sandbox(DIM_CUSTOMER)
+    altered = []
+    for _ in range(2):
+        repair_history(warehouse, [CUSTOMER])
+        altered.append(bag(warehouse.read_with_actions(DIM_CUSTOMER), "action")["updated",])
+    assert altered[0] > 0 == altered[1]
+    fixed = (CUSTOMER.key, *CUSTOMER.columns, "effective_from")
+    assert bag(warehouse.read(DIM_CUSTOMER), *fixed) == bag(origin.read(DIM_CUSTOMER), *fixed)
+
+
+def test_a_migration_accounts_for_every_row_and_needs_a_new_warehouse(origin, warehouse):
+    migrate_star(origin, warehouse, JANUARY)
+    left_behind = warehouse.read(unmigrated_table(STAR.fact.table))
+    moved = warehouse.read(FACT_SALES).count()
+    assert 0 < moved == origin.read(STAR.fact.table).count() - left_behind.count()
+    orphans = origin.read(STAR_CUSTOMER).where("segment IS NULL").selectExpr("*", "'no_segment'")
+    assert bag(warehouse.read(unmigrated_table(STAR_CUSTOMER))) == bag(orphans)
+    customers = dicts(warehouse.read(DIM_CUSTOMER))
+    for unique in ([CUSTOMER.key], CUSTOMER.columns):
+        assert len(bag(customers, *unique)) == len(customers)
+    with pytest.raises(FileExistsError):
+        migrate_star(origin, warehouse, JANUARY)

@@ -6,18 +6,38 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support.duck import run_duckdb
+from tests.support.duck import run_duckdb_typed
 from tests.support.rows import bag
-from tillhouse.queries import dimensions, history, landing, loads, quality, reports, streams
+from tillhouse.queries import (
+    dimensions,
+    history,
+    landing,
+    loads,
+    quality,
+    reports,
+    routine,
+    streams,
+)
 from tillhouse.queries.expected import STATED, UNSTATED_COLUMNS, expected_sql
 
 BATCH_QUERIES = {
     name: getattr(module, name)
-    for module in (landing, dimensions, loads, history, quality, reports)
+    for module in (landing, dimensions, loads, routine, history, quality, reports)
     for name in STATED
     if hasattr(module, name)
 }
 STREAM_QUERIES = {name: getattr(streams, name) for name in STATED if hasattr(streams, name)}
+SQL_TYPES = {
+    "string": "VARCHAR",
+    "bool": "BOOLEAN",
+    "int32": "INTEGER",
+    "int64": "BIGINT",
+    "double": "DOUBLE",
+    "date32[day]": "DATE",
+    "timestamp[us]": "TIMESTAMP",
+    "decimal128(18, 4)": "DECIMAL(18,4)",
+    "decimal128(28, 4)": "DECIMAL(28,4)",
+}
 
 
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
@@ -60,10 +80,11 @@ def test_every_statement_belongs_to_a_query():
 
 
 def assert_as_stated(query, result, root):
-    columns, expected = run_duckdb(root, expected_sql(query))
+    columns, expected = run_duckdb_typed(root, expected_sql(query))
     rows, unstated = result.to_pylist(), UNSTATED_COLUMNS.get(query, ())
-    assert [name for name in result.column_names if name not in unstated] == columns
     assert bag(rows, *columns) == bag(expected)
+    stated = [(c.name, SQL_TYPES[str(c.type)]) for c in result.schema if c.name not in unstated]
+    assert stated == list(columns.items())
     if result.column_names[0] in unstated:
         assert_sound_keys(rows, result.column_names[0])
 
