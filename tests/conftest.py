@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -13,6 +14,13 @@ from tillhouse import Warehouse, build_session
 from tillhouse.sources.scratch import Scratch
 
 _BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+_JVM_OPTIONS = (
+    # The data is tiny, so compiling quickly pays more than compiling well.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Without its native library, Hadoop starts a chmod process for every local file it writes.
+    "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+)
 
 
 @pytest.fixture(scope="session")
@@ -24,10 +32,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The data is tiny, so compiling quickly pays more than compiling well.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -27,14 +28,7 @@ from tillhouse.plans.facts import ambiguous_table, malformed_table, merge_by_ord
 from tillhouse.plans.runs import LOAD_LOG, LoadFailedError
 from tillhouse.plans.settings import Load
 from tillhouse.reports.wide import flatten_sales
-from tillhouse.tables import (
-    BY_ORDER_DAY,
-    BY_ORDER_MONTH,
-    DIM_CUSTOMER,
-    DIM_NAMES,
-    DIM_SUBCATEGORY,
-    FACT_SALES,
-)
+from tillhouse.tables import BY_ORDER_MONTH, DIM_CUSTOMER, DIM_NAMES, DIM_SUBCATEGORY, FACT_SALES
 
 TABLES = list({step.table: None for step in NORMALIZED.steps})
 FIRST_LINES = (line(), line(order_id="O0", order_date="3/1/2024", ship_date="3/2/2024"))
@@ -83,11 +77,12 @@ def test_a_corrected_sale_stays_on_its_version(spark, loaded):
     ("period", "neighbour", "partition"),
     [
         (BY_ORDER_MONTH, "2/1/2026", "partition=202601"),
-        (BY_ORDER_DAY, "1/6/2026", "order_date_key=20260105"),
+        (None, "1/6/2026", "order_date_key=20260105"),
     ],
 )
 def test_a_correction_rewrites_only_its_period(spark, loaded, period, neighbour, partition):
-    loaded.refile(FACT_SALES, period)
+    if period:
+        loaded.refile(FACT_SALES, period)
     files = []
     for landed in (line(order_id="O2", order_date=neighbour), line(sales="99")):
         run_load(loaded, NORMALIZED, landing_of(spark, landed), scope=Scope.FACTS)
@@ -96,6 +91,14 @@ def test_a_correction_rewrites_only_its_period(spark, loaded, period, neighbour,
     assert [file.split("/")[-2] for file in files[0] ^ files[1]] == [partition] * 2
 
 
+def test_a_date_range_on_the_fact_is_a_partition_filter(loaded, capsys):
+    statement = "SELECT order_id FROM fact_sales WHERE order_date_key BETWEEN ? AND ?"
+    sales = run_sql(loaded, statement, [20260101, 20260131])
+    sales.explain("formatted")
+    assert re.search(r"PartitionFilters: .*order_date_key\S+ >= 20260101", capsys.readouterr().out)
+    assert bag(sales) == {("O1",): 1}
+
+
 @pytest.mark.parametrize(
     ("options", "untouched"),
     [

@@ -30,7 +30,7 @@ from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.streaming.runner import Batch, start_stream
 from tillhouse.tables import (
     AMOUNT,
-    BY_ORDER_MONTH,
+    BY_ORDER_DAY,
     MEASURES,
     NUMBER_FIELDS,
     STAR_CUSTOMER,
@@ -49,7 +49,7 @@ LIVE_SALES = Table(
         + columns(T.TimestampNTZType(), "loaded_at")
         + columns(AMOUNT, *MEASURES)
     ),
-    BY_ORDER_MONTH,
+    BY_ORDER_DAY,
 )
 DAILY_REVENUE = Table(
     "daily_revenue",

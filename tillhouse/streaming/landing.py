@@ -18,7 +18,7 @@ from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.uploads import read_upload_folder
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.streaming.runner import Batch, start_stream
-from tillhouse.tables import BY_ORDER_MONTH, LANDING_SALES, SOURCE_FIELDS, Table, columns
+from tillhouse.tables import BY_ORDER_DAY, LANDING_SALES, SOURCE_FIELDS, Table, columns
 
 DISTINCT_LINES = Table(
     "distinct_lines",
@@ -27,7 +27,7 @@ DISTINCT_LINES = Table(
         + columns(T.BinaryType(), "line_digest")
         + columns(T.LongType(), "order_date_key")
     ),
-    BY_ORDER_MONTH,
+    BY_ORDER_DAY,
 )
 
 # Lines of other days, and those without a date, share one partition.

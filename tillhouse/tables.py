@@ -84,9 +84,9 @@ EXTRACT_SCHEMA = T.StructType(columns(T.StringType(), *SOURCE_FIELDS))
 
 # Closed versions never change again, and a correction stays on the order day of its sale.
 BY_CURRENCY = "is_current"
-BY_ORDER_MONTH = "order_date_key div 100"
-# For ``Warehouse.refile``, once a day's sales are enough to fill a file.
 BY_ORDER_DAY = "order_date_key"
+# For ``Warehouse.refile``, where a day's sales are too few to be worth a file.
+BY_ORDER_MONTH = "order_date_key div 100"
 
 SALES_FILES = Table(
     "sales_files",
@@ -127,12 +127,12 @@ DIM_CUSTOMER = Table(
     _dimension("customer_key", "customer_id", "customer_name", parent_key="segment_key"),
     BY_CURRENCY,
 )
-FACT_SALES = Table("fact_sales", _fact("city_key"), BY_ORDER_MONTH)
+FACT_SALES = Table("fact_sales", _fact("city_key"), BY_ORDER_DAY)
 
 STAR_CUSTOMER = Table("star_customer", _dimension("customer_key", *CUSTOMER_FIELDS))
 STAR_PRODUCT = Table("star_product", _dimension("product_key", *PRODUCT_FIELDS))
 STAR_LOCATION = Table("star_location", _dimension("location_key", *LOCATION_FIELDS))
-STAR_SALES = Table("star_sales", _fact("location_key"), BY_ORDER_MONTH)
+STAR_SALES = Table("star_sales", _fact("location_key"), BY_ORDER_DAY)
 
 # A star that shares no table with the normalized model.
 D_CUSTOMER = Table("d_customer", STAR_CUSTOMER.schema)
@@ -140,7 +140,7 @@ D_PRODUCT = Table("d_product", STAR_PRODUCT.schema)
 D_LOCATION = Table("d_location", STAR_LOCATION.schema)
 D_SHIP_MODE = Table("d_ship_mode", _dimension("ship_mode_key", "ship_mode"))
 D_DATE = Table("d_date")
-F_SALES = Table("f_sales", STAR_SALES.schema, BY_ORDER_MONTH)
+F_SALES = Table("f_sales", STAR_SALES.schema, BY_ORDER_DAY)
 
 _DECLARED = {
     table.name: table
