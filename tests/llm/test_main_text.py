@@ -52,7 +52,7 @@ def test_the_suffix_array_finds_the_runs_that_listing_all_of_them_finds(size):
         ("<p>1 &lt; 2 &amp;amp; &#233;&eacute; < 3", ["1 < 2 &amp; éé < 3"]),
         ("<p class=notice>x<p>a<ul><li class=ad>x<li>b</ul></i></div>c", ["a", "b", "c"]),
         ("<p>a <span class='ad-box'>x</span> b<p hidden>x</p><![if x]><![ ?>", ["a", "b"]),
-        ("<body class=has-sidebar><form>x<main>a</main></form>b", ["a", "b"]),
+        ("<body id=nav><form>x<main>a</main></form><div class=page-with-sidebar>b", ["a", "b"]),
         ("<header>x</header><article><header><h1>a</h1></header><footer>x", ["a"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
@@ -81,6 +81,12 @@ def test_an_article_keeps_quotes_and_copies_but_not_what_all_pages_say(spark, ta
     assert texts_of(spark, {"a.test": site}) == [" ".join(paragraphs) for paragraphs in articles]
 
 
+def test_unique_scraps_around_an_unmarked_article_go_but_its_headline_stays(spark):
+    body = "".join(f"<div>{paragraph}</div>" for paragraph in (prose(1), prose(2), "End."))
+    page = f"<div>Buy now.</div><h1>Title</h1><div>{body}</div><div><p>First!<p>Me too.</div>"
+    assert texts_of(spark, {"a.test": [page]}) == [f"Title {prose(1)} {prose(2)} End."]
+
+
 def test_odd_pages_give_one_row_each(spark):
     rows = [(None, None, None), (1, "x://a", ""), (2, "x://b", "<nav>only</nav>")]
     rows += [(3, None, prose(1))] * 2 + [(4, "x://c", f"<p>{LONG_TEXT}")]

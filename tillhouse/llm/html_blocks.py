@@ -10,6 +10,9 @@ from typing import NamedTuple
 # What the markup calls a text. An element takes its parent's role unless its own is greater.
 UNMARKED, MAIN, ARTICLE, FURNITURE, HIDDEN = range(5)
 
+# What a block mostly consists of.
+PROSE, LINKS, HEADLINE = range(3)
+
 # The container of text that stands directly in the body.
 WHOLE_PAGE = 0
 
@@ -30,15 +33,17 @@ _SURROUNDING_NAMES = set(
     "consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation "
     "newsletter notice popup promo related replies share sidebar social sponsor sponsored".split()
 )
+# A name such as "has-sidebar" tells what is in an element, not what it is.
+_MENTION = re.compile(r"(?<![a-z])(has|no|with)[-_]\S*")
 
 
 class Block(NamedTuple):
-    """Its text, its role, the number of its container, and whether most of it is links."""
+    """Its text, its role, the number of its container, and its kind."""
 
     text: str
     role: int
     container: int
-    is_links: bool
+    kind: int
 
 
 class _Element(NamedTuple):
@@ -49,22 +54,27 @@ class _Element(NamedTuple):
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space as single spaces."""
+    """The blocks in page order, with references decoded and white space as single spaces.
+
+    A container with a single block serves as a paragraph, so that block belongs to its parent.
+    """
     reader = _Reader()
     # Browsers read a marked section as a comment, where the standard parser may raise an error.
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    sizes = Counter(block.container for block in reader.blocks)
+    homes = {own: own if size > 1 else reader.parents[own] for own, size in sizes.items()}
+    return [block._replace(container=homes[block.container]) for block in reader.blocks]
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
+        self.parents = [WHOLE_PAGE]
         self._stack = [_Element("", UNMARKED, WHOLE_PAGE, "")]
         self._open: Counter[str] = Counter()
-        self._containers = WHOLE_PAGE
         self._parts: list[str] = []
         self._owner = self._stack[0]
         self._linked = 0
@@ -79,7 +89,8 @@ class _Reader(HTMLParser):
             return
         _, role, container, block_tag = self._stack[-1]
         if tag in _CONTAINERS:
-            container = self._containers = self._containers + 1
+            self.parents.append(container)
+            container = len(self.parents) - 1
         own_role = _role(tag, dict(attrs), role)
         self._stack.append(_Element(tag, own_role, container, tag if tag in _BLOCKS else block_tag))
         self._open[tag] += 1
@@ -103,8 +114,10 @@ class _Reader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            is_links = 2 * self._linked > len(text)
-            self.blocks.append(Block(text, self._owner.role, self._owner.container, is_links))
+            _, role, container, block_tag = self._owner
+            kind = HEADLINE if block_tag == "h1" else PROSE
+            kind = LINKS if 2 * self._linked > len(text) else kind
+            self.blocks.append(Block(text, role, container, kind))
         self._parts, self._linked = [], 0
 
 
@@ -118,7 +131,7 @@ def _role(tag: str, attributes: dict[str, str | None], inherited: int) -> int:
         return ARTICLE if inherited == ARTICLE else MAIN
     marks = {tag} & _SURROUNDING
     if names := " ".join(filter(None, map(attributes.get, ("class", "id", "role")))):
-        marks |= set(re.findall("[a-z]+", names.lower())) & _SURROUNDING_NAMES
+        marks |= set(re.findall("[a-z]+", _MENTION.sub("", names.lower()))) & _SURROUNDING_NAMES
     if inherited == ARTICLE:
         marks.discard("header")
     if marks:

@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.html_blocks import FURNITURE, UNMARKED, WHOLE_PAGE, Block, read_blocks
+from tillhouse.llm.html_blocks import (
+    FURNITURE,
+    HEADLINE,
+    LINKS,
+    UNMARKED,
+    WHOLE_PAGE,
+    Block,
+    read_blocks,
+)
 from tillhouse.llm.suffix_array import shared_runs
 from tillhouse.llm.texts import (
     covered,
@@ -39,15 +47,17 @@ from tillhouse.llm.url_rules import url_host
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import lasting
 
-_BLOCKS = "array<struct<text: string, role: tinyint, container: int, is_links: boolean>>"
+_BLOCKS = "array<struct<text: string, role: tinyint, container: int, kind: tinyint>>"
 _RUNS = "site string, parts int, run long, pages long, share double"
 
 # A part reports the runs that reach this fraction of the share that matters. Its pages are a
 # random draw from the host's, so a run of the template does not fall below that.
 _REPORTED_FRACTION = 0.25
 
-# In the search for an unmarked article, repeated text counts this much beside unique text.
+# In the search for an unmarked article, repeated text counts this much beside unique text. The
+# article reaches as far as the containers with this share of the fullest one's text.
 _REPEATED_WEIGHT = 0.1
+_BODY_SHARE = 0.4
 
 
 @dataclass(frozen=True)
@@ -123,8 +133,7 @@ def extract_main_text(
 
 
 def _parse(pages: pa.Array) -> pa.Array:
-    kinds = (pa.string(), pa.int8(), pa.int32(), pa.bool_())
-    block = pa.struct(zip(Block._fields, kinds))
+    block = pa.struct(zip(Block._fields, (pa.string(), pa.int8(), pa.int32(), pa.int8())))
     return pa.array([read_blocks(page) for page in pages.to_pylist()], pa.list_(block))
 
 
@@ -178,8 +187,8 @@ def _main_texts(template: Template, part: pa.Table, boilerplate: pa.Table) -> pa
     repeated = stream.blocks_covered(runs, template)
     everywhere = stream.blocks_covered(runs.filter(boilerplate["is_everywhere"]), template)
     texts, *marks = stream.blocks.flatten()
-    roles, containers, is_links = (mark.to_numpy(zero_copy_only=False) for mark in marks)
-    columns = (roles, containers, is_links, pc.utf8_length(texts).to_numpy(), repeated, everywhere)
+    roles, containers, kinds = (mark.to_numpy() for mark in marks)
+    columns = (roles, containers, kinds, pc.utf8_length(texts).to_numpy(), repeated, everywhere)
 
     kept = roles != FURNITURE
     for start, end in pairwise(np.searchsorted(stream.page_of_block, np.arange(len(part) + 1))):
@@ -192,7 +201,7 @@ def _main_texts(template: Template, part: pa.Table, boilerplate: pa.Table) -> pa
 def _kept_blocks(
     roles: np.ndarray,
     containers: np.ndarray,
-    is_links: np.ndarray,
+    kinds: np.ndarray,
     lengths: np.ndarray,
     repeated: np.ndarray,
     everywhere: np.ndarray,
@@ -202,8 +211,9 @@ def _kept_blocks(
         article = roles == roles.max()
         unique = article & ~everywhere
         return unique if unique.any() else article
-    prose = ~is_links & ~everywhere
-    weights = lengths * prose * np.where(repeated, _REPEATED_WEIGHT, 1)
-    fullest = np.bincount(containers, weights).argmax()
-    article = (containers == fullest) & (fullest != WHOLE_PAGE)
-    return prose & (article | ~repeated)
+    prose = (kinds != LINKS) & ~everywhere
+    filled = np.bincount(containers, lengths * prose * np.where(repeated, _REPEATED_WEIGHT, 1))
+    article = (containers == filled.argmax()) & (containers != WHOLE_PAGE)
+    kept = prose & (article | ~repeated)
+    body = kept & ((filled[containers] >= _BODY_SHARE * filled.max()) | (kinds == HEADLINE))
+    return kept & np.logical_or.accumulate(body) & np.logical_or.accumulate(body[::-1])[::-1]
