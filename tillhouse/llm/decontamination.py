@@ -12,6 +12,7 @@ a likely hit are shuffled.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import Scratch, lasting
 
 # Digits, a to z, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 # A k-gram is one number: its hash in the upper bits and its position in these lower ones. The
 # least number of a window is then its least hash, and the leftmost of equal ones.
@@ -157,13 +158,25 @@ def _tiers(items: DataFrame, winnowing: Winnowing) -> list[Winnowing]:
 
 
 def _winnowed(texts: DataFrame, tiers: list[Winnowing]) -> DataFrame:
-    """One row per kept k-gram with its fingerprint and position, and one per text with nulls."""
-    texts = texts.withColumn("kept", F.array(F.lit(None).cast("long")))
-    for tier in tiers:
-        texts = texts.withColumn("grams", _grams(tier.gram))
-        texts = texts.withColumn("kept", F.concat("kept", _minima(tier.span - tier.gram + 1)))
-    # For a plain explode, Spark would infer a filter that computes the whole array once more.
-    return texts.select("owner", "words", F.explode_outer("kept").alias("gram")).select(
+    """One row per kept k-gram with its fingerprint and position, and one per text with nulls.
+
+    The window slides as a generator of rows, for which Spark compiles one loop over the shared
+    arrays. Lambdas over an array would be interpreted.
+    """
+    start = F.col("start")
+    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    windows = hashed.withColumn("start", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)))
+    # word_0 is the word before the window, which the previous window began with.
+    reach = range(max(tier.span for tier in tiers) + 1)
+    windows = windows.withColumns(
+        {f"word_{n}": F.coalesce(F.get("hashes", start + (n - 1)), F.lit(0)) for n in reach}
+    )
+    minima = [f"minimum_{number}" for number in range(len(tiers))]
+    for tier, name in zip(tiers, minima):
+        windows = _with_new_minimum(windows, tier, name)
+    marker = F.array(F.lit(None).cast("long"))
+    kept = F.when(start < 0, marker).otherwise(reduce(F.concat, map(F.col, minima)))
+    return windows.select("owner", "words", F.explode(kept).alias("gram")).select(
         "owner",
         "words",
         F.col("gram").bitwiseAND(~_POSITION_BITS).alias("fingerprint"),
@@ -171,23 +184,20 @@ def _winnowed(texts: DataFrame, tiers: list[Winnowing]) -> DataFrame:
     )
 
 
-def _grams(width: int) -> Column:
-    def gram(at: Column) -> Column:
-        digest = F.xxhash64(F.slice("words", at + 1, width))
-        return digest.bitwiseAND(~_POSITION_BITS).bitwiseOR(at)
-
-    return F.transform(_window_starts("words", width), gram)
-
-
-def _minima(width: int) -> Column:
-    starts = _window_starts("grams", width)
-    minima = F.transform(starts, lambda at: F.array_min(F.slice("grams", at + 1, width)))
-    return F.array_distinct(minima)
+def _with_new_minimum(windows: DataFrame, tier: Winnowing, name: str) -> DataFrame:
+    """Add an array of the window's least k-gram, empty if the previous window had the same."""
+    start, least = F.col("start"), F.col("least")
 
+    def gram(first: int) -> Column:
+        parts = [F.shiftleft(f"word_{first + n}", n) for n in range(tier.gram)]
+        digest = reduce(lambda mixed, part: mixed.bitwiseXOR(part), parts)
+        return digest.bitwiseAND(~_POSITION_BITS).bitwiseOR(start + (first - 1))
 
-def _window_starts(array: str, width: int) -> Column:
-    last = F.size(array) - width
-    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
+    left, *inside = map(gram, range(tier.span - tier.gram + 2))
+    windows = windows.withColumn("least", F.least(*inside) if inside[1:] else inside[0])
+    is_new = (start == 0) | (left < least) | (inside[-1] == least)
+    fits = start + tier.span <= F.size("words")
+    return windows.withColumn(name, F.when(fits & is_new, F.array(least)).otherwise(F.array()))
 
 
 def _surroundings(fingerprints: DataFrame, span: int) -> DataFrame:
