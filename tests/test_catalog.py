@@ -20,6 +20,7 @@ from tillhouse.tables import LANDING_SALES, STAR_CUSTOMER, Table
         "FROM star_customer INSERT INTO star_customer SELECT *",
         "/* show */ TRUNCATE TABLE star_customer",
         "EXECUTE IMMEDIATE 'INSERT INTO star_customer TABLE star_customer'",
+        "EXPLAIN EXECUTE IMMEDIATE 'INSERT INTO star_customer TABLE star_customer'",
     ],
 )
 def test_a_statement_that_writes_is_refused(warehouse, tmp_path, statement):
@@ -34,6 +35,7 @@ def test_the_tables_can_be_listed_and_no_view_of_them_is_left(spark, warehouse):
     warehouse.create(STAR_CUSTOMER)
     assert ("star_customer",) in bag(run_sql(warehouse, "SHOW TABLES"), "tableName")
     assert bag(run_sql(warehouse, "SELECT count(*) FROM star_customer;")) == {(0,): 1}
+    assert run_sql(warehouse, "EXPLAIN FORMATTED TABLE star_customer").count() == 1
     assert not spark.catalog.tableExists("star_customer")
 
 

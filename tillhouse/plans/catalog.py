@@ -24,7 +24,8 @@ from tillhouse.tables import LANDING_SALES, Table
 
 Parameters = Mapping[str, Any] | Sequence[Any]
 
-_DESCRIPTIVE = re.compile(r"\s*(show|describe|desc|explain)\b", re.IGNORECASE)
+_DESCRIPTIVE = re.compile(r"\s*(show|describe|desc)\s", re.IGNORECASE)
+_EXPLAIN = re.compile(r"\A\s*explain(\s+(codegen|cost|extended|formatted))?\s", re.IGNORECASE)
 
 # All threads of a session share its temporary views.
 _VIEWS_IN_USE = threading.Lock()
@@ -95,7 +96,7 @@ def run_sql(
     The tables are temporary views of the session for the time of the call.
     """
     spark, text = warehouse.spark, statement.lower()
-    if not _DESCRIPTIVE.match(statement) and not _is_query(spark, statement):
+    if not _DESCRIPTIVE.match(statement) and not _is_query(spark, _EXPLAIN.sub("", statement)):
         raise ReadOnlyError("Only queries, SHOW, DESCRIBE and EXPLAIN can be run on a warehouse")
     # Opening a table lists its files, so those that the statement cannot mean are left closed.
     means_all = text.lstrip().startswith("show") or "identifier" in text
