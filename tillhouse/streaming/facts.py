@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,11 +91,21 @@ def start_daily_revenue(
     """Keep ``DAILY_REVENUE`` per order day and the segment that the star has on record.
 
     Lines that land more than ``late_after_days`` after their order are only counted, so that
-    the amounts of a day that has been reported on stay as they are.
+    the amounts of a day that has been reported on stay as they are. The segments are gathered
+    anew only when the star's customers have changed.
     """
     lines = landing.select("loaded_at", "order_date", "customer_id", "sales", "profit")
     calendar = calendar or stored_calendar(warehouse, _FACT.dates)
-    job = partial(add_daily_revenue, calendar=calendar, late_after_days=late_after_days)
+
+    @lru_cache(maxsize=1)
+    def segments(_version: int) -> DataFrame:
+        customers = warehouse.read(STAR_CUSTOMER)
+        return lasting(latest_per_key(customers, ["customer_id"], ["segment"], by="customer_key"))
+
+    def job(batch_warehouse: Warehouse, batch: Batch) -> None:
+        on_record = segments(warehouse.snapshot(STAR_CUSTOMER).version)
+        add_daily_revenue(batch_warehouse, batch, on_record, calendar, late_after_days)
+
     return start_stream(warehouse, DAILY_REVENUE, lines, job, every)
 
 
@@ -124,13 +134,15 @@ def merge_live_sales(
 
 
 def add_daily_revenue(
-    warehouse: Warehouse, batch: Batch, calendar: Calendar, late_after_days: int
+    warehouse: Warehouse,
+    batch: Batch,
+    segments: DataFrame,
+    calendar: Calendar,
+    late_after_days: int,
 ) -> None:
     """Add a batch to the daily totals."""
     if batch.is_in(warehouse, DAILY_REVENUE) or batch.rows.isEmpty():
         return
-    customers = warehouse.read(STAR_CUSTOMER)
-    segments = latest_per_key(customers, ["customer_id"], ["segment"], by="customer_key")
     lines = stage_lines(batch.rows)
     dated = calendar.with_key(lines, "order")
     late = F.datediff(F.col("loaded_at").cast("date"), "order_date") > late_after_days
