@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 
 from tests.support.duck import run_duckdb_typed
 from tests.support.rows import bag
+from tillhouse import Warehouse
 from tillhouse.queries import (
     dimensions,
     history,
@@ -19,6 +21,7 @@ from tillhouse.queries import (
     streams,
 )
 from tillhouse.queries.expected import STATED, UNSTATED_COLUMNS, expected_sql
+from tillhouse.tables import BY_ORDER_DAY, BY_ORDER_MONTH
 
 BATCH_QUERIES = {
     name: getattr(module, name)
@@ -42,11 +45,26 @@ SQL_TYPES = {
 
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
 def setting(request, spark):
-    """A session and a warehouse. The messy one is joined as on a cluster, without broadcasts."""
+    """A session and a warehouse. The messy one is joined as on a cluster, without broadcasts.
+
+    Its facts are filed by day, and those of the sample by month, as suits their number.
+    """
     session = spark.newSession()
     if request.param == "messy":
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session, request.getfixturevalue(f"{request.param}_root")
+    with pytest.MonkeyPatch.context() as patches:
+        if request.param == "sample":
+            patches.setattr(Warehouse, "snapshot", filed_by_month(Warehouse.snapshot))
+        yield session, request.getfixturevalue(f"{request.param}_root")
+
+
+def filed_by_month(snapshot):
+    def refiled(warehouse, table, **options):
+        if table.partition_by == BY_ORDER_DAY:
+            table = replace(table, partition_by=BY_ORDER_MONTH)
+        return snapshot(warehouse, table, **options)
+
+    return refiled
 
 
 @pytest.fixture(scope="module")

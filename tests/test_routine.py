@@ -47,6 +47,13 @@ def test_a_correction_replaces_its_sale(warehouse, model, load_between):
     assert bag(customers, "customer_name") == {("Ada B",): 1}
 
 
+def test_catching_up_loses_no_sale_that_came_before_its_customer(warehouse):
+    deliver(warehouse, JANUARY, line(segment=None))
+    deliver(warehouse, FEBRUARY, line(order_id="O2"))
+    load_new_lines(warehouse, NORMALIZED, LoadSettings(per_delivery=True)).raise_on_failure()
+    assert bag(warehouse.read(NORMALIZED.fact.table), "order_id") == {("O1",): 1, ("O2",): 1}
+
+
 def test_a_widened_calendar_outlasts_later_runs_and_cannot_strand_facts(warehouse):
     warehouse.apply(plan_calendar(warehouse, DIM_DATE, WIDE))
     deliver(warehouse, JANUARY, line(**NEXT_YEAR))
