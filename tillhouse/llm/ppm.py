@@ -62,7 +62,8 @@ class PpmModel:
 
     def _price(self, asked: DataFrame) -> DataFrame:
         longest = self.trie.where(F.col("order") == self.order).withColumnRenamed("gram", "key")
-        asked = asked.join(longest, "key", "left")
+        # Both uses below share this shuffle, unless Spark adds the filter to just one of them.
+        asked = asked.where("key IS NOT NULL").repartition("key").join(longest, "key", "left")
         chance = F.col("count") / (F.col("total") + F.col("escapes"))
         seen = asked.where("count IS NOT NULL").select("asker", "key", F.log10(chance))
         unseen = self._escape(asked.where("count IS NULL").select("asker", "key"))
