@@ -20,15 +20,20 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.texts import pieces, readable
 
-_PIECE_BYTES = 1 << 21
+# Small inputs are spread over the cores, but not in blocks below this size.
+_LEAST_BLOCK_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
 class Keys:
-    """``of`` gives the keys of some texts, of SQL type ``kind``, and each one's text index."""
+    """``of`` gives the keys of some texts, of SQL type ``kind``, and each one's text index.
+
+    It is given about ``piece_bytes`` of text at a time.
+    """
 
     of: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
     kind: str
+    piece_bytes: int = 1 << 21
 
 
 def count_keys(docs: DataFrame, keys: Keys, text: str) -> DataFrame:
@@ -36,7 +41,7 @@ def count_keys(docs: DataFrame, keys: Keys, text: str) -> DataFrame:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            counts = [pc.value_counts(found) for found, _ in _in_pieces(batch["text"], keys)]
+            counts = [pc.value_counts(found) for _, found, _ in _in_pieces(batch["text"], keys)]
             found, times = pa.concat_arrays(counts).flatten()
             found = pc.dictionary_encode(found)
             totals = np.bincount(found.indices.to_numpy(), times.to_numpy()).astype(np.int64)
@@ -59,7 +64,7 @@ def in_blocks(
     """
     size = docs.agg(F.sum(F.octet_length(F.coalesce(text, F.lit(""))) + 16)).first()[0] or 1
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(size / block_bytes), min(cores, math.ceil(size / _PIECE_BYTES)))
+    blocks = max(math.ceil(size / block_bytes), min(cores, math.ceil(size / _LEAST_BLOCK_BYTES)))
     block = F.pmod(F.xxhash64(key, F.col(text).cast("string")), blocks)
     lanes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(block.alias("block"), key, readable(text).alias("text"))
@@ -77,7 +82,7 @@ def sum_over_keys(
 
     def ask(block: pa.Table) -> pa.Table:
         texts = block["text"].combine_chunks()
-        distinct = [pc.unique(found) for found, _ in _in_pieces(texts, keys)]
+        distinct = [pc.unique(found) for _, found, _ in _in_pieces(texts, keys)]
         wanted = pc.unique(pa.chunked_array(distinct))
         return pa.table({"asker": pa.repeat(block["block"][0], len(wanted)), "key": wanted})
 
@@ -87,8 +92,7 @@ def sum_over_keys(
     def add_up(block: pa.Table, prices: pa.Table) -> pa.Table:
         texts, known = block["text"].combine_chunks(), prices["key"].combine_chunks()
         sums = {name: np.zeros(len(block)) for name in amounts.names}
-        for piece in pieces(texts, _PIECE_BYTES):
-            found, owners = keys.of(texts[piece])
+        for piece, found, owners in _in_pieces(texts, keys):
             rows = pc.index_in(found, known).to_numpy()
             for name, column in sums.items():
                 paid = prices[name].to_numpy()[rows]
@@ -99,5 +103,8 @@ def sum_over_keys(
     return paired.applyInArrow(add_up, StructType([row_key, *amounts]))
 
 
-def _in_pieces(texts: pa.Array, keys: Keys) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    return (keys.of(texts[piece]) for piece in pieces(texts, _PIECE_BYTES))
+def _in_pieces(texts: pa.Array, keys: Keys) -> Iterator[tuple[slice, pa.Array, np.ndarray]]:
+    for piece in pieces(texts, keys.piece_bytes):
+        yield piece, *keys.of(texts[piece])
+        # Arrow would keep its freed hash tables, also while this worker sits idle.
+        pa.default_memory_pool().release_unused()

@@ -144,7 +144,7 @@ def _join_trie(steps: DataFrame, table: DataFrame, on: str) -> DataFrame:
 
 
 def _grams_of(order: int) -> Keys:
-    return Keys(partial(_grams, order), "long")
+    return Keys(partial(_grams, order), "long", piece_bytes=1 << 20)
 
 
 def _grams(order: int, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
