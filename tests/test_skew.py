@@ -106,6 +106,14 @@ def test_a_running_total_carries_over_between_slices(spark, scratch):
     assert bag(totalled, "position", "total") == Counter(enumerate(accumulate(amounts)))
 
 
+def test_identical_rows_are_numbered_across_several_slices(spark, scratch):
+    rows = spark.range(0, 3000, numPartitions=8).selectExpr("id div 3000 AS key")
+    slices = bag(slice_in_order(rows, ["key"], scratch), "_slice")
+    assert max(slices.values()) <= 1500
+    numbered = running_total(rows, ["key"], F.lit(1), "number", scratch)
+    assert bag(numbered) == Counter((0, number) for number in range(1, 3001))
+
+
 def test_looking_back_crosses_slices_but_not_groups(spark, scratch):
     groups = [None] * 20 + ["a"] * 30 + ["hot"] * 300 + ["z"] * 50
     values = {3: "x", 25: "y", 60: "early in a long group", 349: "last of it", 398: "w"}

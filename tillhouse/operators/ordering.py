@@ -22,10 +22,17 @@ PLACE = "_place"
 def slice_in_order(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
     """Sort the rows across the cluster, noting each one's slice and its place in the order.
 
+    Ties go by the partition that they come from, so even identical rows span many slices.
+
     The result is stored, because Spark draws the slice borders anew for every computation, and
     they must not move between the readers that follow.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order, "_origin")
+        .drop("_origin")
+    )
     places = {SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
     return scratch.keep(ordered.withColumns(places))
 
