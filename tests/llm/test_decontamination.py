@@ -77,6 +77,15 @@ def test_odd_rows_are_judged_one_by_one(spark):
     assert bag(drop_contaminated(docs, items)) == bag(docs.where(docs.text.isNull() | ~is_quoted))
 
 
+def test_a_phrase_that_all_items_share_hits_only_where_a_whole_window_agrees(spark):
+    phrase = "which one of the following statements is the most"
+    items = benchmark(spark, [(n, f"{phrase} case{n} {prose(n, 5)}") for n in range(3000)])
+    texts = [f"{prose(n, 3)} {phrase} case{2 * n} {prose(-n, 1, 'zu')}" for n in range(3000)]
+    found = dicts(find_contamination(documents(spark, texts), items).orderBy("doc_id"))
+    expected = [(10, [2 * n]) if 2 * n < 3000 else (0, []) for n in range(3000)]
+    assert [(row["n_hit"], row["items"]) for row in found] == expected
+
+
 def test_either_table_may_be_empty(spark):
     docs, items = documents(spark, [prose(1)]), benchmark(spark, [(1, prose(1))])
     assert bag(find_contamination(docs, items.limit(0)), "n_words", "n_hit") == {(60, 0): 1}

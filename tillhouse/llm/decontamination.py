@@ -3,7 +3,9 @@
 The method is that of Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting"
 (2003). Of the k-gram hashes in each sliding window only the least is kept. Two texts that share a
 whole window keep the same k-gram from it, so joining these fingerprints misses no such passage.
-Each hit is then extended word by word, which also discards chance matches of hashes.
+Each hit is then extended to the windows that items have around that fingerprint, and these are
+looked up by their words, which also discards chance matches of hashes. Both joins are many-to-one,
+so a phrase that many items share is not paired with every document that has it.
 
 Only built-in Spark functions are used. The documents are read once, and only the few words around
 a likely hit are shuffled.
@@ -110,30 +112,21 @@ def _search(
     scratch = Scratch(docs.sparkSession)
     items = scratch.keep(_words(benchmark, F.col("item_id"), "text"))
     tiers = _tiers(items, winnowing)
-    wanted = scratch.keep(
-        _surroundings(_winnowed(items, tiers), winnowing.span)
-        .where("fingerprint IS NOT NULL")
-        .select(
-            "fingerprint",
-            F.col("owner").alias("item"),
-            F.least("n_words", F.lit(winnowing.span)).alias("needed"),
-            F.col("before").alias("item_before"),
-            F.col("onward").alias("item_onward"),
-        )
-        .distinct()
-    )
-    fingerprints = _winnowed(_words(docs, _identity(key, text), text), tiers)
-    likely = scratch.keep(_surroundings(sift(fingerprints, wanted, "fingerprint"), winnowing.span))
+    windows = scratch.keep(_item_windows(_winnowed(items, tiers), winnowing))
+    extents = F.collect_set(F.struct("back", "length")).alias("extents")
+    wanted = scratch.keep(windows.groupBy("fingerprint").agg(extents))
+    owners = F.sort_array(F.collect_set("owner")).alias("items")
+    passages = scratch.keep(windows.groupBy("passage").agg(owners))
 
-    start = F.col("position") - _shared_words("before", "item_before")
-    end = F.col("position") + _shared_words("onward", "item_onward")
-    hit = F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1))))
+    fingerprints = _winnowed(_words(docs, _identity(key, text), text), tiers)
+    likely = scratch.keep(_surroundings(sift(fingerprints, wanted, "fingerprint"), winnowing))
+    matched = lookup(likely.where("fingerprint IS NOT NULL"), wanted, ["fingerprint"])
+    extended = _extended(matched.select("*", F.inline("extents")))
+    covered = F.sequence("start", F.col("start") + F.size("passage") - 1)
     hits = (
-        lookup(likely.where("fingerprint IS NOT NULL"), wanted, ["fingerprint"])
-        .withColumns({"start": start, "end": end})
-        .where("end - start >= needed")
+        lookup(extended.select("owner", "start", "passage"), passages, ["passage"])
         .groupBy("owner")
-        .agg(F.sort_array(hit).alias("hit"), F.sort_array(F.collect_set("item")).alias("items"))
+        .agg(_union(covered).alias("hit"), _union(F.col("items")).alias("items"))
     )
     return likely.where("fingerprint IS NULL").select("owner", "n_words"), scratch.keep(hits)
 
@@ -200,21 +193,38 @@ def _with_new_minimum(windows: DataFrame, tier: Winnowing, name: str) -> DataFra
     return windows.withColumn(name, F.when(fits & is_new, F.array(least)).otherwise(F.array()))
 
 
-def _surroundings(fingerprints: DataFrame, span: int) -> DataFrame:
-    """Keep only the words that a span through the fingerprint can reach, nearest first."""
+def _surroundings(fingerprints: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """Keep only the words ``around`` a k-gram that a span can reach, ``reach`` of them before."""
     position = F.col("position")
-    reach = F.least(position, F.lit(span - 1))
+    reach = F.least(position, F.lit(winnowing.span - winnowing.gram))
     return fingerprints.select(
         "owner",
         F.size("words").cast("long").alias("n_words"),
         "fingerprint",
         "position",
-        F.reverse(F.slice("words", position - reach + 1, reach)).alias("before"),
-        F.slice("words", position + 1, span).alias("onward"),
+        reach.alias("reach"),
+        F.slice("words", position - reach + 1, reach + winnowing.span).alias("around"),
+    )
+
+
+def _item_windows(fingerprints: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """Every window of an item around each of its fingerprints."""
+    extents = (
+        _surroundings(fingerprints.where("fingerprint IS NOT NULL"), winnowing)
+        .withColumn("length", F.least("n_words", F.lit(winnowing.span)).cast("int"))
+        .withColumn("back", F.explode(F.sequence(F.lit(0), "reach")))
     )
+    return _extended(extents).where(F.size("passage") == F.col("length"))
+
+
+def _extended(extents: DataFrame) -> DataFrame:
+    """Add the ``passage`` of ``length`` words whose ``start`` is ``back`` before the k-gram."""
+    back, reach = F.col("back"), F.col("reach")
+    passage = F.when(back <= reach, F.slice("around", reach - back + 1, F.col("length")))
+    grown = extents.withColumns({"start": F.col("position") - back, "passage": passage})
+    return grown.where(back <= reach).drop("around")
 
 
-def _shared_words(ours: str, theirs: str) -> Column:
-    """How many leading words two arrays have in common."""
-    agree = F.zip_with(ours, theirs, lambda one, other: F.coalesce(one == other, F.lit(False)))
-    return F.array_position(F.array_append(agree, False), False) - 1
+def _union(arrays: Column) -> Column:
+    """The distinct elements of all arrays of a group, in order."""
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
