@@ -81,4 +81,4 @@ def test_word_frequencies_are_smoothed_by_one(spark):
     model = fit_unigrams(documents(spark, ["a A É", None]))
     scored = model.score(in_blocks(documents(spark, ["A é"])))
     assert (model.tokens, model.vocabulary) == (5, 3)
-    assert tuple(scored.first()) == (0, 3, 2, pytest.approx(math.log10(3 * 1 * 3 / 9**3)))
+    assert tuple(scored.first()) == (0, 3, 2, pytest.approx(math.log10(3 * 1 * 3 / 9**3)), 0)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.llm.draws import even_draws
 from tillhouse.llm.texts import pieces, readable
 
 # Small inputs are spread over the cores, but not in blocks below this size.
@@ -60,21 +61,24 @@ def in_blocks(
 ) -> DataFrame:
     """(block, ``key``, text) for each row, with about ``block_bytes`` of text in a block.
 
-    Models that score the same blocks in one query share a single shuffle of the texts.
+    That holds however often a row is repeated. Models that score the same blocks in one query
+    share a single shuffle of the texts.
     """
-    size = docs.agg(F.sum(F.octet_length(F.coalesce(text, F.lit(""))) + 16)).first()[0] or 1
+    draw = F.xxhash64(key, F.col(text).cast("string"))
+    rows = docs.select(draw, key, readable(text)).toDF("draw", "key", "text")
+    drawn = even_draws(rows, F.octet_length("text") + 16, block_bytes)
+    size = max(drawn.size, 1)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(size / block_bytes), min(cores, math.ceil(size / _LEAST_BLOCK_BYTES)))
-    block = F.pmod(F.xxhash64(key, F.col(text).cast("string")), blocks)
     lanes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(block.alias("block"), key, readable(text).alias("text"))
+    rows = drawn.rows.select(F.pmod("draw", blocks), "key", "text").toDF("block", key, "text")
     return rows.repartition(lanes, "block")
 
 
 def sum_over_keys(
     blocks: DataFrame, keys: Keys, price: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """For each row of ``in_blocks``: its own key, and the sums of the prices of its text's keys.
+    """For each row of ``in_blocks``: its own key, the sums of its text's prices, and its block.
 
     ``price`` gets rows of (asker, key), and returns each with one or more columns of doubles.
     """
@@ -97,10 +101,10 @@ def sum_over_keys(
             for name, column in sums.items():
                 paid = prices[name].to_numpy()[rows]
                 column[piece] = np.bincount(owners, paid, piece.stop - piece.start)
-        return pa.table({row_key.name: block[row_key.name], **sums})
+        return pa.table({row_key.name: block[row_key.name], **sums, "block": block["block"]})
 
     paired = blocks.groupBy("block").cogroup(priced.groupBy("asker"))
-    return paired.applyInArrow(add_up, StructType([row_key, *amounts]))
+    return paired.applyInArrow(add_up, StructType([row_key, *amounts, blocks.schema["block"]]))
 
 
 def _in_pieces(texts: pa.Array, keys: Keys) -> Iterator[tuple[slice, pa.Array, np.ndarray]]:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.llm.draws import even_draws
 from tillhouse.llm.html_blocks import (
     FURNITURE,
     HEADLINE,
@@ -96,16 +97,8 @@ def extract_main_text(
     table gives no rows, and other columns are not read.
     """
     rows = pages.select(F.struct(key, url).alias("page"), url_host(url), html)
-    rows = rows.toDF("page", "host", "html")
-    needed = F.ceil(F.sum(F.octet_length(F.coalesce("html", F.lit(""))) + 64) / template.part_bytes)
-    large = rows.groupBy("host").agg(needed.cast("int").alias("parts")).where("parts > 1")
-    parts = F.coalesce("parts", F.lit(1))
-    parsed = lookup(rows, lasting(large), ["host"], "left").select(
-        "host",
-        F.pmod(F.hash("page", "html"), parts).alias("part"),
-        parts.alias("parts"),
-        "page",
-        per_text(_parse, _BLOCKS, "html").alias("blocks"),
+    parsed = _in_parts(rows.toDF("page", "host", "html"), template.part_bytes).select(
+        "host", "part", "parts", "page", per_text(_parse, _BLOCKS, "html").alias("blocks")
     )
     is_everywhere = (F.col("share") >= template.article_share) & (
         F.col("pages") >= template.article_pages
@@ -132,6 +125,18 @@ def extract_main_text(
     )
 
 
+def _in_parts(pages: DataFrame, part_bytes: int) -> DataFrame:
+    """Add the number of ``parts`` that each page's host needs, and the page's own ``part``."""
+    size = F.coalesce(F.octet_length("html"), F.lit(0)) + 64
+    needed = F.ceil(F.sum(size) / part_bytes).cast("int")
+    large = lasting(pages.groupBy("host").agg(needed.alias("parts")).where("parts > 1"))
+    drawn = even_draws(pages.withColumn("draw", F.xxhash64("page", "html")), size, part_bytes)
+    parts = F.coalesce("parts", F.lit(1))
+    return lookup(drawn.rows, large, ["host"], "left", skewed_like=pages).withColumns(
+        {"part": F.pmod("draw", parts).cast("int"), "parts": parts}
+    )
+
+
 def _parse(pages: pa.Array) -> pa.Array:
     block = pa.struct(zip(Block._fields, (pa.string(), pa.int8(), pa.int32(), pa.int8())))
     return pa.array([read_blocks(page) for page in pages.to_pylist()], pa.list_(block))

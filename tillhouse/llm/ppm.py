@@ -52,7 +52,7 @@ class PpmModel:
     order: int
 
     def score(self, blocks: DataFrame) -> DataFrame:
-        """For each row of ``in_blocks``: its key, n_symbols, log10_probability and bits.
+        """For each row of ``in_blocks``: its key, block, n_symbols, log10_probability and bits.
 
         Null and empty texts have the end mark alone. Repeated rows are scored each time, and no
         text has probability zero.

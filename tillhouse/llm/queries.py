@@ -115,7 +115,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     identity = F.struct("doc_id", F.xxhash64("text").alias("digest"))
     blocks = in_blocks(docs.select(identity.alias("identity"), "text"), key="identity")
     base = unigrams.score(blocks).withColumnRenamed("log10_probability", "base_score")
-    return base.join(ppm.score(blocks).dropDuplicates(["identity"]), "identity").select(
+    row = ["block", "identity"]
+    return base.join(ppm.score(blocks).dropDuplicates(row), row).select(
         F.col("identity.doc_id").alias("doc_id"),
         held_out.alias("held_out"),
         "n_tokens",

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.llm.draws import even_draws
 from tillhouse.operators.ordering import running_total
 from tillhouse.sources.scratch import Scratch
 
@@ -51,21 +52,20 @@ def shuffle_into_shards(
     The shards' row counts are at most one apart. The order follows from keys, texts and
     ``shuffle`` alone, so it is the same on any cluster and after any retry. Null and repeated
     keys or texts are kept like all others, and an empty table stays empty. Copies of a text are
-    scattered; only rows that repeat both key and text share a bucket, in which they may swap
-    places. ``docs`` is read three times, twice only to size the buckets.
+    scattered. Rows that repeat both key and text may swap places, and share a bucket only while
+    they are a small part of it. ``docs`` is read three times, twice only to size the buckets.
     """
-    rows, size = docs.agg(F.count("*"), F.sum(record_size(text))).first()
-    buckets = max(math.ceil((size or 0) / shuffle.bucket_bytes), _LEAST_BUCKETS)
     draw = F.xxhash64(F.lit(shuffle.seed), F.col(key).cast("string"), F.col(text).cast("string"))
     payload = docs.drop("shard", "slot")
-    scattered = docs.select(
-        F.pmod(draw, buckets).alias("bucket"),
-        draw.alias("draw"),
-        F.struct(payload["*"]).alias("record"),
+    records = docs.select(
+        draw.alias("draw"), record_size(text).alias("size"), F.struct(payload["*"]).alias("record")
     )
+    drawn = even_draws(records, F.col("size"), shuffle.bucket_bytes)
+    buckets = max(math.ceil(drawn.size / shuffle.bucket_bytes), _LEAST_BUCKETS)
+    scattered = drawn.rows.select(F.pmod("draw", buckets).alias("bucket"), "draw", "record")
     counts = scattered.groupBy(F.col("bucket").alias("counted")).count()
     ends = running_total(counts, ["counted"], F.col("count"), "end", Scratch(docs.sparkSession))
-    shard_starts = [-(-shard * rows // shuffle.shards) for shard in range(shuffle.shards)]
+    shard_starts = [-(-shard * drawn.count // shuffle.shards) for shard in range(shuffle.shards)]
 
     def place(bucket: pa.Table, end: pa.Table) -> pa.Table:
         if end["count"].to_pylist() != [len(bucket)]:

@@ -31,7 +31,7 @@ class UnigramModel:
     vocabulary: int
 
     def score(self, blocks: DataFrame) -> DataFrame:
-        """For each row of ``in_blocks``: its key, n_tokens, n_known and log10_probability.
+        """For each row of ``in_blocks``: its key, block, n_tokens, n_known and log10_probability.
 
         Null and empty texts have the end token alone. Repeated rows are scored each time.
         """
