@@ -81,6 +81,31 @@ def test_an_article_keeps_quotes_and_copies_but_not_what_all_pages_say(spark, ta
     assert texts_of(spark, {"a.test": site}) == [" ".join(paragraphs) for paragraphs in articles]
 
 
+def test_one_very_long_page_does_not_change_the_template_of_its_host(spark):
+    articles = [*map(prose, range(8)), prose(8, 8000)]
+    site = [f"<article><p>{article}<p>{NOTICE}</article>" for article in articles]
+    assert texts_of(spark, {"a.test": site}, Template(part_bytes=9000)) == articles
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 20, 40_000, 700])
+def test_shares_are_exact_however_a_host_is_dealt(spark, part_bytes):
+    # Of 200 distinct pages, these passages are on just enough to go, or on one too few.
+    inside, outside = {NOTICE: 160, QUOTE: 159}, {prose(700 + n, 9): 20 - n % 2 for n in range(40)}
+    marked = [[prose(n), *(text for text, on in inside.items() if n < on)] for n in range(200)]
+    plain = [[prose(n)] for n in range(200)]
+    for text, on in outside.items():
+        for page in random.Random(text).sample(plain, on):
+            page.append(text)
+    marked, plain = marked + marked[:30], plain + plain[:30]
+    sites = {
+        "a.test": [f"<article><p>{'<p>'.join(page)}" for page in marked],
+        "b.test": [f"<p>{'<p>'.join(page)}" for page in plain],
+    }
+    gone = {NOTICE, *(text for text, on in outside.items() if on == 20)}
+    expected = [" ".join(text for text in page if text not in gone) for page in marked + plain]
+    assert texts_of(spark, sites, Template(part_bytes=part_bytes)) == expected
+
+
 def test_unique_scraps_around_an_unmarked_article_go_but_its_headline_stays(spark):
     body = "".join(f"<div>{paragraph}</div>" for paragraph in (prose(1), prose(2), "End."))
     page = f"<div>Buy now.</div><h1>Title</h1><div>{body}</div><div><p>First!<p>Me too.</div>"

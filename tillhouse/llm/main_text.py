@@ -7,12 +7,15 @@ Repetition alone would keep reader comments, which are unique, and would delete
 articles quote. So the markup has a say as well: what it calls a menu, advert or comment goes in
 any case, and within the article a run must be on nearly all pages of the host.
 
-A large host is dealt over parts of bounded size. Each builds its own suffix array, and their
-counts are added up, so that all pages of the host are judged by one template.
+A large host is dealt over parts of bounded size. Their suffix arrays only propose runs, and miss
+none that could belong to the template. Each of these is then counted on all distinct pages of the
+host, so that the texts do not depend on how it was dealt.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -49,10 +52,12 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import lasting
 
 _BLOCKS = "array<struct<text: string, role: tinyint, container: int, kind: tinyint>>"
-_RUNS = "site string, parts int, run long, pages long, share double"
+_DIGESTS = "site string, parts int, site_part int, digest binary"
+_RUNS = "site string, parts int, site_pages long, run long, pages long"
 
-# A part reports the runs that reach this fraction of the share that matters. Its pages are a
-# random draw from the host's, so a run of the template does not fall below that.
+# A part reports the runs that reach this fraction of the share that matters, even on one page.
+# What all parts leave unreported is then below this fraction too, so the reports of a template's
+# run add up to the rest of that share at least. Up to a half, they also add up to two pages.
 _REPORTED_FRACTION = 0.25
 
 # In the search for an unmarked article, repeated text counts this much beside unique text. The
@@ -92,7 +97,7 @@ def extract_main_text(
     """For each row: ``key``, ``url`` and text, the kept blocks in page order joined by a space.
 
     Null or empty HTML, and a page that is all boilerplate, give the empty text. Pages with a null
-    URL count as one host. Copies of a page count once in a part, and a marked article that is
+    URL count as one host. Copies of a page count once in a host, and a marked article that is
     wholly repeated stays. Null keys and repeated rows are extracted like all others, an empty
     table gives no rows, and other columns are not read.
     """
@@ -100,28 +105,52 @@ def extract_main_text(
     parsed = _in_parts(rows.toDF("page", "host", "html"), template.part_bytes).select(
         "host", "part", "parts", "page", per_text(_parse, _BLOCKS, "html").alias("blocks")
     )
-    is_everywhere = (F.col("share") >= template.article_share) & (
-        F.col("pages") >= template.article_pages
-    )
-    boilerplate = (
+    parsed = parsed.withColumn("digest", F.unhex(F.sha2(F.array_join("blocks.text", "\n"), 256)))
+    extracted = StructType([parsed.schema["page"]]).add("text", "string")
+    texts = _per_part(parsed, _boilerplate(parsed, template), _main_texts, template, extracted)
+    return texts.select("page.*", "text")
+
+
+def _boilerplate(parsed: DataFrame, template: Template) -> DataFrame:
+    """The runs of each host's template, for each of its parts. All passes read one shuffle."""
+    counted = (
         parsed.groupBy("host", "part")
-        .applyInArrow(lambda part: _repeated_runs(template, part), _RUNS)
-        .groupBy("site", "parts", "run")
-        .agg(F.sum("pages").alias("pages"), (F.sum("share") / F.col("parts")).alias("share"))
-        .where(F.col("share") >= template.share)
-        .select(
-            "site",
-            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("site_part"),
-            "run",
-            is_everywhere.alias("is_everywhere"),
-        )
+        .applyInArrow(_digests, _DIGESTS)
+        .groupBy("site", "parts", "digest")
+        .agg(F.min("site_part").alias("site_part"))
     )
-    extracted = StructType([parsed.schema["page"]]).add("text", "string")
+
+    def tallied(count: Callable[..., pa.Table], given: DataFrame) -> DataFrame:
+        given = counted.unionByName(_to_all_parts(given), allowMissingColumns=True)
+        runs = _per_part(parsed, given, count, template, _RUNS)
+        totals = runs.groupBy("site", "parts", "site_pages", "run")
+        return totals.agg(F.sum("pages").alias("pages")).where("pages > 1")
+
+    sizes = counted.groupBy("site", "parts").agg(F.count("site_part").alias("site_pages"))
+    least_reported = F.floor(F.col("site_pages") * (1 - _REPORTED_FRACTION) * template.share)
+    proposed = tallied(_proposed_runs, sizes).where(F.col("pages") >= least_reported)
+    share = F.col("pages") / F.col("site_pages")
+    is_everywhere = (share >= template.article_share) & (F.col("pages") >= template.article_pages)
+    runs = tallied(_recounted_runs, proposed.drop("pages")).where(share >= template.share)
+    return _to_all_parts(runs.select("site", "parts", "run", is_everywhere.alias("is_everywhere")))
+
+
+def _to_all_parts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("site_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+
+def _per_part(
+    parsed: DataFrame,
+    given: DataFrame,
+    function: Callable[..., pa.Table],
+    template: Template,
+    returns: StructType | str,
+) -> DataFrame:
+    """Call ``function`` with the template, each part's pages, and its rows of ``given``."""
     return (
         parsed.groupBy("host", "part")
-        .cogroup(boilerplate.groupBy("site", "site_part"))
-        .applyInArrow(lambda part, runs: _main_texts(template, part, runs), extracted)
-        .select("page.*", "text")
+        .cogroup(given.groupBy("site", "site_part"))
+        .applyInArrow(lambda part, rows: function(template, part, rows), returns)
     )
 
 
@@ -151,6 +180,13 @@ class _Stream:
         ended = pc.binary_join_element_wise(self.blocks.field("text"), "¶", " ")
         self.tokens, self.block_of_token = words(ended)
         self.runs = hashed_rows(windows(hashed(self.tokens), run)).view(np.int64)
+        self.page_of_token = self.page_of_block[self.block_of_token]
+        self._within_page = self.page_of_token[: len(self.runs)] == self.page_of_token[run - 1 :]
+
+    def starts(self, runs: pa.ChunkedArray) -> np.ndarray:
+        """Where these runs begin. None reaches from one page into the next."""
+        found = pc.indices_nonzero(pc.is_in(pa.array(self.runs), runs)).to_numpy()
+        return found[self._within_page[found]]
 
     def joined(self, kept: np.ndarray, pages: int) -> pa.Array:
         """The text of the kept blocks of each page."""
@@ -159,31 +195,51 @@ class _Stream:
 
     def blocks_covered(self, runs: pa.ChunkedArray, template: Template) -> np.ndarray:
         """Which blocks these runs cover."""
-        starts = pc.indices_nonzero(pc.is_in(pa.array(self.runs), runs)).to_numpy()
-        inside = covered(starts, template.run, len(self.tokens))
+        inside = covered(self.starts(runs), template.run, len(self.tokens))
         tokens = np.bincount(self.block_of_token)
         return np.bincount(self.block_of_token, inside) >= template.cover * tokens
 
 
-def _repeated_runs(template: Template, part: pa.Table) -> pa.Table:
-    """The runs that recur in one part: their hashes, and on how many of its distinct pages."""
-    pages = part["blocks"].combine_chunks()
-    texts = pa.ListArray.from_arrays(pages.offsets, pages.values.field("text"))
-    distinct = np.unique(numbered(pc.binary_join(texts, "\n")), return_index=True)[1]
-    stream = _Stream(pages.take(distinct), template.run)
-    page_of_token = stream.page_of_block[stream.block_of_token]
-    starts, counts = shared_runs(numbered(stream.tokens), page_of_token, template.run)
-    shares = counts / len(distinct)
-    reported = np.flatnonzero(shares >= _REPORTED_FRACTION * template.share)
-    return pa.table(
-        {
-            "site": pa.repeat(part["host"][0], len(reported)),
-            "parts": pa.repeat(part["parts"][0], len(reported)),
-            "run": stream.runs[starts[reported]],
-            "pages": counts[reported],
-            "share": shares[reported],
-        }
-    )
+def _digests(part: pa.Table) -> pa.Table:
+    distinct = part.group_by(["host", "parts", "part", "digest"], use_threads=False).aggregate([])
+    return distinct.rename_columns(["site", "parts", "site_part", "digest"])
+
+
+def _counted_pages(part: pa.Table, given: pa.Table) -> pa.ListArray:
+    """One copy of each page that this part counts for its host."""
+    firsts = pc.index_in(given["digest"].drop_null(), part["digest"])
+    return part["blocks"].take(firsts).combine_chunks()
+
+
+def _proposed_runs(template: Template, part: pa.Table, given: pa.Table) -> pa.Table:
+    """The runs of one part that may belong to the template, and on how many of its pages."""
+    if not pc.count(given["digest"]).as_py():
+        return _run_table(given, [], [])
+    pages, site_pages = _counted_pages(part, given), pc.max(given["site_pages"]).as_py()
+    # A run with fewer pages here falls short even if it is on every page of the other parts.
+    needed = max(2, int(template.share * site_pages)) - (site_pages - len(pages))
+    least = max(needed, math.ceil(_REPORTED_FRACTION * template.share * len(pages)))
+    stream = _Stream(pages, template.run)
+    starts, counts = shared_runs(numbered(stream.tokens), stream.page_of_token, template.run, least)
+    return _run_table(given, stream.runs[starts], counts)
+
+
+def _recounted_runs(template: Template, part: pa.Table, given: pa.Table) -> pa.Table:
+    """On how many of one part's pages each run stands that was proposed for its host."""
+    proposed = given["run"].drop_null()
+    if not len(proposed) or not pc.count(given["digest"]).as_py():
+        return _run_table(given, [], [])
+    stream = _Stream(_counted_pages(part, given), template.run)
+    starts = stream.starts(proposed)
+    runs, numbers = np.unique(stream.runs[starts], return_inverse=True)
+    once_per_page = np.unique(numbers << 32 | stream.page_of_token[starts])
+    return _run_table(given, runs, np.bincount(once_per_page >> 32))
+
+
+def _run_table(given: pa.Table, runs: np.ndarray | list, pages: np.ndarray | list) -> pa.Table:
+    site = {c: pa.repeat(pc.max(given[c]), len(runs)) for c in ("site", "parts", "site_pages")}
+    counts = {"run": pa.array(runs, pa.int64()), "pages": pa.array(pages, pa.int64())}
+    return pa.table(site | counts)
 
 
 def _main_texts(template: Template, part: pa.Table, boilerplate: pa.Table) -> pa.Table:

@@ -25,9 +25,9 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
 
 
 def shared_runs(
-    tokens: np.ndarray, pages: np.ndarray, length: int
+    tokens: np.ndarray, pages: np.ndarray, length: int, least: int = 2
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each run of ``length`` tokens on several pages: one of its starts, and on how many.
+    """For each run of ``length`` tokens on ``least`` pages or more: a start, and on how many.
 
     ``pages`` is the ascending page number of each token. No run crosses from one page to the next.
     """
@@ -39,7 +39,7 @@ def shared_runs(
     starts, ranks = starts[once_per_page], ranks[once_per_page]
     firsts = run_starts(ranks)
     counts = np.diff(firsts, append=len(ranks))
-    return starts[firsts[counts > 1]], counts[counts > 1]
+    return starts[firsts[counts >= least]], counts[counts >= least]
 
 
 def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
