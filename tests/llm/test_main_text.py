@@ -112,6 +112,22 @@ def test_unique_scraps_around_an_unmarked_article_go_but_its_headline_stays(spar
     assert texts_of(spark, {"a.test": [page]}) == [f"Title {prose(1)} {prose(2)} End."]
 
 
+def test_an_unmarked_article_keeps_its_short_sections(spark):
+    sections = [[prose(n, 2), prose(10 + n, size)] for n, size in enumerate((20, 550, 165, 90))]
+    shapes = [
+        "<section><h2>{}</h2><p>{}</section>",
+        "<div><p>{}<p>{}</div>",
+        "<div><div><p>{}<p>{}</div></div>",
+        "<section><h2>{}</h2><div>{}</div></section>",
+    ]
+    bodies = ["".join(shape.format(*section) for section in sections) for shape in shapes]
+    remarks = f"<div><p>{prose(20, 12)}<p>{prose(21, 12)}</div>"
+    pages = bodies + [f"<div>{body}</div>{remarks}" for body in bodies]
+    pages += [f"<div>{prose(22, 12)}</div>{body}<div>{prose(23, 12)}</div>" for body in bodies]
+    found = texts_of(spark, {f"{n}.test": [page] for n, page in enumerate(pages)})
+    assert found == [" ".join(map(" ".join, sections))] * len(pages)
+
+
 def test_odd_pages_give_one_row_each(spark):
     rows = [(None, None, None), (1, "x://a", ""), (2, "x://b", "<nav>only</nav>")]
     rows += [(3, None, prose(1))] * 2 + [(4, "x://c", f"<p>{LONG_TEXT}")]

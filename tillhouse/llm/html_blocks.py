@@ -38,12 +38,19 @@ _MENTION = re.compile(r"(?<![a-z])(has|no|with)[-_]\S*")
 
 
 class Block(NamedTuple):
-    """Its text, its role, the number of its container, and its kind."""
+    """Its text, its role, the number of its container, its kind, and whether it is in a section.
+
+    Containers are numbered as they open. Those from ``parent`` to ``last_sibling`` are the element
+    of which the block's container is one piece, and all that is inside that element.
+    """
 
     text: str
     role: int
     container: int
     kind: int
+    in_section: bool
+    parent: int = WHOLE_PAGE
+    last_sibling: int = WHOLE_PAGE
 
 
 class _Element(NamedTuple):
@@ -65,7 +72,28 @@ def read_blocks(html: str) -> list[Block]:
     reader.end_block()
     sizes = Counter(block.container for block in reader.blocks)
     homes = {own: own if size > 1 else reader.parents[own] for own, size in sizes.items()}
-    return [block._replace(container=homes[block.container]) for block in reader.blocks]
+    spans = _sibling_spans(reader.parents, reader.sections, set(homes.values()))
+    return [
+        Block(text, role, homes[container], kind, in_section, *spans[homes[container]])
+        for text, role, container, kind, in_section, *_ in reader.blocks
+    ]
+
+
+def _sibling_spans(parents: list[int], sections: set[int], homes: set[int]) -> list[tuple]:
+    """For each container: its parent, and the last container inside that.
+
+    A mere wrapper does not count as a parent, nor does a section, which is itself part of a whole.
+    """
+    lasts = list(range(len(parents)))
+    held = [int(own in homes) for own in lasts]
+    for own in range(len(parents) - 1, WHOLE_PAGE, -1):
+        held[parents[own]] += held[own]
+        lasts[parents[own]] = max(lasts[parents[own]], lasts[own])
+    spans = [(WHOLE_PAGE, lasts[WHOLE_PAGE])]
+    for own, parent in enumerate(parents[1:], 1):
+        is_passed = parent in sections or held[parent] == held[own]
+        spans.append(spans[parent] if is_passed else (parent, lasts[parent]))
+    return spans
 
 
 class _Reader(HTMLParser):
@@ -73,6 +101,7 @@ class _Reader(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self.parents = [WHOLE_PAGE]
+        self.sections: set[int] = set()
         self._stack = [_Element("", UNMARKED, WHOLE_PAGE, "")]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -91,6 +120,8 @@ class _Reader(HTMLParser):
         if tag in _CONTAINERS:
             self.parents.append(container)
             container = len(self.parents) - 1
+            if tag == "section":
+                self.sections.add(container)
         own_role = _role(tag, dict(attrs), role)
         self._stack.append(_Element(tag, own_role, container, tag if tag in _BLOCKS else block_tag))
         self._open[tag] += 1
@@ -117,7 +148,7 @@ class _Reader(HTMLParser):
             _, role, container, block_tag = self._owner
             kind = HEADLINE if block_tag == "h1" else PROSE
             kind = LINKS if 2 * self._linked > len(text) else kind
-            self.blocks.append(Block(text, role, container, kind))
+            self.blocks.append(Block(text, role, container, kind, self._open["section"] > 0))
         self._parts, self._linked = [], 0
 
 

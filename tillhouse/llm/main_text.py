@@ -51,7 +51,10 @@ from tillhouse.llm.url_rules import url_host
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import lasting
 
-_BLOCKS = "array<struct<text: string, role: tinyint, container: int, kind: tinyint>>"
+_BLOCKS = (
+    "array<struct<text: string, role: tinyint, container: int, kind: tinyint, "
+    "in_section: boolean, parent: int, last_sibling: int>>"
+)
 _DIGESTS = "site string, parts int, site_part int, digest binary"
 _RUNS = "site string, parts int, site_pages long, run long, pages long"
 
@@ -61,10 +64,13 @@ _RUNS = "site string, parts int, site_pages long, run long, pages long"
 _REPORTED_FRACTION = 0.25
 
 # In the search for an unmarked article, repeated text counts this much beside unique text. The
-# article reaches as far as the containers with this share of the fullest one's text.
+# article takes in the fullest container's siblings, and any others with this share of its text.
 _REPEATED_WEIGHT = 0.1
 _BODY_SHARE = 0.4
 
+# Fewer characters than these, in no common element with the article, are a label and not prose.
+_SCRAP_LENGTH = 25
+
 
 @dataclass(frozen=True)
 class Template:
@@ -167,7 +173,8 @@ def _in_parts(pages: DataFrame, part_bytes: int) -> DataFrame:
 
 
 def _parse(pages: pa.Array) -> pa.Array:
-    block = pa.struct(zip(Block._fields, (pa.string(), pa.int8(), pa.int32(), pa.int8())))
+    types = (pa.string(), pa.int8(), pa.int32(), pa.int8(), pa.bool_(), pa.int32(), pa.int32())
+    block = pa.struct(zip(Block._fields, types))
     return pa.array([read_blocks(page) for page in pages.to_pylist()], pa.list_(block))
 
 
@@ -248,8 +255,8 @@ def _main_texts(template: Template, part: pa.Table, boilerplate: pa.Table) -> pa
     repeated = stream.blocks_covered(runs, template)
     everywhere = stream.blocks_covered(runs.filter(boilerplate["is_everywhere"]), template)
     texts, *marks = stream.blocks.flatten()
-    roles, containers, kinds = (mark.to_numpy() for mark in marks)
-    columns = (roles, containers, kinds, pc.utf8_length(texts).to_numpy(), repeated, everywhere)
+    roles, *places = (mark.to_numpy(zero_copy_only=False) for mark in marks)
+    columns = (roles, *places, pc.utf8_length(texts).to_numpy(), repeated, everywhere)
 
     kept = roles != FURNITURE
     for start, end in pairwise(np.searchsorted(stream.page_of_block, np.arange(len(part) + 1))):
@@ -263,11 +270,18 @@ def _kept_blocks(
     roles: np.ndarray,
     containers: np.ndarray,
     kinds: np.ndarray,
+    in_section: np.ndarray,
+    parents: np.ndarray,
+    last_siblings: np.ndarray,
     lengths: np.ndarray,
     repeated: np.ndarray,
     everywhere: np.ndarray,
 ) -> np.ndarray:
-    """Choose among one page's blocks. If none is marked, the fullest container is the article."""
+    """Choose among one page's blocks.
+
+    If none is marked, the article is the fullest container and the unique prose of its siblings.
+    Where only the page itself holds these together, loose blocks and scraps do not extend it.
+    """
     if roles.max() != UNMARKED:
         article = roles == roles.max()
         unique = article & ~everywhere
@@ -276,5 +290,11 @@ def _kept_blocks(
     filled = np.bincount(containers, lengths * prose * np.where(repeated, _REPEATED_WEIGHT, 1))
     article = (containers == filled.argmax()) & (containers != WHOLE_PAGE)
     kept = prose & (article | ~repeated)
-    body = kept & ((filled[containers] >= _BODY_SHARE * filled.max()) | (kinds == HEADLINE))
+    fullest = np.argmax(containers == filled.argmax())
+    sibling = (containers >= parents[fullest]) & (containers <= last_siblings[fullest])
+    if parents[fullest] == WHOLE_PAGE:
+        scrap = np.bincount(containers, lengths * kept)[containers] < _SCRAP_LENGTH
+        sibling = in_section | ((containers != WHOLE_PAGE) & ~scrap)
+    full = filled[containers] >= _BODY_SHARE * filled.max()
+    body = kept & (sibling | full | (kinds == HEADLINE))
     return kept & np.logical_or.accumulate(body) & np.logical_or.accumulate(body[::-1])[::-1]
