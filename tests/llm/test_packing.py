@@ -8,11 +8,12 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+import tiktoken
 
 from tests.llm.corpus import LONG_TEXT, column, documents, with_clashing
 from tests.support.rows import bag, dicts
 from tillhouse.llm.packing import Batching, best_boundaries, pack_by_length
-from tillhouse.llm.tokens import load_encoding, token_count
+from tillhouse.llm.tokens import SPLIT_PATTERN, load_encoding, token_count
 from tillhouse.sources.values import from_values
 
 SMALL = Batching(max_length=50, buckets=4, token_budget=200)
@@ -78,3 +79,19 @@ def test_long_texts_are_counted_in_stretches_without_changing_the_count(spark, t
     encoding = load_encoding(str(vocabulary))
     expected = [len(encoding.encode_ordinary(text or "")) + 1 for text in texts[:-1]]
     assert column(counted, "n") == [*expected, 100_001]
+
+
+def test_texts_without_spaces_count_as_when_they_are_encoded_whole(spark, tmp_path):
+    merged = [b"ka", b"lo", b"kalo", b"\n\n", b"!\x1c", b"\xe4\xb8", *map(str.encode, ("中", "中中"))]
+    ranks = {token: n for n, token in enumerate([bytes([octet]) for octet in range(256)] + merged)}
+    vocabulary = tmp_path / "tiny.tiktoken"
+    lines = [b"%s %d" % (base64.b64encode(token), rank) for token, rank in ranks.items()]
+    vocabulary.write_bytes(b"\n".join(lines))
+    # Lists, prose, one long word and control characters, all made up for this test.
+    units = ["kalo\n", "kalo\t", "kalo\n\n\n", "中中中中。", "kalo", "\n", "!\x1c"]
+    texts = ["x" + unit * 20_000 + "x" for unit in units]
+    whole = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    expected = [len(whole.encode_ordinary(text)) + 1 for text in texts]
+    docs = documents(spark, [*texts, "\n" * 2_000_001 + "x"])
+    counted = docs.withColumn("n", token_count("text", str(vocabulary)))
+    assert column(counted, "n") == [*expected, 1_000_003]

@@ -18,9 +18,14 @@ _DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# No token spans the place before a space that opens a word, so a text can be cut there. A run
-# without such a place is cut anyway, because merging takes time by the square of its length.
-_STRETCH = re.compile(r".{1,8192}(?= \S|\Z)|.{1,8192}", re.DOTALL)
+# White space that ends a text is one piece under that pattern too. Matching it without
+# backtracking keeps a million blanks from overflowing the stack of the tokenizer's matcher.
+_FINAL_BLANKS = r"\s++\z"
+
+# A piece always begins at the last blank before a word, so a long text is encoded in stretches that
+# end there and nowhere else. A long run of blanks thus ends its stretch. Unlike Python, the
+# tokenizer does not take the separators U+001C to U+001F for blanks.
+_STRETCH = re.compile(r".{8192,}?(?=[^\S\x1c-\x1f][\S\x1c-\x1f])|.+", re.DOTALL)
 
 
 def load_encoding(vocabulary: str | None = None) -> tiktoken.Encoding:
@@ -28,9 +33,8 @@ def load_encoding(vocabulary: str | None = None) -> tiktoken.Encoding:
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_VOCABULARY))
     lines = map(bytes.split, path.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding(
-        path.stem, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+    pattern = f"{_FINAL_BLANKS}|{SPLIT_PATTERN}"
+    return tiktoken.Encoding(path.stem, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
