@@ -19,7 +19,13 @@ from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.landing import ingest_csv_files
 from tillhouse.queries.loads import csv_to_warehouse
 from tillhouse.queries.streams import stream_csv_ingest
-from tillhouse.sources.uploads import BAD_ENCODING, BAD_QUOTING, WRONG_LENGTH, read_records
+from tillhouse.sources.uploads import (
+    BAD_ENCODING,
+    BAD_QUOTING,
+    WRONG_LENGTH,
+    read_folder_records,
+    read_records,
+)
 from tillhouse.sources.values import from_values
 from tillhouse.tables import LANDING_SALES, SALES_FILES, SOURCE_FIELDS
 
@@ -99,6 +105,59 @@ def test_the_records_of_one_large_file_are_parsed_in_several_tasks(spark, many_p
     assert records.select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+@pytest.mark.usefixtures("small_splits")
+@pytest.mark.parametrize("encoding", ["utf-8", "windows-1252"])
+def test_blocks_give_the_records_of_whole_files(
+    spark, scratch, awkward_root, tmp_path, monkeypatch, encoding
+):
+    bodies = [row["body"] for row in read_table(awkward_root, "sales_files")][:90]
+    bodies.append(csv_of(*(line(row_id=str(n), city='a\n\n"b"\r\n') for n in range(500))))
+    # Odd beginnings and ends, and a corrupted byte, all made up for this test.
+    ends = ["", "\n", "h", '"h"\na\r', '"h"\na\r\n', 'h\n"a"\r', 'h\n"a"\r\n', '\n"h\n\n"\n\na']
+    bodies += ["\ufeff" * marks + end for marks in range(3) for end in ends]
+    for number, body in enumerate([*map(str.encode, bodies), b"h\na\nb\n\xff\nc"]):
+        (tmp_path / f"{number}.csv").write_bytes(body)
+    uploads = read_upload_folder(spark, str(tmp_path), encoding=encoding).where("body != ''")
+    uploads = scratch.keep(uploads)
+    whole = bag(read_records(uploads))
+
+    for name, value in [("_LARGE_BYTES", 1), ("_LINES_PER_BLOCK", 2), ("_CHARACTERS_PER_BLOCK", 3)]:
+        monkeypatch.setattr(f"tillhouse.sources.uploads.{name}", value)
+    assert bag(read_records(uploads, scratch)) == whole
+    assert bag(read_folder_records(spark, str(tmp_path), scratch, encoding=encoding)) == whole
+
+
+def test_large_files_are_checked_without_being_read_whole(warehouse, tmp_path, monkeypatch):
+    def decoded_if_small(octets, _encoding):
+        too_large = F.raise_error("A task holds a whole file")
+        return F.when(F.length(octets) > 1 << 20, too_large).otherwise(octets.cast("string"))
+
+    monkeypatch.setattr("tillhouse.sources.uploads._decoded", decoded_if_small)
+    folder, body = tmp_path / "uploads", csv_of(*[line(product_name="a\n" + "b" * 900)] * 5000)
+    folder.mkdir()
+    (folder / "short.csv").write_text(body + "Total,3\n")
+    (folder / "cut.csv").write_text(body + '1,"O')
+    assert ingest_folder(warehouse, str(folder), JANUARY) == 5000
+    assert bag(warehouse.read(UPLOAD_QUARANTINE).drop("loaded_at")) == Counter(
+        [("short.csv", 5001, "Total,3", WRONG_LENGTH), ("cut.csv", None, None, BAD_QUOTING)]
+    )
+
+
+def test_two_large_uploads_of_one_name_are_an_error(spark, warehouse):
+    upload = uploads_of(spark, twice=csv_of(*[line(product_name="b" * 900)] * 5000))
+    with pytest.raises(Exception, match="Two uploads are named twice"):
+        ingest_uploads(warehouse, upload.union(upload), JANUARY)
+
+
 def test_rejects_are_quarantined_with_their_reason(spark, warehouse):
     uploads = uploads_of(spark, short=csv_of(line()) + "Total,3\n", cut=csv_of(line()) + '1,"O')
     assert ingest_uploads(warehouse, uploads, JANUARY) == 1

@@ -17,8 +17,8 @@ from tillhouse.sources.uploads import (
     WRONG_LENGTH,
     list_uploads,
     read_export,
+    read_folder_records,
     read_records,
-    read_upload_folder,
 )
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import LANDING_SALES, SOURCE_FIELDS, Table, columns
@@ -45,7 +45,7 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame, loaded_at: datetime
     numbered in order of arrival, so that a higher line_id always means later news.
     """
     with Scratch(warehouse.spark) as scratch:
-        records = scratch.keep(read_records(_unknown(warehouse, uploads, "arrived_at")))
+        records = scratch.keep(read_records(_unknown(warehouse, uploads, "arrived_at"), scratch))
         return _land(warehouse, records, loaded_at, scratch)
 
 
@@ -59,7 +59,7 @@ def ingest_folder(
 ) -> int:
     """``ingest_uploads`` for the files below a folder. Those that are unchanged stay unopened.
 
-    With ``bulk`` they are trusted exports of any size, which land together or not at all.
+    With ``bulk`` they are trusted exports, which land together or not at all.
     """
     spark = warehouse.spark
     with Scratch(spark) as scratch:
@@ -68,9 +68,11 @@ def ingest_folder(
         due = [row.uri for row in listed.select("uri").collect()]
         if not due:
             return 0
-        read = read_export if bulk else read_upload_folder
-        rows = read(spark, folder, encoding=encoding, only=due)
-        records = scratch.keep(rows if bulk else read_records(rows))
+        if bulk:
+            rows = read_export(spark, folder, encoding=encoding, only=due)
+        else:
+            rows = read_folder_records(spark, folder, scratch, encoding=encoding, only=due)
+        records = scratch.keep(rows)
         blank = listed.join(records.select("file_name").distinct(), "file_name", "left_anti")
         records = records.unionByName(blank.drop("uri"), allowMissingColumns=True)
         return _land(warehouse, records, loaded_at, scratch)

@@ -4,6 +4,9 @@ Spark's CSV reader mends stray quotes, pads short records and lets an unclosed q
 rest of a file, all without a word. A damaged upload would land as plausible, wrong lines. So a
 file's encoding and quoting and each record's length are checked before anything is parsed.
 
+A large upload is cut into blocks of whole lines. A running count of quotes tells which blocks begin
+inside a quoted field, and with that each is checked and cut into records on its own, in any task.
+
 A file is known by its path below the folder that is read, so equal names in two subfolders differ.
 """
 
@@ -17,7 +20,10 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
+from tillhouse.operators.ordering import running_total
 from tillhouse.sources.files import Files
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.values import from_values
 from tillhouse.tables import EXTRACT_SCHEMA
 
@@ -33,7 +39,14 @@ _WELL_QUOTED_FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
 _RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n))++'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
-# Records are parsed in chunks of this many, so that a very large file spreads over many tasks.
+# Beyond this size an upload is taken in blocks. They are small, as Spark reads thousands at once.
+_LARGE_BYTES = 4 << 20
+_LINES_PER_BLOCK = 50
+_CHARACTERS_PER_BLOCK = 8192
+_BLOCK_KEY = ["file_name", "place"]
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
+# The records of the other uploads are parsed in chunks of this many, to even out the tasks.
 _RECORDS_PER_CHUNK = 1000
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
 # from_csv takes NUL and U+FFFF for markers of its own, and then garbles even the records that
@@ -65,14 +78,13 @@ def read_upload_folder(
 ) -> DataFrame:
     """The files below a folder as uploads: (file_name, arrived_at, body), one row for each.
 
-    Quoted line breaks make a CSV file unsplittable, so files are the unit of parallel reading.
+    Each body is one value and must fit in a task; ``read_folder_records`` has no such limit.
     ``encoding`` is UTF-8 or one with a byte per character, such as "windows-1252". ``only`` picks
     files by their uri. With it, and in a stream, files of zero bytes give no row.
     """
     reader = spark.readStream if stream else spark.read
     files = reader.text(_paths(only) or folder, wholetext=True, recursiveFileLookup=True)
-    body = _decoded(F.col("value").cast("binary"), encoding).alias("body")
-    uploads = files.select(*_origin(spark, folder), body)
+    uploads = _as_uploads(files, folder, encoding)
     if stream or only:
         return uploads
     empty = list_uploads(spark, folder).where("arrived_at IS NULL")
@@ -100,13 +112,48 @@ def read_export(
     )
 
 
-def read_records(uploads: DataFrame) -> DataFrame:
+def read_records(uploads: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """One row per record after the header, with its file_name, arrived_at and record_no.
 
     A sound record has the 21 source fields as untrimmed text, empty fields being null. Any other
     has a ``problem`` and its text in ``record``. A file that is badly encoded or quoted, or has
     no records, gives a single row without a record_no, so that every upload is accounted for.
+    The blocks of large uploads are stored in ``scratch``, by default until the application ends.
+    """
+    is_large = F.coalesce(F.octet_length("body"), F.lit(0)) > _LARGE_BYTES
+    records, large = _split_into_records(uploads.where(~is_large)), uploads.where(is_large)
+    if not large.isEmpty():
+        scratch = scratch or Scratch(uploads.sparkSession)
+        records = records.unionByName(_records_of_blocks(_body_blocks(large, scratch), scratch))
+    return _parsed(records)
+
+
+def read_folder_records(
+    spark: SparkSession,
+    folder: str,
+    scratch: Scratch,
+    *,
+    encoding: str = "utf-8",
+    only: Sequence[str] = (),
+) -> DataFrame:
+    """What ``read_records`` gives, for the files below a folder that are not of zero bytes.
+
+    Many tasks share the reading of a large file, and none holds it whole, unless it is compressed.
     """
+    paths = _paths(only) or folder
+    is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    # A byte order mark does not count, as the line reader gives no row for it alone.
+    is_large = is_plain & (F.col("_metadata.file_size") - len(codecs.BOM_UTF8) > _LARGE_BYTES)
+    small = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(~is_large)
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    records = _split_into_records(_as_uploads(small, folder, encoding))
+    if not lines.isEmpty():
+        blocks = _line_blocks(lines, folder, encoding, scratch)
+        records = records.unionByName(_records_of_blocks(blocks, scratch))
+    return _parsed(records)
+
+
+def _parsed(records: DataFrame) -> DataFrame:
     unquoted = F.regexp_replace("record", _QUOTED, "")
     commas = F.octet_length("unquoted") - F.octet_length(F.replace("unquoted", F.lit(",")))
     problem = F.coalesce("flaw", F.when(commas != len(EXTRACT_SCHEMA) - 1, WRONG_LENGTH))
@@ -114,15 +161,18 @@ def read_records(uploads: DataFrame) -> DataFrame:
     fields = F.from_csv(_encoded(F.col("record")), EXTRACT_SCHEMA.toDDL(), _CSV_OPTIONS)
     decoded = [f"url_decode(fields.{name}) AS {name}" for name in EXTRACT_SCHEMA.names]
     return (
-        _split_into_records(uploads)
-        .repartition("file_name", F.expr(f"record_no div {_RECORDS_PER_CHUNK}"))
-        .withColumn("unquoted", unquoted)
+        records.withColumn("unquoted", unquoted)
         .withColumn("problem", problem)
         .withColumns({"fields": F.when(sound, fields), "record": F.when(~sound, F.col("record"))})
         .selectExpr("file_name", "arrived_at", "record_no", "problem", "record", *decoded)
     )
 
 
+def _as_uploads(files: DataFrame, folder: str, encoding: str) -> DataFrame:
+    body = _decoded(F.col("value").cast("binary"), encoding).alias("body")
+    return files.select(*_origin(files.sparkSession, folder), body)
+
+
 def _paths(uris: Sequence[str]) -> list[str]:
     return [re.sub(_WILDCARD, r"\\\g<0>", unquote(uri)) for uri in uris]
 
@@ -172,4 +222,103 @@ def _split_into_records(uploads: DataFrame) -> DataFrame:
         .withColumn("flaw", flaw)
         .select("file_name", "arrived_at", "flaw", numbered)
         .withColumn("record_no", F.col("record_no") + 1)
+        .repartition("file_name", F.expr(f"record_no div {_RECORDS_PER_CHUNK}"))
     )
+
+
+def _body_blocks(uploads: DataFrame, scratch: Scratch) -> DataFrame:
+    """Cut bodies at line ends, into (file_name, arrived_at, is_valid, place, text)."""
+    text = F.regexp_replace("body", _BYTE_ORDER_MARK, "")
+    block = rf"(?s).{{0,{_CHARACTERS_PER_BLOCK}}}+[^\n]*+\n?"
+    placed = F.posexplode(F.regexp_extract_all(text, F.lit(block), 0)).alias("place", "text")
+    checked = uploads.withColumn("is_valid", F.is_valid_utf8("body"))
+    blocks = checked.select("file_name", "arrived_at", "is_valid", placed)
+    return scratch.keep(blocks.repartition(*_BLOCK_KEY))
+
+
+def _line_blocks(lines: DataFrame, folder: str, encoding: str, scratch: Scratch) -> DataFrame:
+    """Gather what Spark's line reader gives into blocks like those of ``_body_blocks``."""
+    place = F.struct("_metadata.file_block_start", F.expr(f"serial div {_LINES_PER_BLOCK} AS n"))
+    in_order = F.sort_array(F.collect_list(F.struct("serial", "value")))["value"]
+    origin = [*_origin(lines.sparkSession, folder), "_metadata.file_size"]
+    blocks = scratch.keep(
+        lines.withColumn("serial", F.monotonically_increasing_id())
+        .select(*origin, place.alias("place"), "serial", "value")
+        .groupBy(*_BLOCK_KEY, "arrived_at", "file_size")
+        .agg(F.array_join(in_order, "\n").alias("text"))
+    )
+    # The reader drops a byte order mark and a final line end. The missing bytes tell which.
+    missing = F.max("file_size") - F.sum(F.octet_length("text") + 1) + 1
+    files = blocks.groupBy("file_name").agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), missing.alias("missing")
+    )
+    mark = F.when(F.expr("place = first AND missing >= 3"), "\ufeff")
+    line_end = F.when(F.expr("place != last OR missing % 3 = 1"), "\n")
+    restored = _decoded(F.concat_ws("", mark, "text", line_end).cast("binary"), encoding)
+    unmarked = F.when(F.expr("place = first"), F.regexp_replace("text", _BYTE_ORDER_MARK, ""))
+    return (
+        lookup(blocks, scratch.keep(files), ["file_name"])
+        .withColumn("text", restored)
+        .withColumns({"is_valid": F.is_valid_utf8("text"), "text": F.coalesce(unmarked, "text")})
+        .select("file_name", "arrived_at", "is_valid", "place", "text")
+    )
+
+
+def _records_of_blocks(blocks: DataFrame, scratch: Scratch) -> DataFrame:
+    """What ``_split_into_records`` gives, for uploads that come as blocks of whole lines."""
+    cut = scratch.keep(_cut_into_pieces(blocks, scratch))
+    begun = F.size("pieces") - F.col("begins_quoted")
+    is_repeated = F.count("place") > F.count_distinct("place")
+    is_unclosed = F.sum("ends_quoted") > F.sum("begins_quoted")
+    flaw = (
+        F.when(is_repeated, F.raise_error(F.concat(F.lit("Two uploads are named "), "file_name")))
+        .when(~F.bool_and("is_valid"), BAD_ENCODING)
+        .when(~F.bool_and("is_well_quoted") | is_unclosed, BAD_QUOTING)
+    )
+    files = scratch.keep(
+        cut.groupBy("file_name").agg(
+            F.max("arrived_at").alias("arrived_at"), flaw.alias("flaw"), F.sum(begun).alias("begun")
+        )
+    )
+    has_records = F.isnull("flaw") & (F.col("begun") > 1)
+
+    # Damaged files go first, or an unclosed quote would gather the rest of its file in one record.
+    sound = lookup(cut, files.where(has_records).select("file_name"), ["file_name"], "left_semi")
+    record_no = F.expr("CAST(before + position - begins_quoted AS int)").alias("record_no")
+    added_first = F.expr("IF(position = 0, begins_quoted, 0)")
+    added_last = F.expr("IF(position = last, ends_quoted, 0)")
+    piece = F.substr("piece", added_first + 1, F.length("piece") - added_first - added_last)
+    in_order = F.sort_array(F.collect_list(F.struct("place", piece.alias("piece"))))["piece"]
+    return (
+        lookup(sound, _sum_before(cut, begun, scratch), _BLOCK_KEY)
+        .withColumn("last", F.size("pieces") - 1)
+        .select("*", F.posexplode("pieces").alias("position", "piece"))
+        .groupBy("file_name", "arrived_at", record_no)
+        .agg(F.array_join(in_order, "").alias("record"))
+        .where("record_no > 0")
+        .unionByName(files.where(~has_records).drop("begun"), allowMissingColumns=True)
+    )
+
+
+def _cut_into_pieces(blocks: DataFrame, scratch: Scratch) -> DataFrame:
+    """Check and split each block like a file, with a quote added at an end that is in a field."""
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    ends = {"begins_quoted": F.col("before"), "ends_quoted": F.col("before") + F.col("amount")}
+    opening, closing = (F.repeat(F.lit('"'), F.col(end)) for end in ends)
+    return (
+        lookup(blocks, _sum_before(blocks, quotes, scratch), _BLOCK_KEY)
+        .withColumns({end: (count % 2).cast("int") for end, count in ends.items()})
+        .withColumn("text", F.concat(opening, "text", closing))
+        .withColumn("is_well_quoted", F.col("text").rlike(_WELL_QUOTED_FILE))
+        .withColumn("pieces", F.regexp_extract_all("text", F.lit(_RECORD), 0))
+        .drop("text", "before", "amount")
+    )
+
+
+def _sum_before(blocks: DataFrame, amount: Column, scratch: Scratch) -> DataFrame:
+    """Each block's key, its ``amount``, and the sum of those ``before`` it in its file."""
+    amounts = scratch.keep(blocks.select(*_BLOCK_KEY, amount.alias("amount")))
+    totals = running_total(amounts, _BLOCK_KEY, F.col("amount"), "total", scratch)
+    bases = scratch.keep(totals.groupBy("file_name").agg(F.expr("min(total - amount) AS base")))
+    based = lookup(totals, bases, ["file_name"], skewed_like=amounts)
+    return scratch.keep(based.selectExpr(*_BLOCK_KEY, "amount", "total - amount - base AS before"))
