@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,13 @@ from tillhouse.functions.actions import ACTION, INSERTED, UPDATED
 from tillhouse.functions.calendar import Calendar
 from tillhouse.functions.measures import latest_measures, summed_measures
 from tillhouse.model import Fact, ForeignKey
-from tillhouse.operators.lookup import HotKeys, lookup
+from tillhouse.operators.lookup import (
+    HotKeys,
+    estimated_bytes,
+    fits_broadcast,
+    lookup,
+    lookup_in_parts,
+)
 from tillhouse.operators.members import members_by_key
 from tillhouse.tables import MEASURES
 
@@ -26,26 +33,50 @@ def preaggregate(lines: DataFrame, grain: Sequence[str]) -> DataFrame:
     return lines.groupBy(*grain).agg(*summed_measures())
 
 
+def sum_latest(lines: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """Per value of ``grain``, the sums of its latest delivery and that delivery's loaded_at."""
+    return (
+        preaggregate(lines, [*grain, "loaded_at"])
+        .groupBy(*grain)
+        .agg(F.max("loaded_at").alias("loaded_at"), *latest_measures())
+    )
+
+
 def complete_lines(lines: DataFrame, fact: Fact, calendar: Calendar) -> DataFrame:
     """The staged lines that name an order, all members and two calendar days, with date keys."""
     named = lines.dropna(subset=["order_id", *fact.member_fields])
     return calendar.with_key(calendar.with_key(named, "order"), "ship")
 
 
-def sum_sales(
-    lines: DataFrame, fact: Fact, calendar: Calendar, per: Sequence[str] = ()
-) -> DataFrame:
-    """The complete lines summed to one row per sale, apart for each value of ``per``."""
-    return preaggregate(complete_lines(lines, fact, calendar), [*fact.identity, *per])
+def sum_sales(lines: DataFrame, fact: Fact, calendar: Calendar) -> DataFrame:
+    """The complete lines summed to one row per sale."""
+    return preaggregate(complete_lines(lines, fact, calendar), fact.identity)
 
 
 def latest_sales(lines: DataFrame, fact: Fact, calendar: Calendar) -> DataFrame:
     """One row per sale with the sums of its latest delivery, and that delivery's loaded_at."""
-    return (
-        sum_sales(lines, fact, calendar, per=["loaded_at"])
-        .groupBy(*fact.identity)
-        .agg(F.max("loaded_at").alias("loaded_at"), *latest_measures())
-    )
+    return sum_latest(complete_lines(lines, fact, calendar), fact.identity)
+
+
+def sum_keyed_sales(
+    lines: DataFrame,
+    fact: Fact,
+    members: PerForeignKey,
+    hot_keys: HotKeys,
+    summed: Callable[[DataFrame, Sequence[str]], DataFrame] = preaggregate,
+) -> DataFrame:
+    """Complete lines, ``summed`` to sales that have surrogate keys in place of business keys.
+
+    Lines that miss a member are dropped, and members that are given per delivery keep the
+    deliveries apart. The smallest dimensions come first, so that text has given way to keys
+    before a line is shuffled. The sum shares the shuffle of the largest.
+    """
+    *smaller, largest = sorted(members, key=lambda link: estimated_bytes(members[link]))
+    lines = with_member_keys(lines, {link: members[link] for link in smaller}, hot_keys)
+    found_by = members[largest].drop(largest.column).columns
+    parts = lookup_in_parts(lines, members[largest], found_by, hot_keys)
+    sales = [summed(part, [*fact.keys, *found_by]) for part in parts]
+    return reduce(DataFrame.union, sales).drop(*largest.fields)
 
 
 def with_member_keys(sales: DataFrame, members: PerForeignKey, hot_keys: HotKeys) -> DataFrame:
@@ -55,7 +86,7 @@ def with_member_keys(sales: DataFrame, members: PerForeignKey, hot_keys: HotKeys
     """
     for link, rows in members.items():
         found_by = [column for column in rows.columns if column != link.column]
-        sales = lookup(sales, rows, found_by, skewed_like=hot_keys)
+        sales = lookup(sales, rows, found_by, skewed_like=hot_keys, unsorted=True)
     return sales
 
 
@@ -64,12 +95,18 @@ def hot_members(lines: DataFrame, fact: Fact) -> HotKeys:
     return HotKeys(lines, *[link.fields for link in fact.foreign_keys])
 
 
-def with_business_keys(facts: DataFrame, dimensions: PerForeignKey) -> DataFrame:
-    """Add the business keys of the versions that facts point to, null where a key dangles."""
-    hot_keys = HotKeys(facts, *[[link.column] for link in dimensions])
-    for link, stored in dimensions.items():
-        members = members_by_key(stored, link)
-        facts = lookup(facts, members, [link.column], "left", skewed_like=hot_keys)
+def with_business_keys(
+    facts: DataFrame, dimensions: PerForeignKey, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Add the business keys of the versions that facts point to, null where a key dangles.
+
+    Hot keys are sought in ``skewed_like`` if given, as by ``lookup``.
+    """
+    members = {link.column: members_by_key(stored, link) for link, stored in dimensions.items()}
+    shuffled = [[key] for key, rows in members.items() if not fits_broadcast(rows)]
+    hot_keys = HotKeys(facts if skewed_like is None else skewed_like, *shuffled)
+    for key, rows in members.items():
+        facts = lookup(facts, rows, [key], "left", skewed_like=hot_keys, unsorted=True)
     return facts
 
 

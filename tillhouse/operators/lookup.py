@@ -19,6 +19,9 @@ from tillhouse.sources.scratch import Scratch
 # of the rows keeps the collected list of hot keys at 2,000 or fewer, whatever the data's size.
 _LEAST_HOT_SHARE = 0.001
 
+# A hash table cannot spill, and takes about ten times the size that Spark estimates from Parquet.
+_MOST_HASHED_BYTES_PER_TASK = 8 << 20
+
 _ROW_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -50,6 +53,7 @@ def lookup(
     how: str = "inner",
     *,
     skewed_like: DataFrame | HotKeys | None = None,
+    unsorted: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which has one or a few rows per value of ``on``.
 
@@ -57,25 +61,52 @@ def lookup(
     that, the hot keys of ``rows`` are found in one pass and salted. That pass reads
     ``skewed_like`` instead if given: a frame with the same hot keys that is cheaper to compute,
     such as the table that ``rows`` came from. Lookups that are given the same ``HotKeys`` share it.
+
+    With ``unsorted``, each task holds its share of ``members`` in a hash table if that is small.
+    ``rows`` then stream past it, instead of being sorted and perhaps spilled.
     """
     if how not in _ROW_DRIVEN_JOINS:
         raise ValueError(f"how must be one of {_ROW_DRIVEN_JOINS}, not {how!r}")
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), list(on), how)
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probed = rows if skewed_like is None else skewed_like
-    hot_keys = probed if isinstance(probed, HotKeys) else HotKeys(probed)
-    hot_hashes = hot_keys.hashes(on, max(0.5 / lanes, _LEAST_HOT_SHARE))
+    hot_hashes = _hot_hashes(rows, probed if isinstance(probed, HotKeys) else HotKeys(probed), on)
+    if unsorted:
+        members = _hashed(members)
     if not hot_hashes:
         return rows.join(members, list(on), how)
-    return _salted_join(rows, members, on, how, hot_hashes, lanes)
+    return _salted_join(rows, members, on, how, hot_hashes, _lanes(rows))
+
+
+def lookup_in_parts(
+    rows: DataFrame, members: DataFrame, on: Sequence[str], hot_keys: HotKeys
+) -> list[DataFrame]:
+    """An inner lookup of one member per key, in parts that share no value of ``on``.
+
+    Grouping each part by ``on`` and further columns shuffles a row once for both steps. Ordinary
+    keys are grouped where the join has put them, and the few hot members are broadcast.
+    """
+    if fits_broadcast(members):
+        return [rows.join(F.broadcast(members), list(on))]
+    hot_hashes = _hot_hashes(rows, hot_keys, on)
+    if not hot_hashes:
+        return [rows.join(_hashed(members), list(on))]
+    is_hot = F.xxhash64(*on).isin(hot_hashes)
+    return [
+        rows.where(~is_hot).join(_hashed(members), list(on)),
+        rows.where(is_hot).join(F.broadcast(members.where(is_hot)), list(on)),
+    ]
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def sliver(rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -86,6 +117,19 @@ def sliver(rows: DataFrame, scratch: Scratch) -> DataFrame:
     return rows if fits_broadcast(rows) else scratch.keep(rows)
 
 
+def _lanes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_hashes(rows: DataFrame, hot_keys: HotKeys, on: Sequence[str]) -> list[int]:
+    return hot_keys.hashes(on, max(0.5 / _lanes(rows), _LEAST_HOT_SHARE))
+
+
+def _hashed(members: DataFrame) -> DataFrame:
+    fits = estimated_bytes(members) <= _lanes(members) * _MOST_HASHED_BYTES_PER_TASK
+    return members.hint("shuffle_hash") if fits else members
+
+
 def _salted_join(
     rows: DataFrame,
     members: DataFrame,

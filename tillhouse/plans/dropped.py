@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillhouse.model import Fact
-from tillhouse.operators.facts import hot_members, of_orders
+from tillhouse.model import Fact, ForeignKey
+from tillhouse.operators.bloom import flag_candidates, split_candidates
+from tillhouse.operators.facts import hot_members
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.calendar import stored_calendar
 from tillhouse.plans.facts import current_members
@@ -15,6 +19,7 @@ from tillhouse.plans.staging import stage_lines
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import LANDING_SALES, Table, columns
+from tillhouse.threads import side_by_side
 
 
 def dropped_table(fact: Fact) -> Table:
@@ -33,35 +38,58 @@ def hold_dropped_lines(warehouse: Warehouse, fact: Fact, landing: DataFrame) ->
     """
     table = dropped_table(fact)
     with Scratch(warehouse.spark) as scratch:
-        reasons = scratch.keep(_reasons(warehouse, fact, stage_lines(landing)))
-        rows = landing.select(*LANDING_SALES.schema.names).join(reasons, "line_id")
-        change = Change(table, rows, appends=True)
-        if warehouse.has(table):
-            held = warehouse.read(table)
-            loaded = landing.join(reasons, "line_id", "left_anti")
-            tried = landing.select("line_id").join(held, "line_id", "left_semi")
-            released = scratch.keep(tried.union(_outdated(held, loaded, fact)))
-            if not released.isEmpty():
-                still_held = held.join(released, "line_id", "left_anti")
-                change = Change(table, still_held.unionByName(rows))
-        warehouse.apply(change)
-        return reasons.count()
-
-
-def _reasons(warehouse: Warehouse, fact: Fact, lines: DataFrame) -> DataFrame:
+        rows = _dropped(warehouse, fact, landing, scratch)
+        if not warehouse.has(table):
+            warehouse.apply(Change(table, rows, appends=True))
+            return warehouse.read(table).count()
+        rows, held = scratch.keep(rows), warehouse.read(table)
+        staying = scratch.keep(held.select("line_id").join(landing, "line_id", "left_anti"))
+        if not staying.isEmpty():
+            outdated = _outdated(held.join(staying, "line_id", "left_semi"), landing, rows, fact)
+            staying = scratch.keep(staying.join(outdated, "line_id", "left_anti"))
+        if staying.count() == held.count():
+            warehouse.apply(Change(table, rows, appends=True))
+        else:
+            warehouse.overwrite(table, held.join(staying, "line_id", "left_semi").unionByName(rows))
+        return rows.count()
+
+
+def _dropped(warehouse: Warehouse, fact: Fact, landing: DataFrame, scratch: Scratch) -> DataFrame:
+    """The numbered lines that the fact cannot take, as landed and with their reason.
+
+    Whole lines are costly to shuffle, so the dimensions meet only their distinct business keys.
+    A Bloom filter of the unknown ones flags the lines, and the few members that it mistakes for
+    unknown are then looked up exactly.
+    """
+    landed = F.struct(*LANDING_SALES.schema.names).alias("landed")
+    lines = stage_lines(landing.dropna(subset="line_id").select("*", landed))
+    members, hot_keys = current_members(warehouse, fact), hot_members(lines, fact)
+
+    def unknown_and_mistaken(link: ForeignKey) -> tuple[ForeignKey, DataFrame, DataFrame]:
+        named = lines.select(*link.fields).distinct().join(members[link], list(link.fields), "left")
+        unknown = scratch.keep(named.where(F.isnull(link.column)))
+        mistaken, _ = split_candidates(members[link], unknown, link.fields)
+        return link, unknown, scratch.keep(mistaken)
+
+    checks = list(side_by_side(warehouse.spark, unknown_and_mistaken, fact.foreign_keys))
     calendar = stored_calendar(warehouse, fact.dates)
     is_dated = calendar.covers(F.col("order_date")) & calendar.covers(F.col("ship_date"))
     reason = F.when(F.isnull("order_id"), "order_id").when(~is_dated.eqNullSafe(True), "date")
-    hot_keys = hot_members(lines, fact)
-    for link, members in current_members(warehouse, fact).items():
-        lines = lookup(lines, members, link.fields, "left", skewed_like=hot_keys)
-        reason = reason.when(F.isnull(link.column), link.name)
-    return lines.select("line_id", reason.alias("reason")).dropna(subset="reason")
+    flags = {link: f"doubts_{link.name}" for link in fact.foreign_keys}
+    doubtful = lines
+    for link, unknown, _ in checks:
+        doubtful = flag_candidates(doubtful, unknown, link.fields, flags[link])
+    doubtful = doubtful.where(reduce(or_, map(F.col, flags.values())) | reason.isNotNull())
+    for link, _, mistaken in checks:
+        doubtful = lookup(doubtful, mistaken, link.fields, "left", skewed_like=hot_keys)
+        reason = reason.when(F.col(flags[link]) & F.isnull(link.column), link.name)
+    return doubtful.select("landed.*", reason.alias("reason")).dropna(subset="reason")
 
 
-def _outdated(held: DataFrame, loaded: DataFrame, fact: Fact) -> DataFrame:
-    """The line_id of each held line whose sale is among the loaded lines, in a later delivery."""
+def _outdated(held: DataFrame, landing: DataFrame, dropped: DataFrame, fact: Fact) -> DataFrame:
+    """The line_id of each held line whose sale has been loaded from a later delivery."""
     held = stage_lines(held).dropna(subset=list(fact.grain))
-    corrections = of_orders(stage_lines(loaded), held).groupBy(*fact.grain)
+    resent, _ = split_candidates(stage_lines(landing), held, ["order_id"])
+    corrections = resent.join(dropped, "line_id", "left_anti").groupBy(*fact.grain)
     corrected = lookup(held, corrections.agg(F.max("loaded_at").alias("latest")), fact.grain)
     return corrected.where("loaded_at < latest").select("line_id")

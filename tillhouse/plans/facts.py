@@ -8,23 +8,25 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.actions import ACTION, INSERTED, UPDATED, action_is
+from tillhouse.functions.actions import ACTION, INSERTED, KEPT, UPDATED, action_is, marked
 from tillhouse.functions.calendar import Calendar
 from tillhouse.functions.versions import moment
 from tillhouse.model import Fact
+from tillhouse.operators.bloom import split_candidates
 from tillhouse.operators.facts import (
     PerForeignKey,
     as_changes,
+    complete_lines,
     hot_members,
-    latest_sales,
     match_nothing,
     match_stored,
     of_orders,
-    sum_sales,
+    preaggregate,
+    sum_keyed_sales,
+    sum_latest,
     with_business_keys,
-    with_member_keys,
 )
-from tillhouse.operators.lookup import lookup, sliver
+from tillhouse.operators.lookup import fits_broadcast, lookup, sliver
 from tillhouse.operators.members import newest_members
 from tillhouse.operators.upsert import update_matching
 from tillhouse.plans.calendar import stored_calendar
@@ -60,19 +62,26 @@ def plan_fact(load: Load, fact: Fact) -> Change:
     Stored sales take the new measures and keep their keys.
     """
     report_malformed(load, fact)
-    return plan_sales(load, fact, _keyed_sales(load, fact))
+    sales = _keyed_sales(load, fact)
+    if load.warehouse.snapshot(fact.table).folders:
+        sales = load.scratch.keep(sales)
+    return plan_sales(load, fact, sales)
 
 
 def plan_sales(load: Load, fact: Fact, sales: DataFrame) -> Change:
-    """Merge summed sales that have their keys. Partitions without any are not even read."""
+    """Merge summed sales that have their keys. Partitions without any are not even read.
+
+    Only the sales of stored orders are compared with facts. Unless the fact is empty, ``sales``
+    is read several times.
+    """
     warehouse, scratch = load.warehouse, load.scratch
+    sales = sales.select(*fact.keys, *MEASURES)
     if not warehouse.snapshot(fact.table).folders:
         return Change(fact.table, as_changes(match_nothing(sales, fact), fact), appends=True)
-    sales = scratch.keep(sales)
     stored = warehouse.read(fact.table, warehouse.partitions_of(fact.table, sales))
-    resent = sliver(of_orders(stored.select(*fact.keys), sales).distinct(), scratch)
-    resent = scratch.keep(with_business_keys(resent, all_versions(warehouse, fact)))
-    changes = as_changes(match_stored(sales, resent, fact), fact)
+    resent = sliver(of_orders(stored.select(*fact.keys), sales), scratch)
+    familiar, new = split_candidates(sales, resent, ["order_id"])
+    changes = _compared(load, fact, familiar, resent).unionByName(marked(new, INSERTED))
     return plan_merge(warehouse, fact.table, changes, fact.keys, scratch)
 
 
@@ -144,10 +153,22 @@ def all_versions(warehouse: Warehouse, fact: Fact) -> PerForeignKey:
 
 def _keyed_sales(load: Load, fact: Fact) -> DataFrame:
     lines = stage_lines(load.landing)
-    summed = latest_sales if load.settings.latest_wins else sum_sales
-    sales = summed(lines, fact, load_calendar(load, fact))
-    members = current_members(load.warehouse, fact)
-    return with_member_keys(sales, members, load.hot_keys or hot_members(lines, fact))
+    return sum_keyed_sales(
+        complete_lines(lines, fact, load_calendar(load, fact)),
+        fact,
+        current_members(load.warehouse, fact),
+        load.hot_keys or hot_members(lines, fact),
+        sum_latest if load.settings.latest_wins else preaggregate,
+    )
+
+
+def _compared(load: Load, fact: Fact, sales: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sales as updates of the ``stored`` keys that show the same members, or as inserts."""
+    both = marked(sales, INSERTED).unionByName(marked(stored, KEPT), allowMissingColumns=True)
+    named = with_business_keys(both, all_versions(load.warehouse, fact))
+    named = load.scratch.keep(named.distinct())
+    matched = match_stored(named.where(action_is(INSERTED)), named.where(action_is(KEPT)), fact)
+    return as_changes(matched, fact)
 
 
 def _order_outcomes(sales: DataFrame, stored: DataFrame) -> DataFrame:
@@ -174,5 +195,8 @@ def _merged(
     on: Sequence[str],
 ) -> Change:
     stored = warehouse.read(table, touched, missing_ok=True)
+    if not fits_broadcast(stored):
+        stored, unmatched = split_candidates(stored, updates, on)
+        inserts = marked(unmatched, KEPT).unionByName(inserts)
     rewritten = update_matching(stored, updates, on, updates.drop(*on, ACTION).columns)
     return Change(table, rewritten.unionByName(inserts), touched)
