@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.actions import INSERTED, KEPT, action_is, marked
 from tillhouse.functions.versions import END_OF_TIME, moment, version_span
 from tillhouse.model import Dimension, ForeignKey
+from tillhouse.operators.bloom import split_candidates
 from tillhouse.operators.history import close_versions, missing_members
 from tillhouse.operators.keys import assign_keys
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import fits_broadcast, lookup
 from tillhouse.operators.members import candidate_members
 from tillhouse.sources.scratch import Scratch
 
@@ -40,6 +41,8 @@ def replay_changes(
     stored = stored.withColumns(packed)
     source = source.withColumns(packed)
     loads = scratch.keep(_loads_per_member(source))
+    if not fits_broadcast(source):
+        source = scratch.keep(_brought_by(loads, source)).select("*", "_member.*", "_value.*")
 
     first_loads = loads.where(F.isnull("_previous_at")).select("_member", "_load")
     old = lookup(stored, first_loads, ["_member"], "left").withColumn("_end", _end_by("_load"))
@@ -116,24 +119,20 @@ def _within_spans(deliveries: DataFrame, spans: DataFrame, link: ForeignKey) ->
 
 
 def _loads_per_member(source: DataFrame) -> DataFrame:
-    """One row per member and delivery, describing that load and the member's next one.
+    """One row per member and delivery with news, describing that load and the member's next one.
 
     A load is described by its time, by the ``only`` value it brings (null if it brings several)
-    and by when the next load comes that brings anything else.
+    and by when the next load comes that brings anything else. A load that repeats the only value
+    of the one before changes nothing, and is left out.
     """
     forwards = Window.partitionBy("_member").orderBy("loaded_at")
-    later = (
-        Window.partitionBy("_member")
-        .orderBy(F.desc("loaded_at"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
     lowest, highest = F.min("_value"), F.max("_value")
-    repeats = F.col("only") == F.lag("only").over(forwards)
     return (
         source.groupBy("_member", "loaded_at")
         .agg(F.when(lowest == highest, lowest).alias("only"))
-        .withColumn("changed_at", F.when(repeats, None).otherwise(F.col("loaded_at")))
-        .withColumn("next_change_at", F.min("changed_at").over(later))
+        .withColumn("repeats", F.col("only") == F.lag("only").over(forwards))
+        .where("repeats IS NOT TRUE")
+        .withColumn("next_change_at", F.lead("loaded_at").over(forwards))
         .withColumn("_load", F.struct("loaded_at", "only", "next_change_at"))
         .select(
             "_member",
@@ -145,6 +144,15 @@ def _loads_per_member(source: DataFrame) -> DataFrame:
     )
 
 
+def _brought_by(loads: DataFrame, source: DataFrame) -> DataFrame:
+    """The values that these loads bring. Only those with several need ``source`` to tell."""
+    on = ["_member", "loaded_at"]
+    values = loads.select(*on, F.col("_load.only").alias("_value"))
+    mixed = values.where(F.isnull("_value")).select(*on)
+    candidates, _ = split_candidates(source.select(*on, "_value"), mixed, on)
+    return values.where(F.isnotnull("_value")).union(lookup(candidates, mixed, on, "left_semi"))
+
+
 def _inserting_loads(loads: DataFrame, stored: DataFrame, source: DataFrame) -> DataFrame:
     """All loads but those whose only value was current already: stored, or from the load before."""
     held_at_first = stored.where("is_current").select("_member", "_value")

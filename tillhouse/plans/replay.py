@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.actions import INSERTED, KEPT, action_is, marked
 from tillhouse.functions.measures import latest_measures
 from tillhouse.model import NAMES, Dimension, Fact, ForeignKey, NameDimension, Step
-from tillhouse.operators.facts import hot_members, sum_sales, with_member_keys
+from tillhouse.operators.bloom import split_candidates
+from tillhouse.operators.facts import (
+    complete_lines,
+    hot_members,
+    sum_keyed_sales,
+    with_business_keys,
+)
 from tillhouse.operators.replay import members_by_delivery, replay_additions, replay_changes
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.dimensions import (
@@ -25,11 +31,11 @@ from tillhouse.plans.dimensions import (
     read_members,
     source_rows,
 )
-from tillhouse.plans.facts import load_calendar, plan_sales, report_malformed
+from tillhouse.plans.facts import all_versions, load_calendar, plan_sales, report_malformed
 from tillhouse.plans.settings import Load
 from tillhouse.plans.staging import stage_lines, trim_lines
 from tillhouse.sources.warehouse import Change, Warehouse
-from tillhouse.tables import Table
+from tillhouse.tables import MEASURES, Table
 from tillhouse.threads import side_by_side
 
 
@@ -115,11 +121,25 @@ def _replay_fact(load: Load, fact: Fact, replayed: Collection[Table]) -> Change:
         fact.foreign_keys,
     )
     lines = stage_lines(load.landing)
-    delivered = sum_sales(lines, fact, load_calendar(load, fact), per=["loaded_at"])
+    complete = complete_lines(lines, fact, load_calendar(load, fact))
+    hot_keys = load.hot_keys or hot_members(lines, fact)
+    delivered = load.scratch.keep(sum_keyed_sales(complete, fact, dict(members), hot_keys))
+    return plan_sales(load, fact, _once_per_sale(load, fact, delivered))
+
+
+def _once_per_sale(load: Load, fact: Fact, delivered: DataFrame) -> DataFrame:
+    """Fold the deliveries of each sale into one row. Orders that came once are left as they are."""
+    repeated = (
+        delivered.groupBy("order_id")
+        .agg((F.min("loaded_at") < F.max("loaded_at")).alias("is_repeated"))
+        .where("is_repeated")
+    )
+    again, once = split_candidates(delivered, load.scratch.keep(repeated), ["order_id"])
     first_keys = [F.min_by(key, "loaded_at").alias(key) for key in fact.member_keys]
-    sales = (
-        with_member_keys(delivered, dict(members), load.hot_keys or hot_members(lines, fact))
+    folded = (
+        with_business_keys(again, all_versions(load.warehouse, fact))
         .groupBy(*fact.identity)
         .agg(*first_keys, *latest_measures())
+        .select(*fact.keys, *MEASURES)
     )
-    return plan_sales(load, fact, sales)
+    return once.drop("loaded_at").unionByName(load.scratch.keep(folded))
