@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from tests.support.rows import JANUARY, bag
 from tests.support.volume import LINES, counting_shuffles, many_lines
 from tillhouse import NORMALIZED, STAR, LoadSettings, Warehouse, run_load
-from tillhouse.tables import DIM_CUSTOMER
+from tillhouse.queries import routine
+from tillhouse.tables import DIM_CUSTOMER, LANDING_SALES
 
 pytestmark = pytest.mark.usefixtures("without_broadcast")
 
@@ -35,3 +38,13 @@ def test_a_replay_does_not_carry_deliveries_that_repeat_a_member(spark, loaded):
     versions = bag(loaded.read(DIM_CUSTOMER), "customer_name", "is_current")
     assert versions == {("Ada", False): 50, ("Ada B", False): 50, ("Ada", True): 50}
     assert 0 < shuffled.rows < 5 * LINES
+
+
+def test_the_facts_of_the_last_run_are_not_joined_to_learn_their_run(spark, loaded):
+    late = "timestampadd(MONTH, if(id < 10, 0, 6), timestamp_ntz '2026-02-01')"
+    loaded.overwrite(LANDING_SALES, many_lines(spark, loaded_at=late).where("line_id >= 3"))
+    facts = routine.load_new_lines(spark, loaded.root)
+    with counting_shuffles(spark) as shuffled:
+        runs = Counter(row[-1] for row in bag(facts).elements())
+    assert runs == {None: 3, 1: 7, 2: LINES - 10}
+    assert 0 < shuffled.rows < 4.5 * LINES

@@ -15,18 +15,18 @@ from tillhouse.functions.calendar import DEFAULT_CALENDAR, Calendar
 from tillhouse.functions.measures import total
 from tillhouse.functions.versions import moment
 from tillhouse.model import NORMALIZED
-from tillhouse.operators.facts import complete_lines
+from tillhouse.operators.facts import complete_lines, with_business_keys
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans import deliveries
 from tillhouse.plans.calendar import CalendarInUseError, plan_calendar, stored_calendar
 from tillhouse.plans.dropped import dropped_table, hold_dropped_lines
+from tillhouse.plans.facts import all_versions
 from tillhouse.plans.ingest import land_lines
 from tillhouse.plans.loads import Scope, run_load
 from tillhouse.plans.settings import LoadSettings
 from tillhouse.plans.staging import stage_lines
 from tillhouse.queries.loads import FACT_DIMENSIONS, NORMALIZED_DIMENSIONS, named_sales
 from tillhouse.queries.trial import TRIAL, read_landing, sandbox
-from tillhouse.sources.scratch import lasting
 from tillhouse.tables import DIM_DATE, FACT_SALES, MEASURES
 
 _FACT = NORMALIZED.fact
@@ -44,18 +44,17 @@ def load_new_lines(
     """
     warehouse = sandbox(spark, root, *NORMALIZED_DIMENSIONS, FACT_SALES)
     is_early = F.col("loaded_at") < moment(first_run)
-    written = []
+    after = {}
     for run, (is_due, time) in enumerate([(is_early, first_run), (~is_early, TRIAL.load_time)], 1):
         land_lines(warehouse, read_landing(spark, root).where(is_due))
         if report := deliveries.load_new_lines(warehouse, NORMALIZED, LoadSettings(time)):
             report.raise_on_failure()
-            changed = warehouse.read_with_actions(FACT_SALES).where(~action_is(KEPT))
-            written.append(changed.select(*_FACT.keys, F.lit(run).alias("run")))
+            after[run] = warehouse.read_with_actions(FACT_SALES)
     if deliveries.load_new_lines(warehouse, NORMALIZED):
         raise RuntimeError("A third run has found lines to load")
 
-    runs = reduce(DataFrame.union, written).groupBy(*_FACT.keys).agg(F.max("run").alias("last_run"))
-    return lookup(named_sales(warehouse), lasting(runs), _FACT.keys, "left").select(
+    versions = all_versions(warehouse, _FACT)
+    return with_business_keys(_with_last_run(after), versions, after[max(after)]).select(
         *("order_id", "customer_id", "product_id", "city", "postal_code"),
         *("order_date_key", "ship_date_key", "ship_mode", *MEASURES, "last_run"),
     )
@@ -106,3 +105,18 @@ def resize_calendar(spark: SparkSession, root: str, wide: Calendar = _WIDE_CALEN
         .agg(F.count("*").alias("fact_rows"), total("revenue").alias("revenue"))
         .withColumn("calendar_days", F.lit(calendar.length).cast("bigint"))
     )
+
+
+def _with_last_run(after: dict[int, DataFrame]) -> DataFrame:
+    """The final facts, given the facts and actions after each run.
+
+    Only those that the last run has kept are looked for among the changes of earlier runs.
+    """
+    *earlier, latest = (
+        facts.where(~action_is(KEPT)).withColumn("last_run", F.lit(run))
+        for run, facts in sorted(after.items())
+    )
+    changed = reduce(DataFrame.union, earlier, latest.limit(0))
+    runs = changed.groupBy(*_FACT.keys).agg(F.max("last_run").alias("last_run"))
+    kept = after[max(after)].where(action_is(KEPT))
+    return lookup(kept, runs, _FACT.keys, "left", unsorted=True).unionByName(latest)
