@@ -10,6 +10,7 @@ from tests.support.rows import JANUARY, bag
 from tests.support.volume import LINES, counting_shuffles, many_lines
 from tillhouse import NORMALIZED, STAR, LoadSettings, Warehouse, run_load
 from tillhouse.queries import routine
+from tillhouse.queries.loads import named_sales
 from tillhouse.tables import DIM_CUSTOMER, LANDING_SALES
 
 pytestmark = pytest.mark.usefixtures("without_broadcast")
@@ -48,3 +49,8 @@ def test_the_facts_of_the_last_run_are_not_joined_to_learn_their_run(spark, load
         runs = Counter(row[-1] for row in bag(facts).elements())
     assert runs == {None: 3, 1: 7, 2: LINES - 10}
     assert 0 < shuffled.rows < 4.5 * LINES
+
+
+def test_facts_are_not_sorted_to_find_their_business_keys(loaded, capsys):
+    named_sales(loaded).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
