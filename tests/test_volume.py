@@ -11,6 +11,7 @@ from tests.support.volume import LINES, counting_shuffles, many_lines
 from tillhouse import NORMALIZED, STAR, LoadSettings, Warehouse, run_load
 from tillhouse.queries import routine
 from tillhouse.queries.loads import named_sales
+from tillhouse.reports.wide import flatten_sales
 from tillhouse.tables import DIM_CUSTOMER, LANDING_SALES
 
 pytestmark = pytest.mark.usefixtures("without_broadcast")
@@ -54,3 +55,8 @@ def test_the_facts_of_the_last_run_are_not_joined_to_learn_their_run(spark, load
 def test_facts_are_not_sorted_to_find_their_business_keys(loaded, capsys):
     named_sales(loaded).explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_facts_are_not_sorted_to_be_flattened(loaded, capsys):
+    flatten_sales(loaded, STAR).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out

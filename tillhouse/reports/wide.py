@@ -44,7 +44,7 @@ def flatten_sales(
     wide = facts = warehouse.read_with_actions(model.fact.table)
     links = model.fact.foreign_keys
     for link, members in zip(links, side_by_side(warehouse.spark, described, links), strict=True):
-        wide = lookup(wide, members, [link.column], "left", skewed_like=facts)
+        wide = lookup(wide, members, [link.column], "left", skewed_like=facts, unsorted=True)
     return calendar.with_date(calendar.with_date(wide, "order", "left"), "ship", "left")
 
 
