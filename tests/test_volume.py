@@ -9,6 +9,8 @@ import pytest
 from tests.support.rows import JANUARY, bag
 from tests.support.volume import LINES, counting_shuffles, many_lines
 from tillhouse import NORMALIZED, STAR, LoadSettings, Warehouse, run_load
+from tillhouse.model import FLAT_CUSTOMER
+from tillhouse.operators.upsert import latest_members
 from tillhouse.queries import routine
 from tillhouse.queries.loads import named_sales
 from tillhouse.reports.wide import flatten_sales
@@ -60,3 +62,8 @@ def test_facts_are_not_sorted_to_find_their_business_keys(loaded, capsys):
 def test_facts_are_not_sorted_to_be_flattened(loaded, capsys):
     flatten_sales(loaded, STAR).explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_lines_are_reduced_before_they_are_sorted_for_the_latest_member(spark, capsys):
+    latest_members(many_lines(spark), FLAT_CUSTOMER).explain()
+    assert "HashAggregate" in capsys.readouterr().out.rpartition("Sort ")[2]

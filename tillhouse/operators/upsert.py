@@ -60,9 +60,11 @@ def latest_members(lines: DataFrame, dimension: Dimension) -> DataFrame:
     Lines with a null in the business key belong to no member, so every distinct description
     among them is returned.
     """
+    # Spark sorts its input to find the latest row, but needs no sort for the highest number.
+    said = lines.groupBy(*dimension.columns).agg(F.max("line_id").alias("line_id"))
     apart = F.when(lacks_business_key(dimension), F.struct(*dimension.tracked))
     latest = latest_per_key(
-        lines.withColumn("_apart", apart), [*dimension.business_key, "_apart"], dimension.tracked
+        said.withColumn("_apart", apart), [*dimension.business_key, "_apart"], dimension.tracked
     )
     return latest.drop("_apart")
 
