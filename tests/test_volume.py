@@ -8,13 +8,13 @@ import pytest
 
 from tests.support.rows import JANUARY, bag
 from tests.support.volume import LINES, counting_shuffles, many_lines
-from tillhouse import NORMALIZED, STAR, LoadSettings, Warehouse, run_load
+from tillhouse import NORMALIZED, STAR, LoadSettings, Scope, Warehouse, run_load
 from tillhouse.model import FLAT_CUSTOMER
 from tillhouse.operators.upsert import latest_members
 from tillhouse.queries import routine
 from tillhouse.queries.loads import named_sales
 from tillhouse.reports.wide import flatten_sales
-from tillhouse.tables import DIM_CUSTOMER, LANDING_SALES
+from tillhouse.tables import DIM_CUSTOMER, FACT_SALES, LANDING_SALES
 
 pytestmark = pytest.mark.usefixtures("without_broadcast")
 
@@ -67,3 +67,13 @@ def test_facts_are_not_sorted_to_be_flattened(loaded, capsys):
 def test_lines_are_reduced_before_they_are_sorted_for_the_latest_member(spark, capsys):
     latest_members(many_lines(spark), FLAT_CUSTOMER).explain()
     assert "HashAggregate" in capsys.readouterr().out.rpartition("Sort ")[2]
+
+
+def test_a_few_corrections_do_not_drag_all_facts_through_the_match(spark, loaded):
+    landing = many_lines(spark, order_id="concat(if(id < 10, 'O', 'N'), id)", sales="7")
+    with counting_shuffles(spark) as shuffled:
+        run_load(loaded, NORMALIZED, landing, scope=Scope.FACTS).raise_on_failure()
+    facts = bag(loaded.read_with_actions(FACT_SALES), "action", "revenue")
+    assert facts == {("updated", 7): 10, ("inserted", 7): LINES - 10, ("kept", 10.5): LINES - 10}
+    # Four lookups of each line, then comparing and filing the old and the new orders.
+    assert 0 < shuffled.rows < 8.5 * LINES
