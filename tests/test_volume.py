@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from tests.support.rows import JANUARY, bag
 from tests.support.volume import LINES, counting_shuffles, many_lines
-from tillhouse import NORMALIZED, STAR, LoadSettings, Scope, Warehouse, run_load
+from tillhouse import NORMALIZED, STAR, Calendar, LoadSettings, Scope, Warehouse, run_load
 from tillhouse.model import FLAT_CUSTOMER
 from tillhouse.operators.upsert import latest_members
+from tillhouse.plans.calendar import plan_calendar
 from tillhouse.queries import routine
 from tillhouse.queries.loads import named_sales
 from tillhouse.reports.wide import flatten_sales
-from tillhouse.tables import DIM_CUSTOMER, FACT_SALES, LANDING_SALES
+from tillhouse.tables import DIM_CUSTOMER, DIM_DATE, FACT_SALES, LANDING_SALES
 
 pytestmark = pytest.mark.usefixtures("without_broadcast")
 
@@ -77,3 +79,13 @@ def test_a_few_corrections_do_not_drag_all_facts_through_the_match(spark, loaded
     assert facts == {("updated", 7): 10, ("inserted", 7): LINES - 10, ("kept", 10.5): LINES - 10}
     # Four lookups of each line, then comparing and filing the old and the new orders.
     assert 0 < shuffled.rows < 8.5 * LINES
+
+
+def test_sales_on_added_days_are_summed_where_they_are_looked_up(spark, loaded):
+    loaded.apply(plan_calendar(loaded, DIM_DATE, Calendar(date(2022, 1, 1), date(2030, 12, 31))))
+    landing = many_lines(spark, order_date="'1/4/2027'", ship_date="'1/5/2027'")
+    with counting_shuffles(spark) as shuffled:
+        run_load(loaded, NORMALIZED, landing, scope=Scope.FACTS).raise_on_failure()
+    days = bag(loaded.read(FACT_SALES), "order_date_key")
+    assert days == {(20260105,): LINES, (20270104,): LINES}
+    assert 0 < shuffled.rows < 6.5 * LINES
