@@ -82,7 +82,7 @@ def run_load(
     per = ["loaded_at"] if settings.per_delivery else []
     looked_up = [[*link.fields, *per] for step in due for link in step.foreign_keys]
     settings = replace(settings, load_time=run.load_time)
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark, warehouse.compression) as scratch:
         load = Load(warehouse, landing, settings, scratch, HotKeys(trim_lines(landing), *looked_up))
         plan = partial(_plan, load, {step.table for step in steps if step.name not in skip})
         for wave in _waves(due):

@@ -27,9 +27,11 @@ class Scratch:
 
     Used in a ``with`` block, it is removed when the block ends. Otherwise it lasts as long as
     the Spark application, so that DataFrames handed to a caller stay readable.
+    ``compression`` names a Parquet codec to use in place of the session's.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, compression: str | None = None) -> None:
+        self._compression = compression
         self.path = f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
         files = Files(spark, self.path)
         self._system = files.system
@@ -40,7 +42,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them back, with no lineage and a known size."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=self._compression)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

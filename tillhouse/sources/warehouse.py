@@ -74,12 +74,16 @@ class Change:
 
 
 class Warehouse:
-    """The tables under ``root``, on any file system that Spark can reach."""
+    """The tables under ``root``, on any file system that Spark can reach.
+
+    Files are compressed with Zstandard, unless the session names a Parquet codec.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._files = Files(spark, str(root))
         self.root = self._files.absolute(str(root))
+        self.compression = spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
         if spark.conf.get(_LISTING_TASKS[0], None) is None:
             spark.conf.set(*_LISTING_TASKS)
 
@@ -223,10 +227,11 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame) -> list[Folder]:
         path = f"{self.root}/{table.name}/rows-{uuid.uuid4().hex}"
+        writer = rows.write.option("compression", self.compression)
         if not table.partition_by:
-            rows.write.parquet(path)
+            writer.parquet(path)
             return [Folder(path)]
-        rows.write.partitionBy(_partition_column(table)).parquet(path)
+        writer.partitionBy(_partition_column(table)).parquet(path)
         return [
             Folder(part, partition_by=table.partition_by, partition=part.rpartition("=")[2])
             for part in self._files.matching(f"{path}/*=*")
