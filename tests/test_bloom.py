@@ -39,3 +39,18 @@ def test_an_overfull_filter_holds_the_same_lines(spark, warehouse, monkeypatch):
     hold_dropped_lines(warehouse, STAR.fact, many_lines(spark, product_id="concat('P', id)"))
     held = bag(warehouse.read(dropped_table(STAR.fact)), "line_id", "reason")
     assert held == Counter((number, "product") for number in range(47, LINES))
+
+
+@pytest.mark.usefixtures("without_broadcast")
+@pytest.mark.parametrize(("words", "resent", "most"), [(1 << 19, 30, 1.5), (1, 210, 3.5)])
+def test_resent_orders_are_found_by_their_ids(spark, warehouse, monkeypatch, words, resent, most):
+    monkeypatch.setattr("tillhouse.operators.bloom._WORDS", words)
+    orders = "concat('O', id div 20)"
+    run_load(warehouse, STAR, many_lines(spark, order_id=orders)).raise_on_failure()
+    corrections = many_lines(spark, order_id=orders, sales="7").where(f"line_id < {resent}")
+    with counting_shuffles(spark) as shuffled:
+        run_load(warehouse, STAR, corrections, scope=Scope.FACTS).raise_on_failure()
+    facts = bag(warehouse.read_with_actions(STAR.fact.table), "action", "revenue")
+    assert facts == {("updated", 7): resent, ("kept", 10.5): LINES - resent}
+    # The day's facts are shuffled once to be filed again; only an overfull filter adds to that.
+    assert 0 < shuffled.rows < most * LINES

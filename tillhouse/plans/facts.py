@@ -79,7 +79,7 @@ def plan_sales(load: Load, fact: Fact, sales: DataFrame) -> Change:
     if not warehouse.snapshot(fact.table).folders:
         return Change(fact.table, as_changes(match_nothing(sales, fact), fact), appends=True)
     stored = warehouse.read(fact.table, warehouse.partitions_of(fact.table, sales))
-    resent = sliver(of_orders(stored.select(*fact.keys), sales), scratch)
+    resent = _resent(stored.select(*fact.keys), sales, scratch)
     familiar, new = split_candidates(sales, resent, ["order_id"])
     changes = _compared(load, fact, familiar, resent).unionByName(marked(new, INSERTED))
     return plan_merge(warehouse, fact.table, changes, fact.keys, scratch)
@@ -162,6 +162,16 @@ def _keyed_sales(load: Load, fact: Fact) -> DataFrame:
     )
 
 
+def _resent(stored: DataFrame, sales: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored rows of the orders that ``sales`` mention. Other orders shuffle just their id."""
+    if fits_broadcast(stored):
+        return of_orders(stored, sales)
+    known, landed = (rows.select("order_id").distinct() for rows in (stored, sales))
+    orders = scratch.keep(known.join(landed, "order_id", "left_semi"))
+    candidates, _ = split_candidates(stored, orders, ["order_id"])
+    return scratch.keep(lookup(candidates, orders, ["order_id"], "left_semi"))
+
+
 def _compared(load: Load, fact: Fact, sales: DataFrame, stored: DataFrame) -> DataFrame:
     """The sales as updates of the ``stored`` keys that show the same members, or as inserts."""
     both = marked(sales, INSERTED).unionByName(marked(stored, KEPT), allowMissingColumns=True)
