@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import date
 
@@ -11,8 +12,11 @@ from tests.support.rows import JANUARY, bag
 from tests.support.volume import LINES, counting_shuffles, many_lines
 from tillhouse import NORMALIZED, STAR, Calendar, LoadSettings, Scope, Warehouse, run_load
 from tillhouse.model import FLAT_CUSTOMER
+from tillhouse.operators.facts import complete_lines, hot_members, sum_keyed_sales
 from tillhouse.operators.upsert import latest_members
 from tillhouse.plans.calendar import plan_calendar
+from tillhouse.plans.facts import current_members
+from tillhouse.plans.staging import stage_lines
 from tillhouse.queries import routine
 from tillhouse.queries.loads import named_sales
 from tillhouse.reports.wide import flatten_sales
@@ -89,3 +93,15 @@ def test_sales_on_added_days_are_summed_where_they_are_looked_up(spark, loaded):
     days = bag(loaded.read(FACT_SALES), "order_date_key")
     assert days == {(20260105,): LINES, (20270104,): LINES}
     assert 0 < shuffled.rows < 6.5 * LINES
+
+
+def test_the_cost_of_a_line_is_not_carried_through_its_lookups(spark, loaded, scratch, capsys):
+    fact = NORMALIZED.fact
+    sale = {"order_id": "'O1'", "customer_id": "'C1'", "product_id": "'P1'"}
+    landing = scratch.keep(many_lines(spark, profit="if(id < 2, '3', NULL)", **sale))
+    lines = complete_lines(stage_lines(landing), fact, Calendar())
+    sales = sum_keyed_sales(lines, fact, current_members(loaded, fact), hot_members(lines, fact))
+    sales.explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out))
+    assert "revenue#" in shuffled and "cost#" not in shuffled
+    assert bag(sales, "revenue", "profit", "cost") == {(10.5 * LINES, 6, 15): 1}

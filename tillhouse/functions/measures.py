@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.tables import AMOUNT, MEASURES, TOTAL
 
 
+def with_cost(lines: DataFrame) -> DataFrame:
+    """The lines with their cost: revenue less profit, null if either is."""
+    return lines.withColumn("cost", (F.col("revenue") - F.col("profit")).cast(AMOUNT))
+
+
 def summed_measures() -> list[Column]:
     """The five measures summed, in the type that facts store them in."""
     # Whole ten-thousandths are as exact as wide decimals, and much cheaper to add and shuffle.

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.actions import ACTION, INSERTED, UPDATED
 from tillhouse.functions.calendar import Calendar
-from tillhouse.functions.measures import latest_measures, summed_measures
+from tillhouse.functions.measures import latest_measures, summed_measures, with_cost
 from tillhouse.model import Fact, ForeignKey
 from tillhouse.operators.lookup import (
     HotKeys,
@@ -69,13 +69,14 @@ def sum_keyed_sales(
 
     Lines that miss a member are dropped, and members that are given per delivery keep the
     deliveries apart. The smallest dimensions come first, so that text has given way to keys
-    before a line is shuffled. The sum shares the shuffle of the largest.
+    before a line is shuffled. The sum shares the shuffle of the largest. A line's cost is not
+    carried through the shuffles, but worked out after them.
     """
     *smaller, largest = sorted(members, key=lambda link: estimated_bytes(members[link]))
     lines = with_member_keys(lines, {link: members[link] for link in smaller}, hot_keys)
     found_by = members[largest].drop(largest.column).columns
     parts = lookup_in_parts(lines, members[largest], found_by, hot_keys)
-    sales = [summed(part, [*fact.keys, *found_by]) for part in parts]
+    sales = [summed(with_cost(part), [*fact.keys, *found_by]) for part in parts]
     return reduce(DataFrame.union, sales).drop(*largest.fields)
 
 

@@ -9,12 +9,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import with_cost
 from tillhouse.functions.parsing import is_amount, parse_amount, parse_date
 from tillhouse.model import Fact
 from tillhouse.operators.facts import preaggregate
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import (
-    AMOUNT,
     CUSTOMER_FIELDS,
     DATE_FIELDS,
     LANDING_SALES,
@@ -77,11 +77,10 @@ def stage_lines(landing: DataFrame) -> DataFrame:
     sales is renamed to revenue, and cost is revenue less profit. Other fields may be absent.
     """
     parsers = dict.fromkeys(DATE_FIELDS, parse_date) | dict.fromkeys(NUMBER_FIELDS, parse_amount)
-    return (
+    return with_cost(
         trim_lines(landing)
         .withColumns({c: parsers[c](F.col(c)) for c in landing.columns if c in parsers})
         .withColumnRenamed("sales", "revenue")
-        .withColumn("cost", (F.col("revenue") - F.col("profit")).cast(AMOUNT))
     )
 
 
